@@ -1,0 +1,53 @@
+"""MERGE for stored Parquet tables. Only the partitions that hold a changed row are rewritten."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from presslake.operators.sizing import broadcast_if_small
+from presslake.sources.store import Transaction
+
+
+def update_matched(
+    tx: Transaction, table: str, source: DataFrame, key: str, only_if_greater: str | None = None
+) -> None:
+    """Set the other columns of ``source`` on the stored rows with the same key.
+
+    Nothing is inserted or deleted, and values that are already in place rewrite nothing.
+    ``only_if_greater`` names a version column that an update must raise.
+
+    ``source`` is read twice, so stage it. It must have one row per key, and it must not set a
+    column from which the table's partitions are derived.
+    """
+    assigned = [name for name in source.columns if name != key]
+    news = broadcast_if_small(source.select(key, F.struct(*assigned).alias("_new")))
+    new = F.col("_new")
+    changes = new.isNotNull() & ~reduce(and_, (new[name].eqNullSafe(F.col(name)) for name in assigned))
+    if only_if_greater:
+        stored = F.col(only_if_greater)
+        changes &= stored.isNull() | (new[only_if_greater] > stored)
+    touched = tx.partitions_of(table, tx.read(table).join(news, key).where(changes))
+    if not touched:
+        return
+    merged = (
+        tx.read(table, touched)
+        .join(news, key, "left")
+        .withColumns({name: F.when(changes, new[name]).otherwise(F.col(name)) for name in assigned})
+    )
+    tx.replace_partitions(table, merged.drop("_new"), touched)
+
+
+def upsert(tx: Transaction, table: str, rows: DataFrame, *key: str) -> None:
+    """Replace the stored rows that have the key of one of ``rows``, and insert the others.
+
+    ``rows`` is read more than once, so stage it. A key must stay in its partition.
+    """
+    touched = tx.partitions_of(table, rows)
+    if not touched:
+        return
+    kept = tx.read(table, touched).join(broadcast_if_small(rows.select(*key)), list(key), "anti")
+    tx.replace_partitions(table, kept.unionByName(rows), touched)

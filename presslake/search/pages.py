@@ -1,0 +1,112 @@
+"""Result pages: ten articles each, and at most a hundred pages per search."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from presslake.functions.text import query_words
+from presslake.operators.ranking import top_k
+from presslake.search import facets, fields
+from presslake.search.filter_strings import apply_filter
+from presslake.search.relevance import with_relevance
+
+PAGE_SIZE = 10
+MAX_PAGES = 100
+
+SORT_ORDERS = ("newest", "oldest", "relevance")
+
+
+def paginate(
+    results: DataFrame, per: str, order_by: Sequence[Column | str], pages: int = MAX_PAGES
+) -> DataFrame:
+    """The first ``pages`` of each search that ``per`` names.
+
+    Adds ``page_no`` and ``position`` on the page, both from 0, and ``hits``, the number of all
+    results. That is counted apart, so no task ever holds more than the pages that it keeps.
+    """
+    hits = results.groupBy(per).agg(F.count("*").alias("hits"))
+    ranked = top_k(results, pages * PAGE_SIZE, order_by, [per], name="_rank")
+    return _on_pages(ranked).join(hits, per)
+
+
+def pages_by_date(results: DataFrame, pages: int = MAX_PAGES) -> DataFrame:
+    """The pages of rows with a ``publication_date``, once per ``sort_order``: newest and oldest."""
+    both = results.withColumn("sort_order", F.explode(F.lit(["newest", "oldest"])))
+    age = F.expr("IF(sort_order = 'newest', -1, 1) * unix_date(publication_date)")
+    return paginate(both, "sort_order", [age.asc_nulls_last(), "article_id"], pages)
+
+
+def pages_by_relevance(results: DataFrame, pages: int = MAX_PAGES) -> DataFrame:
+    """The pages of one search whose rows have a ``relevance``, the greatest first."""
+    ranked = top_k(results, pages * PAGE_SIZE, [_most_relevant(), "article_id"], name="_rank")
+    return _on_pages(ranked).withColumn("hits", results.agg(F.count("*")).scalar())
+
+
+def _most_relevant() -> Column:
+    """Relevances that differ only in their last bits are ties."""
+    return F.round("relevance", 9).desc()
+
+
+def _on_pages(ranked: DataFrame) -> DataFrame:
+    place = F.col("_rank") - 1
+    where = {"page_no": (place / PAGE_SIZE).cast("int"), "position": place % PAGE_SIZE}
+    return ranked.withColumns(where).drop("_rank")
+
+
+@dataclass(frozen=True)
+class Search:
+    """A request with the options of the article search service.
+
+    ``query`` is words that an article must all have, or when sorting by relevance, some of.
+    ``filter`` is a filter string, and the dates are inclusive.
+    """
+
+    query: str | None = None
+    filter: str | None = None
+    begin_date: date | None = None
+    end_date: date | None = None
+    sort: str = "newest"
+
+    def __post_init__(self) -> None:
+        if self.sort not in SORT_ORDERS:
+            raise ValueError(f"unknown sort order {self.sort!r}; choose from {list(SORT_ORDERS)}")
+        if self.sort == "relevance" and not self.query:
+            raise ValueError("sorting by relevance needs a query")
+
+    def results(self, articles: DataFrame) -> DataFrame:
+        """All matching articles, in no order."""
+        return self._filtered(self._queried(articles))
+
+    def page(self, articles: DataFrame, page_no: int = 0, columns: Sequence[str] | None = None) -> DataFrame:
+        """One page of the results, in order, with all columns or the listed ones."""
+        if not 0 <= page_no <= MAX_PAGES:
+            raise ValueError(f"page_no must be from 0 to {MAX_PAGES}")
+        shown = list(columns or articles.columns)
+        if self.sort == "relevance":
+            others = (name for name in shown if name != "article_id")
+            found = with_relevance(self._filtered(articles), self.query, *others)
+            order = _most_relevant()
+        else:
+            found, day = self.results(articles), fields.published()
+            order = day.desc_nulls_last() if self.sort == "newest" else day.asc_nulls_last()
+        return found.orderBy(order, "article_id").offset(page_no * PAGE_SIZE).limit(PAGE_SIZE).select(*shown)
+
+    def facets(self, articles: DataFrame, names: Sequence[str] = facets.FACETS, *, filtered: bool = False) -> DataFrame:
+        """Facet counts of the query's matches; only if ``filtered`` do filter and dates apply."""
+        return facets.facet_counts(self.results(articles) if filtered else self._queried(articles), names)
+
+    def _queried(self, articles: DataFrame) -> DataFrame:
+        if not self.query:
+            return articles
+        alternatives = query_words(self.query) if self.sort == "relevance" else [self.query]
+        return articles.where(fields.matches(fields.DEFAULT_FIELD, *alternatives))
+
+    def _filtered(self, articles: DataFrame) -> DataFrame:
+        if self.begin_date or self.end_date:
+            articles = articles.where(fields.between("pub_date", self.begin_date, self.end_date))
+        return apply_filter(articles, self.filter) if self.filter else articles

@@ -1,0 +1,30 @@
+"""Opening stored tables to SQL."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from presslake.sources.store import Snapshot
+
+
+def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:
+    """Make every table a temporary view of this session and return the names of the views."""
+    for name in snapshot.table_names():
+        snapshot.read(name).createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in snapshot.table_names()]
+
+
+def copy_to_catalog(snapshot: Snapshot, namespace: str, provider: str = "parquet") -> None:
+    """Copy every table, with its partitioning, into new tables of a Spark catalog.
+
+    ``provider`` is any table format that the session has, such as ``iceberg``. A table that
+    already exists in the namespace is an error and is left as it is.
+    """
+    snapshot.store.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", {"ns": namespace})
+    for name in snapshot.table_names():
+        rows, partitioning = snapshot.read(name), snapshot.partitioning(name)
+        if partitioning:
+            level = partitioning.name
+            rows = rows.withColumn(level, F.expr(partitioning.expression)).hint("rebalance", level)
+        writer = rows.writeTo(f"{namespace}.{name}").using(provider)
+        (writer.partitionedBy(F.col(partitioning.name)) if partitioning else writer).create()

@@ -1,0 +1,66 @@
+"""The few folder operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._folder = self._fs.makeQualified(given)
+        self.path: str = self._folder.toString()
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds ``name``."""
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str) -> list[str]:
+        """The names directly inside ``subfolder``; none if it is missing."""
+        if not self.exists(subfolder):
+            return []
+        found = self._fs.listStatus(self._child(subfolder))
+        return sorted(status.getPath().getName() for status in found)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear complete or not at all; raises if ``name`` is taken."""
+        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._new_path(self._folder, name)
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder of ``parent`` under a random name, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)

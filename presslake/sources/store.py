@@ -1,0 +1,266 @@
+"""A folder of Parquet tables that change together or not at all.
+
+Spark's file writers cannot replace or extend several tables at once, so every write goes to a
+new folder, and one small JSON file then lists the folders that make up each table::
+
+    _commits/00000007.json
+    facts/write=v7-5f0c2a9e/publication_year=2019/part-....parquet
+
+A job that stops before its commit leaves the earlier tables as they were. Nothing is ever
+overwritten or deleted; :meth:`TableStore.unused_folders` lists what may be expired.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from presslake.operators.quality import conform
+from presslake.operators.sizing import collect_bounded
+from presslake.operators.staging import scratch_folder
+from presslake.sources.filesystem import Folder
+
+_COMMITS = "_commits"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_PARTITIONS = 100_000
+
+
+class Partitioning(NamedTuple):
+    """The folder level ``name``, holding the integer or date that the SQL ``expression`` gives."""
+
+    name: str
+    expression: str
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A table, or without ``schema`` a set of exported files."""
+
+    schema: dict | None = None
+    partitioning: Partitioning | None = None
+    folders: list[str] = field(default_factory=list)
+
+    def folders_in(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None or self.partitioning is None:
+            return self.folders
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
+
+
+class Snapshot:
+    """The tables as one commit left them, with the ``notes`` that jobs keep beside them."""
+
+    def __init__(self, store: TableStore, version: int, entries: dict[str, _Entry], notes: dict):
+        self.store = store
+        self.version = version
+        self.notes = dict(notes)
+        self._entries = dict(entries)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._entries
+
+    def table_names(self) -> list[str]:
+        """The names of the tables, without those of exported files."""
+        return sorted(name for name, entry in self._entries.items() if entry.schema)
+
+    def schema(self, name: str) -> StructType:
+        """The declared columns of a table."""
+        return StructType.fromJson(self._entry(name).schema)
+
+    def partitioning(self, name: str) -> Partitioning | None:
+        """How a table is divided into folders."""
+        return self._entry(name).partitioning
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
+        schema, base = self.schema(name), f"{self.store.path}/{name}"
+        paths = [f"{base}/{folder}" for folder in self._entry(name).folders_in(partitions)]
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.store.spark.range(1).select(*nulls).limit(0)
+        reader = self.store.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def location(self, name: str) -> str:
+        """The folder that holds the current files of an export."""
+        (folder,) = self._entry(name).folders
+        return f"{self.store.path}/{name}/{folder}"
+
+    def revision(self, name: str) -> str:
+        """A value that changes whenever the content of a table or export does."""
+        return hashlib.sha256("\n".join(self._entry(name).folders).encode()).hexdigest()
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
+        partitioning = self.partitioning(name)
+        value = F.expr(partitioning.expression if partitioning else "0").cast("string")
+        values = rows.select(F.coalesce(value, F.lit(_NULL_PARTITION))).distinct()
+        return {row[0] for row in collect_bounded(values, _MAX_PARTITIONS, f"{name}'s partitions")}
+
+    def _entry(self, name: str) -> _Entry:
+        if name not in self._entries:
+            raise LookupError(f"{self.store.path} has no {name!r}")
+        return self._entries[name]
+
+
+class Transaction(Snapshot):
+    """Changes to a snapshot.
+
+    Rows are written, all tables side by side, only when the transaction ends. Until then
+    :meth:`read` does not see them, so read a table before changing its rows.
+    """
+
+    def __init__(self, base: Snapshot):
+        super().__init__(base.store, base.version, base._entries, base.notes)
+        self._base = base
+        self._writes: list[Callable[[], tuple[str, list[str]]]] = []
+
+    def create(
+        self, name: str, schema: StructType | str, partitioning: Partitioning | None = None
+    ) -> None:
+        """Declare an empty table, in place of any of that name."""
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._entries[name] = _Entry(struct.jsonValue(), partitioning)
+
+    def ensure(self, name: str, schema: str, partitioning: Partitioning | None = None) -> None:
+        """Declare an empty table unless it exists."""
+        if name not in self:
+            self.create(name, schema, partitioning)
+
+    def add_column(self, name: str, column: str, data_type: str) -> None:
+        """Add a column if it is absent. No file is rewritten: stored rows read as null."""
+        schema = self.schema(name)
+        if column not in schema.names:
+            schema.add(StructType.fromDDL(f"{column} {data_type}")[0])
+            self._entries[name] = replace(self._entry(name), schema=schema.jsonValue())
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, which must have exactly the table's columns and types."""
+        checked = conform(rows, self.schema(name), name)
+        partitioning = self.partitioning(name)
+        if partitioning is None:
+            self._queue(name, lambda path: checked.write.parquet(path))
+            return
+        level = partitioning.name
+        # Rebalancing gives each partition few files, and still splits one that is too large.
+        placed = checked.withColumn(level, F.expr(partitioning.expression)).hint("rebalance", level)
+        self._queue(name, lambda path: placed.write.partitionBy(level).parquet(path), level)
+
+    def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Create or replace a table with the columns and content of ``rows``."""
+        self.create(name, rows.schema.toNullable(), partitioning)
+        self.append(name, rows)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partitions: Collection[str] | None
+    ) -> None:
+        """Put ``rows`` in place of these partitions, or for None of all."""
+        entry = self._entry(name)
+        dropped = set(entry.folders_in(partitions))
+        self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in dropped])
+        self.append(name, rows)
+
+    def export(self, name: str, write: Callable[[str], object]) -> None:
+        """Replace a set of files in any format by what ``write`` puts into a new folder."""
+        self._entries[name] = _Entry()
+        self._queue(name, write)
+
+    def _queue(self, name: str, write: Callable[[str], object], level: str | None = None) -> None:
+        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+        def run() -> tuple[str, list[str]]:
+            write(f"{self.store.path}/{name}/{folder}")
+            if level is None:
+                return name, [folder]
+            inside = self.store.folder.names(f"{name}/{folder}")
+            return name, [f"{folder}/{part}" for part in inside if part.startswith(f"{level}=")]
+
+        self._writes.append(run)
+
+    def _commit(self) -> None:
+        inherit = inheritable_thread_target(self.store.spark)
+        with ThreadPoolExecutor(max(len(self._writes), 1)) as pool:
+            running = [pool.submit(inherit(write)) for write in self._writes]
+        for name, folders in (write.result() for write in running):
+            entry = self._entries[name]
+            self._entries[name] = replace(entry, folders=entry.folders + folders)
+        if (self._entries, self.notes) != (self._base._entries, self._base.notes):
+            entries = {name: asdict(entry) for name, entry in self._entries.items()}
+            manifest = json.dumps({"entries": entries, "notes": self.notes})
+            self.store.folder.create_text(_commit_file(self.version + 1), manifest)
+
+
+class TableStore:
+    """The tables and exports under one folder. It takes any number of readers and one writer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+        self._version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+
+    def snapshot(self) -> Snapshot:
+        """The latest committed state, which later commits do not disturb."""
+        while self.folder.exists(_commit_file(self._version + 1)):
+            self._version += 1
+        if self._version == 0:
+            return Snapshot(self, 0, {}, {})
+        manifest = json.loads(self.folder.read_text(_commit_file(self._version)))
+        entries = {
+            name: _Entry(
+                entry["schema"],
+                entry["partitioning"] and Partitioning(*entry["partitioning"]),
+                entry["folders"],
+            )
+            for name, entry in manifest["entries"].items()
+        }
+        return Snapshot(self, self._version, entries, manifest["notes"])
+
+    def read(self, name: str) -> DataFrame:
+        """The latest committed rows of a table."""
+        return self.snapshot().read(name)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Publish all changes of the block at its end, or none if anything raises.
+
+        Raises ``FileExistsError`` if another job has committed since the block began.
+        """
+        tx = Transaction(self.snapshot())
+        yield tx
+        tx._commit()
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered."""
+        with self.transaction() as tx:
+            rows = tx.read(name)
+            merged = rows if tx.partitioning(name) else rows.hint("rebalance")
+            tx.replace_partitions(name, merged, None)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or abandoned writes, safe to expire once no job is running."""
+        unused = []
+        for name, entry in self.snapshot()._entries.items():
+            used = {folder.partition("/")[0] for folder in entry.folders}
+            unused += [f"{self.path}/{name}/{f}" for f in self.folder.names(name) if f not in used]
+        return sorted(unused)
+
+
+def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
+    """An empty store that lasts as long as the application."""
+    return TableStore(spark, scratch_folder(spark, purpose))
+
+
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:08d}.json"
