@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import unless_blank
-from presslake.functions.keywords import TOPICS, subjects_of
-from presslake.functions.names import author_name
+from presslake.functions.keywords import TOPICS, distinct_subjects
+from presslake.functions.names import author_names
 from presslake.functions.text import words
-from presslake.operators.sampling import TRAIN, holdout_split
+from presslake.operators.sampling import DEFAULT_SEED, TRAIN, holdout_split
 from presslake.operators.sizing import broadcast_if_small, spread
 from presslake.operators.staging import stage
 
-MAX_FEATURES = 30_000
+MISSING = "missing"
+MAX_FEATURES = 10_000
 
 _SMOOTHING = 0.05
 
@@ -24,42 +25,57 @@ _SMOOTHING = 0.05
 _METADATA_WEIGHT = 3
 
 
-def predict_desks(articles: DataFrame, news_desks: DataFrame, seed: int = 0) -> DataFrame:
+def predict_desks(articles: DataFrame, news_desks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A ``predicted_desk`` for articles whose desk is missing or exactly a controlled name.
 
     Multinomial naive Bayes learns from four fifths of the known ones in one aggregation, however
     many desks there are. The other fifth, with ``split`` test, shows how far to trust it.
     """
-    names = broadcast_if_small(news_desks.select(F.col("news_desk").alias("known_desk")))
-    desks = articles.withColumn("known_desk", unless_blank(F.col("news_desk")))
-    usable = desks.join(names, "known_desk", "semi").unionByName(desks.where("known_desk IS NULL"))
-    described = stage(spread(usable).select("article_id", "known_desk", _clues().alias("clues")), "clues")
-    split = holdout_split(described, "article_id", F.col("known_desk").isNotNull(), seed)
-    split = split.fillna("missing", "split")
-    train = split.where(F.col("split") == TRAIN)
+    described = stage(_with_clues(_known_or_missing(articles, news_desks)), "clues")
+    known = F.isnotnull("known_desk")
+    split = holdout_split(described, "article_id", known, seed).fillna(MISSING, "split")
+    train = split.where(f"split = '{TRAIN}'")
     result = ("article_id", "known_desk", "split", "predicted_desk")
-    if train.isEmpty():
+
+    desks = StringIndexer(inputCol="known_desk", outputCol="label").fit(train)
+    names = desks.labels
+    if not names:
         return split.withColumn("predicted_desk", F.lit(None).cast("string")).select(*result)
-    labels = StringIndexer(inputCol="known_desk", outputCol="label").fit(train)
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES),
         NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_desk", labels=labels.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_desk", labels=names),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(train)).transform(split).select(*result)
+    return Pipeline(stages=stages).fit(desks.transform(train)).transform(split).select(*result)
+
 
+def _known_or_missing(articles: DataFrame, news_desks: DataFrame) -> DataFrame:
+    """The articles whose ``known_desk`` is null or a controlled name. Misspelled ones are left out."""
+    names = news_desks.selectExpr("news_desk AS known_desk", "true AS controlled").distinct()
+    return (
+        articles.withColumn("known_desk", unless_blank(F.col("news_desk")))
+        .join(broadcast_if_small(names), "known_desk", "left")
+        .where("controlled OR known_desk IS NULL")
+    )
 
-def _clues() -> Column:
-    """The distinct words of the whole text, and the marked section, authors and topics."""
 
-    def marked(mark: str, values: Column) -> Column:
-        present = F.array_distinct(F.coalesce(values, F.array()))
-        return F.transform(present, lambda value: F.concat_ws(":", F.lit(mark), value))
+def _with_clues(articles: DataFrame) -> DataFrame:
+    """``clues``: the different words of the whole text, and the section, authors and topics."""
 
-    metadata = F.concat(
-        marked("section", F.array(F.lower("section_name"))),
-        marked("author", F.transform("byline.person", author_name)),
-        marked("topic", subjects_of(TOPICS)),
+    def marked(column: str) -> str:
+        return f"transform(coalesce({column}, array()), value -> concat_ws(':', '{column}', value))"
+
+    parts = articles.select(
+        "article_id",
+        "known_desk",
+        F.expr("concat_ws(' ', headline.main, abstract, lead_paragraph) AS text"),
+        F.expr("array(lower(section_name)) AS section"),
+        author_names().alias("author"),
+        distinct_subjects(TOPICS).alias("topic"),
+    )
+    metadata = " || ".join(map(marked, ("section", "author", "topic")))
+    clues = F.concat(
+        F.array_distinct(words(F.col("text"))),
+        F.expr(f"flatten(array_repeat({metadata}, {_METADATA_WEIGHT}))"),
     )
-    text = F.array_distinct(words(F.concat_ws(" ", "headline.main", "abstract", "lead_paragraph")))
-    return F.concat(text, F.flatten(F.array_repeat(metadata, _METADATA_WEIGHT)))
+    return spread(parts).select("article_id", "known_desk", clues.alias("clues"))

@@ -1,5 +1,7 @@
 """State mentions and tallies, from which the analyses are put together.
 
+A *state mention* is a place keyword that equals the name of a state, ignoring case.
+
 A *tally* holds the sums behind a mean: ``mentions``, ``scored`` and ``score_sum``. Tallies can be
 added up, so rows are first tallied by a raw spelling, and costly cleaning runs once per spelling.
 """
@@ -9,34 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.keywords import PLACES, subjects_of
+from presslake.functions.keywords import PLACES, keyword_rows
 from presslake.operators.sizing import broadcast_if_small
 
+TALLY = ("mentions", "scored", "score_sum")
 
-def places(*, distinct: bool = False) -> Column:
-    """The row's upper-cased place keywords as ``places``, with repeats unless ``distinct``."""
-    found = subjects_of(PLACES)
-    return (F.array_distinct(found) if distinct else found).alias("places")
+# The mean score of a tally, null if nothing in it is scored.
+AVG_SCORE = "try_divide(score_sum, scored) AS avg_score"
 
 
-def match_states(rows: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
-    """Replace the upper-cased ``place`` by the columns of the state of that name."""
-    keyed = states.withColumn("place", F.upper("state_name"))
-    return rows.join(broadcast_if_small(keyed), "place", how).drop("place")
+def state_mentions(articles: DataFrame, states: DataFrame, *carried: Column | str) -> DataFrame:
+    """One row per state mention, with the state's columns and the ``carried`` ones."""
+    places = keyword_rows(articles, [PLACES], *carried).drop("kind")
+    return match_states(places.withColumnRenamed("value", "place"), states)
 
 
-def state_mentions(rows: DataFrame, states: DataFrame) -> DataFrame:
-    """One row for each element of ``places`` that is a state; towns and the like give none."""
-    return match_states(rows.withColumn("place", F.explode("places")).drop("places"), states)
+def explode_states(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """:func:`state_mentions` for rows that have their place keywords as the array ``places``."""
+    # A plain explode would infer a filter that computes the array a second time.
+    return match_states(rows.selectExpr("* EXCEPT (places)", "explode_outer(places) AS place"), states)
+
+
+def match_states(rows: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
+    """Replace ``place`` by the columns of the state of that name. Towns match none."""
+    keyed = broadcast_if_small(states.selectExpr("*", "upper(state_name) AS state_key"))
+    return rows.join(keyed, F.expr("upper(place) = state_key"), how).drop("place", "state_key")
 
 
 def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Tally rows that have a ``score``, which may be null."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("mentions"),
-        F.count("score").alias("scored"),
-        F.sum("score").alias("score_sum"),
-    )
+    measures = ("count(*) AS mentions", "count(score) AS scored", "sum(score) AS score_sum")
+    return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
 def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
@@ -46,9 +51,4 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
 
 def tally_sums() -> list[Column]:
     """The aggregates that merge tallies."""
-    return [F.sum(name).alias(name) for name in ("mentions", "scored", "score_sum")]
-
-
-def avg_score() -> Column:
-    """The mean score of a tally, null if nothing in it is scored."""
-    return F.try_divide("score_sum", "scored").alias("avg_score")
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLY]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.analytics.mentions import avg_score, tally, tally_sums
+from presslake.analytics.mentions import AVG_SCORE, TALLY, tally, tally_sums
 from presslake.functions.fields import publication_date
-from presslake.functions.names import author_name
-from presslake.operators.sizing import local_table
+from presslake.functions.names import author_names
 from presslake.operators.standardize import ControlledVocabulary
 from presslake.warehouse.scores import with_scores
 
@@ -18,19 +17,24 @@ TRAILING_MONTHS = 12
 FRONT_SECTIONS = ("A", "1")
 
 
-def monthly_trend(articles: DataFrame, entries: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
-    """The mean score per month, and over the articles of the trailing ``months`` calendar months."""
-    month = F.trunc(publication_date(F.col("pub_date")), "month").alias("month_start")
-    monthly = tally(with_scores(articles.select("article_id", month).dropna(), entries), "month_start")
-    calendar = F.year("month_start") * 12 + F.month("month_start")
-    trailing = Window.orderBy(calendar).rangeBetween(1 - months, 0)
-    trailing_mean = F.try_divide(F.sum("score_sum").over(trailing), F.sum("scored").over(trailing))
-    return monthly.select(
-        "month_start",
-        F.col("mentions").alias("articles"),
-        F.col("scored").alias("scored_articles"),
-        avg_score(),
-        trailing_mean.alias("trailing_avg_score"),
+def monthly_trend(
+    articles: DataFrame, entries: DataFrame, months: int = TRAILING_MONTHS
+) -> DataFrame:
+    """The mean score per month, and over all articles of the trailing calendar ``months``."""
+    month = F.trunc(publication_date(F.col("pub_date")), "month").alias("month")
+    monthly = tally(with_scores(articles.select("article_id", month).dropna(), entries), "month")
+    # A month's tally counts for itself, at age 0, and for the months that look back to it.
+    aged = monthly.selectExpr("*", f"explode(sequence(0, {int(months) - 1})) AS age")
+    measures = (
+        "max(IF(age = 0, mentions, NULL)) AS articles",
+        "max(IF(age = 0, scored, NULL)) AS scored_articles",
+        "max(IF(age = 0, try_divide(score_sum, scored), NULL)) AS avg_score",
+        "try_divide(sum(score_sum), sum(scored)) AS trailing_avg_score",
+    )
+    return (
+        aged.groupBy(F.expr("add_months(month, age) AS month_start"))
+        .agg(*map(F.expr, measures))
+        .where("articles IS NOT NULL")
     )
 
 
@@ -38,33 +42,28 @@ def sections_and_types(
     articles: DataFrame, entries: DataFrame, section_names: DataFrame, article_types: DataFrame
 ) -> DataFrame:
     """Volume and sentiment per controlled section and type, per section, and in total."""
-
-    def controlled(column: str, names: DataFrame):
-        return F.coalesce(ControlledVocabulary(names).nearest(F.col(column))["name"], F.lit("(none)"))
-
     raw = ("section_name", "type_of_material")
-    named = tally(with_scores(articles.select("article_id", *raw), entries), *raw).select(
-        controlled("section_name", section_names).alias("section"),
-        controlled("type_of_material", article_types).alias("type"),
-        "mentions",
-        "scored",
-        "score_sum",
+    spellings = tally(with_scores(articles.select("article_id", *raw), entries), *raw)
+    spellings = ControlledVocabulary(section_names).match(spellings, "section_name", "section")
+    spellings = ControlledVocabulary(article_types).match(spellings, "type_of_material", "type")
+    named = spellings.selectExpr(
+        "coalesce(section.name, '(none)') AS section", "coalesce(type.name, '(none)') AS type", *TALLY
     )
     # A rollup of nothing has no rows, so an empty tally keeps the total of an empty archive.
-    nothing = local_table(articles.sparkSession, [(0, 0)], "mentions BIGINT, scored BIGINT")
-    levels = F.lit(["detail", "section", None, "total"])
+    nothing = articles.sparkSession.sql("SELECT 0L AS mentions, 0L AS scored")
+    level = "CASE grouping_id() WHEN 0 THEN 'detail' WHEN 1 THEN 'section' ELSE 'total' END"
     return (
         named.unionByName(nothing, allowMissingColumns=True)
         .rollup("section", "type")
-        .agg(levels[F.grouping_id().cast("int")].alias("level"), *tally_sums())
+        .agg(F.expr(f"{level} AS level"), *tally_sums())
         .where("mentions > 0 OR level = 'total'")
-        .select(
+        .selectExpr(
             "level",
-            F.coalesce("section", F.lit("(all)")).alias("section_name"),
-            F.coalesce("type", F.lit("(all)")).alias("article_type"),
-            F.col("mentions").alias("articles"),
-            F.col("scored").alias("scored_articles"),
-            avg_score(),
+            "coalesce(section, '(all)') AS section_name",
+            "coalesce(type, '(all)') AS article_type",
+            "mentions AS articles",
+            "scored AS scored_articles",
+            AVG_SCORE,
         )
     )
 
@@ -78,32 +77,23 @@ def print_placement(articles: DataFrame, entries: DataFrame) -> DataFrame:
         F.year(publication_date(F.col("pub_date"))).alias("publication_year"),
         F.when(page.isNull(), "online").when(front, "front").otherwise("inside").alias("placement"),
     )
-    counts = tally(with_scores(placed.dropna(), entries), "publication_year", "placement")
-    of_year = F.sum("mentions").over(Window.partitionBy("publication_year"))
-    return counts.select(
+    return tally(with_scores(placed.dropna(), entries), "publication_year", "placement").selectExpr(
         "publication_year",
         "placement",
-        F.col("mentions").alias("articles"),
-        (F.col("mentions") / of_year).alias("share"),
-        avg_score(),
+        "mentions AS articles",
+        "mentions / sum(mentions) OVER (PARTITION BY publication_year) AS share",
+        AVG_SCORE,
     )
 
 
 def authors(articles: DataFrame, entries: DataFrame) -> DataFrame:
     """Each author's articles, first and last date, and mean score."""
-    names = F.array_remove(F.array_distinct(F.transform("byline.person", author_name)), "")
-    signed = articles.select(
-        "article_id", publication_date(F.col("pub_date")).alias("day"), names.alias("authors")
-    )
-    return (
-        with_scores(signed, entries)
-        .select(F.explode_outer("authors").alias("author"), "day", "score")
-        .where("author IS NOT NULL")
-        .groupBy("author")
-        .agg(
-            F.count("*").alias("articles"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            F.avg("score").alias("avg_score"),
-        )
+    day = publication_date(F.col("pub_date")).alias("day")
+    signed = articles.select("article_id", day, F.explode(author_names()).alias("author"))
+    measures = (
+        "count(*) AS articles",
+        "min(day) AS first_date",
+        "max(day) AS last_date",
+        "avg(score) AS avg_score",
     )
+    return with_scores(signed, entries).groupBy("author").agg(*map(F.expr, measures))

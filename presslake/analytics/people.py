@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.keywords import PERSONS, subjects_of
+from presslake.functions.keywords import PERSONS, distinct_subjects, keyword_rows
 from presslake.operators.components import connected_components, single_edit_links
-from presslake.operators.cooccurrence import merge_groups, partner_counts, shared_pairs
+from presslake.operators.cooccurrence import Groups
 from presslake.operators.pagerank import pagerank
-from presslake.operators.skew import HotKeys
+from presslake.operators.skew import join_back
 from presslake.operators.staging import stage
 from presslake.warehouse.scores import with_scores
 
 MIN_COMMON_ARTICLES = 2
 
 
-def _casts(articles: DataFrame) -> DataFrame:
-    """The articles that list at least two people, with these as ``people``."""
-    several = F.size(F.filter("keywords", lambda keyword: keyword["name"] == PERSONS)) > 1
-    return articles.where(several).select("article_id", subjects_of(PERSONS).alias("people"))
-
-
-def co_mentions(articles: DataFrame, entries: DataFrame, at_least: int = MIN_COMMON_ARTICLES) -> DataFrame:
+def co_mentions(
+    articles: DataFrame, entries: DataFrame, at_least: int = MIN_COMMON_ARTICLES
+) -> DataFrame:
     """The pairs of people with ``at_least`` common articles, and the mean score of these."""
     scored = with_scores(_casts(articles), entries).selectExpr(
-        "people", "CAST(score IS NOT NULL AS BIGINT) AS scored", "score AS score_sum"
+        "people", "bigint(score IS NOT NULL) AS scored", "score AS score_sum"
     )
-    measures = ("scored", "score_sum")
-    return shared_pairs(merge_groups(scored, "people", measures), at_least, measures).selectExpr(
+    pairs = Groups(scored, "people", ["scored", "score_sum"]).shared_pairs(at_least)
+    return pairs.selectExpr(
         "member AS person_a",
         "other AS person_b",
         "weight AS articles",
@@ -38,9 +34,9 @@ def co_mentions(articles: DataFrame, entries: DataFrame, at_least: int = MIN_COM
 
 def centrality(articles: DataFrame) -> DataFrame:
     """Each linked person's number of neighbours and PageRank, weighted by common articles."""
-    casts = merge_groups(_casts(articles), "people")
+    casts = Groups(_casts(articles), "people")
     return (
-        partner_counts(casts)
+        casts.partner_counts()
         .join(pagerank(casts), "member")
         .selectExpr("member AS person", "partners AS neighbours", "rank AS centrality")
     )
@@ -48,23 +44,24 @@ def centrality(articles: DataFrame) -> DataFrame:
 
 def name_clusters(articles: DataFrame) -> DataFrame:
     """Map each name to the commonest of the names that chains of single edits connect it to."""
-    names = stage(
-        articles.select(F.explode(subjects_of(PERSONS)).alias("name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("mentions")),
-        "names",
-    )
+    spellings = keyword_rows(articles, [PERSONS]).groupBy(F.expr("upper(value) AS name"))
+    names = stage(spellings.agg(F.expr("count(*) AS mentions")), "names")
     components = connected_components(single_edit_links(names, "name")).toDF("name", "cluster")
-    linked = stage(names.join(components, "name"), "linked")
-    clusters = stage(
-        linked.groupBy("cluster").agg(
-            F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("canonical_name"),
-            F.count("*").alias("cluster_size"),
-        ),
-        "clusters",
+    clusters = (
+        names.join(components, "name")
+        .groupBy("cluster")
+        .agg(F.expr("min_by(name, (-mentions, name)) AS commonest"), F.expr("count(*) AS size"))
     )
-    unified = HotKeys.find(clusters, "cluster", "cluster_size").join(linked, clusters, "name")
-    alone = names.join(linked, "name", "anti").selectExpr(
-        "*", "name AS canonical_name", "1L AS cluster_size"
+    linked = join_back(components, stage(clusters, "clusters"), ["cluster"], "size")
+    return names.join(linked, "name", "left").selectExpr(
+        "name",
+        "mentions",
+        "coalesce(commonest, name) AS canonical_name",
+        "coalesce(size, 1) AS cluster_size",
     )
-    return alone.unionByName(unified.drop("cluster"))
+
+
+def _casts(articles: DataFrame) -> DataFrame:
+    """The articles with at least two person keywords, and their different ``people``."""
+    several = f"size(keywords.name) - size(array_remove(keywords.name, '{PERSONS}')) > 1"
+    return articles.where(several).select("article_id", distinct_subjects(PERSONS).alias("people"))

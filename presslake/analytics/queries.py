@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.analytics import desks, newsroom, people, report, states, subjects
-from presslake.analytics.coverage import ArchiveCoverage
+from presslake.analytics.coverage import ArchiveCoverage, SinglePassCoverage
 from presslake.sentiment.model import SentimentModel
 from presslake.sources.dataset import read_table, read_tables
 from presslake.sources.store import scratch_store
 
 _SCORED = ("articles", "headline_scores")
-
-
-def _coverage(spark: SparkSession, data_dir: str, staged: bool = False) -> ArchiveCoverage:
-    inputs = read_tables(spark, data_dir, *_SCORED, "states", "news_desks")
-    return ArchiveCoverage(*inputs, staged=staged)
+_REPORTED = (*_SCORED, "states", "news_desks")
 
 
 def overall_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +37,7 @@ def top_people_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all sections of the report from one reading of the inputs, and read them back."""
     store = scratch_store(spark, "report")
-    report.write_report(store, _coverage(spark, data_dir, staged=True))
+    report.write_report(store, SinglePassCoverage(*read_tables(spark, data_dir, *_REPORTED)))
     return report.read_report(store.snapshot())
 
 
@@ -130,3 +126,7 @@ def person_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_missing_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted desk for the articles that lack one, and for held-out ones that have one."""
     return desks.predict_desks(*read_tables(spark, data_dir, "articles", "news_desks"))
+
+
+def _coverage(spark: SparkSession, data_dir: str) -> ArchiveCoverage:
+    return ArchiveCoverage(*read_tables(spark, data_dir, *_REPORTED))

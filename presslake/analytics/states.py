@@ -7,26 +7,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.analytics.coverage import Coverage
-from presslake.analytics.mentions import match_states, places, state_mentions
+from presslake.analytics.mentions import explode_states, match_states, state_mentions
 from presslake.functions.fields import publication_date
-from presslake.operators.sizing import collect_bounded, local_table
+from presslake.functions.keywords import PLACES, distinct_subjects, values_of
+from presslake.operators.sizing import collect_bounded, local_table, spread
 from presslake.sentiment.model import SentimentModel
 from presslake.warehouse.scores import latest_scores, with_scores
 
 EFFECT_PENALTY = 10.0
 
 _MAX_CELLS = 200_000
+
+# A quantile's rank is off by at most the number of scores divided by this.
 _QUANTILE_ACCURACY = 2000
 
+# What a subtraction leaves of a sum of squares is rounding noise below this share of it.
+_NOISE = 1e-12
+
 
 def sentiment_per_year(articles: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
     """Each state's mean score per year, beside that of the calendar year before."""
     year = F.year(publication_date(F.col("pub_date"))).alias("publication_year")
-    dated = articles.select("article_id", year, places()).dropna(subset="publication_year")
     yearly = (
-        state_mentions(with_scores(dated, entries), states)
+        with_scores(state_mentions(articles, states, "article_id", year), entries)
+        .where("publication_year IS NOT NULL")
         .groupBy("state_name", "publication_year")
-        .agg(F.count("*").alias("mentions"), F.avg("score").alias("avg_score"))
+        .agg(F.expr("count(*) AS mentions"), F.expr("avg(score) AS avg_score"))
     )
     year_before = Window.partitionBy("state_name").orderBy("publication_year").rangeBetween(-1, -1)
     return yearly.withColumn("previous_avg_score", F.max("avg_score").over(year_before))
@@ -35,47 +41,40 @@ def sentiment_per_year(articles: DataFrame, entries: DataFrame, states: DataFram
 def sentiment_bias(articles: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
     """Welch's t for the scored articles about each state against all other scored articles.
 
-    The others are the total less the state, so one pass serves all states. Sums are decimal,
-    because in floating point that subtraction would leave noise where a variance is zero.
+    The others' size, mean and scatter (the sum of squared deviations) follow from those of the
+    state and of all articles, so one pass serves every state.
     """
-    scored = articles.select("article_id", places(distinct=True)).join(latest_scores(entries), "article_id")
-    # Every article also counts under a null place, which stands for the total.
-    rows = scored.selectExpr(
-        "CAST(score AS DECIMAL(13,12)) AS x",
-        "explode(array_append(coalesce(places, array()), NULL)) AS place",
-    ).withColumn("is_total", F.col("place").isNull())
-    sums = (
+    # Every article also counts in slot 0 under a null place, which stands for the total.
+    rows = (
+        articles.select("article_id", distinct_subjects(PLACES).alias("places"))
+        .join(latest_scores(entries), "article_id")
+        .selectExpr("score", "posexplode(array_prepend(nvl(places, array()), NULL)) AS (slot, place)")
+    )
+    moments = """struct(double(count(*)) AS n, avg(score) AS mean,
+        IF(min(score) = max(score), 0, var_pop(score) * count(*)) AS scatter) AS own"""
+    per_state = (
         match_states(rows, states, "left")
-        .where("is_total OR state_name IS NOT NULL")
+        .where("slot = 0 OR state_name IS NOT NULL")
         .groupBy("state_name")
-        .agg(F.expr("struct(count(*) AS n, sum(x) AS x, sum(x * x) AS xx) AS own"))
-        .withColumn("total", F.expr("max(IF(state_name IS NULL, own, NULL)) OVER ()"))
+        .agg(F.expr(moments))
+        .selectExpr("*", "max(IF(state_name IS NULL, own, NULL)) OVER () AS total")
         .where("state_name IS NOT NULL")
-        .withColumn(
-            "rest",
-            F.expr(
-                """struct(total.n - own.n AS n, CAST(total.x - own.x AS DECIMAL(23,12)) AS x,
-                          CAST(total.xx - own.xx AS DECIMAL(37,24)) AS xx)"""
-            ),
-        )
     )
-
-    def mean(group: str) -> str:
-        return f"try_divide(CAST({group}.x AS DOUBLE), {group}.n)"
-
-    def squared_error(group: str) -> str:
-        exact_mean = f"CAST(try_divide({group}.x, CAST({group}.n AS DECIMAL(12,0))) AS DECIMAL(13,12))"
-        rounding = f"CAST({group}.x - {exact_mean} * CAST({group}.n AS DECIMAL(12,0)) AS DOUBLE)"
-        scatter = f"CAST({group}.xx - {exact_mean} * {group}.x AS DOUBLE) - {mean(group)} * {rounding}"
-        return f"try_divide({scatter}, CAST({group}.n AS DOUBLE) * ({group}.n - 1))"
-
-    return sums.selectExpr(
+    compared = per_state.selectExpr(
+        "*",
+        "total.n - own.n AS others",
+        "try_divide(total.n * total.mean - own.n * own.mean, others) AS others_avg_score",
+        "own.mean - others_avg_score AS gap",
+        "total.scatter - own.scatter - gap * gap * own.n * others / total.n AS rest",
+        f"IF(rest > {_NOISE}D * total.scatter, rest, 0) AS others_scatter",
+    )
+    return compared.selectExpr(
         "state_name",
-        "own.n AS articles",
-        f"{mean('own')} AS avg_score",
-        f"{mean('rest')} AS others_avg_score",
-        f"""try_divide({mean('own')} - {mean('rest')},
-                       sqrt({squared_error('own')} + {squared_error('rest')})) AS t_value""",
+        "bigint(own.n) AS articles",
+        "own.mean AS avg_score",
+        "others_avg_score",
+        """try_divide(gap, sqrt(try_divide(own.scatter, own.n * (own.n - 1))
+                              + try_divide(others_scatter, others * (others - 1)))) AS t_value""",
     )
 
 
@@ -83,20 +82,22 @@ def state_and_desk_effects(coverage: Coverage, penalty: float = EFFECT_PENALTY)
     """The mean score that each state and desk would have if the other factor were average.
 
     This is a ridge regression of the scored state mentions on both factors. It depends on them
-    only through one tally per state and desk, so Spark reduces all mentions to those tallies and
-    what is left is a system with one equation per state and desk.
+    only through one tally per state and controlled desk. Spark reduces all mentions to those
+    cells, whose number the two lists fix, and what is left is one equation per state and desk.
     """
     tallies = coverage.by_desk("state_name").where("scored > 0")
     cells = collect_bounded(tallies, _MAX_CELLS, "the table of states by desks")
-    levels = sorted({level for c in cells for level in (("state", c.state_name), ("desk", c.news_desk))})
-    index = {level: i for i, level in enumerate(levels)}
+    pairs = [(("state", cell.state_name), ("desk", cell.news_desk)) for cell in cells]
+    index = {level: i for i, level in enumerate(sorted({x for pair in pairs for x in pair}))}
     mean = sum(cell.score_sum for cell in cells) / (sum(cell.scored for cell in cells) or 1)
-    together, excess = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
-    for cell in cells:
-        both = [index["state", cell.state_name], index["desk", cell.news_desk]]
+
+    together, excess = np.zeros((len(index), len(index))), np.zeros(len(index))
+    for cell, pair in zip(cells, pairs):
+        both = [index[level] for level in pair]
         together[np.ix_(both, both)] += cell.scored
         excess[both] += cell.score_sum - mean * cell.scored
-    effects = np.linalg.solve(together + penalty * np.eye(len(levels)), excess)
+    effects = np.linalg.solve(together + penalty * np.eye(len(index)), excess)
+
     rows = [(*level, int(together[i, i]), mean + effects[i]) for level, i in index.items()]
     schema = "factor STRING, name STRING, observations BIGINT, adjusted_score DOUBLE"
     return local_table(tallies.sparkSession, rows, schema)
@@ -104,26 +105,32 @@ def state_and_desk_effects(coverage: Coverage, penalty: float = EFFECT_PENALTY)
 
 def score_quantiles(articles: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
     """Each state's 10th, 50th and 90th percentile, from sketches that merge across tasks."""
-    scored = articles.select("article_id", places()).join(latest_scores(entries), "article_id")
-    quantiles = F.percentile_approx("score", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("q")
+    quantiles = f"percentile_approx(score, array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY}) AS q"
     return (
-        state_mentions(scored, states)
+        state_mentions(articles, states, "article_id")
+        .join(latest_scores(entries), "article_id")
         .groupBy("state_name")
-        .agg(F.count("*").alias("scored_mentions"), quantiles)
+        .agg(F.expr("count(*) AS scored_mentions"), F.expr(quantiles))
         .selectExpr("state_name", "scored_mentions", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
     )
 
 
-def sentiment_per_text_field(articles: DataFrame, model: SentimentModel, states: DataFrame) -> DataFrame:
-    """Each state's mean model score for headlines, abstracts and lead paragraphs."""
-    texts = (
-        articles.select(places(), F.col("headline.main").alias("headline"), "abstract", "lead_paragraph")
-        .where(F.size("places") > 0)
-        .unpivot("places", ["headline", "abstract", "lead_paragraph"], "field", "text")
-        .where("text != ''")
+def sentiment_per_text_field(
+    articles: DataFrame, model: SentimentModel, states: DataFrame
+) -> DataFrame:
+    """Each state's mean model score for headlines, abstracts and lead paragraphs.
+
+    A text is scored once, before its article is repeated for its state mentions.
+    """
+    placed = articles.where(f"array_contains(keywords.name, '{PLACES}')").select(
+        values_of(PLACES).alias("places"),
+        F.expr("headline.main AS headline"),
+        "abstract",
+        "lead_paragraph",
     )
+    texts = spread(placed).unpivot("places", None, "field", "text").where("text != ''")
     return (
-        state_mentions(model.score(texts, F.col("text")), states)
+        explode_states(model.score(texts, "text"), states)
         .groupBy("state_name", "field")
-        .agg(F.count("*").alias("mentions"), F.avg("score").alias("avg_score"))
+        .agg(F.expr("count(*) AS mentions"), F.expr("avg(score) AS avg_score"))
     )

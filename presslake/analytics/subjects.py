@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.analytics.mentions import places, state_mentions
-from presslake.functions import keywords
-from presslake.functions.keywords import ORGANIZATIONS, OTHER_KINDS, PERSONS, SUBJECT_IDS, TOPICS
+from presslake.analytics.mentions import explode_states, match_states
+from presslake.functions.keywords import (
+    ORGANIZATIONS,
+    OTHER_KINDS,
+    PERSONS,
+    PLACES,
+    SUBJECT_IDS,
+    TOPICS,
+    distinct_kinds_and_subjects,
+    distinct_subjects,
+    keyword_rows,
+    keywords_of,
+)
 from presslake.operators.ranking import top_k
 from presslake.operators.sizing import collect_bounded
+from presslake.operators.skew import LANE
 from presslake.warehouse.scores import with_scores
 
 SUBJECTS_PER_STATE = 5
@@ -25,74 +38,87 @@ _HLL_LOG2_REGISTERS = 14
 
 # A frequent-items sketch with n counters errs by at most 3.5 / n of all items.
 _COUNTERS_PER_SHARE = 14
-_SKETCH_FAN_IN = 256
 
 
 def subject_sentiment(articles: DataFrame, entries: DataFrame) -> DataFrame:
     """Mentions and mean score of every organization, place and topic, in all and as a major one."""
-    subjects = F.transform(
-        F.filter(keywords.keywords_of(*OTHER_KINDS), lambda keyword: keyword["value"] != ""),
-        lambda keyword: F.struct(
-            keyword["name"].alias("kind"),
-            F.upper(keyword["value"]).alias("subject"),
-            keywords.is_major(keyword).alias("major"),
-        ),
+    listed = articles.selectExpr(
+        "article_id", "arrays_zip(keywords.name, keywords.value, keywords.major) AS keywords"
     )
-    return (
-        with_scores(articles.select("article_id", subjects.alias("subjects")), entries)
-        .select(F.inline_outer("subjects"), "score")
-        .where("kind IS NOT NULL")
-        .groupBy("kind", "subject")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.count_if("major").alias("major_mentions"),
-            F.avg("score").alias("avg_score"),
-            F.avg(F.when(F.col("major"), F.col("score"))).alias("major_avg_score"),
-        )
+    mentions = keyword_rows(with_scores(listed, entries), OTHER_KINDS, "score", extra=["major"])
+    return mentions.groupBy("kind", F.expr("upper(value) AS subject")).agg(
+        F.expr("count(*) AS mentions"),
+        F.expr("count_if(major = 'Y') AS major_mentions"),
+        F.expr("avg(score) AS avg_score"),
+        F.expr("avg(IF(major = 'Y', score, NULL)) AS major_avg_score"),
     )
 
 
 def top_subjects_per_state(
     articles: DataFrame, entries: DataFrame, states: DataFrame, k: int = SUBJECTS_PER_STATE
 ) -> DataFrame:
-    """The people, organizations and topics that share the most articles with each state."""
-    subjects = F.array_distinct(keywords.kinded_subjects(*STATE_KINDS)).alias("subjects")
-    listed = with_scores(articles.select("article_id", places(distinct=True), subjects), entries)
+    """The people, organizations and topics that share the most articles with each state.
+
+    Repeats are removed within each article, so articles are counted without a distinct aggregate.
+    """
+    listed = articles.select(
+        "article_id",
+        distinct_subjects(PLACES).alias("places"),
+        distinct_kinds_and_subjects(*STATE_KINDS).alias("subjects"),
+    )
     counts = (
-        state_mentions(listed, states)
-        .select("state_name", F.inline_outer("subjects"), "score")
+        with_scores(explode_states(listed, states), entries)
+        .selectExpr("state_name", "inline_outer(subjects)", "score")
         .where("kind IS NOT NULL")
         .groupBy("state_name", "kind", "subject")
-        .agg(F.count("*").alias("articles"), F.avg("score").alias("avg_score"))
+        .agg(F.expr("count(*) AS articles"), F.expr("avg(score) AS avg_score"))
     )
     ranked = top_k(counts, k, [F.desc("articles"), "subject"], per=["state_name", "kind"])
     return ranked.select("state_name", "kind", "position", "subject", "articles", "avg_score")
 
 
 def distinct_subjects_per_state(articles: DataFrame, states: DataFrame) -> DataFrame:
-    """HyperLogLog estimates of the different subjects per state and kind, and over all states.
+    """HyperLogLog estimates of the different subjects per state and kind, and over ``(all)``.
 
-    Repeats are removed within each article, so articles are counted exactly without a distinct
-    aggregate, and only sketches are shuffled.
+    Only sketches are shuffled. The articles are still counted exactly: each on its first keyword
+    of a kind, and for ``(all)`` under its first state alone.
     """
-    names = collect_bounded(states.select(F.upper("state_name")), _MAX_STATES, "the list of states")
-    any_state = F.arrays_overlap("places", F.lit([row[0] for row in names]).cast("array<string>"))
-    per_kind = (F.struct(F.lit(k).alias("kind"), keywords.subjects_of(k).alias("values")) for k in STATE_KINDS)
-    listed = articles.select(places(distinct=True), F.inline(F.array(*per_kind)))
-    # No upper-cased place can equal this name, so the total is just one more state.
-    everywhere = states.sparkSession.sql("SELECT '(all)' AS state_name, '(all)' AS place")
-    keyed = states.select("state_name", F.upper("state_name").alias("place")).unionByName(everywhere)
-    return (
-        listed.where(any_state)
-        .select("kind", "values", F.explode(F.array_append("places", "(all)")).alias("place"))
-        .join(F.broadcast(keyed), "place")
-        .select("state_name", "kind", F.posexplode("values").alias("place", "value"))
-        .groupBy("state_name", "kind")
+    keys = collect_bounded(states.selectExpr("upper(state_name)"), _MAX_STATES, "the list of states")
+    known = F.from_json(F.lit(json.dumps([row[0] for row in keys])), "ARRAY<STRING>")
+    firsts = ", ".join(f"array_position(keywords.name, '{kind}') - 1" for kind in STATE_KINDS)
+    rows = (
+        articles.select(
+            F.filter(distinct_subjects(PLACES), lambda p: F.array_contains(known, p)).alias("states"),
+            keywords_of(*STATE_KINDS).alias("keywords"),
+        )
+        .selectExpr("*", f"array({firsts}) AS firsts")
+        .selectExpr("keywords", "firsts", "posexplode_outer(states) AS (state_no, place)")
+        .where("place IS NOT NULL")
+        .selectExpr("*", "posexplode_outer(keywords) AS (slot, keyword)", LANE)
+    )
+    # With one group per state, not per state and kind, Spark keeps all sketches in a hash table.
+    per_kind = ", ".join(
+        f"""struct('{kind}' AS kind,
+            count_if(slot = firsts[{i}]) AS articles,
+            count_if(slot = firsts[{i}] AND state_no = 0) AS articles_once,
+            hll_sketch_agg(IF(keyword.name = '{kind}', upper(keyword.value), NULL),
+                           {_HLL_LOG2_REGISTERS}) AS sketch)"""
+        for i, kind in enumerate(STATE_KINDS)
+    )
+    merged = (
+        rows.groupBy("place", "lane")
+        .agg(F.expr(f"array({per_kind}) AS kinds"))
+        .selectExpr("place", "inline(kinds)")
+        .where("articles > 0")
+        .groupingSets([["kind", "place"], ["kind"]], "kind", "place")
         .agg(
-            F.count_if(F.col("place") == 0).alias("articles"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_LOG2_REGISTERS)).alias("distinct_values"),
+            F.expr("IF(place IS NULL, sum(articles_once), sum(articles)) AS articles"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_values"),
         )
     )
+    return match_states(merged, states, "left").selectExpr(
+        "coalesce(state_name, '(all)') AS state_name", "kind", "articles", "distinct_values"
+    )
 
 
 def frequent_keywords(articles: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
@@ -102,18 +128,18 @@ def frequent_keywords(articles: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     are returned and none below half of it. The long tail of rare ones is never shuffled.
     """
     counters, most = round(_COUNTERS_PER_SHARE / share), round(2 / share)
-    items = articles.select(F.inline(keywords.kinded_subjects(*SUBJECT_IDS))).select(
-        F.concat_ws(":", "kind", "subject").alias("item"),
-        (F.spark_partition_id() % _SKETCH_FAN_IN).alias("lane"),
+    items = keyword_rows(articles, list(SUBJECT_IDS)).selectExpr(
+        "concat(kind, ':', upper(value)) AS item", LANE
     )
-    # Merging in two steps keeps a single task from receiving the sketch of every map task.
-    lanes = items.groupBy("lane").agg(
-        F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.count("*").alias("items")
+    merged = (
+        items.groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS s"), F.expr("count(*) AS n"))
+        .selectExpr(f"approx_top_k_combine(s, {counters}) AS sketch", "sum(n) AS total")
     )
-    merged = lanes.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(items) AS total")
+    estimates = f"inline(IF(total > 0, approx_top_k_estimate(sketch, {most}), NULL))"
     return (
-        merged.selectExpr("total", f"inline(IF(total > 0, approx_top_k_estimate(sketch, {most}), NULL))")
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        merged.selectExpr("total", estimates)
+        .where(f"count >= {0.75 * share!r}D * total")
         .selectExpr(
             "substring_index(item, ':', 1) AS kind",
             "substring(item, instr(item, ':') + 1) AS subject",

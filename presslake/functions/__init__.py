@@ -1 +1 @@
-"""Column expressions that read one field of an article. All of them run inside the JVM."""
+"""Expressions that read one field of an article. All of them run inside the JVM."""

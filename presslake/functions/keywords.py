@@ -1,8 +1,15 @@
-"""An article's keyword list. A keyword's ``name`` is its kind and alone decides it."""
+"""An article's keyword list. A keyword's ``name`` is its kind and alone decides it.
+
+The list is read field by field (``keywords.name``, ``keywords.value``) and zipped together again.
+Spark can then leave the other fields out of the Parquet scan, which it cannot do for a function
+that is given the whole list.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERSONS = "persons"
@@ -18,34 +25,55 @@ OTHER_KINDS = (ORGANIZATIONS, PLACES, TOPICS)
 ALL_KINDS = (*SUBJECT_IDS, CREATIVE_WORKS)
 
 
-def keywords_of(*kinds: str) -> Column:
-    """The row's keywords of these kinds, in list order and with repeats."""
+def kind_list(*kinds: str) -> str:
+    """The kinds as the list of an SQL ``IN``. Raises ``ValueError`` for an unknown kind."""
     unknown = [kind for kind in kinds if kind not in ALL_KINDS]
     if unknown:
         raise ValueError(f"unknown keyword kinds {unknown}; choose from {list(ALL_KINDS)}")
-    return F.filter("keywords", lambda keyword: keyword["name"].isin(*kinds))
+    return "(" + ", ".join(f"'{kind}'" for kind in kinds) + ")"
+
+
+def keyword_rows(
+    articles: DataFrame, kinds: Sequence[str], *carried: Column | str, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-empty keyword of these kinds, repeats included.
+
+    A row has the ``carried`` columns of the article, and the keyword's ``kind``, its ``value`` as
+    written and its ``extra`` fields. This stays in generated code, so prefer it to the array
+    functions below unless an article's keywords are needed together.
+    """
+    lists = articles.select(*carried, *(f"keywords.{field}" for field in ("name", "value", *extra)))
+    fields = ", ".join(("value", *extra))
+    exploded = lists.selectExpr(
+        *lists.columns[: len(carried)], f"inline(arrays_zip(name, {fields})) AS (kind, {fields})"
+    )
+    return exploded.where(f"kind IN {kind_list(*kinds)} AND value != ''")
+
+
+def keywords_of(*kinds: str) -> Column:
+    """The ``name`` and ``value`` of the row's non-empty keywords of these kinds, with repeats."""
+    return F.expr(_non_empty(*kinds))
 
 
 def values_of(kind: str) -> Column:
-    """The non-empty values of the row's keywords of one kind, as written and with repeats."""
-    return F.filter(keywords_of(kind)["value"], lambda value: value != "")
+    """The values of the row's keywords of one kind: as written, in list order, with repeats."""
+    return F.expr(f"{_keywords_where(f'k.name IN {kind_list(kind)}')}.value")
 
 
-def subjects_of(kind: str) -> Column:
-    """:func:`values_of` in upper case, the form in which subjects are compared."""
-    return F.transform(values_of(kind), lambda value: F.upper(value))
+def distinct_subjects(kind: str) -> Column:
+    """The different non-empty values of one kind in upper case, as subjects are compared."""
+    return F.expr(f"array_distinct(transform({_non_empty(kind)}, k -> upper(k.value)))")
 
 
-def kinded_subjects(*kinds: str) -> Column:
-    """A ``(kind, subject)`` struct for each non-empty keyword of these kinds, with repeats."""
-    return F.transform(
-        F.filter(keywords_of(*kinds), lambda keyword: keyword["value"] != ""),
-        lambda keyword: F.struct(
-            keyword["name"].alias("kind"), F.upper(keyword["value"]).alias("subject")
-        ),
-    )
+def distinct_kinds_and_subjects(*kinds: str) -> Column:
+    """:func:`distinct_subjects` for several kinds, as ``(kind, subject)`` structs."""
+    pair = "struct(k.name AS kind, upper(k.value) AS subject)"
+    return F.expr(f"array_distinct(transform({_non_empty(*kinds)}, k -> {pair}))")
+
+
+def _non_empty(*kinds: str) -> str:
+    return _keywords_where(f"k.name IN {kind_list(*kinds)} AND k.value != ''")
 
 
-def is_major(keyword: Column) -> Column:
-    """Whether the keyword is flagged as a main subject of its article; never null."""
-    return keyword["major"].eqNullSafe("Y")
+def _keywords_where(condition: str) -> str:
+    return f"filter(arrays_zip(keywords.name, keywords.value), k -> {condition})"

@@ -37,7 +37,10 @@ def full_name() -> Column:
     return F.concat_ws(" ", *NAME_PARTS)
 
 
-def author_name(person: Column) -> Column:
-    """The display name of a byline entry; empty if the entry names nobody."""
-    parts = [F.upper(person[field]) for field in ("firstname", "middlename", "lastname")]
-    return F.concat_ws(" ", F.array_remove(F.array(*parts, person["qualifier"]), ""))
+def author_names() -> Column:
+    """The different display names in the row's byline. Entries that name nobody are left out."""
+    fields = ("firstname", "middlename", "lastname", "qualifier")
+    people = f"arrays_zip({', '.join(f'byline.person.{field}' for field in fields)})"
+    parts = "array(upper(p.firstname), upper(p.middlename), upper(p.lastname), p.qualifier)"
+    names = f"transform({people}, p -> concat_ws(' ', array_remove({parts}, '')))"
+    return F.expr(f"array_remove(array_distinct({names}), '')")

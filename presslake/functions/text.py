@@ -59,10 +59,20 @@ def tokens(text: Column) -> Column:
 
     Null has no tokens. Curly quotes and no-break spaces stay inside their token.
     """
-    bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\p{Punct}+", "")
-    return F.regexp_extract_all(bare, F.lit(r"\S+"), 0)
+    return F.regexp_extract_all(_without_punctuation(text), F.lit(r"\S+"), 0)
+
+
+def leading_tokens(text: Column, count: int) -> Column:
+    """The first ``count`` of the text's :func:`tokens`, without building the others."""
+    # Two more pieces: the empty one before leading white space, and the rest of the text.
+    pieces = F.split(_without_punctuation(text), r"\s+", count + 2)
+    return F.slice(F.array_remove(pieces, ""), 1, count)
 
 
 def space_separated_pieces(text: Column) -> Column:
     """The number of spaces plus one, which is how the fact table measures a headline."""
     return F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
+
+
+def _without_punctuation(text: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\p{Punct}+", "")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.sizing import broadcast_if_small
-from presslake.operators.staging import stage
+from presslake.operators.staging import stage, stage_and_measure
 
 
 def single_edit_links(strings: DataFrame, column: str) -> DataFrame:
@@ -18,58 +22,76 @@ def single_edit_links(strings: DataFrame, column: str) -> DataFrame:
     is enough, so no pair is ever compared. A stem holds at most one string per position and
     character, however many strings there are.
     """
-    filed = strings.select(F.col(column).alias("a")).selectExpr(
-        "a", "explode(sequence(0, length(a))) AS gap"
-    )
+    filed = strings.selectExpr(f"{column} AS a", f"explode(sequence(0, length({column}))) AS gap")
     stems = filed.selectExpr("a", "gap", "IF(gap = 0, a, overlay(a, '', gap, 1)) AS stem")
-    whole = F.max(F.when(F.col("gap") == 0, F.col("a"))).over(Window.partitionBy("stem"))
-    twin = F.min("a").over(Window.partitionBy("stem", "gap"))
-    return stems.select("a", F.coalesce(whole, twin).alias("b")).where("a != b")
+    whole = "max(IF(gap = 0, a, NULL)) OVER (PARTITION BY stem)"
+    twin = "min(a) OVER (PARTITION BY stem, gap)"
+    linked = stems.selectExpr("*", f"{whole} AS whole")
+    return linked.selectExpr("a", f"coalesce(whole, {twin}) AS b").where("a != b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges ``(a, b)``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of the
-    lowest-drawing node among itself and its neighbours, and the edges are renamed to match. The
-    graph shrinks by a constant factor each time, so even one long chain takes a logarithmic
-    number of steps. Both sides of every join are stored tables, which lets Spark split a hub.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): all nodes draw a number, each takes
+    the name of the lowest-drawing node that it is known to reach, and the edges are renamed to
+    match. The graph shrinks by a constant factor each time, so even one long chain takes a
+    logarithmic number of steps. Every join is of stored tables, which lets Spark split a hub.
     """
     renamings: list[DataFrame] = []
     edges, remaining = _simplify(edges)
     while remaining:
-        renaming = stage(_lowest_neighbours(edges, len(renamings)), "renaming")
-        renamings.append(renaming)
-        names = broadcast_if_small(renaming)
-        edges, remaining = _simplify(
-            edges.join(names.toDF("a", "new_a"), "a")
-            .join(names.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
+        renamings.append(stage(_lowest_reachable(edges, len(renamings)), "renaming"))
+        edges, remaining = _simplify(_rename(_rename(edges, "a", renamings[-1]), "b", renamings[-1]))
     if not renamings:
         return edges.toDF("node", "component")
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        later = broadcast_if_small(labels.toDF("component", "final"))
-        labels = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        labels = stage(_rename(earlier, "component", labels), "labels")
     return labels
 
 
+def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+    joined = rows.join(broadcast_if_small(renaming.toDF(column, "new_name")), column, "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+
 def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store each edge once, without loops, and count them on the way."""
-    seen = Observation()
     simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored = stage(simple.observe(seen, F.count("*").alias("edges")), "edges")
-    return stored, seen.get["edges"]
+    stored, seen = stage_and_measure(simple, "edges", edges="count(*)")
+    return stored, seen["edges"]
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def draw(end: str):
-        return F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name"))
+def _lowest_reachable(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the lowest-drawing one that the edges of a single file split lead it to.
+
+    That is at least as low as its lowest neighbour, which is all that the contraction needs.
+    """
+
+    def label_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        # Low ends come first and in the order of their draws, so the least index draws lowest.
+        ends = pa.concat_arrays([batch[end] for end in ("low", "high") for batch in batches])
+        nodes = ends.dictionary_encode()
+        low, high = np.split(nodes.indices.to_numpy(), 2)
+        root = np.arange(len(nodes.dictionary))
+        while (root[low] != root[high]).any():
+            lesser, greater = np.sort([root[low], root[high]], axis=0)
+            np.minimum.at(root, greater, lesser)
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
 
-    ends = edges.select(
-        F.least(draw("a"), draw("b")).alias("lower"), F.explode(F.array("a", "b")).alias("node")
+    a, b = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS name)" for end in "ab")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.selectExpr(f"least({a}, {b}) AS low", f"greatest({a}, {b}).name AS high")
+        .sortWithinPartitions("low.draw")
+        .selectExpr("low.name AS low", "high")
+        .mapInArrow(label_split, f"node {node_type}, root {node_type}")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(root, xxhash64({step}, root)) AS component"))
     )
-    return ends.groupBy("node").agg(F.min("lower")["name"].alias("component"))

@@ -1,10 +1,10 @@
 """Who appears together with whom, without listing all pairs of a crowded group.
 
 Groups with the same members are merged first. A small group then gives each member a bounded
-number of links. For crowded groups every member has one *home*, the largest that it belongs to,
-and is never linked to the others there: what the home would add is a lookup of the links found
-elsewhere. So a group of a million strangers costs a million rows. Links are listed only for the
-members that crowded groups share, in tiles that are dealt to all tasks.
+number of links. Among the crowded groups every member has one *home*, the largest that it belongs
+to, and is never linked to the others there: what the home would add is looked up for the links
+found elsewhere. So a group of a million strangers costs a million rows. Links are listed only for
+the members that crowded groups share, in tiles that are dealt to all tasks. Results are exact.
 """
 
 from __future__ import annotations
@@ -15,117 +15,118 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.sizing import broadcast_if_small
-from presslake.operators.staging import stage
+from presslake.operators.staging import stage, stage_and_measure
 
 CROWDED_ABOVE = 32
 _MEMBERS_PER_TILE = 64
 
+# Members without a home get a negative id of their own, as one shared null would be a hot key.
+_HOME_OR_NOWHERE = f"coalesce(home, -1 - pmod(hash(member), {1 << 30}))"
 
-def merge_groups(rows: DataFrame, members: str, measures: Sequence[str] = ()) -> DataFrame:
-    """Store the distinct sets of two or more strings in the array column ``members``.
 
-    Each set has a ``group_id``, its ``size``, a ``weight`` that counts the rows with exactly
-    this set, and the sums of their ``measures``.
+class Groups:
+    """The distinct non-empty sets of strings in the array column ``members``, staged.
+
+    In ``table`` each set has a ``group_id``, its ``size``, a ``weight`` that counts the rows with
+    exactly this set, and the sums of those rows' ``measures``.
     """
-    sets = rows.select(F.sort_array(F.array_distinct(members)).alias("members"), *measures)
-    merged = sets.groupBy("members").agg(
-        F.count("*").alias("weight"), *(F.sum(name).alias(name) for name in measures)
-    )
-    sized = merged.withColumn("size", F.size("members")).where("size > 1")
-    return stage(sized.withColumn("group_id", F.monotonically_increasing_id()), "groups")
-
-
-class _Crowds:
-    """The groups split at :data:`CROWDED_ABOVE`, with a home for members of crowded ones."""
-
-    def __init__(self, groups: DataFrame, carried: Sequence[str], may_be_home: str = "true"):
-        self._groups = groups
-        self._carried = carried
-        seats = groups.where(F.col("size") > CROWDED_ABOVE).select(
-            F.explode("members").alias("member"), "group_id", "size", "weight"
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        members: str,
+        measures: Sequence[str] = (),
+        crowded_above: int = CROWDED_ABOVE,
+    ):
+        merged = (
+            rows.groupBy(F.expr(f"sort_array(array_distinct({members})) AS members"))
+            .agg(F.expr("count(*) AS weight"), *(F.expr(f"sum({m}) AS {m}") for m in measures))
+            .selectExpr("*", "size(members) AS size", "monotonically_increasing_id() AS group_id")
         )
-        homes = (
-            seats.where(may_be_home)
-            .groupBy("member")
-            .agg(F.max(F.struct("size", "group_id")).alias("home"))
-            .select("member", F.col("home.group_id").alias("home"), "home.size")
+        self.table, seen = stage_and_measure(merged.where("size > 0"), "groups", most="max(size)")
+        self._sums = ("weight", *measures)
+        self._small = self.table.where(f"size <= {crowded_above}")
+        self._crowded = self.table.where(f"size > {crowded_above}")
+        self._any_crowded = (seen["most"] or 0) > crowded_above
+
+    def seats(self) -> DataFrame:
+        """One row per group and ``member``, with the group's id, size and weight."""
+        return _seats(self.table)
+
+    def shared_pairs(self, at_least: int) -> DataFrame:
+        """The pairs ``member < other`` whose common groups weigh ``at_least``, with the sums.
+
+        A group that is heavy enough by itself is nobody's home, so every wanted pair meets
+        somewhere other than at home and is found.
+        """
+        homes = self._homes(f"weight < {int(at_least)}") if at_least > 1 else None
+        pairs = (
+            self._links(homes)
+            .where("member < other")
+            .groupBy("member", "other")
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
         )
-        self.homes = broadcast_if_small(stage(homes, "homes"))
-        self._visitors = (
-            seats.join(self.homes.drop("size"), "member", "left")
-            .where("NOT home <=> group_id")
-            .select("member", "group_id", "size")
+        if homes is not None:
+            totals = (f"coalesce({s} + at_home.{s}, {s}, at_home.{s}) AS {s}" for s in self._sums)
+            pairs = self._join_homes(pairs, homes, "left").selectExpr("member", "other", *totals)
+        return pairs.where(f"weight >= {int(at_least)}")
+
+    def partner_counts(self) -> DataFrame:
+        """For every ``member`` that has any, the number of ``partners`` that share a group."""
+        homes = self._homes("true")
+        counted = self._links(homes).selectExpr("member", "other", "1 AS partners").distinct()
+        if homes is not None:
+            away = self._join_homes(counted, homes, "anti").select("member", "partners")
+            counted = away.union(homes.selectExpr("member", "size - 1"))
+        return counted.groupBy("member").agg(F.expr("sum(partners) AS partners"))
+
+    def _homes(self, may_be_home: str) -> DataFrame | None:
+        """The ``home`` and its ``size`` for each member that has one; None without any crowd."""
+        if not self._any_crowded:
+            return None
+        largest = (
+            _seats(self._crowded.where(may_be_home))
+            .groupBy("member")
+            .agg(F.expr("max(struct(size, group_id AS home)) AS largest"))
         )
+        return stage(largest.select("member", "largest.*"), "homes")
 
-    def links(self) -> DataFrame:
+    def _links(self, homes: DataFrame | None) -> DataFrame:
         """``(member, other)`` for every group that they share, except the member's home."""
-        small = self._groups.where(F.col("size") <= CROWDED_ABOVE)
-        tile = F.pmod(F.hash("member"), F.ceil(F.col("size") / _MEMBERS_PER_TILE)).alias("tile")
-        tiles = self._visitors.groupBy("group_id", tile).agg(F.collect_list("member").alias("left"))
-        # Tiles are small but yield many rows, so their number of tasks is not left to their size.
-        tasks = int(self._groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        crowded = tiles.join(self._groups, "group_id").repartition(tasks, "group_id", "tile")
-        columns = ("left", "members", *self._carried)
+        tiles = self._small.selectExpr("members AS visitors", "members", *self._sums)
+        if self._any_crowded:
+            tiles = tiles.union(self._crowd_tiles(homes).select(*tiles.columns))
         return (
-            small.withColumn("left", F.col("members"))
-            .select(*columns)
-            .unionByName(crowded.select(*columns))
-            .select(F.explode("left").alias("member"), "members", *self._carried)
-            .select("member", F.explode("members").alias("other"), *self._carried)
+            tiles.selectExpr("explode(visitors) AS member", "members", *self._sums)
+            .selectExpr("member", "explode(members) AS other", *self._sums)
             .where("member != other")
         )
 
-    def residents(self) -> DataFrame:
-        """``(home, other)`` for every member of a crowded group, with the group's measures."""
-        return self._groups.where(F.col("size") > CROWDED_ABOVE).select(
-            F.col("group_id").alias("home"), F.explode("members").alias("other"), *self._carried
+    def _crowd_tiles(self, homes: DataFrame | None) -> DataFrame:
+        """Each crowded group once for every few ``visitors``, its members who live elsewhere."""
+        seats = _seats(self._crowded)
+        if homes is not None:
+            at_home = broadcast_if_small(homes.selectExpr("member", "home AS group_id"))
+            seats = seats.join(at_home, ["member", "group_id"], "anti")
+        tile = F.expr(f"pmod(hash(member), ceil(size / {_MEMBERS_PER_TILE})) AS tile")
+        tiles = seats.groupBy("group_id", tile).agg(F.expr("collect_list(member) AS visitors"))
+        # Tiles are small but yield many rows, so their number of tasks is not left to their size.
+        tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return tiles.join(self._crowded, "group_id").repartition(tasks, "group_id", "tile")
+
+    def _join_homes(self, links: DataFrame, homes: DataFrame, how: str) -> DataFrame:
+        """Join each link to the member's home, with its sums ``at_home``, if the other is there."""
+        residents = self._crowded.selectExpr(
+            "group_id AS home",
+            "explode(members) AS other",
+            f"struct({', '.join(self._sums)}) AS at_home",
+        )
+        return (
+            links.join(broadcast_if_small(homes.drop("size")), "member", "left")
+            .withColumn("home", F.expr(_HOME_OR_NOWHERE))
+            .join(residents, ["home", "other"], how)
         )
 
 
-def shared_pairs(groups: DataFrame, at_least: int, measures: Sequence[str] = ()) -> DataFrame:
-    """The pairs ``member < other`` whose common groups weigh ``at_least``, with the sums.
-
-    ``groups`` comes from :func:`merge_groups`. A group that is heavy enough by itself is nobody's
-    home, so every wanted pair meets somewhere other than at home and is found.
-    """
-    sums = ("weight", *measures)
-    crowds = _Crowds(groups, sums, may_be_home=f"weight < {int(at_least)}")
-    away = (
-        crowds.links()
-        .where("member < other")
-        .groupBy("member", "other")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
-    at_home = crowds.residents().select("home", "other", F.struct(*sums).alias("at_home"))
-    total = {
-        name: F.coalesce(F.col(name) + F.col("at_home")[name], name, F.col("at_home")[name])
-        for name in sums
-    }
-    return (
-        away.join(crowds.homes.drop("size"), "member", "left")
-        .withColumn("home", _home_or_nowhere())
-        .join(at_home, ["home", "other"], "left")
-        .withColumns(total)
-        .where(F.col("weight") >= at_least)
-        .select("member", "other", *sums)
-    )
-
-
-def partner_counts(groups: DataFrame) -> DataFrame:
-    """For every ``member``, the exact number of ``partners`` that share a group with it."""
-    crowds = _Crowds(groups, ())
-    away = (
-        crowds.links()
-        .distinct()
-        .join(crowds.homes.drop("size"), "member", "left")
-        .withColumn("home", _home_or_nowhere())
-        .join(crowds.residents(), ["home", "other"], "anti")
-        .select("member", F.lit(1).alias("partners"))
-    )
-    at_home = crowds.homes.select("member", (F.col("size") - 1).alias("partners"))
-    return away.unionByName(at_home).groupBy("member").agg(F.sum("partners").alias("partners"))
-
-
-def _home_or_nowhere():
-    """Members without a home get a negative id of their own, as one shared null would be hot."""
-    return F.coalesce("home", -1 - F.pmod(F.hash("member"), F.lit(1 << 30)))
+def _seats(groups: DataFrame) -> DataFrame:
+    return groups.selectExpr("explode(members) AS member", "group_id", "size", "weight")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +21,29 @@ def update_matched(
     column from which the table's partitions are derived.
     """
     assigned = [name for name in source.columns if name != key]
-    news = broadcast_if_small(source.select(key, F.struct(*assigned).alias("_new")))
-    new = F.col("_new")
-    changes = new.isNotNull() & ~reduce(and_, (new[name].eqNullSafe(F.col(name)) for name in assigned))
+    updates = broadcast_if_small(source.selectExpr(key, f"struct({', '.join(assigned)}) AS _new"))
+    same = " AND ".join(f"_new.{name} <=> {name}" for name in assigned)
+    changes = f"_new IS NOT NULL AND NOT ({same})"
     if only_if_greater:
-        stored = F.col(only_if_greater)
-        changes &= stored.isNull() | (new[only_if_greater] > stored)
-    touched = tx.partitions_of(table, tx.read(table).join(news, key).where(changes))
+        changes += f" AND ({only_if_greater} >= _new.{only_if_greater}) IS NOT TRUE"
+
+    touched = tx.partitions_of(table, tx.read(table).join(updates, key).where(changes))
     if not touched:
         return
-    merged = (
-        tx.read(table, touched)
-        .join(news, key, "left")
-        .withColumns({name: F.when(changes, new[name]).otherwise(F.col(name)) for name in assigned})
-    )
+    values = {name: F.expr(f"IF({changes}, _new.{name}, {name})") for name in assigned}
+    merged = tx.read(table, touched).join(updates, key, "left").withColumns(values)
     tx.replace_partitions(table, merged.drop("_new"), touched)
 
 
-def upsert(tx: Transaction, table: str, rows: DataFrame, *key: str) -> None:
+def upsert(tx: Transaction, table: str, rows: DataFrame, key: str) -> None:
     """Replace the stored rows that have the key of one of ``rows``, and insert the others.
 
     ``rows`` is read more than once, so stage it. A key must stay in its partition.
     """
-    touched = tx.partitions_of(table, rows)
-    if not touched:
+    if not tx.has_files(table):
+        tx.append(table, rows)
         return
-    kept = tx.read(table, touched).join(broadcast_if_small(rows.select(*key)), list(key), "anti")
-    tx.replace_partitions(table, kept.unionByName(rows), touched)
+    touched = tx.partitions_of(table, rows)
+    if touched:
+        kept = tx.read(table, touched).join(broadcast_if_small(rows.select(key)), key, "anti")
+        tx.replace_partitions(table, kept.unionByName(rows), touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from presslake.operators.staging import stage
 
+# monotonically_increasing_id() has the partition above this many bits and the row below them.
 _ROW_BITS = 33
 
 
@@ -22,9 +24,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int =
     """
     ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     stored = stage(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(part.alias("part")).count().collect())
+    part, row = f"int(_place >> {_ROW_BITS})", f"(_place & {(1 << _ROW_BITS) - 1})"
+    sizes = dict(stored.groupBy(F.expr(part)).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_number = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[part]
-    within_part = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return stored.withColumn(name, first_number + within_part).drop("_place")
+    first_numbers = f"from_json('{json.dumps(list(offsets))}', 'ARRAY<BIGINT>')"
+    return stored.selectExpr("* EXCEPT (_place)", f"{first_numbers}[{part}] + {row} AS {name}")

@@ -14,72 +14,75 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.sizing import BROADCAST_BYTES, estimated_bytes
-from presslake.operators.skew import HotKeys
-from presslake.operators.staging import stage
+from presslake.operators.cooccurrence import Groups
+from presslake.operators.sizing import is_small
+from presslake.operators.skew import join_back
+from presslake.operators.staging import stage_and_measure
 
 log = logging.getLogger(__name__)
 
-_PASSES_PER_CHECK = 4
 _MAX_PASSES = 400
 
+# Passes over broadcast shares are cheap, so several run between two stored states.
+_BROADCAST_PASSES_PER_STAGE = 5
 
-def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``rank`` of each ``member``, every one within the relative ``tolerance`` of the truth.
 
-    ``groups`` comes from :func:`presslake.operators.cooccurrence.merge_groups`.
-    """
+def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """The ``rank`` of each ``member`` with a link, within the relative ``tolerance`` of the truth."""
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    seats = groups.select(F.explode("members").alias("member"), "group_id", "weight", "size")
-    members = stage(
+    seats = groups.seats().where("size > 1")
+    members, totals = stage_and_measure(
         seats.groupBy("member").agg(
-            F.expr("sum(weight * (size - 1))").alias("strength"), F.count("*").alias("seats")
+            F.expr("sum(weight * (size - 1)) AS strength"), F.expr("count(*) AS seats")
         ),
         "members",
+        members="count(*)",
+        strength="sum(strength)",
     )
-    count, total_strength = members.agg(F.count("*"), F.sum("strength")).first()
-    if count == 0:
-        return members.select("member", F.lit(0.0).alias("rank"))
-    hot = HotKeys.find(members, "member", "seats")
-    small = estimated_bytes(members) <= BROADCAST_BYTES // 2
-    seats = seats.drop("size")
-    teleport = f"({(1 - damping) / count!r}D / strength)"
-
-    def advance(state: DataFrame, stretch: float) -> DataFrame:
-        seated = seats.join(F.broadcast(state), "member") if small else hot.join(seats, state, "group_id")
-        in_group = F.sum("share").over(Window.partitionBy("group_id"))
-        received = (
-            seated.withColumn("inflow", F.col("weight") * (in_group - F.col("share")))
-            .groupBy("member", "strength")
-            .agg(F.sum("inflow").alias("inflow"), *(F.max(c).alias(c) for c in ("share", "before")))
-        )
-        plain = f"({teleport} + {damping!r}D * inflow / strength)"
-        return received.selectExpr(
+    if not totals["members"]:
+        return members.selectExpr("member", "0D AS rank")
+
+    teleport = f"({(1 - damping) / totals['members']!r}D / strength)"
+    start = f"{teleport} + {damping / totals['strength']!r}D"
+    state = members.selectExpr("*", f"{start} AS share", f"{start} AS before")
+    # Every later state has the same rows, so this one check covers all broadcasts below.
+    small = is_small(state)
+    seats = seats.drop("size").repartition("group_id") if small else seats.drop("size")
+
+    for passes, stretch in zip(range(1, _MAX_PASSES + 1), _chebyshev_stretches(damping)):
+        if small:
+            seated = seats.join(F.broadcast(state), "member")
+        else:
+            seated = join_back(seats, state, ["member"], "seats")
+        state = _inflows(seated).selectExpr(
             "member",
             "strength",
-            f"before + {stretch!r}D * ({plain} - before) AS share",
-            "share AS before",
-            f"{plain} AS plain",
+            "seats",
+            f"{teleport} + {damping!r}D * inflow / strength AS plain",
+            f"older + {stretch!r}D * (plain - older) AS share",
+            "before",
         )
-
-    start = f"{teleport} + {damping / total_strength!r}D"
-    state = members.selectExpr("member", "strength", f"{start} AS share", f"{start} AS before")
-    stretches = _chebyshev_stretches(damping)
-    for passes in range(_PASSES_PER_CHECK, _MAX_PASSES + 1, _PASSES_PER_CHECK):
-        for _ in range(_PASSES_PER_CHECK):
-            state = advance(state, next(stretches))
-        seen = Observation()
-        state = stage(state.observe(seen, _error_bound(teleport, damping)), "ranks")
-        log.info("PageRank after %d passes is within %.2g", passes, seen.get["error"])
-        if seen.get["error"] <= tolerance:
-            return state.select("member", (F.col("plain") * F.col("strength")).alias("rank"))
+        if small and passes % _BROADCAST_PASSES_PER_STAGE:
+            continue
+        state, seen = stage_and_measure(state, "ranks", error=_error_bound(teleport, damping))
+        log.info("PageRank after %d passes is within %.2g", passes, seen["error"])
+        if seen["error"] <= tolerance:
+            return state.selectExpr("member", "plain * strength AS rank")
     raise RuntimeError(f"PageRank is not within {tolerance} after {_MAX_PASSES} passes")
 
 
+def _inflows(seated: DataFrame) -> DataFrame:
+    """What each member receives, beside its last two shares as ``before`` and ``older``."""
+    from_others = "weight * (sum(share) OVER (PARTITION BY group_id) - share) AS inflow"
+    measures = ("sum(inflow) AS inflow", "max(share) AS before", "max(before) AS older")
+    per_member = seated.selectExpr("*", from_others).groupBy("member", "strength", "seats")
+    return per_member.agg(*map(F.expr, measures))
+
+
 def _chebyshev_stretches(radius: float) -> Iterator[float]:
     yield 1.0
     stretch = 2.0
@@ -88,7 +91,7 @@ def _chebyshev_stretches(radius: float) -> Iterator[float]:
         yield stretch
 
 
-def _error_bound(teleport: str, damping: float):
+def _error_bound(teleport: str, damping: float) -> str:
     """A bound on every member's relative error, from what the last plain pass still changed.
 
     A pass is linear with non-negative coefficients. So changes below a fraction of the teleport
@@ -97,7 +100,5 @@ def _error_bound(teleport: str, damping: float):
     """
     change = "abs(plain - before)"
     absolute = f"(max({change}) * {damping / (1 - damping)!r}D)"
-    return F.expr(
-        f"""least(max({change} / {teleport}),
-                  IF(min(plain) > {absolute}, {absolute} / (min(plain) - {absolute}), NULL))"""
-    ).alias("error")
+    return f"""least(max({change} / {teleport}),
+                     IF(min(plain) > {absolute}, {absolute} / (min(plain) - {absolute}), NULL))"""

@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from presslake.operators.sizing import local_table
 
 
 class QualityError(ValueError):
@@ -31,24 +33,35 @@ class Key(NamedTuple):
 def key_report(keys: Iterable[Key]) -> DataFrame:
     """One row per key: ``total_rows``, ``distinct_keys``, ``repeated_keys`` and ``passed``.
 
-    All nulls together are one value, and an empty table passes. ``null_keys`` counts them.
+    All nulls together are one value, and ``null_keys`` counts them. All keys share one shuffle,
+    before which the copies of a value are counted within each task.
     """
-
-    def check(key: Key) -> DataFrame:
-        copies = key.rows.groupBy(F.col(key.column).alias("value")).count()
-        return copies.selectExpr(
-            "coalesce(sum(count), 0) AS total_rows",
-            "count(*) AS distinct_keys",
-            "count_if(count > 1) AS repeated_keys",
-            "count_if(count > 1) = 0 AS passed",
-            "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_keys",
-        ).select(F.lit(key.table).alias("table_name"), F.lit(key.column).alias("key_column"), "*")
-
-    return reduce(DataFrame.unionByName, map(check, keys))
+    keys = list(keys)
+
+    def values(key: Key) -> DataFrame:
+        named = key.rows.select(F.lit(key.table), F.lit(key.column), F.expr(f"string({key.column})"))
+        return named.toDF("table_name", "key_column", "value")
+
+    copies = reduce(DataFrame.union, map(values, keys)).groupBy("table_name", "key_column", "value")
+    # A count of zero per key gives an empty table its row in the report.
+    zeros = local_table(
+        keys[0].rows.sparkSession,
+        [(key.table, key.column, None, 0) for key in keys],
+        "table_name STRING, key_column STRING, value STRING, count BIGINT",
+    )
+    measures = (
+        "sum(count) AS total_rows",
+        "count_if(count > 0) AS distinct_keys",
+        "count_if(count > 1) AS repeated_keys",
+        "max(count) <= 1 AS passed",
+        "sum(IF(value IS NULL, count, 0)) AS null_keys",
+    )
+    per_key = copies.count().union(zeros).groupBy("table_name", "key_column")
+    return per_key.agg(*map(F.expr, measures))
 
 
 def require_unique_keys(keys: Iterable[Key]) -> None:
-    """Run all checks in one job and raise :class:`QualityError` naming every table that fails."""
+    """Run all checks together and raise :class:`QualityError` naming every table that fails."""
     failures: dict[str, list[str]] = {}
     for row in key_report(keys).where("NOT passed OR null_keys > 0").collect():
         problem = f"{row.key_column}: {row.repeated_keys} repeated, {row.null_keys} null"
@@ -71,9 +84,11 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
             problems.append(f"{field.name} is {actual.get(field.name, 'missing')}, not {declared}")
     if problems:
         raise QualityError("rows do not fit their table", {table: ", ".join(problems)})
-    required = {
-        field.name: F.coalesce(field.name, F.raise_error(f"{table}.{field.name} is required"))
-        for field in schema
-        if not field.nullable
-    }
-    return df.withColumns(required).select(*schema.names)
+
+    def checked(field: StructField) -> str:
+        if field.nullable:
+            return f"`{field.name}`"
+        failure = f"raise_error('{table}.{field.name} is required')"
+        return f"coalesce(`{field.name}`, {failure}) AS `{field.name}`"
+
+    return df.selectExpr(*map(checked, schema))

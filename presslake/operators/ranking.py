@@ -7,14 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presslake.operators.skew import LANE
+
+# From this k on, the best rows of all map tasks together could be too many for one task.
+_LONG_LIST = 50
+
 
 def first_per_key(df: DataFrame, key: str, order_by: Sequence[str], *extra: Column) -> DataFrame:
     """The row of each key that comes first in ``order_by``, plus any ``extra`` aggregates.
 
     This is an aggregation, so every map task forwards one row per key however hot the key is.
     """
-    payload = [column for column in df.columns if column != key]
-    first = F.min_by(F.struct(*payload), F.struct(*order_by)).alias("_first")
+    payload = ", ".join(f"`{column}`" for column in df.columns if column != key)
+    first = F.expr(f"min_by(struct({payload}), struct({', '.join(order_by)})) AS _first")
     return df.groupBy(key).agg(first, *extra).select("*", "_first.*").drop("_first")
 
 
@@ -29,8 +34,16 @@ def top_k(
 
     Map tasks cut their share of each group to ``k`` rows before the shuffle: Spark plans a limit
     on ``row_number`` that way for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Long lists are merged in two steps, so that the last task of a group gets a bounded number
+    of rows however many map tasks there are.
     """
+
+    def best(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
+        return rows.withColumn(name, place).where(f"{name} <= {int(k)}")
+
     if not per:
-        df = df.orderBy(*order_by).limit(k)
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
-    return df.withColumn(name, place).where(F.col(name) <= k)
+        return best(df.orderBy(*order_by).limit(k))
+    if k >= _LONG_LIST:
+        df = best(df.selectExpr("*", LANE), *per, "lane").drop("lane", name)
+    return best(df, *per)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_SHARE = Fraction(4, 5)
+DEFAULT_SEED = 0
 
 _BITS_PER_PASS = 8
 _MAX_FETCHED_ROWS = 2048
@@ -126,7 +127,7 @@ def stratified_split(
     key: str,
     label: str,
     classes: Sequence,
-    seed: int,
+    seed: int = DEFAULT_SEED,
     share: Fraction = TRAIN_SHARE,
 ) -> DataFrame:
     """The rows of ``classes`` with a ``split`` of train, validation or test.

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a DataFrame is."""
+"""Decisions that depend on how large a DataFrame is: broadcasting, collecting and spreading."""
 
 from __future__ import annotations
 
@@ -10,23 +10,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_BYTES = 16 << 20
-_SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_TO_BYTES_PER_CORE = 32 << 20
+# A session may set this to change the largest stored size that is broadcast; 0 means never.
+BROADCAST_SETTING = "spark.presslake.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
+
+# Spark cuts files into splits of at least 4 MB, so below 2 MB per core half of the cores idle.
+_FEW_SPLITS_BYTES_PER_CORE = 2 << 20
+_WORTH_SPREADING_BYTES = 1 << 20
 
 
 class TooManyRows(ValueError):
     """A table that is meant to be a short, hand-kept list is not."""
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a scan, a high guess where it has none."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(df: DataFrame) -> bool:
+    """Whether the rows are known to be few enough to broadcast.
+
+    This goes by the optimizer's size, which is that of the files for a stored or staged table
+    and far too high for anything that it cannot judge, such as the result of a join.
+    """
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return _bytes_of(df._jdf.queryExecution().optimizedPlan()) < limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is known to be small, else leave it to be shuffled."""
-    return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
+    """Mark a join side for broadcast if it :func:`is_small`, else leave it to be shuffled."""
+    return F.broadcast(df) if is_small(df) else df
+
+
+def has_few_splits(df: DataFrame) -> bool:
+    """Whether ``df`` reads so little that Spark would leave most cores without a task."""
+    return _input_bytes(df) < cores(df.sparkSession) * _FEW_SPLITS_BYTES_PER_CORE
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Share an input of a few megabytes among all cores before costly work on each row.
+
+    A large input has enough splits of its own and is returned as it is, and so is one that is
+    too small to be worth a shuffle.
+    """
+    if not df.isStreaming and has_few_splits(df) and _input_bytes(df) >= _WORTH_SPREADING_BYTES:
+        return df.repartition(cores(df.sparkSession))
+    return df
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def rows_if_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
@@ -43,22 +73,18 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share an input of a few megabytes among all cores before costly per-row work.
-
-    Such an input is often a single row group and so a single task. A large one has enough
-    splits of its own and is returned as it is, as is one too small to be worth a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _SPREAD_FROM_BYTES <= estimated_bytes(df) <= cores * _SPREAD_TO_BYTES_PER_CORE:
-        return df.repartition(cores)
-    return df
-
-
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows as a local relation, which has a known size and needs no Python worker."""
+    """A few rows as one partition that has a known size and needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes_of(sources.apply(i)) for i in range(sources.size()))
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

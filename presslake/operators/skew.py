@@ -1,48 +1,48 @@
-"""Joining a per-key summary back to rows when a few keys hold most of them."""
+"""Staying balanced when one key holds much of a table, or one side of a join is a small batch."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 500_000
+from presslake.operators.sizing import is_small
 
-# A key outside the heaviest thousand holds less than a thousandth of all rows.
-_MAX_HOT_KEYS = 1000
+HOT_KEYS = 10_000
 
+# A salt for partial results that are large, such as sketches and long top lists. All rows of a map
+# task share a lane, so the task still combines them fully. Merging by lane first then keeps any
+# one task from receiving the partial results of all map tasks.
+LANE = "spark_partition_id() % 256 AS lane"
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The heaviest values of the string column ``key``, each with its number of shards."""
 
-    key: str
-    shards: dict[str, int]
+def join_back(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], count: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Inner join ``rows`` to their ``summary``, which has one row per key and counts its rows.
 
-    @classmethod
-    def find(
-        cls, sizes: DataFrame, key: str, rows: str, rows_per_shard: int = ROWS_PER_SHARD
-    ) -> HotKeys:
-        """Pick the hot keys from ``sizes``, which has one row per key and a count in ``rows``."""
-        heavy = sizes.where(F.col(rows) > rows_per_shard).select(key, rows)
-        heaviest = heavy.orderBy(F.desc(rows)).limit(_MAX_HOT_KEYS).collect()
-        return cls(key, {value: -(-count // rows_per_shard) for value, count in heaviest})
+    A small summary is broadcast. Of a large one only the ``hot_keys`` with the highest ``count``
+    are, so their rows stay where they are. The other rows are shuffled, and none of their keys
+    holds more than one in ``hot_keys`` of all rows.
 
-    def join(self, rows: DataFrame, summary: DataFrame, spread_by: str) -> DataFrame:
-        """Inner join ``rows`` to ``summary``, which has one row per key.
+    Both sides may be read twice, so they should be stored or staged tables.
+    """
+    key = list(key)
+    if is_small(summary):
+        return rows.join(F.broadcast(summary), key)
+    hot = summary.orderBy(F.desc(count), *key).limit(hot_keys)
+    others = rows.join(F.broadcast(hot.select(*key)), key, "anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(summary, key))
 
-        The rows of a hot key are dealt to its shards by a hash of ``spread_by``, and its summary
-        row is copied to each shard. Other keys are neither split nor copied.
-        """
-        if not self.shards:
-            return rows.join(summary, self.key)
-        shards = self._shard_count()
-        dealt = rows.withColumn("_shard", F.pmod(F.hash(spread_by), shards))
-        copied = summary.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return dealt.join(copied, [self.key, "_shard"]).drop("_shard")
 
-    def _shard_count(self) -> Column:
-        counts = F.from_json(F.lit(json.dumps(self.shards)), "map<string,int>")
-        return F.coalesce(F.try_element_at(counts, F.col(self.key)), F.lit(1))
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of ``table`` whose key is in ``batch``, to be joined in its place.
+
+    A left or anti join cannot broadcast its left side, so a small batch would have all of a large
+    table shuffled. Filtered by the batch's keys first, the table is only scanned.
+    """
+    keys = batch.select(key)
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), key, "semi")

@@ -6,8 +6,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from presslake.sources.filesystem import TemporaryFolder
 
@@ -16,15 +18,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="presslake-"))
-    return context.getCheckpointDir()
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once, write it to shared storage and return the stored rows.
+
+    This cuts the lineage as ``checkpoint()`` does, but readers prune columns and the optimizer
+    knows the true size, which is what lets it broadcast or split a later join.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_and_measure(
+    df: DataFrame, purpose: str, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`stage`, and the values of named SQL ``aggregates`` taken as the rows are written."""
+    seen = Observation()
+    measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return stage(df.observe(seen, *measures), purpose), seen.get
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,12 +59,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Compute ``df`` once, write it to shared storage and return the stored rows.
-
-    This cuts the lineage as ``checkpoint()`` does, but readers prune columns and the optimizer
-    knows the true size, which is what lets it broadcast or split a later join.
-    """
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session that names none gets its own."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="presslake-"))
+    return context.getCheckpointDir()

@@ -3,86 +3,124 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import unless_blank
-from presslake.operators.sizing import collect_bounded
+from presslake.operators.sizing import rows_if_at_most
+from presslake.operators.skew import join_back
+from presslake.operators.staging import stage
 
-MAX_NAMES = 20_000
+NAMES_PER_BLOCK = 5000
+
+# Together these bound the size of the spellings that are matched ahead and broadcast.
+COMMON_SPELLINGS = 50_000
+_MAX_COMMON_LENGTH = 255
 
 
 class ControlledVocabulary:
-    """A short, hand-kept list of ``(id, name)`` that travels inside the plan as a constant.
+    """A hand-kept list of names, such as the news desks. ``names`` has an id, then a name.
+
+    The nearest name has the least case-sensitive Levenshtein distance, however far that is, and
+    the lowest id wins a tie. A match is a struct of that ``distance``, the ``id``, the ``name``
+    and ``tied``, the number of names at that distance. Null, ``''`` and ``'None'`` have none.
 
-    Matching is an expression, so it needs no join and a frequent spelling makes no hot key.
-    The nearest name has the least case-sensitive Levenshtein distance; the lowest id wins a tie.
-    Null, ``''`` and ``'None'`` match nothing. Aggregate by the raw text first where that is
-    possible, so that each spelling is compared once.
+    A list of the usual size travels inside the plan as a constant, so matching needs no shuffle
+    and a frequent spelling makes no hot key. A longer one is matched block by block.
     """
 
-    def __init__(self, names: DataFrame):
-        """``names`` has two columns: the id, then the name."""
-        rows = collect_bounded(names.dropna(), MAX_NAMES, f"the list of {names.columns[1]}")
-        entries = [{"id": id_, "name": name} for id_, name in sorted(map(tuple, rows))]
-        self._entries = F.from_json(
-            F.lit(json.dumps(entries)), "array<struct<id: bigint, name: string>>"
+    def __init__(self, names: DataFrame, names_per_block: int = NAMES_PER_BLOCK):
+        self._names = names.toDF("id", "name").where("id IS NOT NULL AND name IS NOT NULL")
+        self._names_per_block = names_per_block
+        rows = rows_if_at_most(self._names, names_per_block)
+        self._constant = None
+        if rows is not None:
+            listed = json.dumps([row.asDict() for row in rows])
+            self._constant = F.from_json(F.lit(listed), "ARRAY<STRUCT<id: BIGINT, name: STRING>>")
+
+    def match(self, spellings: DataFrame, column: str, output: str) -> DataFrame:
+        """Add the match of ``column`` as ``output``, to rows that are already one per spelling."""
+        if self._constant is None:
+            return self._match_by_blocks(spellings, column, output)
+        return spellings.withColumn(output, _nearest(self._constant, column))
+
+    def match_rows(
+        self, rows: DataFrame, column: str, output: str, spellings: DataFrame | None = None
+    ) -> DataFrame:
+        """:meth:`match` for a large table in which spellings recur.
+
+        The commonest spellings are matched once and broadcast. Only rows with a rarer one pay
+        for edit distances, and no row is shuffled. Spellings are counted in ``rows`` itself
+        unless ``spellings`` gives the same column more cheaply.
+        """
+        if self._constant is None:
+            return self._match_by_blocks(rows, column, output)
+        nearest = _nearest(self._constant, column)
+        counts = (rows if spellings is None else spellings).groupBy(column).count()
+        common = (
+            counts.where(f"length({column}) <= {_MAX_COMMON_LENGTH}")
+            .orderBy(F.desc("count"))
+            .limit(COMMON_SPELLINGS)
+            .select(column, nearest.alias(output))
         )
-
-    def distances(self, text: Column) -> Column:
-        """A ``(distance, id, name)`` struct for every name of the vocabulary."""
-        return F.transform(
-            self._entries,
-            lambda entry: F.struct(
-                F.levenshtein(text, entry["name"]).alias("distance"),
-                entry["id"].alias("id"),
-                entry["name"].alias("name"),
-            ),
+        looked_up = rows.join(F.broadcast(common), column, "left")
+        return looked_up.select(*rows.columns, F.coalesce(output, nearest).alias(output))
+
+    def _match_by_blocks(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Find each distinct spelling's nearest name in every block, then the nearest of those."""
+        count = math.ceil(self._names.count() / self._names_per_block)
+        blocks = self._names.groupBy(F.expr(f"pmod(hash(id, name), {count}) AS block")).agg(
+            F.expr("collect_list(struct(bigint(id) AS id, name)) AS names")
         )
-
-    def nearest(self, text: Column, max_distance: int | None = None) -> Column:
-        """The ``(distance, id, name)`` of the nearest name, if within ``max_distance``.
-
-        Text that already is a name is looked up, and only the rest pays for edit distances.
-        """
-        place = F.array_position(self._entries["name"], text).cast("int")
-        exact = F.struct(
-            F.lit(0).alias("distance"),
-            F.get(self._entries["id"], place - 1).alias("id"),
-            text.alias("name"),
+        keyed = rows.withColumn("_spelling", F.coalesce(column, F.lit("")))
+        per_block = (
+            keyed.groupBy("_spelling")
+            .agg(F.expr("count(*) AS _rows"))
+            .withColumn("block", F.expr(f"explode(sequence(0, {count - 1}))"))
+            .join(blocks, "block")
+            .groupBy("_spelling", "_rows")
+            .agg(F.collect_list(_nearest(F.col("names"), "_spelling")).alias("candidates"))
         )
-        candidates = self.distances(text)
-        if max_distance is not None:
-            candidates = F.filter(candidates, lambda entry: entry["distance"] <= max_distance)
-        found = F.when(place > 0, exact).otherwise(F.array_min(candidates))
-        return F.when(unless_blank(text).isNotNull(), found)
+        matches = per_block.withColumn(output, _best(F.col("candidates"))).drop("candidates")
+        matched = join_back(keyed, stage(matches, "matches"), ["_spelling"], "_rows")
+        return matched.select(*rows.columns, output)
 
 
 def standardize(
     df: DataFrame, column: str, names: DataFrame, max_distance: int | None = None
 ) -> DataFrame:
-    """Replace ``column`` by its nearest name; doing so twice equals doing it once."""
-    match = ControlledVocabulary(names).nearest(F.col(column), max_distance)
-    return df.withColumn(column, match["name"])
-
-
-def spelling_report(spellings: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Add ``matched_id``, ``matched_name``, ``distance`` and ``tied_names`` to distinct spellings.
+    """Replace ``column`` by its nearest name, or by null beyond ``max_distance``.
 
-    ``tied_names`` above 1 says that the id decided, so the match deserves a second look.
+    A name is its own nearest name, so standardising twice equals standardising once.
     """
-    compared = spellings.withColumn("_all", ControlledVocabulary(names).distances(F.col(column)))
-    best = F.col("_best")
-    return (
-        compared.withColumn("_best", F.array_min("_all"))
-        .withColumns(
-            {
-                "matched_id": best["id"],
-                "matched_name": best["name"],
-                "distance": best["distance"],
-                "tied_names": F.size(F.filter("_all", lambda e: e["distance"] == best["distance"])),
-            }
-        )
-        .drop("_all", "_best")
+    near = "true" if max_distance is None else f"_match.distance <= {int(max_distance)}"
+    matched = ControlledVocabulary(names).match_rows(df, column, "_match")
+    return matched.withColumn(column, F.expr(f"IF({near}, _match.name, NULL)")).drop("_match")
+
+
+def _nearest(names: Column, column: str) -> Column:
+    """The match of ``column`` among ``names``. Text that is a name is compared with no other."""
+    equal = F.call_function("filter", names, F.expr(f"entry -> entry.name = {column}"))
+    compared = F.when(F.size(equal) > 0, equal).otherwise(names)
+    as_candidate = F.expr(
+        f"""entry -> struct(levenshtein({column}, entry.name) AS distance,
+                            entry.id AS id, entry.name AS name, 1 AS tied)"""
+    )
+    best = _best(F.call_function("transform", compared, as_candidate))
+    return F.when(F.isnotnull(unless_blank(F.col(column))), best)
+
+
+def _best(candidates: Column) -> Column:
+    """The least candidate, with ``tied`` summed over all at its distance; null without any."""
+    nearer = F.expr(
+        """(best, c) -> CASE
+            WHEN c.distance > best.distance THEN best
+            WHEN c.distance = best.distance THEN struct(
+                c.distance AS distance, least(c.id, best.id) AS id,
+                IF(c.id < best.id, c.name, best.name) AS name, c.tied + best.tied AS tied)
+            ELSE c END"""
     )
+    nothing = F.expr("CAST(NULL AS STRUCT<distance: INT, id: BIGINT, name: STRING, tied: INT>)")
+    return F.call_function("aggregate", candidates, nothing, nearer)

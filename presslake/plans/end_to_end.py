@@ -12,31 +12,29 @@ from presslake.warehouse.schema import NameLists, create_warehouse
 from presslake.warehouse.scores import merge_scores
 
 
-def refresh_warehouse(store: TableStore, pages_path: str, model_path: str, lists: NameLists) -> Snapshot:
+def refresh_warehouse(
+    store: TableStore, pages_path: str, model_path: str, lists: NameLists
+) -> Snapshot:
     """Bring the warehouse up to date with the pages and the model, and return its state.
 
     A stage runs only if its inputs have changed since it last finished: a restart goes on where
     the job stopped, new pages are loaded on top, and a new model rescores without a new load.
     """
     spark = store.spark
+
+    def load() -> None:
+        load_pages(store, open_input(spark, pages_path, "search_pages"))
+
+    def score() -> None:
+        export_scores(store, store.read("article_text"), SentimentModel.load(spark, model_path))
+
+    def merge() -> None:
+        merge_scores(store, exported_scores(store), require_all=True)
+
     if "facts" not in store.snapshot():
         create_warehouse(store, lists)
-    run_stage(
-        store,
-        "load",
-        [fingerprint(spark, pages_path)],
-        lambda note: load_pages(store, open_input(spark, pages_path, "search_pages"), note),
-    )
-    run_stage(
-        store,
-        "score",
-        [store.snapshot().revision("article_text"), fingerprint(spark, model_path)],
-        lambda note: export_scores(store, store.read("article_text"), SentimentModel.load(spark, model_path), note),
-    )
-    run_stage(
-        store,
-        "merge",
-        [store.snapshot().revision(SCORE_FILES)],
-        lambda note: merge_scores(store, exported_scores(store), require_all=True, notes=note),
-    )
+    run_stage(store, load, fingerprint(spark, pages_path))
+    texts = store.snapshot().revision("article_text")
+    run_stage(store, score, texts, fingerprint(spark, model_path))
+    run_stage(store, merge, store.snapshot().revision(SCORE_FILES))
     return store.snapshot()

@@ -20,7 +20,7 @@ def _scored_warehouse(spark: SparkSession, data_dir: str) -> WarehouseCoverage:
         scratch_store(spark, "warehouse"),
         table_path(data_dir, "search_pages"),
         table_path(data_dir, "model_weights"),
-        NameLists.from_dataset(spark, data_dir),
+        NameLists.from_folder(spark, data_dir),
     )
     return WarehouseCoverage(warehouse, read_table(spark, data_dir, "states"))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from presslake.operators.sizing import spread
+from presslake.operators.sampling import DEFAULT_SEED
+from presslake.operators.staging import stage
 from presslake.plans.stages import run_stage
 from presslake.sentiment import training_set
 from presslake.sentiment.lexicon import Lexicon
@@ -20,7 +21,7 @@ def retrain_and_score(
     articles_path: str,
     *,
     per_class: int = training_set.ROWS_PER_CLASS,
-    seed: int = training_set.DEFAULT_SEED,
+    seed: int = DEFAULT_SEED,
 ) -> None:
     """Leave the training set, the model with its metrics, and the score files in the store.
 
@@ -29,18 +30,20 @@ def retrain_and_score(
     """
     spark = store.spark
 
-    def label(note: dict) -> None:
-        headlines = spread(open_input(spark, headlines_path, "raw_headlines"))
+    def label() -> None:
+        headlines = open_input(spark, headlines_path, "raw_headlines")
         lexicon = Lexicon(open_input(spark, lexicon_path, "lexicon"))
-        training_set.build_training_set(store, headlines, lexicon, per_class=per_class, seed=seed, notes=note)
+        training_set.build_training_set(store, headlines, lexicon, per_class=per_class, seed=seed)
 
-    def train(note: dict) -> None:
-        train_model(store, training_set.read_training_set(store), seed=seed, notes=note)
+    def train() -> None:
+        # Training reads its input several times, which is cheaper from Parquet than from CSV.
+        train_model(store, stage(training_set.read_training_set(store), "training-set"), seed=seed)
 
-    def score(note: dict) -> None:
+    def score() -> None:
         headlines = headlines_of(open_input(spark, articles_path, "articles"))
-        export_scores(store, headlines, SentimentModel.load(spark, store.path), note)
+        export_scores(store, headlines, SentimentModel.load(spark, store.path))
 
-    run_stage(store, "label", [fingerprint(spark, headlines_path, lexicon_path), per_class, seed], label)
-    run_stage(store, "train", [store.snapshot().revision(training_set.TRAINING_SET)], train)
-    run_stage(store, "score", [store.snapshot().revision(MODEL_TABLE), fingerprint(spark, articles_path)], score)
+    run_stage(store, label, fingerprint(spark, headlines_path, lexicon_path), per_class, seed)
+    run_stage(store, train, store.snapshot().revision(training_set.TRAINING_SET))
+    model = store.snapshot().revision(MODEL_TABLE)
+    run_stage(store, score, model, fingerprint(spark, articles_path))

@@ -10,16 +10,18 @@ from presslake.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-def run_stage(store: TableStore, name: str, inputs: list, action: Callable[[dict], object]) -> bool:
-    """Run ``action`` unless the store notes that the stage has finished with these ``inputs``.
+def run_stage(store: TableStore, action: Callable[[], object], *inputs: str | int) -> bool:
+    """Run ``action`` unless the store notes that it has finished with these ``inputs``.
 
-    ``action`` is given the note and must commit it with its output. A stage is therefore noted
-    as finished exactly if its output is there. Returns whether it ran.
+    The note is made afterwards, so a job that stops in between runs the action again. Every
+    action must therefore be safe to repeat. Returns whether it ran.
     """
-    key = f"stage:{name}"
-    if store.snapshot().notes.get(key) == inputs:
+    name = action.__name__
+    if store.snapshot().notes.get(f"stage:{name}") == list(inputs):
         log.info("stage %s is up to date", name)
         return False
     log.info("stage %s starts", name)
-    action({key: inputs})
+    action()
+    with store.transaction() as tx:
+        tx.notes[f"stage:{name}"] = list(inputs)
     return True

@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.analytics.mentions import match_states, places
+from presslake.analytics.mentions import match_states
 from presslake.functions.fields import publication_date
+from presslake.functions.keywords import PLACES, distinct_subjects
 from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import stage
 from presslake.search import fields
-from presslake.search.pages import PAGE_SIZE, paginate
+from presslake.search.paging import PAGE_SIZE, paginate
 from presslake.sources.page_folders import read_page_folders, write_page_folders
 from presslake.sources.store import TableStore
 
@@ -22,6 +23,9 @@ BEGIN_DATE = date(2000, 1, 1)
 PAGE_FILES = "pages"
 URI_PREFIX = "press://article/"
 
+_PAGE_SCHEMA = """response STRUCT<
+    docs: ARRAY<STRUCT<_id: STRING, pub_date: STRING>>, meta: STRUCT<hits: BIGINT>>"""
+
 
 def collect_state_pages(
     store: TableStore,
@@ -35,27 +39,25 @@ def collect_state_pages(
 
     Only ids and dates are ranked. The documents are fetched afterwards, for the kept ids alone.
     """
-    state_keys = broadcast_if_small(states.select(F.upper("state_name").alias("state_name")))
-    mentions = (
-        articles.where(fields.matches("source", source) & fields.between("pub_date", begin_date, None))
-        .select("article_id", fields.published().alias("day"), F.explode(places(distinct=True)).alias("state_name"))
-        .join(state_keys, "state_name", "semi")
+    wanted = fields.matches("source", source) & fields.between("pub_date", begin_date, None)
+    places = articles.where(wanted).select(
+        "article_id",
+        fields.published().alias("day"),
+        F.explode(distinct_subjects(PLACES)).alias("state_name"),
     )
+    state_names = broadcast_if_small(states.selectExpr("upper(state_name) AS state_name"))
+    mentions = places.join(state_names, "state_name", "semi")
     kept = stage(paginate(mentions, "state_name", [F.desc("day"), "article_id"], pages), "kept")
-    uri = F.concat(F.lit(URI_PREFIX), "article_id")
-    details = (name for name in articles.columns if name != "article_id")
-    document = F.struct(uri.alias("_id"), uri.alias("uri"), *details).alias("document")
+
+    uri = f"concat('{URI_PREFIX}', article_id)"
+    document = f"struct({uri} AS _id, {uri} AS uri, * EXCEPT (article_id)) AS document"
+    response = f"struct(docs, struct(hits, page_no * {PAGE_SIZE} AS offset) AS meta) AS response"
     bodies = (
-        articles.select("article_id", document)
+        articles.selectExpr("article_id", document)
         .join(broadcast_if_small(kept), "article_id")
         .groupBy("state_name", "page_no", "hits")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "document")))["document"].alias("docs"))
-        .selectExpr(
-            "state_name",
-            "page_no",
-            f"""to_json(struct('OK' AS status, struct(
-                docs, struct(hits, page_no * {PAGE_SIZE} AS offset) AS meta) AS response)) AS body""",
-        )
+        .agg(F.expr("sort_array(collect_list(struct(position, document))).document AS docs"))
+        .selectExpr("state_name", "page_no", f"to_json(struct('OK' AS status, {response})) AS body")
     )
     with store.transaction() as tx:
         tx.export(PAGE_FILES, lambda path: write_page_folders(bodies, path))
@@ -64,16 +66,17 @@ def collect_state_pages(
 def collected_articles(store: TableStore, states: DataFrame) -> DataFrame:
     """What the store's page files hold: each state's articles with page, position and date."""
     files = read_page_folders(store.spark, store.snapshot().location(PAGE_FILES))
-    schema = "response STRUCT<docs: ARRAY<STRUCT<_id: STRING, pub_date: STRING>>, meta: STRUCT<hits: BIGINT>>"
-    hits = (
-        files.select(F.col("state_name").alias("place"), "page_no", F.from_json("body", schema).alias("page"))
-        .select("place", "page_no", "page.response.meta.hits", F.posexplode_outer("page.response.docs"))
+    hits = files.withColumn("page", F.from_json("body", _PAGE_SCHEMA)).selectExpr(
+        "state_name AS place",
+        "page_no",
+        "page.response.meta.hits",
+        "posexplode_outer(page.response.docs) AS (position, doc)",
     )
     return match_states(hits, states).select(
         "state_name",
         "page_no",
-        F.col("pos").alias("position"),
-        F.substr("col._id", F.lit(len(URI_PREFIX) + 1)).alias("article_id"),
-        publication_date(F.col("col.pub_date")).alias("publication_date"),
+        "position",
+        F.expr(f"substring(doc._id, {len(URI_PREFIX) + 1}) AS article_id"),
+        publication_date(F.col("doc.pub_date")).alias("publication_date"),
         "hits",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.ranking import top_k
@@ -24,21 +24,24 @@ FACETS = (
 TERMS_PER_FACET = 5
 
 
-def facet_counts(articles: DataFrame, facets: Sequence[str] = FACETS, k: int = TERMS_PER_FACET) -> DataFrame:
+def facet_counts(
+    articles: DataFrame, facets: Sequence[str] = FACETS, k: int = TERMS_PER_FACET
+) -> DataFrame:
     """The ``k`` commonest raw terms of each facet, with its ``missing``, ``total`` and ``other``."""
-    counts = _terms(articles, facets).groupBy("facet", "term").agg(F.count("*").alias("term_count"))
-    return _top_terms(counts, ["facet"], k)
+    terms = _terms(articles, facets).groupBy("facet", "term")
+    return _top_terms(terms.agg(F.expr("count(*) AS term_count")), ["facet"], k)
 
 
 def facet_counts_with_and_without(
     articles: DataFrame, condition: Column, facets: Sequence[str] = FACETS, k: int = TERMS_PER_FACET
 ) -> DataFrame:
     """:func:`facet_counts` of all rows and, with ``facet_filter`` true, of those that qualify."""
+    both = "stack(2, false, everything, true, filtered) AS (facet_filter, term_count)"
     counts = (
         _terms(articles, facets, condition.alias("qualifies"))
         .groupBy("facet", "term")
-        .agg(F.count("*").alias("everything"), F.count_if("qualifies").alias("filtered"))
-        .selectExpr("facet", "term", "stack(2, false, everything, true, filtered) AS (facet_filter, term_count)")
+        .agg(F.expr("count(*) AS everything"), F.expr("count_if(qualifies) AS filtered"))
+        .selectExpr("facet", "term", both)
         .where("term_count > 0")
     )
     return _top_terms(counts, ["facet_filter", "facet"], k)
@@ -59,10 +62,10 @@ def _top_terms(counts: DataFrame, per: list[str], k: int) -> DataFrame:
     )
     # Null is ranked last and dropped afterwards, so both branches share one scan and shuffle.
     ranked = top_k(counts, k, [F.isnull("term"), F.desc("term_count"), "term"], per)
-    shown = F.sum("term_count").over(Window.partitionBy(*per))
+    other = "total - shown AS other"
     return (
         ranked.where("term IS NOT NULL")
-        .withColumn("shown", shown)
+        .selectExpr("*", f"sum(term_count) OVER (PARTITION BY {', '.join(per)}) AS shown")
         .join(totals, per)
-        .selectExpr(*per, "position", "term", "term_count", "missing", "total", "total - shown AS other")
+        .selectExpr(*per, "position", "term", "term_count", "missing", "total", other)
     )

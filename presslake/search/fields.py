@@ -19,8 +19,9 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presslake.functions import keywords
 from presslake.functions.fields import publication_date
-from presslake.functions.keywords import ALL_KINDS, keywords_of
+from presslake.functions.keywords import ALL_KINDS
 from presslake.functions.text import has_all_words, has_phrase, may_have_words, query_words, words
 
 # What a search without a field looks at.
@@ -83,7 +84,7 @@ def value_of(field: str) -> Column:
 
 def values_of(field: str) -> Column:
     """All values of any field, in list order."""
-    return keywords_of(field)["value"] if field in ALL_KINDS else F.array(value_of(field))
+    return keywords.values_of(field) if field in ALL_KINDS else F.array(value_of(field))
 
 
 def matches(field: str, *wanted: str, phrase: bool = False) -> Column:

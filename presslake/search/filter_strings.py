@@ -41,7 +41,9 @@ class InvalidFilter(ValueError):
 def with_filters(articles: DataFrame, filters: Mapping[str, str]) -> DataFrame:
     """Add one boolean column per named filter string."""
     clauses: dict[str, Column] = {}
-    formulas = {name: _formula(text, fields.DEFAULT_FIELD, "AND", clauses) for name, text in filters.items()}
+    formulas = {
+        name: _formula(text, fields.DEFAULT_FIELD, "AND", clauses) for name, text in filters.items()
+    }
     tested = articles.withColumns(clauses)
     for name, formula in formulas.items():
         try:
@@ -58,8 +60,9 @@ def apply_filter(articles: DataFrame, text: str) -> DataFrame:
 
 def run_saved_filters(articles: DataFrame, filters: Mapping[str, str]) -> DataFrame:
     """One row per filter and matching article, from a single scan for all filters."""
-    tested = with_filters(articles, {f"_filter{i}": text for i, text in enumerate(filters.values())})
-    satisfied = (F.when(F.col(f"_filter{i}"), name) for i, name in enumerate(filters))
+    columns = {f"_filter{i}": name for i, name in enumerate(filters)}
+    tested = with_filters(articles, {column: filters[name] for column, name in columns.items()})
+    satisfied = (F.when(F.col(column), name) for column, name in columns.items())
     return tested.select(
         F.explode(F.array_compact(F.array(*satisfied))).alias("filter_name"),
         "article_id",
@@ -87,13 +90,20 @@ def _formula(text: str, field: str, connector: str, clauses: dict[str, Column])
 def _clause(piece: re.Match, field: str, clauses: dict[str, Column]) -> str:
     if piece["values"] is not None:
         return _formula(piece["values"], field, "OR", clauses)
-    if piece["first"]:
-        ends = (None if end == "*" else end for end in piece.group("first", "last"))
-        predicate = fields.between(field, *ends)
-    else:
-        quoted = piece["value"].startswith('"')
-        value = re.sub(r"\\(.)", r"\1", piece["value"][1:-1]) if quoted else piece["value"]
-        predicate = fields.exists(value) if field == "_exists_" else fields.matches(field, value, phrase=quoted)
     name = f"_clause{len(clauses)}"
-    clauses[name] = predicate
+    try:
+        clauses[name] = _predicate(piece, field)
+    except ValueError as error:
+        raise InvalidFilter(f"{piece[0]!r}: {error}") from error
     return name
+
+
+def _predicate(piece: re.Match, field: str) -> Column:
+    if piece["first"]:
+        ends = (None if end == "*" else end for end in piece.group("first", "last"))
+        return fields.between(field, *ends)
+    quoted = piece["value"].startswith('"')
+    value = re.sub(r"\\(.)", r"\1", piece["value"][1:-1]) if quoted else piece["value"]
+    if field == "_exists_":
+        return fields.exists(value)
+    return fields.matches(field, value, phrase=quoted)

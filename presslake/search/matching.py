@@ -14,11 +14,11 @@ from presslake.search import fields
 def find_all_words(articles: DataFrame, queries: Sequence[str]) -> DataFrame:
     """Per query, the articles whose headline, text and byline together have all of its words."""
     wanted = {query: query_words(query) for query in queries}
+    in_any_query = sorted({word for needed in wanted.values() for word in needed})
     text = fields.value_of(fields.DEFAULT_FIELD)
-    any_query = sorted({word for each in wanted.values() for word in each})
     candidates = articles.where(may_have_words(text, list(wanted.values()))).select(
         "article_id",
-        F.filter(words(text), lambda word: word.isin(any_query)).alias("found"),
+        F.filter(words(text), lambda word: word.isin(in_any_query)).alias("found"),
         words(F.col("headline.main")).alias("headline_words"),
     )
 
@@ -26,14 +26,12 @@ def find_all_words(articles: DataFrame, queries: Sequence[str]) -> DataFrame:
         def complete(found: str) -> Column:
             return F.array_size(F.array_except(F.lit(needed), found)).eqNullSafe(0)
 
-        return F.when(
-            complete("found"),
-            F.struct(
-                F.lit(query).alias("query"),
-                F.size(F.filter("found", lambda word: word.isin(needed))).alias("occurrences"),
-                complete("headline_words").alias("in_headline"),
-            ),
+        details = F.struct(
+            F.lit(query).alias("query"),
+            F.size(F.filter("found", lambda word: word.isin(needed))).alias("occurrences"),
+            complete("headline_words").alias("in_headline"),
         )
+        return F.when(complete("found"), details)
 
     outcomes = F.array_compact(F.array(*(outcome(*item) for item in wanted.items())))
     matched = candidates.select("article_id", F.inline(outcomes))
@@ -42,13 +40,19 @@ def find_all_words(articles: DataFrame, queries: Sequence[str]) -> DataFrame:
 
 def find_headline_prefixes(articles: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Per prefix, the articles with a headline word that begins with it."""
+
+    def matching(prefix: str) -> Column:
+        found = F.filter("words", lambda word: word.startswith(prefix.lower()))
+        return F.struct(F.lit(prefix).alias("prefix"), found.alias("found"))
+
     headline = F.col("headline.main")
-    candidates = articles.where(may_have_words(headline, [[prefix.lower()] for prefix in prefixes]))
+    details = ("size(found) AS matching_words", "found[0] AS first_word")
     return (
-        candidates.select("article_id", words(headline).alias("words"))
-        .select("article_id", F.inline_outer(F.array(*map(_words_with_prefix, prefixes))))
-        .where(F.size("found") > 0)
-        .selectExpr("prefix", "article_id", "size(found) AS matching_words", "found[0] AS first_word")
+        articles.where(may_have_words(headline, [[prefix.lower()] for prefix in prefixes]))
+        .select("article_id", words(headline).alias("words"))
+        .select("article_id", F.inline(F.array(*map(matching, prefixes))))
+        .where("size(found) > 0")
+        .selectExpr("prefix", "article_id", *details)
     )
 
 
@@ -56,16 +60,14 @@ def find_values_containing(articles: DataFrame, filters: Mapping[str, str]) -> D
     """Per field, the articles with a value that has all words of the field's filter."""
 
     def matching(field: str, query: str) -> Column:
-        found = F.filter(fields.values_of(field), lambda value: has_all_words(value, query_words(query)))
+        needed = query_words(query)
+        found = F.filter(fields.values_of(field), lambda value: has_all_words(value, needed))
         return F.struct(F.lit(field).alias("field"), found.alias("found"))
 
+    per_field = F.array(*(matching(field, query) for field, query in filters.items()))
+    details = ("size(found) AS matching_values", "found[0] AS first_value")
     return (
-        articles.select("article_id", F.inline(F.array(*(matching(*item) for item in filters.items()))))
-        .where(F.size("found") > 0)
-        .selectExpr("field", "article_id", "size(found) AS matching_values", "found[0] AS first_value")
+        articles.select("article_id", F.inline(per_field))
+        .where("size(found) > 0")
+        .selectExpr("field", "article_id", *details)
     )
-
-
-def _words_with_prefix(prefix: str) -> Column:
-    found = F.filter("words", lambda word: word.startswith(prefix.lower()))
-    return F.struct(F.lit(prefix).alias("prefix"), found.alias("found"))

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.search import collector, facets, fields, filter_strings, matching, pages, relevance
+from presslake.operators.sizing import spread
+from presslake.search import collector, facets, fields, filter_strings, matching, paging, relevance
 from presslake.sources.dataset import read_table
 from presslake.sources.store import scratch_store
 
@@ -15,23 +16,27 @@ PAPER = "The Velmar Courier"
 
 WORD_QUERIES = ("harbor budget", "River FERRY vote", "café")
 HEADLINE_PREFIXES = ("harb", "budget", "vot", "jalapeñ")
-CONTAINED_WORDS = {"organizations": "athletic club", "glocations": "eskary", "news_desk": "statehouse"}
+CONTAINED_WORDS = {
+    "organizations": "athletic club",
+    "glocations": "eskary",
+    "news_desk": "statehouse",
+}
 RANKED_QUERY = "harbor budget vote"
 
 SAVED_FILTERS = {
     "paper_on_orvessa": f'glocations:("ORVESSA") AND source:("{PAPER}")',
     "politics_or_sport": 'news_desk:("Statehouse", "Athletics")',
-    "budget_front_page": 'budget AND print_page:1 AND (print_section:("A", "1") OR (!_exists_:print_section))',
+    "budget_front_page": (
+        'budget AND print_page:1 AND (print_section:("A", "1") OR (!_exists_:print_section))'
+    ),
     "online_multimedia": "document_type:multimedia AND NOT _exists_:print_page",
     "clubs_from_agencies": f'organizations.contains:(athletic AND club) -source:"{PAPER}"',
-    "long_harbor_reads": "headline.search:harb word_count:[1500 TO *] pub_date:[2010-01-01 TO 2019-12-31]",
+    "long_harbor_reads": (
+        "headline.search:harb word_count:[1500 TO *] pub_date:[2010-01-01 TO 2019-12-31]"
+    ),
 }
 
 
-def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "articles")
-
-
 def collect_state_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the paper's newest hundred articles on each state as page files, and read them back."""
     store, states = scratch_store(spark, "collection"), read_table(spark, data_dir, "states")
@@ -62,7 +67,8 @@ def search_filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         & fields.between("pub_date", date(2005, 1, 1), date(2020, 12, 31))
     )
     shown = selected.select("article_id", "web_url", fields.published().alias("publication_date"))
-    return pages.pages_by_date(shown).select("sort_order", "page_no", "position", *shown.columns, "hits")
+    pages = paging.pages_by_date(shown)
+    return pages.select("sort_order", "page_no", "position", *shown.columns, "hits")
 
 
 def front_page_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,29 +89,33 @@ def front_page_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_all_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All articles that have every word of one of the :data:`WORD_QUERIES`."""
+    """All articles that have every word of one of the saved word queries."""
     return matching.find_all_words(_articles(spark, data_dir), WORD_QUERIES)
 
 
 def search_headline_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All articles with a headline word that begins with one of the :data:`HEADLINE_PREFIXES`."""
+    """All articles with a headline word that begins with one of the saved prefixes."""
     return matching.find_headline_prefixes(_articles(spark, data_dir), HEADLINE_PREFIXES)
 
 
 def search_field_contains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All articles with a keyword or desk that has the :data:`CONTAINED_WORDS`."""
+    """All articles with a keyword or desk that contains the saved words for its field."""
     return matching.find_values_containing(_articles(spark, data_dir), CONTAINED_WORDS)
 
 
 def search_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result pages of :data:`RANKED_QUERY`, the most relevant article first."""
+    """The result pages of a saved word search, the most relevant article first."""
     shown = (F.col("headline.main").alias("headline"), fields.published().alias("publication_date"))
-    found = relevance.with_relevance(_articles(spark, data_dir), RANKED_QUERY, *shown)
-    return pages.pages_by_relevance(found).select(
+    found = relevance.with_relevance(spread(_articles(spark, data_dir)), RANKED_QUERY, *shown)
+    return paging.pages_by_relevance(found).select(
         F.lit(RANKED_QUERY).alias("query"), "page_no", "position", *found.columns, "hits"
     )
 
 
 def search_filter_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All matches of each of the :data:`SAVED_FILTERS`."""
+    """All matches of each of the saved filter strings."""
     return filter_strings.run_saved_filters(_articles(spark, data_dir), SAVED_FILTERS)
+
+
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "articles")

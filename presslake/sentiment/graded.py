@@ -9,34 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import words
-from presslake.operators.sampling import TRAIN, holdout_split
-from presslake.sentiment.training_set import DEFAULT_SEED
+from presslake.operators.sampling import DEFAULT_SEED, TRAIN, holdout_split
+from presslake.operators.staging import stage
 
 MAX_FEATURES = 50_000
 
 # The weight of the absolute coefficients against half the sum of the squared errors.
 _SPARSITY = 0.3
-_MAX_ITERATIONS = 60
+
+# Words occur nearly independently of each other, so the optimizer settles within a few steps.
+_MAX_ITERATIONS = 15
 
 
 def predict_graded_scores(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split`` and ``predicted`` to headlines with a text and a ``lexicon_score``.
+    """``headline_id``, ``lexicon_score``, ``split`` and ``predicted`` for headlines with a text.
 
     A lasso regression on the word counts of the train rows: few words carry sentiment, and the
     penalty sets the others to zero. It never sees the lexicon.
     """
-    split = holdout_split(labelled, "headline_id", F.lit(True), seed)
-    examples = split.withColumn("_words", words(F.col("headline_text")))
-    train = examples.where(F.col("split") == TRAIN)
-    rows, mean, spread, any_word = train.agg(
-        F.count("*"), F.avg("lexicon_score"), F.stddev("lexicon_score"), F.max(F.size("_words"))
+    cut = labelled.where("headline_text IS NOT NULL").select(
+        "headline_id", "lexicon_score", words(F.col("headline_text")).alias("words")
+    )
+    examples = holdout_split(stage(cut, "words"), "headline_id", F.lit(True), seed)
+    train = examples.where(f"split = '{TRAIN}'")
+    rows, mean, learnable = train.selectExpr(
+        "count(*)", "avg(lexicon_score)", "stddev(lexicon_score) > 0 AND max(size(words)) > 0"
     ).first()
-    if not (spread and any_word):
-        return split.withColumn("predicted", F.lit(mean).cast("double"))
+    if not learnable:
+        return examples.drop("words").withColumn("predicted", F.lit(mean).cast("double"))
     stages = [
-        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=MAX_FEATURES),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_FEATURES),
         LinearRegression(
-            featuresCol="_counts",
+            featuresCol="counts",
             labelCol="lexicon_score",
             predictionCol="predicted",
             solver="l-bfgs",
@@ -46,4 +50,4 @@ def predict_graded_scores(labelled: DataFrame, seed: int = DEFAULT_SEED) -> Data
             maxIter=_MAX_ITERATIONS,
         ),
     ]
-    return Pipeline(stages=stages).fit(train).transform(examples).drop("_words", "_counts")
+    return Pipeline(stages=stages).fit(train).transform(examples).drop("words", "counts")

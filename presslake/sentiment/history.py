@@ -9,96 +9,113 @@ so that the curves show where fitting turns into overfitting.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.sampling import TEST, TRAIN
-from presslake.operators.sizing import local_table
+from presslake.operators.sampling import DEFAULT_SEED, TEST, TRAIN
+from presslake.operators.sizing import cores, local_table
 from presslake.operators.staging import stage
-from presslake.sentiment.model import PROBABILITY_MARGIN
+from presslake.sentiment.evaluation import PROBABILITY_MARGIN
 from presslake.sentiment.training import split_with_vocabulary
-from presslake.sentiment.training_set import DEFAULT_SEED
 from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, VOCABULARY_SIZE, encode
 
 PASSES = 30
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 3.0
-_ROWS_PER_TASK = 250_000
+
+# Averaging over many small shards slows the learning, and few large ones leave cores idle.
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 50_000, 5_000_000
 
 _HISTORY = """epoch INT, train_loss DOUBLE, train_accuracy DOUBLE,
     validation_loss DOUBLE, validation_accuracy DOUBLE, best BOOLEAN"""
 
 
-def training_history(labelled: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED) -> DataFrame:
+class _PassSums(NamedTuple):
+    """Sums over all tasks.
+
+    ``train`` and ``validation`` are rows, loss and correct predictions at the start of the pass.
+    The others are what the pass added, times the number of rows that each task learned from.
+    """
+
+    train: np.ndarray
+    validation: np.ndarray
+    weights: np.ndarray
+    squared_gradients: np.ndarray
+
+
+def training_history(
+    labelled: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """One row per pass; ``best`` marks the one with the least validation loss."""
-    split, vocabulary = split_with_vocabulary(labelled, seed)
-    used = split.where(F.col("split") != TEST)
-    draw = F.xxhash64("headline_id", F.lit(seed))
-    examples = stage(
-        encode(used, F.col("headline_text"), vocabulary)
-        .repartition(math.ceil(used.count() / _ROWS_PER_TASK) or 1, draw)
-        .sortWithinPartitions(draw)
-        .select("token_ids", "label", (F.col("split") == TRAIN).alias("learn")),
-        "examples",
-    )
+    examples = _shuffled_examples(labelled, seed)
     weights, squares = np.zeros(VOCABULARY_SIZE), np.zeros(VOCABULARY_SIZE)
     curves = []
     # A pass measures the weights that it starts from, so the last pass is only for measuring.
     for epoch in range(passes + 1):
-        train, validation, moved, squared = _run_pass(examples, weights, squares)
+        sums = _run_pass(examples, weights, squares)
         if epoch:
-            curves.append((epoch, *_means(train), *_means(validation)))
-        if train[0]:
-            weights, squares = weights + moved / train[0], squares + squared / train[0]
-    measured = [row for row in curves if row[3] is not None]
-    best = min(measured, key=lambda row: row[3], default=None)
+            curves.append((epoch, *_means(*sums.train), *_means(*sums.validation)))
+        if rows := sums.train[0]:
+            weights = weights + sums.weights / rows
+            squares = squares + sums.squared_gradients / rows
+    best = min((row for row in curves if row[3] is not None), key=lambda row: row[3], default=None)
     return local_table(labelled.sparkSession, [(*row, row is best) for row in curves], _HISTORY)
 
 
-def _means(sums: np.ndarray) -> tuple[float | None, float | None]:
-    rows, loss, correct = sums
-    return (float(loss / rows), float(correct / rows)) if rows else (None, None)
+def _shuffled_examples(labelled: DataFrame, seed: int) -> DataFrame:
+    """The encoded train and validation rows, staged in random shards and in random order."""
+    split, vocabulary = split_with_vocabulary(labelled, seed)
+    used = split.where(f"split != '{TEST}'")
+    rows = used.count()
+    busy_cores = min(cores(used.sparkSession), rows // _MIN_SHARD_ROWS)
+    draw = F.xxhash64("headline_id", F.lit(seed))
+    shards = used.repartition(max(1, busy_cores, math.ceil(rows / _MAX_SHARD_ROWS)), draw)
+    encoded = encode(shards, "headline_text", vocabulary).sortWithinPartitions(draw)
+    return stage(encoded.selectExpr("token_ids", "label", f"split = '{TRAIN}' AS learn"), "examples")
 
 
-def _run_pass(examples: DataFrame, start: np.ndarray, start_squares: np.ndarray) -> list[np.ndarray]:
-    """Sums over all tasks: rows, loss and hits for train and for validation, then the changes
-    of the weights and of Adagrad's squared gradients, each weighted by the task's train rows."""
-    size, length, margin = VOCABULARY_SIZE, SEQUENCE_LENGTH, PROBABILITY_MARGIN
-    batch_rows, rate = _BATCH_ROWS, _LEARNING_RATE
+def _means(rows: float, loss: float, correct: float) -> tuple[float | None, float | None]:
+    return (float(loss / rows), float(correct / rows)) if rows else (None, None)
 
-    def task(batches):
-        import pyarrow as pa
 
-        def predict(weights, ids):
-            return 0.5 + 0.5 * np.tanh(weights[ids].mean(axis=1) / 2)
+def _run_pass(examples: DataFrame, start: np.ndarray, start_squares: np.ndarray) -> _PassSums:
+    def predict(weights: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(weights[ids].mean(axis=1) / 2)
 
-        weights, squares, sums = start.copy(), start_squares.copy(), np.zeros((2, 3))
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, squares, measured = start.copy(), start_squares.copy(), np.zeros((2, 3))
         for batch in batches:
-            ids = batch["token_ids"].flatten().to_numpy().reshape(-1, length)
+            ids = batch["token_ids"].flatten().to_numpy().reshape(-1, SEQUENCE_LENGTH)
             labels = batch["label"].to_numpy()
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            scores = predict(start, ids).clip(margin, 1 - margin)
+
+            scores = predict(start, ids).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
             losses = -np.log(np.where(labels == 1, scores, 1 - scores))
             correct = (scores > 0.5) == labels
             for side, rows in enumerate((learn, ~learn)):
-                sums[side] += rows.sum(), losses[rows].sum(), correct[rows].sum()
+                measured[side] += rows.sum(), losses[rows].sum(), correct[rows].sum()
+
             ids, labels = ids[learn], labels[learn]
-            for first in range(0, len(ids), batch_rows):
-                some = slice(first, first + batch_rows)
-                errors = predict(weights, ids[some]) - labels[some]
-                gradient = np.bincount(ids[some].ravel(), errors.repeat(length), size)
+            for first in range(0, len(ids), _BATCH_ROWS):
+                some = slice(first, first + _BATCH_ROWS)
+                errors = (predict(weights, ids[some]) - labels[some]).repeat(SEQUENCE_LENGTH)
+                gradient = np.bincount(ids[some].ravel(), errors, VOCABULARY_SIZE)
                 squares += gradient**2
-                weights -= rate * gradient / np.sqrt(squares + 1)
-        learned = sums[0, 0]
-        values = np.concatenate([*sums, learned * (weights - start), learned * (squares - start_squares)])
+                weights -= _LEARNING_RATE * gradient / np.sqrt(squares + 1)
+
+        changes = measured[0, 0] * np.concatenate([weights - start, squares - start_squares])
+        values = np.concatenate([*measured, changes])
         (slots,) = values.nonzero()
         yield pa.record_batch({"slot": slots, "value": values[slots]})
 
     summed = examples.mapInArrow(task, "slot BIGINT, value DOUBLE").groupBy("slot").sum("value")
     slots, values = summed.toArrow().columns
-    totals = np.zeros(6 + 2 * size)
+    totals = np.zeros(6 + 2 * VOCABULARY_SIZE)
     totals[slots.to_numpy()] = values.to_numpy()
-    return np.split(totals, [3, 6, 6 + size])
+    return _PassSums(*np.split(totals, [3, 6, 6 + VOCABULARY_SIZE]))

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import WORD_PATTERN, words
-from presslake.operators.sizing import rows_if_at_most
+from presslake.operators.sizing import broadcast_if_small, rows_if_at_most
 
 POSITIVE, NOT_POSITIVE, NO_SCORE = 1, 0, -1
 CLASSES = (NOT_POSITIVE, POSITIVE)
 
 MAX_INLINE_TERMS = 20_000
 
+# A score of zero, as for a text without any term, is not positive.
+_LABEL = f"""CASE WHEN lexicon_score > 0 THEN {POSITIVE}
+                  WHEN lexicon_score IS NULL THEN {NO_SCORE} ELSE {NOT_POSITIVE} END AS label"""
 
-def label_of(score: Column) -> Column:
-    """1 above zero and -1 for null. Zero, as for a text without any term, is not positive."""
-    return F.when(score > 0, POSITIVE).when(score.isNull(), NO_SCORE).otherwise(NOT_POSITIVE)
+# Goes through the matches from left to right and skips those that overlap one already taken.
+_READING = """aggregate(_matches, struct(0 AS next, 0L AS score, 0 AS terms), (seen, m) ->
+    IF(m.start < seen.next, seen,
+       struct(m.start + m.length AS next, seen.score + m.value AS score, seen.terms + 1 AS terms)))"""
 
 
 class Lexicon:
@@ -31,91 +36,93 @@ class Lexicon:
 
     def __init__(self, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS):
         # Nothing else can equal a run of words, and what is left is safe between SQL quotes.
-        matchable = F.col("term").rlike(rf"\A{WORD_PATTERN}(?: {WORD_PATTERN})*\z")
-        self._terms = terms.where(matchable & F.col("value").isNotNull()).select("term", "value")
+        matchable = rf"term RLIKE r'\A{WORD_PATTERN}(?: {WORD_PATTERN})*\z' AND value IS NOT NULL"
+        self._terms = terms.where(matchable).selectExpr(
+            "term", "value", "size(split(term, ' ')) AS length"
+        )
         self._inline = rows_if_at_most(self._terms, max_inline)
 
     def score_words(self, df: DataFrame, text: str, key: str) -> DataFrame:
         """Sum the values of all words of the text. Phrases never match."""
-        valued = self._with_values(df.withColumn("_terms", words(F.col(text))), key)
-        scored = valued.withColumns(
-            {
-                "lexicon_score": F.expr("aggregate(_values, 0L, (sum, v) -> sum + nvl(v, 0))"),
-                "matched_terms": F.array_size(F.array_compact("_values")),
-            }
-        )
-        return _labelled(scored, df.columns)
+        return self._score(df, text, key, longest=1)
 
     def score_phrases(self, df: DataFrame, text: str, key: str) -> DataFrame:
         """Read from left to right, taking at each word the longest term that starts there.
 
         Matches never overlap, so ``not good`` counts as the phrase and not also as ``good``.
         """
-        lengths = self._term_lengths()
-        candidates = ", ".join(
-            f"IF(i + {n} <= size(_words), array_join(slice(_words, i + 1, {n}), ' '), NULL)"
-            for n in lengths
-        )
-        takes = " ".join(
-            f"""WHEN _values[i * {len(lengths)} + {slot}] IS NOT NULL THEN named_struct(
-                'next', i + {n}, 'score', seen.score + _values[i * {len(lengths)} + {slot}],
-                'terms', seen.terms + 1)"""
-            for slot, n in enumerate(lengths)
-        )
-        reading = F.expr(
-            f"""aggregate(transform(_words, (word, i) -> i),
-                named_struct('next', 0, 'score', 0L, 'terms', 0),
-                (seen, i) -> CASE WHEN i < seen.next THEN seen {takes} ELSE seen END)"""
-        )
-        cut = df.withColumn("_words", words(F.col(text))).withColumn(
-            "_terms", F.expr(f"flatten(transform(_words, (word, i) -> array({candidates})))")
-        )
-        scored = (
-            self._with_values(cut, key)
-            .withColumn("_read", reading)
-            .selectExpr("*", "_read.score AS lexicon_score", "_read.terms AS matched_terms")
-        )
-        return _labelled(scored, df.columns)
-
-    def _term_lengths(self) -> list[int]:
-        """The numbers of words that terms have, the greatest first."""
-        if self._inline is not None:
-            lengths = {term.count(" ") + 1 for term, _ in self._inline}
+        if self._inline is None:
+            longest = self._terms.selectExpr("max(length)").first()[0]
         else:
-            sizes = self._terms.select(F.size(F.split("term", " "))).distinct()
-            lengths = {row[0] for row in sizes.collect()}
-        return sorted(lengths | {1}, reverse=True)
+            longest = max((term.length for term in self._inline), default=1)
+        return self._score(df, text, key, longest)
 
-    def _with_values(self, df: DataFrame, key: str) -> DataFrame:
-        """Add ``_values``: for each element of ``_terms`` its value, or null."""
+    def _score(self, df: DataFrame, text: str, key: str, longest: int) -> DataFrame:
+        """Both ways find ``_matches``: the ``start``, ``length`` and ``value`` of terms, in order."""
+        cut = df.withColumn("_words", words(F.col(text)))
         if self._inline is None:
-            found = (
-                df.select(key, F.posexplode("_terms").alias("slot", "term"))
-                .join(self._terms, "term")
-                .groupBy(key)
-                .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("_found"))
-            )
-            values = F.expr("transform(_terms, (term, slot) -> try_element_at(_found, slot))")
-            return df.join(found, key, "left").withColumn("_values", values)
-        by_value = defaultdict(list)
-        for term, value in self._inline:
-            by_value[value].append(f"'{term}'")
-        known = ", ".join(["''", *(term for terms in by_value.values() for term in terms)])
-        cases = " ".join(f"WHEN t IN ({', '.join(ts)}) THEN {v}" for v, ts in by_value.items())
-        lookup = f"CASE WHEN t NOT IN ({known}) THEN CAST(NULL AS INT) {cases} END"
-        return df.withColumn("_values", F.expr(f"transform(_terms, t -> {lookup})"))
-
+            matched = self._join_matches(cut, key, longest)
+        else:
+            matched = cut.selectExpr("*", f"{self._inline_matches(longest)} AS _matches")
+        return (
+            matched.selectExpr("*", f"{_READING} AS _read")
+            .select(*df.columns, "_read")
+            .selectExpr("*", "_read.score AS lexicon_score", "_read.terms AS matched_terms", _LABEL)
+            .drop("_read")
+        )
 
-def _labelled(scored: DataFrame, columns: list[str]) -> DataFrame:
-    label = label_of(F.col("lexicon_score")).alias("label")
-    return scored.select(*columns, "lexicon_score", "matched_terms", label)
+    def _inline_matches(self, longest: int) -> str:
+        """Most words begin no term, and one lookup rules them out."""
+        by_length: dict[int, dict[str, int]] = defaultdict(dict)
+        for term, value, length in self._inline:
+            if length <= longest:
+                by_length[length][term] = value
+        starts = {term.split()[0] for terms in by_length.values() for term in terms}
+        cases = [f"WHEN word NOT IN {_sql_list(starts)} THEN NULL"]
+        for length in sorted(by_length.keys() - {1}, reverse=True):
+            phrases, phrase = by_length[length], f"array_join(slice(_words, i + 1, {length}), ' ')"
+            cases.append(
+                f"""WHEN word IN {_sql_list(term.split()[0] for term in phrases)}
+                    AND {phrase} IN {_sql_list(phrases)} THEN {_match(phrase, length, phrases)}"""
+            )
+        match = f"CASE {' '.join(cases)} ELSE {_match('word', 1, by_length[1])} END"
+        return f"filter(transform(_words, (word, i) -> {match}), m -> m.value IS NOT NULL)"
+
+    def _join_matches(self, cut: DataFrame, key: str, longest: int) -> DataFrame:
+        runs = (
+            cut.selectExpr(key, "_words", "posexplode(_words) AS (start, word)")
+            .selectExpr("*", f"explode(sequence(1, {longest})) AS length")
+            .selectExpr("*", "array_join(slice(_words, start + 1, length), ' ') AS term")
+        )
+        in_order = "sort_array(collect_list(struct(start, -length AS longest, length, value)))"
+        found = (
+            runs.join(broadcast_if_small(self._terms), ["term", "length"])
+            .groupBy(key)
+            .agg(F.expr(f"{in_order} AS _found"))
+        )
+        matches = "IF(_words IS NULL, NULL, coalesce(_found, array())) AS _matches"
+        return cut.join(found, key, "left").selectExpr("*", matches)
 
 
 def labels_per_year(labelled: DataFrame) -> DataFrame:
     """Headlines per year and label, and how many of them merely have no sentiment word."""
-    counts = labelled.groupBy(F.year("publish_date").alias("publish_year"), "label").agg(
-        F.count("*").alias("headlines"),
-        F.count_if(F.expr("nvl(matched_terms, 0) = 0")).alias("without_terms"),
+    counts = labelled.groupBy(F.expr("year(publish_date) AS publish_year"), "label").agg(
+        F.expr("count(*) AS headlines"),
+        F.expr("count_if(coalesce(matched_terms, 0) = 0) AS without_terms"),
     )
-    of_year = F.sum("headlines").over(Window.partitionBy("publish_year"))
-    return counts.withColumn("share", F.col("headlines") / of_year)
+    of_year = "sum(headlines) OVER (PARTITION BY publish_year)"
+    return counts.selectExpr("*", f"headlines / {of_year} AS share")
+
+
+def _match(text: str, length: int, values: Mapping[str, int]) -> str:
+    """The match of ``text`` at word ``i``. Spark hashes an IN list but searches a map one by one."""
+    by_value = defaultdict(list)
+    for term, value in values.items():
+        by_value[value].append(term)
+    cases = [f"WHEN {text} IN {_sql_list(terms)} THEN {value}" for value, terms in by_value.items()]
+    value = f"CASE {' '.join(cases)} END" if cases else "int(NULL)"
+    return f"struct(i AS start, {length} AS length, {value} AS value)"
+
+
+def _sql_list(terms: Iterable[str]) -> str:
+    return "('" + "', '".join(sorted(set(terms))) + "')"

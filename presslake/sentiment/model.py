@@ -1,4 +1,4 @@
-"""The sentiment model, and the ways to measure it.
+"""The sentiment model.
 
 An embedding that is averaged over ten positions and fed to one sigmoid unit is linear up to that
 unit. So the whole model is one weight per vocabulary entry, and a text's score is the logistic
@@ -7,102 +7,37 @@ function of the mean weight of its positions: 0 is negative, 1 is positive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from presslake.functions.fields import publication_date
-from presslake.functions.text import tokens
-from presslake.operators.sizing import broadcast_if_small
-from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, look_up_positions
-from presslake.sources.dataset import read_parquet
+from presslake.sources.inputs import open_input
 from presslake.sources.store import TableStore
 
 MODEL_TABLE = "model_weights"
 SCORE_DECIMALS = 5
 
-# Probabilities are kept this far from 0 and 1, so that one mistake has a finite loss.
-PROBABILITY_MARGIN = 1e-7
-
 
 class SentimentModel:
     """A table of ``token`` and ``weight``. A reserved entry that it lacks weighs 0."""
 
     def __init__(self, weights: DataFrame):
         self.weights = weights.select("token", "weight")
-        reserved = self.weights.where(F.col("token").isin(PADDING, UNKNOWN))
-        self._reserved = dict(reserved.limit(2).collect())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentimentModel:
-        """Load from the folder that training saved to, or from a Parquet table of weights."""
+        """Load from the folder that training saved to, or from a Parquet or CSV table of weights."""
         saved = TableStore(spark, path).snapshot()
         if MODEL_TABLE in saved:
             return cls(saved.read(MODEL_TABLE))
-        return cls(read_parquet(spark, path, MODEL_TABLE))
+        return cls(open_input(spark, path, MODEL_TABLE))
 
-    def score(self, df: DataFrame, text: Column, *, rounded: bool = False) -> DataFrame:
+    def score(self, df: DataFrame, text: str, *, rounded: bool = False) -> DataFrame:
         """Add ``score``, if ``rounded`` half up to five decimals. Null text is all padding."""
-        padding, unknown = (F.lit(self._reserved.get(name, 0.0)) for name in (PADDING, UNKNOWN))
-        weighed = look_up_positions(df, text, self.weights, "_weights", padding, unknown)
+        reserved = dict(self.weights.where(f"token IN {PADDING, UNKNOWN}").take(2))
+        defaults = (reserved.get(token, 0.0) for token in (PADDING, UNKNOWN))
+        weighed = look_up_positions(df, text, self.weights, "_weights", *defaults)
         total = " + ".join(f"_weights[{i}]" for i in range(SEQUENCE_LENGTH))
-        score = F.expr(f"1 / (1 + exp(-({total}) / {SEQUENCE_LENGTH}))")
-        score = F.round(score, SCORE_DECIMALS) if rounded else score
-        return weighed.withColumn("score", score).drop("_weights")
-
-
-def evaluate(scored: DataFrame, *per: str) -> DataFrame:
-    """Confusion counts, accuracy and mean log loss of ``score`` against ``label`` 0 or 1."""
-    clipped = f"least(greatest(score, {PROBABILITY_MARGIN}D), 1 - {PROBABILITY_MARGIN}D)"
-    measures = (
-        "count(*) AS headlines",
-        "count_if(label = 1 AND score > 0.5) AS true_positives",
-        "count_if(label = 0 AND score > 0.5) AS false_positives",
-        "count_if(label = 0 AND score <= 0.5) AS true_negatives",
-        "count_if(label = 1 AND score <= 0.5) AS false_negatives",
-        "avg(CAST((score > 0.5) = (label = 1) AS INT)) AS accuracy",
-        f"avg(-ln(IF(label = 1, {clipped}, 1 - {clipped}))) AS loss",
-    )
-    return scored.where("label IN (0, 1)").groupBy(*per).agg(*map(F.expr, measures))
-
-
-def lexicon_agreement(articles: DataFrame, model: SentimentModel, lexicon: Lexicon) -> DataFrame:
-    """Headlines by the sign of their lexicon score and by what the model predicts."""
-    headlines = articles.select("article_id", F.col("headline.main").alias("text")).dropna()
-    judged = lexicon.score_words(headlines, "text", "article_id")
-    return (
-        model.score(judged.select("text", "lexicon_score"), F.col("text"))
-        .groupBy(
-            F.signum("lexicon_score").cast("int").alias("lexicon_sign"),
-            (F.col("score") > 0.5).cast("int").alias("predicted"),
-        )
-        .agg(F.count("*").alias("articles"), F.avg("score").alias("avg_score"))
-    )
-
-
-def vocabulary_coverage(articles: DataFrame, model: SentimentModel) -> DataFrame:
-    """Per year, how much of the headlines is unknown to the model or beyond its ten positions."""
-    headlines = articles.select(
-        F.year(publication_date(F.col("pub_date"))).alias("publication_year"),
-        F.col("headline.main").alias("text"),
-    )
-    known = model.weights.select("token", F.lit(True).alias("known"))
-    seen = look_up_positions(headlines, F.col("text"), known, "seen", F.lit(False), F.lit(False))
-    occurrences = seen.select(
-        "publication_year",
-        F.array_contains("seen", True).alias("sighted"),
-        F.posexplode_outer(tokens(F.col("text"))).alias("place", "token"),
-    )
-    # An article is counted on the row of its first token, or on its only row if it has none.
-    measures = (
-        "count_if(nvl(place, 0) = 0) AS articles",
-        "count(token) AS tokens",
-        "count(token) - count(known) AS unknown_tokens",
-        f"count_if(place = {SEQUENCE_LENGTH}) AS truncated_articles",
-        "count_if(nvl(place, 0) = 0 AND NOT sighted) AS blind_articles",
-    )
-    return (
-        occurrences.join(broadcast_if_small(known), "token", "left")
-        .groupBy("publication_year")
-        .agg(*map(F.expr, measures))
-    )
+        score = f"1 / (1 + exp(-({total}) / {SEQUENCE_LENGTH}))"
+        if rounded:
+            score = f"round({score}, {SCORE_DECIMALS})"
+        return weighed.selectExpr("* EXCEPT (_weights)", f"{score} AS score")

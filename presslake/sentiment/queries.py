@@ -3,67 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from presslake.operators import sampling
 from presslake.operators.sizing import spread
 from presslake.operators.staging import stage
-from presslake.sentiment import graded, history, model, scoring, training, training_set, vocabulary
+from presslake.sentiment import (
+    evaluation,
+    graded,
+    history,
+    scoring,
+    training,
+    training_set,
+    vocabulary,
+)
 from presslake.sentiment.lexicon import CLASSES, Lexicon, labels_per_year
 from presslake.sentiment.model import SentimentModel
 from presslake.sources.dataset import read_table
 from presslake.sources.store import scratch_store
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon(read_table(spark, data_dir, "lexicon"))
-
-
-def _model(spark: SparkSession, data_dir: str) -> SentimentModel:
-    return SentimentModel(read_table(spark, data_dir, "model_weights"))
-
-
-def _raw_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "raw_headlines"))
-
-
-def _lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    headlines = _raw_headlines(spark, data_dir)
-    return _lexicon(spark, data_dir).score_words(headlines, "headline_text", "headline_id")
-
-
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_headlines")
-
-
-def _article_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.headlines_of(read_table(spark, data_dir, "articles"))
-
-
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the raw headlines, write a balanced sample and show which rows are in it."""
-    store = scratch_store(spark, "training")
-    headlines, lexicon = _raw_headlines(spark, data_dir), _lexicon(spark, data_dir)
-    drawn = training_set.build_training_set(store, headlines, lexicon)
+    headlines, lexicon = read_table(spark, data_dir, "raw_headlines"), _lexicon(spark, data_dir)
+    drawn = training_set.build_training_set(scratch_store(spark, "training"), headlines, lexicon)
     return drawn.select("headline_id", "lexicon_score", "label", "sampled")
 
 
 def lexicon_phrase_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the raw headlines, letting phrases take precedence over their words."""
-    headlines = _raw_headlines(spark, data_dir)
+    headlines = spread(read_table(spark, data_dir, "raw_headlines"))
     scored = _lexicon(spark, data_dir).score_phrases(headlines, "headline_text", "headline_id")
     return scored.select("headline_id", "lexicon_score", "matched_terms", "label")
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon's labels per year."""
+    """The lexicon's labels per year, and how many headlines have no sentiment word."""
     return labels_per_year(_lexicon_labels(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, validation and test sets of exact size per class."""
+    """Random train, validation and test sets of exact size per class."""
     labelled = _labelled(spark, data_dir).select("headline_id", "label")
-    return sampling.stratified_split(labelled, "headline_id", "label", CLASSES, training_set.DEFAULT_SEED)
+    return sampling.stratified_split(labelled, "headline_id", "label", CLASSES)
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +55,12 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's headline as ten ids of the labelled headlines' vocabulary."""
     entries = stage(build_vocabulary(spark, data_dir), "vocabulary")
-    encoded = vocabulary.encode(_article_headlines(spark, data_dir), F.col("headline"), entries)
-    return encoded.drop("headline")
+    return vocabulary.encode(_headlines(spark, data_dir), "headline", entries).drop("headline")
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and reload a model, and score the headlines of all three splits with it."""
-    scored = training.train_model(scratch_store(spark, "model"), _labelled(spark, data_dir))
-    return scored.select("headline_id", "label", "split", "score")
+    return training.train_model(scratch_store(spark, "model"), _labelled(spark, data_dir))
 
 
 def fit_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,38 +75,38 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded lexicon score of each raw headline, and a model's estimate of it."""
-    scored = _lexicon_labels(spark, data_dir).where("headline_text IS NOT NULL")
-    labelled = stage(scored.select("headline_id", "headline_text", "lexicon_score"), "labelled")
-    return graded.predict_graded_scores(labelled).drop("headline_text")
+    return graded.predict_graded_scores(_lexicon_labels(spark, data_dir))
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and loss of the saved model on the labelled headlines."""
-    labelled = _labelled(spark, data_dir)
-    return model.evaluate(_model(spark, data_dir).score(labelled, F.col("headline_text")))
+    labelled = spread(_labelled(spark, data_dir))
+    return evaluation.evaluate(_model(spark, data_dir).score(labelled, "headline_text"))
 
 
 def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved model agrees with the lexicon on the archive's headlines."""
     articles = read_table(spark, data_dir, "articles")
-    return model.lexicon_agreement(articles, _model(spark, data_dir), _lexicon(spark, data_dir))
+    model, lexicon = _model(spark, data_dir), _lexicon(spark, data_dir)
+    return evaluation.lexicon_agreement(articles, model, lexicon)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's headlines the saved model cannot see."""
-    return model.vocabulary_coverage(read_table(spark, data_dir, "articles"), _model(spark, data_dir))
+    articles = read_table(spark, data_dir, "articles")
+    return evaluation.vocabulary_coverage(articles, _model(spark, data_dir))
 
 
 def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every article's headline into the score files, and read them back."""
     store = scratch_store(spark, "scores")
-    scoring.export_scores(store, _article_headlines(spark, data_dir), _model(spark, data_dir))
+    scoring.export_scores(store, _headlines(spark, data_dir), _model(spark, data_dir))
     return scoring.exported_scores(store)
 
 
 def rescore_stale_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored scores up to date and show what that did to each article."""
-    store, headlines = scratch_store(spark, "scores"), _article_headlines(spark, data_dir)
+    store, headlines = scratch_store(spark, "scores"), _headlines(spark, data_dir)
     scoring.adopt_scores(store, read_table(spark, data_dir, "headline_scores"), headlines)
     rescored = scoring.rescore_stale(store, headlines, _model(spark, data_dir))
     return (
@@ -135,3 +114,24 @@ def rescore_stale_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(rescored.select("article_id", "action"), "article_id", "left")
         .selectExpr("article_id", "coalesce(action, 'kept') AS action", "score")
     )
+
+
+def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    return Lexicon(read_table(spark, data_dir, "lexicon"))
+
+
+def _model(spark: SparkSession, data_dir: str) -> SentimentModel:
+    return SentimentModel(read_table(spark, data_dir, "model_weights"))
+
+
+def _lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    headlines = read_table(spark, data_dir, "raw_headlines")
+    return training_set.label_headlines(headlines, _lexicon(spark, data_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labelled_headlines")
+
+
+def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.headlines_of(read_table(spark, data_dir, "articles"))

@@ -1,11 +1,8 @@
-"""Jobs that score articles with a saved model. They take rows of ``article_id`` and ``headline``."""
+"""Jobs that score articles with a saved model. They take ``article_id`` and ``headline``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from presslake.operators.merge import upsert
 from presslake.operators.staging import stage
@@ -22,21 +19,19 @@ _CURRENT_SCHEMA = "article_id STRING NOT NULL, headline STRING, score DOUBLE NOT
 
 def headlines_of(articles: DataFrame) -> DataFrame:
     """The ``article_id`` and ``headline`` of archive documents."""
-    return articles.select("article_id", F.col("headline.main").alias("headline"))
+    return articles.selectExpr("article_id", "headline.main AS headline")
 
 
 def score_headlines(headlines: DataFrame, model: SentimentModel) -> DataFrame:
     """``article_id``, ``headline`` and the ``score`` to five decimals."""
-    return model.score(headlines.select("article_id", "headline"), F.col("headline"), rounded=True)
+    return model.score(headlines.select("article_id", "headline"), "headline", rounded=True)
 
 
-def export_scores(
-    store: TableStore, headlines: DataFrame, model: SentimentModel, notes: Mapping | None = None
-) -> None:
+def export_scores(store: TableStore, headlines: DataFrame, model: SentimentModel) -> None:
     """Score all headlines into JSON Lines files that replace those of the run before."""
+    scores = score_headlines(headlines, model)
     with store.transaction() as tx:
-        tx.export(SCORE_FILES, lambda path: write_score_lines(score_headlines(headlines, model), path))
-        tx.notes.update(notes or {})
+        tx.export(SCORE_FILES, lambda path: write_score_lines(scores, path))
 
 
 def exported_scores(store: TableStore) -> DataFrame:
@@ -46,7 +41,8 @@ def exported_scores(store: TableStore) -> DataFrame:
 
 def adopt_scores(store: TableStore, entries: DataFrame, headlines: DataFrame) -> None:
     """Start the table of current scores from earlier entries, for the articles that exist."""
-    current = latest_scores(entries, "headline").join(headlines, "article_id", "semi")
+    # A semi join would be moved below the aggregation, where one article's entries can be hot.
+    current = latest_scores(entries, "headline").join(headlines.select("article_id"), "article_id")
     with store.transaction() as tx:
         tx.create(CURRENT_SCORES, _CURRENT_SCHEMA)
         tx.append(CURRENT_SCORES, current)
@@ -59,12 +55,12 @@ def rescore_stale(store: TableStore, headlines: DataFrame, model: SentimentModel
     """
     with store.transaction() as tx:
         tx.ensure(CURRENT_SCORES, _CURRENT_SCHEMA)
-        current = tx.read(CURRENT_SCORES).toDF("article_id", "scored_headline", "old_score")
+        current = tx.read(CURRENT_SCORES).toDF("article_id", "scored_headline", "old")
         stale = (
             headlines.join(current, "article_id", "left")
-            .where("old_score IS NULL OR NOT headline <=> scored_headline")
-            .selectExpr("article_id", "headline", "nvl2(old_score, 'updated', 'inserted') AS action")
+            .where("old IS NULL OR NOT headline <=> scored_headline")
+            .selectExpr("article_id", "headline", "nvl2(old, 'updated', 'inserted') AS action")
         )
-        rescored = stage(model.score(stale, F.col("headline"), rounded=True), "rescored")
+        rescored = stage(model.score(stale, "headline", rounded=True), "rescored")
         upsert(tx, CURRENT_SCORES, rescored.drop("action"), "article_id")
     return rescored

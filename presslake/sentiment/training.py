@@ -3,72 +3,69 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.sampling import TEST, TRAIN, stratified_split
-from presslake.operators.sizing import collect_bounded, local_table
-from presslake.operators.staging import stage
+from presslake.operators.sampling import DEFAULT_SEED, TEST, TRAIN, stratified_split
+from presslake.operators.sizing import local_table, spread
+from presslake.operators.staging import stage, stage_and_measure
+from presslake.sentiment.evaluation import evaluate
 from presslake.sentiment.lexicon import CLASSES
-from presslake.sentiment.model import MODEL_TABLE, SentimentModel, evaluate
-from presslake.sentiment.training_set import DEFAULT_SEED
-from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, VOCABULARY_SIZE, build_vocabulary, encode
+from presslake.sentiment.model import MODEL_TABLE, SentimentModel
+from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, build_vocabulary, encode
 from presslake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+VOCABULARY_TABLE = "vocabulary"
+METRICS_TABLE = "metrics"
+
 # The objective is the sum of the log losses plus a penalty times the sum of the squared weights.
 DEFAULT_PENALTY = 0.005
 TRAINING_PENALTY = 0.0015
 
 _MAX_ITERATIONS = 300
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-3
 
 
-def fit_weights(
-    labelled: DataFrame, vocabulary: DataFrame, penalty: float = DEFAULT_PENALTY
-) -> tuple[DataFrame, float]:
-    """The ``weight`` of each vocabulary entry at the minimum of the objective, and that minimum.
+def train_model(
+    store: TableStore,
+    labelled: DataFrame,
+    *,
+    seed: int = DEFAULT_SEED,
+    penalty: float = TRAINING_PENALTY,
+) -> DataFrame:
+    """Split the headlines, learn from the train rows, save the model and measure the saved model.
 
-    The mean weight of ten positions is a dot product with the entries' counts, so this is a
-    logistic regression without intercept whose coefficients are a tenth of the weights.
-    ``labelled`` has ``headline_text`` and a ``label`` of 0 or 1.
+    The store gets ``model_weights``, ``vocabulary`` and ``metrics``, which has the size, loss and
+    accuracy of each split. Returns ``headline_id``, ``label``, ``split`` and ``score``.
     """
-    entries = sorted(collect_bounded(vocabulary.select("token_id", "token"), VOCABULARY_SIZE, "the vocabulary"))
-    rows = labelled.count()
-    coefficients, objective = [0.0] * len(entries), 0.0
-    if rows:
-        encoded = encode(labelled.select("label", "headline_text"), F.col("headline_text"), vocabulary)
-        counter = CountVectorizerModel.from_vocabulary(
-            [str(token_id) for token_id, _ in entries], inputCol="ids", outputCol="features"
-        )
-        examples = counter.transform(
-            encoded.select("label", F.col("token_ids").cast("array<string>").alias("ids"))
-        )
-        # Spark ML minimises the mean loss plus regParam / 2 times the squared coefficients.
-        fitted = LogisticRegression(
-            family="binomial",
-            fitIntercept=False,
-            standardization=False,
-            regParam=2 * penalty * SEQUENCE_LENGTH**2 / rows,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(examples)
-        coefficients = fitted.coefficients.toArray().tolist()
-        objective = fitted.summary.objectiveHistory[-1] * rows
-    weights = [(*entry, c * SEQUENCE_LENGTH) for entry, c in zip(entries, coefficients)]
-    schema = "token_id INT, token STRING, weight DOUBLE"
-    return local_table(labelled.sparkSession, weights, schema).coalesce(1), objective
-
-
-def fit_and_save(store: TableStore, labelled: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    split, vocabulary = split_with_vocabulary(labelled, seed)
+    weights, _ = fit_weights(split.where(f"split = '{TRAIN}'"), vocabulary, penalty)
+    with store.transaction() as tx:
+        tx.replace(MODEL_TABLE, weights.select("token", "weight"))
+        tx.replace(VOCABULARY_TABLE, vocabulary)
+
+    saved = SentimentModel.load(store.spark, store.path)
+    scored = stage(saved.score(spread(split), "headline_text").drop("headline_text"), "scored")
+    with store.transaction() as tx:
+        tx.replace(METRICS_TABLE, evaluate(scored, "split"))
+    if log.isEnabledFor(logging.INFO):
+        for row in store.read(METRICS_TABLE).select("split", "headlines", "loss", "accuracy").take(3):
+            log.info("%s: %d headlines, loss %.4f, accuracy %.4f", *row)
+    return scored
+
+
+def fit_and_save(
+    store: TableStore, labelled: DataFrame, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
     """Fit on all labelled headlines, save the weights for scoring and note the ``objective``."""
     vocabulary = stage(build_vocabulary(labelled, "headline_text"), "vocabulary")
-    weights, objective = fit_weights(labelled.where(F.col("label").isin(*CLASSES)), vocabulary, penalty)
+    weights, objective = fit_weights(labelled.where(f"label IN {CLASSES}"), vocabulary, penalty)
     log.info("objective reached: %.6f", objective)
     with store.transaction() as tx:
         tx.replace(MODEL_TABLE, weights.select("token", "weight"))
@@ -80,32 +77,52 @@ def split_with_vocabulary(labelled: DataFrame, seed: int) -> tuple[DataFrame, Da
     """The headlines with their ``split``, and a vocabulary that has not seen the test rows."""
     headlines = labelled.select("headline_id", "label", "headline_text")
     split = stratified_split(headlines, "headline_id", "label", CLASSES, seed)
-    vocabulary = build_vocabulary(split.where(F.col("split") != TEST), "headline_text")
+    vocabulary = build_vocabulary(split.where(f"split != '{TEST}'"), "headline_text")
     return split, stage(vocabulary, "vocabulary")
 
 
-def train_model(
-    store: TableStore,
-    labelled: DataFrame,
-    *,
-    seed: int = DEFAULT_SEED,
-    penalty: float = TRAINING_PENALTY,
-    notes: Mapping | None = None,
-) -> DataFrame:
-    """Split the headlines, learn from the train rows, save the model and measure the saved model.
+def fit_weights(
+    labelled: DataFrame, vocabulary: DataFrame, penalty: float
+) -> tuple[DataFrame, float]:
+    """``token_id``, ``token`` and ``weight`` at the minimum of the objective, and that minimum.
 
-    The store gets ``model_weights``, ``vocabulary`` and ``metrics``, which has the size, loss and
-    accuracy of each split. Returns the headlines with their ``split`` and ``score``.
+    The mean weight of ten positions is a dot product with the entries' counts, so this is a
+    logistic regression without intercept whose coefficients are a tenth of the weights.
+    ``labelled`` has ``headline_text`` and a ``label`` of 0 or 1.
     """
-    split, vocabulary = split_with_vocabulary(labelled, seed)
-    weights, _ = fit_weights(split.where(F.col("split") == TRAIN), vocabulary, penalty)
-    with store.transaction() as tx:
-        tx.replace(MODEL_TABLE, weights.select("token", "weight"))
-        tx.replace("vocabulary", vocabulary)
-    scored = SentimentModel.load(store.spark, store.path).score(split, F.col("headline_text"))
-    with store.transaction() as tx:
-        tx.replace("metrics", evaluate(scored, "split"))
-        tx.notes.update(notes or {})
-    for row in store.read("metrics").collect():
-        log.info("%s: %d rows, loss %.4f, accuracy %.4f", row.split, row.headlines, row.loss, row.accuracy)
-    return scored
+    encoded = encode(spread(labelled.select("label", "headline_text")), "headline_text", vocabulary)
+    # Headlines that look alike to the model become one example that counts for all of them.
+    alike = encoded.groupBy("label", F.expr("sort_array(token_ids) AS ids")).count()
+    # Spark ML ignores a feature that never varies. With one example without any token all do, and
+    # that example adds the same loss of ln 2 whatever the weights are.
+    blank = labelled.sparkSession.sql("SELECT 0, CAST(array() AS ARRAY<INT>), 1L")
+    examples, seen = stage_and_measure(
+        alike.union(blank).hint("rebalance"), "examples", rows="sum(count)"
+    )
+    coefficients, objective = [], 0.0
+    if seen["rows"] > 1:
+        coefficients, mean_objective = _regress(examples, penalty / seen["rows"])
+        objective = mean_objective * seen["rows"] - math.log(2)
+    fitted = local_table(labelled.sparkSession, coefficients, "token_id INT, coefficient DOUBLE")
+    weights = vocabulary.join(fitted, "token_id", "left").selectExpr(
+        "token_id", "token", f"coalesce(coefficient, 0) * {SEQUENCE_LENGTH} AS weight"
+    )
+    return weights, objective
+
+
+def _regress(examples: DataFrame, penalty_per_row: float) -> tuple[list[tuple[int, float]], float]:
+    """The coefficient of each token id that occurs, and the objective per row."""
+    named = examples.withColumn("ids", F.expr("CAST(ids AS ARRAY<STRING>)"))
+    counter = CountVectorizer(inputCol="ids", outputCol="features").fit(named)
+    # Spark ML minimises the mean loss plus regParam / 2 times the squared coefficients.
+    fitted = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        fitIntercept=False,
+        standardization=False,
+        regParam=2 * penalty_per_row * SEQUENCE_LENGTH**2,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(counter.transform(named))
+    coefficients = zip(map(int, counter.vocabulary), fitted.coefficients.toArray().tolist())
+    return list(coefficients), fitted.summary.objectiveHistory[-1]

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.sampling import balanced_sample
-from presslake.operators.sizing import local_table, spread
+from presslake.operators.sampling import DEFAULT_SEED, balanced_sample
+from presslake.operators.sizing import spread
 from presslake.operators.staging import stage
 from presslake.sentiment.lexicon import CLASSES, Lexicon
 from presslake.sources import delimited
@@ -18,16 +17,21 @@ from presslake.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 ROWS_PER_CLASS = 100_000
-DEFAULT_SEED = 0
 
 TRAINING_SET = "training_set"
+LABEL_COUNTS = "label_counts"
+
+
+def label_headlines(headlines: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``lexicon_score``, ``matched_terms`` and ``label``, going by single words."""
+    return lexicon.score_words(spread(headlines), "headline_text", "headline_id")
 
 
 def label_files(spark: SparkSession, headlines_path: str, lexicon_path: str) -> DataFrame:
-    """Every headline of CSV files, labelled with a tab-separated lexicon."""
+    """Every headline of CSV files, with its score and label from a tab-separated lexicon."""
     lexicon = Lexicon(delimited.read_lexicon(spark, lexicon_path))
-    headlines = spread(delimited.read_headlines(spark, headlines_path))
-    return lexicon.score_words(headlines, "headline_text", "headline_id").drop("matched_terms")
+    headlines = delimited.read_headlines(spark, headlines_path)
+    return label_headlines(headlines, lexicon).drop("matched_terms")
 
 
 def build_training_set(
@@ -38,7 +42,6 @@ def build_training_set(
     per_class: int = ROWS_PER_CLASS,
     seed: int = DEFAULT_SEED,
     skip_neutral: bool = False,
-    notes: Mapping | None = None,
 ) -> DataFrame:
     """Label all headlines, and export a balanced random sample of them as CSV.
 
@@ -46,21 +49,21 @@ def build_training_set(
     headlines that score 0 out of the sample, leaving truly negative ones for class 0. Returns all
     labelled headlines with the flag ``sampled``.
     """
-    scored = lexicon.score_words(headlines, "headline_text", "headline_id").drop("matched_terms")
-    labelled = stage(scored, "labelled")
-    usable = F.col("lexicon_score") != 0 if skip_neutral else F.lit(True)
-    eligible = labelled.withColumn("_class", F.when(usable, F.col("label")))
-    drawn = balanced_sample(eligible, "headline_id", "_class", CLASSES, per_class, seed)
-    drawn = drawn.drop("_class")
-    counts = sorted(drawn.groupBy("label").agg(F.count("*"), F.count_if("sampled")).collect())
-    for label, before, after in counts:
-        log.info("label %d: %d headlines, %d sampled", label, before, after)
+    labelled = stage(label_headlines(headlines, lexicon).drop("matched_terms"), "labelled")
+    usable = "lexicon_score != 0" if skip_neutral else "true"
+    eligible = labelled.selectExpr("*", f"IF({usable}, label, NULL) AS class")
+    drawn = balanced_sample(eligible, "headline_id", "class", CLASSES, per_class, seed).drop("class")
     sample = drawn.where("sampled").drop("sampled")
+    counts = drawn.groupBy("label").agg(
+        F.expr("count(*) AS headlines"), F.expr("count_if(sampled) AS sampled")
+    )
     with store.transaction() as tx:
-        tx.export(TRAINING_SET, lambda path: delimited.write_csv(sample, path))
-        report = local_table(store.spark, counts, "label INT, headlines BIGINT, sampled BIGINT")
-        tx.replace("label_counts", report.coalesce(1))
-        tx.notes.update(notes or {})
+        # Every task of a large input holds only a few sampled rows, too few for a file each.
+        tx.export(TRAINING_SET, lambda path: delimited.write_csv(sample.hint("rebalance"), path))
+        tx.replace(LABEL_COUNTS, counts)
+    if log.isEnabledFor(logging.INFO):
+        for row in sorted(store.read(LABEL_COUNTS).collect()):
+            log.info("label %d: %d headlines, %d sampled", *row)
     return drawn
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.text import tokens
+from presslake.functions.text import leading_tokens, tokens
 from presslake.operators.ranking import top_k
-from presslake.operators.sizing import broadcast_if_small
+from presslake.operators.sizing import broadcast_if_small, spread
 
 VOCABULARY_SIZE = 5000
 SEQUENCE_LENGTH = 10
@@ -23,22 +23,28 @@ def build_vocabulary(df: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> D
     Whole texts are counted. Ties go by token, and ``[UNK]`` counts all that was left out.
     """
     counts = (
-        df.select(F.explode(tokens(F.col(text))).alias("token"))
+        spread(df.select(text))
+        .select(F.explode(tokens(F.col(text))).alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.expr("count(*) AS occurrences"))
     )
     kept = top_k(counts, size - 2, [F.desc("occurrences"), "token"])
-    left_out = counts.select("occurrences").union(kept.select(-F.col("occurrences")))
+    left_out = counts.select("occurrences").union(kept.selectExpr("-occurrences"))
     reserved = left_out.selectExpr("coalesce(sum(occurrences), 0) AS rest").selectExpr(
         f"""stack(2, {PADDING_ID}, '{PADDING}', 0L, {UNKNOWN_ID}, '{UNKNOWN}', rest)
             AS (token_id, token, occurrences)"""
     )
-    learned = kept.select((F.col("position") + UNKNOWN_ID).alias("token_id"), "token", "occurrences")
-    return reserved.unionByName(learned)
+    return reserved.union(kept.selectExpr(f"position + {UNKNOWN_ID}", "token", "occurrences"))
+
+
+def encode(df: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``token_ids``, always ten. Stage the vocabulary first, so that its size is known."""
+    ids = vocabulary.select("token", "token_id")
+    return look_up_positions(df, text, ids, "token_ids", PADDING_ID, UNKNOWN_ID)
 
 
 def look_up_positions(
-    df: DataFrame, text: Column, entries: DataFrame, name: str, padding: Column, unknown: Column
+    df: DataFrame, text: str, entries: DataFrame, name: str, padding: object, unknown: object
 ) -> DataFrame:
     """Add ``name``, an array with a value for each of the ten positions of the text.
 
@@ -46,20 +52,12 @@ def look_up_positions(
     broadcast. Unlike exploding and regrouping the tokens, that needs no shuffle and no state, so
     it serves a stream as well as a table.
     """
-    looked_up = df.withColumn("_tokens", F.slice(tokens(text), 1, SEQUENCE_LENGTH))
+    positions = range(SEQUENCE_LENGTH)
     entries = broadcast_if_small(entries)
-    for i in range(SEQUENCE_LENGTH):
-        matches = F.expr(f"get(_tokens, {i}) = _token{i}")
-        looked_up = looked_up.join(entries.toDF(f"_token{i}", f"_value{i}"), matches, "left")
-    values = ", ".join(
-        f"IF(size(_tokens) > {i}, coalesce(_value{i}, _unknown), _padding)"
-        for i in range(SEQUENCE_LENGTH)
-    )
-    defaults = looked_up.withColumns({"_padding": padding, "_unknown": unknown})
-    return defaults.select(*df.columns, F.expr(f"array({values})").alias(name))
-
-
-def encode(df: DataFrame, text: Column, vocabulary: DataFrame) -> DataFrame:
-    """Add ``token_ids``, always ten. Stage the vocabulary first, so that its size is known."""
-    ids = vocabulary.select("token", "token_id")
-    return look_up_positions(df, text, ids, "token_ids", F.lit(PADDING_ID), F.lit(UNKNOWN_ID))
+    looked_up = df.withColumn("_tokens", leading_tokens(F.col(text), SEQUENCE_LENGTH))
+    for i in positions:
+        same_token = F.expr(f"get(_tokens, {i}) = _token{i}")
+        looked_up = looked_up.join(entries.toDF(f"_token{i}", f"_value{i}"), same_token, "left")
+    values = (f"IF(size(_tokens) > {i}, coalesce(_value{i}, _unknown), _padding)" for i in positions)
+    defaults = looked_up.withColumns({"_padding": F.lit(padding), "_unknown": F.lit(unknown)})
+    return defaults.select(*df.columns, F.expr(f"array({', '.join(values)}) AS {name}"))

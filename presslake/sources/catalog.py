@@ -1,10 +1,10 @@
-"""Opening stored tables to SQL."""
+"""Opening stored tables to SQL: as temporary views, or as copies in a catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from presslake.sources.store import Snapshot
+from presslake.sources.store import Snapshot, arranged
 
 
 def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:
@@ -22,9 +22,10 @@ def copy_to_catalog(snapshot: Snapshot, namespace: str, provider: str = "parquet
     """
     snapshot.store.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", {"ns": namespace})
     for name in snapshot.table_names():
-        rows, partitioning = snapshot.read(name), snapshot.partitioning(name)
-        if partitioning:
-            level = partitioning.name
-            rows = rows.withColumn(level, F.expr(partitioning.expression)).hint("rebalance", level)
-        writer = rows.writeTo(f"{namespace}.{name}").using(provider)
-        (writer.partitionedBy(F.col(partitioning.name)) if partitioning else writer).create()
+        rows, layout = snapshot.read(name), snapshot.partitioning(name)
+        if layout is None:
+            writer = rows.writeTo(f"{namespace}.{name}")
+        else:
+            writer = arranged(rows, layout).writeTo(f"{namespace}.{name}")
+            writer = writer.partitionedBy(F.col(layout.name))
+        writer.using(provider).create()

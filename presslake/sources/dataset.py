@@ -51,14 +51,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_parquet(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One table of a dataset as a stream of its present and future files."""
+    """:func:`read_parquet` as a stream of the present and future files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file is new whatever its age. The braces make the path a pattern, the only form in which
     # the file source takes a single file as well as a folder.
-    pattern = f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}"
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    parent, slash, last = str(path).rstrip("/").rpartition("/")
+    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{last}}}")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a dataset as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), name)

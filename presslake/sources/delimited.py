@@ -66,8 +66,11 @@ def read_headlines(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_training_set(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Headlines with their ``lexicon_score`` and ``label``, as the labelling job writes them."""
-    return read_csv(spark, path, TRAINING_SET_SCHEMA, **options)
+    """Headlines with their ``label``, and before it a ``lexicon_score`` if the header has one."""
+    header = spark.read.text(str(path)).first()
+    scored = header is None or "lexicon_score" in header[0]
+    schema = TRAINING_SET_SCHEMA if scored else SCHEMAS["labelled_headlines"]
+    return read_csv(spark, path, schema, **options)
 
 
 def write_lexicon(lexicon: DataFrame, path: str) -> None:
@@ -78,8 +81,3 @@ def write_lexicon(lexicon: DataFrame, path: str) -> None:
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """A sentiment word list: ``term`` and ``value``, tab-separated, without a header."""
     return read_csv(spark, path, SCHEMAS["lexicon"], sep="\t", header=False)
-
-
-def read_name_list(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The list ``article_types``, ``news_desks`` or ``section_names``: an integer id and a name."""
-    return read_csv(spark, path, SCHEMAS[name])

@@ -11,18 +11,22 @@ class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._folder = self._fs.makeQualified(given)
         self.path: str = self._folder.toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._folder)
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names directly inside ``subfolder``; none if it is missing."""
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names directly inside the folder or a ``subfolder``; none if it is missing."""
         if not self.exists(subfolder):
             return []
         found = self._fs.listStatus(self._child(subfolder))
@@ -57,7 +61,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._folder)
+        self.create()
         self._fs.deleteOnExit(self._folder)
 
     def remove(self) -> None:

@@ -1,9 +1,8 @@
-"""Opening an input by its location: a path that ends in ``.parquet`` is Parquet, others are text."""
+"""Opening an input by its location. A path that ends in ``.parquet`` is Parquet, any other text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from presslake.sources import delimited, keyed_json
 from presslake.sources.dataset import SCHEMAS, read_parquet
@@ -18,7 +17,7 @@ _TEXT_READERS = {
 
 
 def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The rows of ``table`` at ``path``.
+    """The rows of the input ``table`` at ``path``, in its declared schema.
 
     As text, pages are state folders, scores are keyed JSON, the lexicon is tab-separated, articles
     are JSON Lines and everything else is CSV with a header.
@@ -34,6 +33,7 @@ def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes with the names, sizes or dates of the files. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, paths)))
-    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{files}:{digest}"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([str(path) for path in paths])
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return listing.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]

@@ -1,12 +1,24 @@
-"""Pages as a tree of small JSON files, ``<STATE>/<STATE>_page_<page_no>[_<response_id>].json``."""
+"""Pages as a tree of small JSON files, ``<STATE>/<STATE>_page_<page_no>[_<response_id>].json``.
+
+Spark's writers choose their own file names and its scans skip files of no length. For these two
+things the tasks use Arrow's file systems, which reach mounted folders, HDFS, S3 and GCS.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.sizing import local_table
-from presslake.sources.pages import parse_pages
+from presslake.operators.sizing import cores, local_table
+from presslake.operators.staging import stage
+from presslake.sources.filesystem import Folder
+from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages
 
 _FILE_NAME = r"_page_(-?[0-9]+)(?:_(-?[0-9]+))?\.json$"
 
@@ -14,83 +26,119 @@ _FILE_NAME = r"_page_(-?[0-9]+)(?:_(-?[0-9]+))?\.json$"
 _NO_NAME = "%00"
 
 
+class PageTree(NamedTuple):
+    """What a tree of page files holds."""
+
+    hits: DataFrame
+    files_without_docs: DataFrame
+
+
 def write_page_folders(pages: DataFrame, root: str) -> None:
     """Save each ``body`` verbatim in a file of its own. ``response_id`` is optional.
 
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     Names follow from the rows, which makes a retried task repeat its files and not add to them.
     Characters that some file systems refuse, fold or hide are percent-encoded.
     """
-    escaped = F.replace(F.url_encode("state_name"), F.lit("+"), F.lit(" "))
-    for character in "*._":
-        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    folder = F.coalesce(F.nullif(escaped, F.lit("")), F.lit(_NO_NAME))
-    numbers = [name for name in ("page_no", "response_id") if name in pages.columns]
-    file_name = F.concat(F.concat_ws("_", folder, F.lit("page"), *numbers), F.lit(".json"))
-    location = str(root)
-
-    def save(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
-        if "://" in location:
-            file_system, base = fs.FileSystem.from_uri(location)
-        else:
-            file_system, base = fs.LocalFileSystem(), location.removeprefix("file:")
+    target = Folder(pages.sparkSession, root)
+    target.create()
+    file_system, base = _arrow_location(target)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in set(batch["folder"].to_pylist()):
-                file_system.create_dir(f"{base}/{name}")
+            for folder in batch["folder"].unique().to_pylist():
+                file_system.create_dir(f"{base}/{folder}")
             for row in batch.to_pylist():
                 with file_system.open_output_stream(f"{base}/{row['folder']}/{row['file']}") as out:
                     out.write(row["body"])
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    files = pages.where("body IS NOT NULL").select(
-        folder.alias("folder"), file_name.alias("file"), F.col("body").cast("binary")
+    escaped = "replace(url_encode(state_name), '+', ' ')"
+    for character in "*._":
+        escaped = f"replace({escaped}, '{character}', '%{ord(character):02X}')"
+    numbers = ", ".join(name for name in ("page_no", "response_id") if name in pages.columns)
+    files = pages.where("body IS NOT NULL").selectExpr(
+        f"IF(state_name = '', '{_NO_NAME}', {escaped}) AS folder",
+        f"concat_ws('_', folder, 'page', {numbers}) || '.json' AS file",
+        "binary(body) AS body",
     )
     files.mapInArrow(save, "files BIGINT").write.format("noop").mode("append").save()
 
 
 def read_page_folders(spark: SparkSession, root: str) -> DataFrame:
-    """One page per non-empty file, with its ``path``; ``fetched_at`` is when it was last changed.
+    """One page per non-empty file, with its ``file``; ``fetched_at`` is when it was last changed.
 
     A file name without a response id gets one from its state and page. That keeps the pages of
     a state in order and the reading order the same on every run and machine.
     """
-    path = F.col("_metadata.file_path")
-    state = _decode(_decode(F.element_at(F.split(path, "/"), -2)))
-    page_no = F.regexp_extract(path, _FILE_NAME, 1).try_cast("int")
-    given_id = F.regexp_extract(path, _FILE_NAME, 2).try_cast("long")
-    stable_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64(state), 21), 20) + page_no
-    return _files(spark, root).select(
-        F.coalesce(given_id, stable_id, F.xxhash64(path)).alias("response_id"),
-        F.when(state == "\0", "").otherwise(state).alias("state_name"),
-        page_no.alias("page_no"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
-        path.alias("path"),
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.option("pathGlobFilter", "*.json").load(str(root))
+    named = files.selectExpr(
+        "substring_index(path, '/', -2) AS file",
+        "substring_index(file, '/', 1) AS folder",
+        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 1) AS INT) AS page_no",
+        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 2) AS BIGINT) AS given_id",
+        "modificationTime",
+        "content",
+    )
+    decoded = "coalesce(try_url_decode(replace(folder, '+', '%2B')), folder)"
+    stable_id = "((xxhash64(folder) >>> 21) << 20) + page_no"
+    return named.selectExpr(
+        f"coalesce(given_id, {stable_id}, xxhash64(file)) AS response_id",
+        f"IF(folder = '{_NO_NAME}', '', {decoded}) AS state_name",
+        "page_no",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
+        "string(content) AS body",
+        "file",
     )
 
 
-def files_without_docs(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``status`` of the files to fetch again: unreadable ones and errors."""
-    parsed = parse_pages(read_page_folders(spark, root)).select("path", "status")
-    # A scan skips files of no length, so they are known only from its listing.
-    listed = local_table(spark, [(path,) for path in _files(spark, root).inputFiles()], "path STRING")
-    same_scheme = F.regexp_replace("path", "^file:/+", "file:/")
-    return (
-        listed.withColumn("path", same_scheme)
-        .join(parsed.withColumn("path", same_scheme), "path", "left")
-        .fillna("unreadable", "status")
-        .where("status IN ('unreadable', 'error')")
+def read_page_tree(spark: SparkSession, root: str) -> PageTree:
+    """Read a tree once, into its hits and the files that must be fetched again.
+
+    ``hits`` has every hit, also one without an id, with its page, its ``headline`` and whether
+    it is the ``first_seen`` of its article. ``files_without_docs`` has the ``file`` and ``status``
+    of those that are unreadable or hold an error.
+    """
+    origin = ("state_name", "page_no")
+    parsed = parse_pages(read_page_folders(spark, root), ["headline"])
+    rows = stage(explode_hits(parsed, ["headline"], *origin, "file", "status"), "hits")
+    # First hits are joined back by their place, which is unique, and not by their article, which
+    # may be on a third of all pages.
+    firsts = (
+        rows.where("article_id IS NOT NULL")
+        .groupBy("article_id")
+        .agg(F.min(F.struct(*HIT_ORDER)).alias("first"))
+        .selectExpr("first.*", "true AS first_seen")
     )
+    hits = (
+        rows.where("position IS NOT NULL")
+        .selectExpr(*HIT_ORDER, *origin, "article_id", "headline.main AS headline")
+        .join(firsts, list(HIT_ORDER), "left")
+        .fillna(False, "first_seen")
+    )
+    failed = rows.where("status IN ('unreadable', 'error')").select("file", "status")
+    empty = _empty_files(spark, root).selectExpr("file", "'unreadable' AS status")
+    return PageTree(hits, failed.union(empty))
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.option("pathGlobFilter", "*.json").load(str(root))
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The page files of no length. The tasks list the state folders between them."""
+    tree = Folder(spark, root)
+    file_system, base = _arrow_location(tree)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            if not file_system.get_file_info(f"{base}/{folder}").is_file:
+                inside = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+                names = [f"{folder}/{file.base_name}" for file in inside if file.size == 0]
+                yield pa.record_batch({"file": pa.array(names, pa.string())})
+
+    folders = local_table(spark, [(name,) for name in tree.names()], "folder STRING")
+    found = folders.repartition(cores(spark)).mapInArrow(find, "file STRING")
+    return found.where("endswith(file, '.json')")
 
 
-def _decode(text: Column) -> Column:
-    """Undo one level of percent-encoding; text that is not encoded stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _arrow_location(folder: Folder) -> tuple[fs.FileSystem, str]:
+    if folder.path.startswith("file:"):
+        return fs.LocalFileSystem(), folder.path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder.path))

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import article_id
 from presslake.operators.sizing import spread
-from presslake.operators.staging import stage
-from presslake.sources.dataset import BYLINE_TYPE, HEADLINE_TYPE, KEYWORDS_TYPE
+from presslake.sources.dataset import KEYWORDS_TYPE
 
 HIT_ORDER = ("response_id", "position")
 
@@ -35,8 +34,9 @@ HIT_FIELDS = {
     "subsection_name": "STRING",
     "type_of_material": "STRING",
     "word_count": "BIGINT",
-    "headline": HEADLINE_TYPE,
-    "byline": BYLINE_TYPE,
+    "headline": "STRUCT<main: STRING>",
+    "byline": """STRUCT<person: ARRAY<STRUCT<firstname: STRING, middlename: STRING,
+        lastname: STRING, qualifier: STRING, role: STRING, rank: BIGINT>>>""",
     "keywords": KEYWORDS_TYPE,
 }
 
@@ -62,19 +62,19 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     members = "".join(f", {name}: {HIT_FIELDS[name]}" for name in fields)
     docs_type = f"ARRAY<STRUCT<_id: STRING{members}>>"
     # Spark's parsers stop after the first value. In this frame anything behind it shows.
-    framed = F.concat(F.lit('{"frame":['), "body", F.lit(",null]}"))
+    framed = F.expr("""concat('{"frame":[', body, ',null]}')""")
     schema = f"frame ARRAY<STRUCT<response: STRUCT<docs: {docs_type}>>>, mismatch STRING"
     columns = pages.columns
     return (
-        spread(pages)
+        (spread(pages) if fields else pages)
         .withColumn("_typed", F.from_json(framed, schema, _STRICT_JSON))
-        .withColumn("_loose", F.try_parse_json(F.col("_typed.mismatch")))
+        .selectExpr("*", "try_parse_json(_typed.mismatch) AS _loose")
         .selectExpr(
             *columns,
-            """IF(_typed.mismatch IS NULL, array_size(_typed.frame),
-                  array_size(try_variant_get(_loose, '$.frame', 'ARRAY<VARIANT>'))) <=> 2 AS _valid""",
+            """2 <=> IF(_typed.mismatch IS NULL, array_size(_typed.frame),
+                array_size(try_variant_get(_loose, '$.frame', 'ARRAY<VARIANT>'))) AS _valid""",
             f"""IF(_typed.mismatch IS NULL, get(_typed.frame, 0).response.docs,
-                   try_variant_get(_loose, '$.frame[0].response.docs', '{docs_type}')) AS _docs""",
+                try_variant_get(_loose, '$.frame[0].response.docs', '{docs_type}')) AS _docs""",
         )
         .selectExpr(
             *columns,
@@ -85,20 +85,25 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def explode_hits(parsed: DataFrame, fields: Sequence[str], *carried: Column | str) -> DataFrame:
+def explode_hits(parsed: DataFrame, fields: Sequence[str], *carried: str) -> DataFrame:
     """One row per hit of parsed pages, and one with a null ``position`` per page without any.
 
     ``article_id`` is null where a hit has no usable id. With both print fields there is also
     ``in_print``, which says that the hit has both keys, if only with null values.
     """
-    exploded = parsed.select("response_id", *carried, F.posexplode_outer("docs"))
-    hit = F.col("col")
-    columns = {"position": F.col("pos"), "article_id": article_id(hit["_id"])}
-    for name in fields:
-        columns[name] = hit[name].try_cast("string") if HIT_FIELDS[name] == "VARIANT" else hit[name]
+    columns = [
+        f"try_cast(hit.{name} AS STRING) AS {name}"
+        if HIT_FIELDS[name] == "VARIANT"
+        else f"hit.{name}"
+        for name in fields
+    ]
     if {"print_page", "print_section"} <= set(fields):
-        columns["in_print"] = hit["print_page"].isNotNull() & hit["print_section"].isNotNull()
-    return exploded.withColumns(columns).drop("pos", "col")
+        columns.append("hit.print_page IS NOT NULL AND hit.print_section IS NOT NULL AS in_print")
+    return (
+        parsed.selectExpr("response_id", *carried, "posexplode_outer(docs) AS (position, hit)")
+        .withColumn("article_id", article_id(F.expr("hit._id")))
+        .selectExpr("* EXCEPT (hit)", *columns)
+    )
 
 
 def read_hits(
@@ -107,26 +112,3 @@ def read_hits(
     """The hits that have an article id. A page that is listed twice gives its hits twice."""
     parsed = parse_pages(pages.select("response_id", *carried, "body"), fields)
     return explode_hits(parsed, fields, *carried).where("article_id IS NOT NULL")
-
-
-def hit_origins(pages: DataFrame) -> DataFrame:
-    """Every hit, also one without an id, with its page and whether it is its article's first.
-
-    The first hits are joined back by their place, which is unique, and not by the article, which
-    may be on a third of all pages. No page may be listed twice.
-    """
-    origin = ("state_name", "page_no")
-    parsed = parse_pages(pages.select("response_id", *origin, "body"), ["headline"])
-    hits = stage(
-        explode_hits(parsed, ["headline"], *origin)
-        .where("position IS NOT NULL")
-        .select(*HIT_ORDER, *origin, "article_id", F.col("headline.main").alias("headline")),
-        "hits",
-    )
-    firsts = (
-        hits.where("article_id IS NOT NULL")
-        .groupBy("article_id")
-        .agg(F.min(F.struct(*HIT_ORDER)).alias("first"))
-        .selectExpr("first.*", "true AS first_seen")
-    )
-    return hits.join(firsts, list(HIT_ORDER), "left").fillna(False, "first_seen")

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark's file writers cannot replace or extend several tables at once, so every write goes to a
-new folder, and one small JSON file then lists the folders that make up each table::
+Spark's file writers cannot replace or extend several tables at once. So every write goes to a new
+folder, and one small JSON file then publishes the folders that make up each table::
 
     _commits/00000007.json
     facts/write=v7-5f0c2a9e/publication_year=2019/part-....parquet
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.operators.quality import conform
-from presslake.operators.sizing import collect_bounded
+from presslake.operators.sizing import collect_bounded, cores, has_few_splits
 from presslake.operators.staging import scratch_folder
 from presslake.sources.filesystem import Folder
 
@@ -37,10 +37,14 @@ _MAX_PARTITIONS = 100_000
 
 
 class Partitioning(NamedTuple):
-    """The folder level ``name``, holding the integer or date that the SQL ``expression`` gives."""
+    """The folder level ``name``, holding the integer or date that the SQL ``expression`` gives.
+
+    Rows within a folder are sorted by the column ``sort_by``, so that filters on it skip files.
+    """
 
     name: str
     expression: str
+    sort_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -81,15 +85,19 @@ class Snapshot:
         """How a table is divided into folders."""
         return self._entry(name).partitioning
 
+    def has_files(self, name: str) -> bool:
+        """Whether anything has been written to a table since it was declared."""
+        return bool(self._entry(name).folders)
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
         schema, base = self.schema(name), f"{self.store.path}/{name}"
         paths = [f"{base}/{folder}" for folder in self._entry(name).folders_in(partitions)]
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.store.spark.range(1).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.store.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
 
     def location(self, name: str) -> str:
         """The folder that holds the current files of an export."""
@@ -103,8 +111,8 @@ class Snapshot:
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
         """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
         partitioning = self.partitioning(name)
-        value = F.expr(partitioning.expression if partitioning else "0").cast("string")
-        values = rows.select(F.coalesce(value, F.lit(_NULL_PARTITION))).distinct()
+        value = partitioning.expression if partitioning else "0"
+        values = rows.selectExpr(f"coalesce(string({value}), '{_NULL_PARTITION}')").distinct()
         return {row[0] for row in collect_bounded(values, _MAX_PARTITIONS, f"{name}'s partitions")}
 
     def _entry(self, name: str) -> _Entry:
@@ -146,15 +154,12 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, which must have exactly the table's columns and types."""
-        checked = conform(rows, self.schema(name), name)
-        partitioning = self.partitioning(name)
-        if partitioning is None:
-            self._queue(name, lambda path: checked.write.parquet(path))
-            return
-        level = partitioning.name
-        # Rebalancing gives each partition few files, and still splits one that is too large.
-        placed = checked.withColumn(level, F.expr(partitioning.expression)).hint("rebalance", level)
-        self._queue(name, lambda path: placed.write.partitionBy(level).parquet(path), level)
+        checked, layout = conform(rows, self.schema(name), name), self.partitioning(name)
+        if layout is None:
+            self._queue(name, checked.write.parquet)
+        else:
+            writer = arranged(checked, layout).write.partitionBy(layout.name)
+            self._queue(name, writer.parquet, layout.name)
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Create or replace a table with the columns and content of ``rows``."""
@@ -162,9 +167,9 @@ class Transaction(Snapshot):
         self.append(name, rows)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Collection[str] | None
+        self, name: str, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> None:
-        """Put ``rows`` in place of these partitions, or for None of all."""
+        """Put ``rows`` in place of these partitions, or of all."""
         entry = self._entry(name)
         dropped = set(entry.folders_in(partitions))
         self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in dropped])
@@ -188,9 +193,10 @@ class Transaction(Snapshot):
         self._writes.append(run)
 
     def _commit(self) -> None:
-        inherit = inheritable_thread_target(self.store.spark)
-        with ThreadPoolExecutor(max(len(self._writes), 1)) as pool:
-            running = [pool.submit(inherit(write)) for write in self._writes]
+        # Each thread needs its own copy of the job group and the other local properties.
+        writes = [inheritable_thread_target(self.store.spark)(write) for write in self._writes]
+        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
+            running = [pool.submit(write) for write in writes]
         for name, folders in (write.result() for write in running):
             entry = self._entries[name]
             self._entries[name] = replace(entry, folders=entry.folders + folders)
@@ -245,8 +251,7 @@ class TableStore:
         """Rewrite a table that many small appends have scattered."""
         with self.transaction() as tx:
             rows = tx.read(name)
-            merged = rows if tx.partitioning(name) else rows.hint("rebalance")
-            tx.replace_partitions(name, merged, None)
+            tx.replace_partitions(name, rows if tx.partitioning(name) else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, safe to expire once no job is running."""
@@ -257,6 +262,20 @@ class TableStore:
         return sorted(unused)
 
 
+def arranged(rows: DataFrame, layout: Partitioning) -> DataFrame:
+    """The rows with their partition column, shuffled and sorted to give each folder few files.
+
+    Rebalancing splits a partition that is too large for one task. It would also merge a small
+    table into a single task, which then creates all files one after another.
+    """
+    placed = rows.withColumn(layout.name, F.expr(layout.expression))
+    if has_few_splits(rows):
+        placed = placed.repartition(cores(rows.sparkSession), layout.name)
+    else:
+        placed = placed.hint("rebalance", layout.name)
+    return placed.sortWithinPartitions(layout.name, layout.sort_by) if layout.sort_by else placed
+
+
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store that lasts as long as the application."""
     return TableStore(spark, scratch_folder(spark, purpose))

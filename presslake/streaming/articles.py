@@ -26,7 +26,9 @@ _SCHEMA = """article_id STRING NOT NULL, fact_id BIGINT NOT NULL, response_id BI
 _FIELDS = ("headline", "word_count")
 
 
-def load_page_stream(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def load_page_stream(
+    pages: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep each article's first hit and its number of hits.
 
     A late page that precedes an article's first hit replaces it, but never its ``fact_id``.
@@ -40,28 +42,38 @@ def load_page_stream(pages: DataFrame, store: TableStore, every: str | None = No
 def apply_pages(tx: Transaction, pages: DataFrame) -> None:
     """Upsert one batch of pages."""
     parsed = parse_pages(pages.select("response_id", "fetched_at", "body"), _FIELDS)
-    only_failed_bodies = parsed.withColumn("body", F.when(F.col("docs").isNull(), F.col("body")))
+    only_failed_bodies = parsed.withColumn("body", F.expr("IF(docs IS NULL, body, NULL)"))
     fresh = first_arrivals(tx, "loaded_responses", only_failed_bodies)
     if fresh is None:
         return
     rows = hits_and_rejects(fresh, _FIELDS)
     tx.append(QUARANTINE, rows.where("reason IS NOT NULL").select(*tx.schema(QUARANTINE).names))
 
-    hits = rows.where("reason IS NULL").select(
-        "article_id", *HIT_ORDER, F.col("headline.main").alias("headline"), "word_count"
-    )
-    arrived = stage(first_per_key(hits, "article_id", HIT_ORDER, F.count("*").alias("hits")), "hits")
-    stored = tx.read(ARTICLES)
-    known = stored.join(broadcast_if_small(arrived.select("article_id")), "article_id", "semi")
-    merged = first_per_key(
-        arrived.unionByName(known, allowMissingColumns=True).withColumnsRenamed({"hits": "_hits", "fact_id": "_id"}),
+    hits = rows.where("reason IS NULL").selectExpr(
         "article_id",
-        HIT_ORDER,
-        F.sum("_hits").alias("hits"),
-        F.max("_id").alias("known_id"),
+        "bigint(NULL) AS fact_id",
+        *HIT_ORDER,
+        "headline.main AS headline",
+        "word_count",
+        "1L AS hits",
     )
+    articles = _one_row_per_article(hits)
+    if tx.has_files(ARTICLES):
+        arrived = stage(articles, "articles")
+        ids = broadcast_if_small(arrived.select("article_id"))
+        known = tx.read(ARTICLES).join(ids, "article_id", "semi")
+        articles = _one_row_per_article(arrived.unionByName(known))
+
     # New articles sort first, so they take the next numbers without a gap.
-    ranked = merged.withColumn("is_known", F.col("known_id").isNotNull())
-    numbered = number_rows(ranked, ("is_known", *HIT_ORDER), "next_id", next_fact_id(stored))
-    keyed = numbered.withColumn("fact_id", F.coalesce("known_id", "next_id"))
-    upsert(tx, ARTICLES, keyed.select(*stored.columns), "fact_id")
+    ranked = articles.selectExpr("*", "fact_id IS NOT NULL AS known")
+    numbered = number_rows(ranked, ("known", *HIT_ORDER), "next_id", next_fact_id(tx, ARTICLES))
+    keyed = numbered.withColumn("fact_id", F.coalesce("fact_id", "next_id"))
+    upsert(tx, ARTICLES, keyed.drop("known", "next_id"), "fact_id")
+
+
+def _one_row_per_article(rows: DataFrame) -> DataFrame:
+    """The first of each article's rows, with the hits of all and the key of the one that has it."""
+    totals = (F.expr("sum(hits) AS all_hits"), F.expr("max(fact_id) AS given_id"))
+    return first_per_key(rows, "article_id", HIT_ORDER, *totals).selectExpr(
+        "* EXCEPT (hits, fact_id, all_hits, given_id)", "all_hits AS hits", "given_id AS fact_id"
+    )

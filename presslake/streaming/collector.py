@@ -25,6 +25,8 @@ _MINUTES = "collector_minutes"
 
 _COUNTS = ("responses", "failed_responses", "docs")
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in _COUNTS)
+_MINUTE_SCHEMA = f"minute_start TIMESTAMP_NTZ, {_COUNT_COLUMNS}"
+_HOUR_SCHEMA = f"hour_start TIMESTAMP_NTZ, {_COUNT_COLUMNS}, minutes_over_limit INT"
 _RUN_SCHEMA = """state_name STRING, run_start TIMESTAMP_NTZ, run_end TIMESTAMP_NTZ,
     responses BIGINT, page_bits INT, good_pages INT, complete BOOLEAN"""
 
@@ -36,10 +38,8 @@ _HOUR = "minute_start - make_dt_interval(0, 0, minute(minute_start))"
 def watch_health(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep, per clock hour, the responses, failures, documents and minutes above the call limit."""
     with store.transaction() as tx:
-        minutes = f"minute_start TIMESTAMP_NTZ, {_COUNT_COLUMNS}"
-        hours = f"hour_start TIMESTAMP_NTZ, {_COUNT_COLUMNS}, minutes_over_limit INT"
-        tx.ensure(_MINUTES, minutes, Partitioning("month", "trunc(minute_start, 'month')"))
-        tx.ensure(HEALTH, hours, Partitioning("month", "trunc(hour_start, 'month')"))
+        tx.ensure(_MINUTES, _MINUTE_SCHEMA, Partitioning("month", "trunc(minute_start, 'month')"))
+        tx.ensure(HEALTH, _HOUR_SCHEMA, Partitioning("month", "trunc(hour_start, 'month')"))
     return runner.start(pages, store, HEALTH, apply_to_health, every)
 
 
@@ -51,14 +51,14 @@ def apply_to_health(tx: Transaction, pages: DataFrame) -> None:
     arrived = calls.selectExpr(
         f"{_MINUTE} AS minute_start",
         "1L AS responses",
-        "CAST(docs IS NULL AS BIGINT) AS failed_responses",
-        "CAST(nvl(docs, 0) AS BIGINT) AS docs",
+        "bigint(docs IS NULL) AS failed_responses",
+        "bigint(coalesce(docs, 0)) AS docs",
     )
     months = tx.partitions_of(_MINUTES, arrived)
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    minutes = arrived.unionByName(tx.read(_MINUTES, months)).groupBy("minute_start").agg(*sums)
-    too_busy = F.count_if(F.col("responses") > CALLS_PER_MINUTE).cast("int")
-    hours = minutes.groupBy(F.expr(_HOUR).alias("hour_start")).agg(*sums, too_busy.alias("minutes_over_limit"))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _COUNTS]
+    minutes = arrived.union(tx.read(_MINUTES, months)).groupBy("minute_start").agg(*sums)
+    too_busy = F.expr(f"int(count_if(responses > {CALLS_PER_MINUTE})) AS minutes_over_limit")
+    hours = minutes.groupBy(F.expr(f"{_HOUR} AS hour_start")).agg(*sums, too_busy)
     tx.replace_partitions(_MINUTES, minutes, months)
     tx.replace_partitions(HEALTH, hours, months)
 
@@ -88,16 +88,17 @@ def apply_to_runs(tx: Transaction, pages: DataFrame) -> None:
         f"{_MINUTE} AS part",
     )
     pieces = _merge_spans(spans).unionByName(tx.read(RUNS).drop("good_pages", "complete"))
+
     in_order = Window.partitionBy("state_name").orderBy("run_start", "run_end")
     busy_until = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("run_start") > busy_until + F.expr(f"INTERVAL {RUN_GAP_SECONDS} SECONDS")
+    after_pause = F.expr(f"run_start - INTERVAL {RUN_GAP_SECONDS} SECONDS") > busy_until
     numbered = pieces.withColumn("after_pause", after_pause).withColumn(
         "part", F.count_if("after_pause").over(in_order)
     )
     runs = _merge_spans(numbered).selectExpr(
-        "*", "bit_count(page_bits) AS good_pages", f"bit_count(page_bits) = {PAGES_PER_STATE} AS complete"
+        "*", "bit_count(page_bits) AS good_pages", f"good_pages = {PAGES_PER_STATE} AS complete"
     )
-    tx.replace_partitions(RUNS, runs, None)
+    tx.replace_partitions(RUNS, runs)
 
 
 def _calls(pages: DataFrame) -> DataFrame:
@@ -108,10 +109,10 @@ def _calls(pages: DataFrame) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    merged = spans.groupBy("state_name", "part").agg(
-        F.min("run_start").alias("run_start"),
-        F.max("run_end").alias("run_end"),
-        F.sum("responses").alias("responses"),
-        F.bit_or("page_bits").alias("page_bits"),
+    measures = (
+        "min(run_start) AS run_start",
+        "max(run_end) AS run_end",
+        "sum(responses) AS responses",
+        "bit_or(page_bits) AS page_bits",
     )
-    return merged.drop("part")
+    return spans.groupBy("state_name", "part").agg(*map(F.expr, measures)).drop("part")

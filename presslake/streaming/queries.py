@@ -14,22 +14,22 @@ from presslake.warehouse.scores import SCORE_COLUMN
 
 def stream_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per article of the arriving pages, under a key that never changes."""
-    store = scratch_store(spark, "stream")
-    articles.load_page_stream(stream_table(spark, data_dir, "search_pages"), store).awaitTermination()
+    store, pages = scratch_store(spark, "stream"), stream_table(spark, data_dir, "search_pages")
+    articles.load_page_stream(pages, store).awaitTermination()
     return store.read(articles.ARTICLES).drop("position")
 
 
 def stream_collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's failures, documents and excess calls per hour."""
-    store = scratch_store(spark, "stream")
-    collector.watch_health(stream_table(spark, data_dir, "search_pages"), store).awaitTermination()
+    store, pages = scratch_store(spark, "stream"), stream_table(spark, data_dir, "search_pages")
+    collector.watch_health(pages, store).awaitTermination()
     return store.read(collector.HEALTH)
 
 
 def stream_collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's runs of calls, and whether they got all ten pages."""
-    store = scratch_store(spark, "stream")
-    collector.watch_runs(stream_table(spark, data_dir, "search_pages"), store).awaitTermination()
+    store, pages = scratch_store(spark, "stream"), stream_table(spark, data_dir, "search_pages")
+    collector.watch_runs(pages, store).awaitTermination()
     return store.read(collector.RUNS).drop("page_bits")
 
 
@@ -37,22 +37,24 @@ def stream_merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered fact's newest valid score among the arriving entries."""
     store = scratch_store(spark, "stream")
     sentiment.store_unscored_facts(store, read_table(spark, data_dir, "article_ids"))
-    sentiment.merge_score_stream(stream_table(spark, data_dir, "headline_scores"), store).awaitTermination()
-    return store.read("facts").selectExpr("fact_id", SCORE_COLUMN, f"{sentiment.ENTRY_COLUMN} AS entry_id")
+    entries = stream_table(spark, data_dir, "headline_scores")
+    sentiment.merge_score_stream(entries, store).awaitTermination()
+    entry_id = f"{sentiment.ENTRY_COLUMN} AS entry_id"
+    return store.read("facts").selectExpr("fact_id", SCORE_COLUMN, entry_id)
 
 
 def stream_score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score of each arriving article."""
+    path, arriving = scratch_folder(spark, "stream"), stream_table(spark, data_dir, "articles")
     model = SentimentModel(read_table(spark, data_dir, "model_weights"))
-    path = scratch_folder(spark, "stream")
-    sentiment.score_article_stream(stream_table(spark, data_dir, "articles"), model, path).awaitTermination()
-    return spark.read.schema("article_id STRING, score DOUBLE").parquet(path)
+    sentiment.score_article_stream(arriving, model, path).awaitTermination()
+    return spark.read.schema(sentiment.SCORE_SCHEMA).parquet(path)
 
 
 def stream_state_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly sentiment over the arriving articles."""
-    store, states = scratch_store(spark, "stream"), read_table(spark, data_dir, "states")
+    store, arriving = scratch_store(spark, "stream"), stream_table(spark, data_dir, "articles")
     model = SentimentModel(read_table(spark, data_dir, "model_weights"))
-    arriving = stream_table(spark, data_dir, "articles")
+    states = read_table(spark, data_dir, "states")
     sentiment.watch_state_months(arriving, model, states, store).awaitTermination()
     return store.read(sentiment.STATE_MONTHS)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from presslake.operators.staging import stage
+from presslake.operators.skew import narrow_to_batch
+from presslake.operators.staging import stage_and_measure
 from presslake.sources.store import Partitioning, Transaction
 
 _SCHEMA = "response_id BIGINT NOT NULL, fetched_at TIMESTAMP_NTZ NOT NULL"
-_BY_DAY = Partitioning("fetched_on", "CAST(fetched_at AS DATE)")
+_BY_DAY = Partitioning("fetched_on", "date(fetched_at)")
 
 
 def first_arrivals(tx: Transaction, log: str, responses: DataFrame) -> DataFrame | None:
@@ -19,10 +20,12 @@ def first_arrivals(tx: Transaction, log: str, responses: DataFrame) -> DataFrame
     It is committed with the results, which also makes a repeated batch harmless.
     """
     tx.ensure(log, _SCHEMA, _BY_DAY)
-    arrived = stage(responses.dropDuplicates(["response_id"]), "arrived")
-    seen = tx.read(log, tx.partitions_of(log, arrived)).select("response_id")
-    fresh = arrived.join(seen, "response_id", "anti")
-    if fresh.isEmpty():
+    days = f"collect_set(string({_BY_DAY.expression}))"
+    fresh, seen = stage_and_measure(responses.dropDuplicates(["response_id"]), "arrived", days=days)
+    if tx.has_files(log):
+        logged = narrow_to_batch(tx.read(log, set(seen["days"])), fresh, "response_id")
+        fresh, seen = stage_and_measure(fresh.join(logged, "response_id", "anti"), "new", days=days)
+    if not seen["days"]:
         return None
     tx.append(log, fresh.select("response_id", "fetched_at"))
     return fresh

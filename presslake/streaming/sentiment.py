@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.analytics.mentions import places, state_mentions
+from presslake.analytics.mentions import explode_states
 from presslake.functions.fields import publication_date
+from presslake.functions.keywords import PLACES, values_of
 from presslake.operators.merge import update_matched
+from presslake.operators.skew import narrow_to_batch
 from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import headlines_of, score_headlines
 from presslake.sources.store import TableStore, Transaction
@@ -20,6 +22,7 @@ STATE_MONTHS = "state_month_sentiment"
 REJECTED = "streamed_rejected_scores"
 ENTRY_COLUMN = "score_entry_id"
 
+SCORE_SCHEMA = "article_id STRING, score DOUBLE"
 _STATE_MONTH_SCHEMA = "state_name STRING, month_start DATE, mentions BIGINT, avg_score DOUBLE"
 _REJECTED_SCHEMA = "entry_id BIGINT, article_id STRING, score STRING, reason STRING"
 
@@ -27,7 +30,7 @@ _REJECTED_SCHEMA = "entry_id BIGINT, article_id STRING, score STRING, reason STR
 def score_article_stream(
     articles: DataFrame, model: SentimentModel, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append ``article_id`` and ``score`` to the folder ``path``.
+    """Append ``article_id`` and ``score`` to the folder ``path``, as Parquet.
 
     Scoring has no state, and the file sink's own log hides the files of an unfinished batch, so
     Spark's readers see each article exactly once.
@@ -38,7 +41,11 @@ def score_article_stream(
 
 
 def watch_state_months(
-    articles: DataFrame, model: SentimentModel, states: DataFrame, store: TableStore, every: str | None = None
+    articles: DataFrame,
+    model: SentimentModel,
+    states: DataFrame,
+    store: TableStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each state's mean model score per month of publication.
 
@@ -46,17 +53,17 @@ def watch_state_months(
     and month, which is little enough to store the whole result after each batch.
     """
     month = F.trunc(publication_date(F.col("pub_date")), "month").alias("month_start")
-    dated = articles.select(month, places(), "headline.main").where("month_start IS NOT NULL")
+    listed = articles.select(month, values_of(PLACES).alias("places"), "headline.main")
     monthly = (
-        state_mentions(model.score(dated, F.col("main")), states)
+        explode_states(model.score(listed.where("month_start IS NOT NULL"), "main"), states)
         .groupBy("state_name", "month_start")
-        .agg(F.count("*").alias("mentions"), F.avg("score").alias("avg_score"))
+        .agg(F.expr("count(*) AS mentions"), F.expr("avg(score) AS avg_score"))
     )
     with store.transaction() as tx:
         tx.ensure(STATE_MONTHS, _STATE_MONTH_SCHEMA)
 
     def store_result(tx: Transaction, result: DataFrame) -> None:
-        tx.replace_partitions(STATE_MONTHS, result.repartition(1), None)
+        tx.replace_partitions(STATE_MONTHS, result.hint("rebalance"))
 
     return runner.start(monthly, store, STATE_MONTHS, store_result, every, "complete")
 
@@ -68,7 +75,9 @@ def store_unscored_facts(store: TableStore, register: DataFrame) -> None:
         tx.replace("facts", register.select("fact_id"), FACT_RANGES)
 
 
-def merge_score_stream(entries: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def merge_score_stream(
+    entries: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Merge score entries into the store's facts; an older entry never replaces a newer one."""
     with store.transaction() as tx:
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
@@ -78,8 +87,9 @@ def merge_score_stream(entries: DataFrame, store: TableStore, every: str | None
 
 
 def apply_entries(tx: Transaction, entries: DataFrame) -> None:
-    """Merge one batch of entries, and set aside those that are unreadable or of unknown articles."""
+    """Merge one batch, and set aside the entries that are unreadable or of unknown articles."""
     scores, rejects = match_entries(entries, tx.read("article_ids"))
     newest = scores.withColumnRenamed("entry_id", ENTRY_COLUMN)
     update_matched(tx, "facts", newest, "fact_id", only_if_greater=ENTRY_COLUMN)
-    tx.append(REJECTED, rejects.join(tx.read(REJECTED), "entry_id", "anti"))
+    earlier = narrow_to_batch(tx.read(REJECTED).select("entry_id"), entries, "entry_id")
+    tx.append(REJECTED, rejects.join(earlier, "entry_id", "anti"))

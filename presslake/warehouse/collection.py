@@ -2,66 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.fields import article_id, list_length
-from presslake.operators.cooccurrence import merge_groups, shared_pairs
-from presslake.operators.sizing import broadcast_if_small
+from presslake.functions.fields import article_id
+from presslake.operators.cooccurrence import Groups
+from presslake.operators.skew import join_back
 from presslake.operators.staging import stage
-from presslake.sources.pages import HIT_ORDER, parse_pages, read_hits
+from presslake.sources.pages import parse_pages, read_hits
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Each response's ``status`` and hit counts; ``refetch`` if no call for its page succeeded."""
-    idless = F.filter("docs", lambda hit: article_id(hit["_id"]).isNull())
-    parsed = parse_pages(pages.select("response_id", "state_name", "page_no", "body"))
-    summaries = parsed.select(
-        "response_id",
-        "state_name",
-        "page_no",
-        "status",
-        list_length(F.col("docs")).alias("docs"),
-        list_length(idless).alias("docs_without_id"),
+    slot = ["state_name", "page_no"]
+    summaries = (
+        parse_pages(pages.select("response_id", *slot, "body"))
+        .withColumn("idless", F.filter("docs._id", lambda uri: F.isnull(article_id(uri))))
+        .selectExpr(
+            "response_id",
+            *slot,
+            "status",
+            "coalesce(array_size(docs), 0) AS docs",
+            "coalesce(array_size(idless), 0) AS docs_without_id",
+        )
     )
     responses = stage(summaries.distinct(), "audit")
-    slot = ["state_name", "page_no"]
     slots = responses.groupBy(*slot).agg(
-        F.bool_and(F.col("status").isin("unreadable", "error")).alias("refetch")
+        F.expr("count(*) AS calls"),
+        F.expr("bool_and(status IN ('unreadable', 'error')) AS refetch"),
     )
-    audited = responses.join(broadcast_if_small(stage(slots, "slots")), slot)
+    audited = join_back(responses, stage(slots, "slots"), slot, "calls")
     return audited.select(*summaries.columns, "refetch")
 
 
 def yield_per_state(pages: DataFrame) -> DataFrame:
     """Per requested state: responses, hits, distinct articles, and articles that it found first."""
-    hits = read_hits(pages, carried=["state_name"]).distinct()
-    per_article = hits.groupBy("article_id", "state_name").agg(
-        F.count("*").alias("hits"), F.min(F.struct(*HIT_ORDER)).alias("first")
+    per_article = (
+        read_hits(pages, carried=["state_name"])
+        .distinct()
+        .groupBy("article_id", "state_name")
+        .agg(F.expr("count(*) AS hits"), F.expr("min(response_id) AS first"))
     )
     # By now an article has one row per state, however often it was returned.
-    earliest = F.min("first").over(Window.partitionBy("article_id"))
     found = (
-        per_article.withColumn("is_first", F.col("first") == earliest)
+        per_article.selectExpr("*", "first = min(first) OVER (PARTITION BY article_id) AS earliest")
         .groupBy("state_name")
         .agg(
-            F.sum("hits").alias("hits"),
-            F.count("*").alias("articles"),
-            F.count_if("is_first").alias("first_seen"),
+            F.expr("sum(hits) AS hits"),
+            F.expr("count(*) AS articles"),
+            F.expr("count_if(earliest) AS first_seen"),
         )
     )
-    asked = pages.groupBy("state_name").agg(F.count_distinct("response_id").alias("responses"))
+    asked = pages.groupBy("state_name").agg(F.expr("count(DISTINCT response_id) AS responses"))
     return asked.join(found, "state_name", "left").fillna(0)
 
 
 def overlap_of_states(pages: DataFrame) -> DataFrame:
-    """For two requested states, the number of articles that both returned, and its Jaccard index."""
+    """For two requested states, how many articles both returned, and their Jaccard index."""
     returned = read_hits(pages, carried=["state_name"]).select("article_id", "state_name")
-    states_per_article = returned.groupBy("article_id").agg(F.collect_set("state_name").alias("all"))
-    sets = stage(states_per_article.select("all"), "state-sets")
-    sizes = sets.select(F.explode("all").alias("state")).groupBy("state").count()
+    states_per_article = returned.groupBy("article_id").agg(
+        F.expr("collect_set(state_name) AS states")
+    )
+    groups = Groups(states_per_article, "states")
+    sizes = groups.seats().groupBy("member").sum("weight")
     return (
-        shared_pairs(merge_groups(sets, "all"), at_least=1)
+        groups.shared_pairs(at_least=1)
         .join(sizes.toDF("member", "size_a"), "member")
         .join(sizes.toDF("other", "size_b"), "other")
         .selectExpr(
@@ -78,25 +83,25 @@ def revised_articles(pages: DataFrame) -> DataFrame:
 
     Hits are counted per version, so nothing is joined back to an article's many copies.
     """
-    hits = read_hits(pages, ["headline", "word_count", "keywords"]).select(
+    hits = read_hits(pages, ["headline", "word_count", "keywords"]).selectExpr(
         "article_id",
-        F.col("headline.main").alias("headline"),
+        "headline.main AS headline",
         "word_count",
-        list_length(F.col("keywords")).alias("keywords"),
-        F.struct(*HIT_ORDER).alias("place"),
+        "coalesce(array_size(keywords), 0) AS keywords",
+        "struct(response_id, position) AS place",
     )
-    versions = (
-        hits.distinct()
-        .groupBy("article_id", "headline", "word_count", "keywords")
-        .agg(F.count("*").alias("hits"), F.min("place").alias("first"), F.max("place").alias("last"))
+    per_version = ("count(*) AS copies", "min(place) AS first", "max(place) AS last")
+    per_article = (
+        "sum(copies) AS hits",
+        "sum(copies) - min_by(copies, first) AS changed_hits",
+        "min_by(headline, first) AS first_headline",
+        "max_by(headline, last) AS last_headline",
     )
     return (
-        versions.groupBy("article_id")
-        .agg(
-            F.sum("hits").alias("hits"),
-            (F.sum("hits") - F.min_by("hits", "first")).alias("changed_hits"),
-            F.min_by("headline", "first").alias("first_headline"),
-            F.max_by("headline", "last").alias("last_headline"),
-        )
+        hits.distinct()
+        .groupBy("article_id", "headline", "word_count", "keywords")
+        .agg(*map(F.expr, per_version))
+        .groupBy("article_id")
+        .agg(*map(F.expr, per_article))
         .where("changed_hits > 0")
     )

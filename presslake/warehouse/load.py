@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from presslake.operators.numbering import number_rows
 from presslake.operators.quality import Key, require_unique_keys
 from presslake.operators.ranking import first_per_key
+from presslake.operators.skew import narrow_to_batch
 from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages, read_hits
 from presslake.sources.store import Snapshot, TableStore, Transaction
 from presslake.warehouse import tables
@@ -25,60 +27,29 @@ PRIMARY_KEYS = {
 }
 
 
-def first_hits(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The first hit of every article; later copies, revised or not, are dropped."""
-    return first_per_key(read_hits(pages, fields), "article_id", HIT_ORDER)
-
-
-def keyed_documents(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """:func:`first_hits` with the ``fact_id`` that a load into an empty warehouse gives them."""
-    return number_rows(first_hits(pages, fields), HIT_ORDER, "fact_id", FIRST_FACT_ID)
-
-
-def article_register(pages: DataFrame) -> DataFrame:
-    """Each article's ``fact_id``, where its first hit stands, and how many ``hits`` it has."""
-    distinct_hits = read_hits(pages).distinct()
-    firsts = first_per_key(distinct_hits, "article_id", HIT_ORDER, F.count("*").alias("hits"))
-    numbered = number_rows(firsts, HIT_ORDER, "fact_id", FIRST_FACT_ID)
-    return numbered.select("fact_id", "article_id", *HIT_ORDER, "hits")
-
-
-def hits_and_rejects(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The hits of parsed pages, and what cannot be loaded with a ``reason`` and a ``payload``.
-
-    A page without docs is rejected with its body, a hit without an id with the fields read.
-    """
-    failed_body = F.when(F.col("docs").isNull(), F.col("body")).alias("payload")
-    rows = explode_hits(parsed, fields, "status", failed_body).where("status != 'empty'")
-    idless = F.col("position").isNotNull() & F.col("article_id").isNull()
-    reason = F.when(idless, "hit_without_id").when(F.col("position").isNull(), F.col("status"))
-    payload = F.when(idless, F.to_json(F.struct(*fields))).otherwise(F.col("payload"))
-    return rows.withColumns({"reason": reason, "payload": payload}).drop("status")
-
-
-def load_pages(store: TableStore, pages: DataFrame, notes: Mapping | None = None) -> DataFrame:
+def load_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Append the articles that the warehouse has not seen, to all tables or to none.
 
     New articles are numbered on from the register in the order of their first hits. Known ones
     change nothing, so a load can be repeated, and ids become taken only by the commit that
-    stores their rows. Returns the loaded documents.
+    stores their rows. What cannot be loaded goes to ``quarantine``. Returns the loaded documents.
     """
     parsed = parse_pages(pages.select("response_id", "body"), tables.ALL_SOURCES)
     # Rejects share the articles' single pass over the bodies. Each is an item of its own, with a
     # slash that no article id has, and they sort last so as to take no article's number.
-    item = F.coalesce("article_id", F.concat_ws("/", F.lit(""), *HIT_ORDER))
-    arrivals = hits_and_rejects(parsed, tables.ALL_SOURCES).withColumn("item", item)
+    arrivals = hits_and_rejects(parsed, tables.ALL_SOURCES).selectExpr(
+        "*",
+        "coalesce(article_id, concat_ws('/', '', response_id, position)) AS item",
+        "reason IS NOT NULL AS rejected",
+    )
     with store.transaction() as tx:
-        register = tx.read("article_ids")
-        unseen = first_per_key(arrivals, "item", HIT_ORDER).join(
-            register.select(F.col("article_id").alias("item")), "item", "anti"
-        )
-        ranked = unseen.drop("item").withColumn("rejected", F.col("reason").isNotNull())
-        first_id = next_fact_id(register)
-        numbered = number_rows(ranked, ("rejected", *HIT_ORDER), "fact_id", first_id)
+        known = tx.read("article_ids").selectExpr("article_id AS item")
+        unseen = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
+        first_id = next_fact_id(tx, "article_ids")
+        numbered = number_rows(unseen.drop("item"), ("rejected", *HIT_ORDER), "fact_id", first_id)
         documents = numbered.where("NOT rejected").drop("rejected", "reason", "payload")
-        _append_documents(tx, documents, first_id, numbered.where("rejected"))
-        tx.notes.update(notes or {})
+        _append_documents(tx, documents, first_id)
+        _append_rejects(tx, numbered.where("rejected"))
     return documents
 
 
@@ -86,80 +57,121 @@ def load_archive(store: TableStore, articles: DataFrame) -> DataFrame:
     """:func:`load_pages` for documents that are already rows, numbered by date and then id.
 
     A row cannot tell an absent key from a null, so it is in print if it has page and section.
-    It comes from no response, and its quarantined children have the ``response_id`` -1.
     """
     rows = articles.selectExpr(
         "article_id",
         *tables.ALL_SOURCES,
         "print_page IS NOT NULL AND print_section IS NOT NULL AS in_print",
-        "-1L AS response_id",
-        "CAST(NULL AS INT) AS position",
+        "bigint(NULL) AS response_id",
+        "int(NULL) AS position",
     )
     with store.transaction() as tx:
-        register = tx.read("article_ids")
-        first_id = next_fact_id(register)
-        unseen = rows.join(register, "article_id", "anti")
+        known = narrow_to_batch(tx.read("article_ids"), articles, "article_id")
+        unseen = rows.join(known, "article_id", "anti")
+        first_id = next_fact_id(tx, "article_ids")
         documents = number_rows(unseen, ("pub_date", "article_id"), "fact_id", first_id)
         _append_documents(tx, documents, first_id)
     return documents
 
 
 def adopt_register(store: TableStore, register: DataFrame) -> None:
-    """Take over the ids that an earlier system gave out, so that loads continue from them."""
+    """Take over the ids that an earlier system gave out, so that loads continue from them.
+
+    Rows that the warehouse already has are skipped, and rows that contradict it are an error.
+    """
     with store.transaction() as tx:
-        both = tx.read("article_ids").unionByName(register)
+        stored = tx.read("article_ids")
+        new = register.join(stored, stored.columns, "anti")
+        both = stored.unionByName(new)
         require_unique_keys(Key("article_ids", column, both) for column in both.columns)
-        tx.append("article_ids", register)
+        tx.append("article_ids", new)
 
 
-def next_fact_id(register: DataFrame) -> int:
-    """One more than the greatest ``fact_id`` given out so far."""
-    greatest = register.agg(F.max("fact_id")).first()[0]
-    return FIRST_FACT_ID if greatest is None else greatest + 1
+def next_fact_id(warehouse: Snapshot, table: str) -> int:
+    """One more than the greatest ``fact_id`` that the table has given out."""
+    if not warehouse.has_files(table):
+        return FIRST_FACT_ID
+    following = f"coalesce(max(fact_id) + 1, {FIRST_FACT_ID})"
+    return warehouse.read(table).selectExpr(following).first()[0]
+
+
+def first_hits(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The first hit of every article; later copies, revised or not, are dropped."""
+    return first_per_key(read_hits(pages, fields), "article_id", HIT_ORDER)
+
+
+def keyed_documents(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """:func:`first_hits` with the ``fact_id`` that a load into an empty warehouse gives them."""
+    return number_rows(first_hits(pages, fields), HIT_ORDER, "fact_id", FIRST_FACT_ID)
+
+
+def article_register(pages: DataFrame) -> DataFrame:
+    """Each article's ``fact_id``, where its first hit stands, and how many ``hits`` it has."""
+    distinct_hits = read_hits(pages).distinct()
+    firsts = first_per_key(distinct_hits, "article_id", HIT_ORDER, F.expr("count(*) AS hits"))
+    numbered = number_rows(firsts, HIT_ORDER, "fact_id", FIRST_FACT_ID)
+    return numbered.select("fact_id", "article_id", *HIT_ORDER, "hits")
+
+
+def hits_and_rejects(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The hits of parsed pages, and what cannot be loaded with a ``reason`` and a ``payload``.
+
+    A page without docs is rejected with its body, a hit without an id with the fields read.
+    """
+    rows = explode_hits(parsed, fields, "status", "IF(docs IS NULL, body, NULL) AS failed_body")
+    # The test of the position keeps Spark from parsing the bodies once more to filter earlier.
+    return rows.where("position IS NOT NULL OR status != 'empty'").selectExpr(
+        "* EXCEPT (status, failed_body)",
+        """CASE WHEN position IS NULL THEN status
+                WHEN article_id IS NULL THEN 'hit_without_id' END AS reason""",
+        f"""CASE WHEN position IS NULL THEN failed_body
+                 WHEN article_id IS NULL THEN to_json(struct({", ".join(fields)})) END AS payload""",
+    )
 
 
 def article_overview(warehouse: Snapshot) -> DataFrame:
     """Each stored article with its date and the number of its rows in the three child tables."""
-    counts = {
+    counted = {
         "author_rows": "authors",
         "people_rows": "subject_people",
         "other_rows": "subject_others",
     }
-    overview = warehouse.read("article_ids").join(
-        warehouse.read("facts").select("fact_id", "publication_date"), "fact_id"
+    children = (warehouse.read(t).selectExpr("fact_id", f"'{t}' AS child") for t in counted.values())
+    counts = (F.expr(f"int(count_if(child = '{t}')) AS {name}") for name, t in counted.items())
+    return (
+        warehouse.read("article_ids")
+        .join(warehouse.read("facts").select("fact_id", "publication_date"), "fact_id")
+        .join(reduce(DataFrame.union, children).groupBy("fact_id").agg(*counts), "fact_id", "left")
+        .fillna(0, list(counted))
     )
-    for name, table in counts.items():
-        rows = warehouse.read(table).groupBy("fact_id").agg(F.count("*").cast("int").alias(name))
-        overview = overview.join(rows, "fact_id", "left")
-    return overview.fillna(0, list(counts))
 
 
-def _append_documents(
-    tx: Transaction, documents: DataFrame, first_id: int, rejects: DataFrame | None = None
-) -> None:
+def _append_documents(tx: Transaction, documents: DataFrame, first_id: int) -> None:
     """Pass the rows of all tables through the key gate and queue them for the commit."""
+    if documents.select("fact_id").isEmpty():
+        return
     facts = tables.facts(documents, NameLists.from_warehouse(tx))
-    later_columns = tx.schema("facts")[len(facts.columns) :]
+    added_later = tx.schema("facts")[len(facts.columns) :]
     rows = {
         "article_ids": documents.select("fact_id", "article_id"),
-        "facts": facts.withColumns({c.name: F.lit(None).cast(c.dataType) for c in later_columns}),
+        "facts": facts.withColumns({c.name: F.lit(None).cast(c.dataType) for c in added_later}),
         "authors": tables.authors(documents),
         "subject_people": tables.subject_people(documents),
         "subject_others": tables.subject_others(documents),
         "article_text": tables.article_text(documents),
+        "quarantine": tables.surplus_children(documents),
     }
-    if not documents.isEmpty():
-        require_unique_keys(_keys_at_risk(tx, table, rows[table], first_id) for table in PRIMARY_KEYS)
-        for table, new_rows in rows.items():
-            tx.append(table, new_rows)
-    set_aside = tables.surplus_children(documents)
-    if rejects is not None:
-        # A page that is loaded again brings its rejects again.
-        identity = F.concat_ws("/", "response_id", "position", "reason").alias("identity")
-        known = tx.read("quarantine").select(identity)
-        fresh = rejects.select(identity, *set_aside.columns).join(known, "identity", "anti")
-        set_aside = set_aside.unionByName(fresh.drop("identity"))
-    tx.append("quarantine", set_aside)
+    require_unique_keys(_keys_at_risk(tx, table, rows[table], first_id) for table in PRIMARY_KEYS)
+    for table, new_rows in rows.items():
+        tx.append(table, new_rows)
+
+
+def _append_rejects(tx: Transaction, rejects: DataFrame) -> None:
+    """Quarantine the rejects, except those that an earlier load of the same page did."""
+    identity = "concat_ws('/', response_id, position, reason) AS identity"
+    known = tx.read("quarantine").selectExpr(identity)
+    fresh = rejects.selectExpr(identity, *tx.schema("quarantine").names)
+    tx.append("quarantine", fresh.join(known, "identity", "anti").drop("identity"))
 
 
 def _keys_at_risk(tx: Transaction, table: str, new_rows: DataFrame, first_id: int) -> Key:
@@ -168,9 +180,12 @@ def _keys_at_risk(tx: Transaction, table: str, new_rows: DataFrame, first_id: in
     Numeric keys start at ``first_id``, so Parquet statistics skip nearly all stored files.
     """
     column = PRIMARY_KEYS[table]
-    new, stored = new_rows.select(column), tx.read(table).select(column)
+    new = new_rows.select(column)
+    if not tx.has_files(table):
+        return Key(table, column, new)
+    stored = tx.read(table).select(column)
     if column == "article_id":
-        stored = stored.join(new, column, "semi")
+        stored = narrow_to_batch(stored, new, column)
     else:
-        stored = stored.where(F.col(column) >= first_id)
-    return Key(table, column, new.unionByName(stored))
+        stored = stored.where(f"{column} >= {first_id}")
+    return Key(table, column, new.union(stored))

@@ -1,67 +1,65 @@
-"""What the cleaning rules of the load would do to the archive, to be reviewed before loading it."""
+"""What the cleaning rules of the load would do to the archive, to look at before loading it."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions import fields
-from presslake.functions.keywords import PERSONS, values_of
+from presslake.functions.keywords import OTHER_KINDS, PERSONS, keyword_rows, kind_list
 from presslake.functions.names import NAME_PARTS, full_name, name_parts
-from presslake.operators.standardize import spelling_report
+from presslake.operators.standardize import ControlledVocabulary
 from presslake.warehouse.schema import MAX_CHILDREN, NameLists
-from presslake.warehouse.tables import child_lists
+from presslake.warehouse.tables import CONTROLLED_FIELDS
 
 # The column widths that SQL databases downstream of the warehouse declare.
 MAX_TEXT_LENGTH = 255
 MAX_PRINT_SECTION_LENGTH = 5
 
+_AUTHOR_TEXTS = ("firstname", "middlename", "lastname", "qualifier", "role")
 
-def vocabulary_matches(articles: DataFrame, lists: NameLists) -> DataFrame:
-    """Every spelling of a desk, section or type, with the controlled name that it becomes."""
-    names = {
-        "news_desk": lists.news_desks,
-        "section_name": lists.section_names,
-        "type_of_material": lists.article_types,
-    }
 
-    def matches(field: str) -> DataFrame:
-        spellings = (
-            articles.where(fields.unless_blank(F.col(field)).isNotNull())
-            .groupBy(F.col(field).alias("raw_value"))
-            .agg(F.count("*").alias("articles"))
+def vocabulary_matches(articles: DataFrame, lists: NameLists) -> DataFrame:
+    """Every spelling of a desk, section or type, with the controlled name that it becomes.
+
+    ``tied_names`` above 1 says that the id decided, so the match deserves a second look.
+    """
+
+    def matches(field: str, names: DataFrame) -> DataFrame:
+        filled = articles.where(F.isnotnull(fields.unless_blank(F.col(field))))
+        matched = ControlledVocabulary(names).match(filled.groupBy(field).count(), field, "match")
+        return matched.selectExpr(
+            f"'{field}' AS field",
+            f"{field} AS raw_value",
+            "match.id AS matched_id",
+            "match.name AS matched_name",
+            "match.distance",
+            "match.tied AS tied_names",
+            "count AS articles",
         )
-        report = spelling_report(spellings, "raw_value", names[field])
-        matched = ("matched_id", "matched_name", "distance", "tied_names")
-        return report.select(F.lit(field).alias("field"), "raw_value", *matched, "articles")
 
-    return reduce(DataFrame.unionByName, map(matches, names))
+    return reduce(DataFrame.union, map(matches, CONTROLLED_FIELDS, lists))
 
 
 def print_page_readings(articles: DataFrame) -> DataFrame:
     """Every spelling of a print page, with the number that it is read as and how."""
+    spellings = articles.where("print_page IS NOT NULL").groupBy("print_page").count()
     raw = F.col("raw_page")
-    return (
-        articles.where("print_page IS NOT NULL")
-        .groupBy(F.col("print_page").alias("raw_page"))
-        .agg(F.count("*").alias("articles"))
-        .select(
-            raw,
-            fields.page_number(raw).alias("print_page"),
-            fields.page_outcome(raw).alias("outcome"),
-            "articles",
-        )
+    return spellings.toDF("raw_page", "articles").select(
+        raw,
+        fields.page_number(raw).alias("print_page"),
+        fields.page_outcome(raw).alias("outcome"),
+        "articles",
     )
 
 
 def person_name_splits(articles: DataFrame) -> DataFrame:
     """Every spelling of a person keyword, with its parts and the full name they make."""
+    spellings = keyword_rows(articles, [PERSONS]).groupBy("value").count()
     return (
-        articles.select(F.explode(values_of(PERSONS)).alias("raw_name"))
-        .groupBy("raw_name")
-        .agg(F.count("*").alias("mentions"))
+        spellings.toDF("raw_name", "mentions")
         .withColumns(name_parts(F.col("raw_name")))
         .select("raw_name", *NAME_PARTS, full_name().alias("full_name"), "mentions")
     )
@@ -70,23 +68,25 @@ def person_name_splits(articles: DataFrame) -> DataFrame:
 def schema_violations(articles: DataFrame) -> DataFrame:
     """One row for each article and declared type or length that it does not fit."""
 
-    def any_too_long(items: str, *parts: str) -> Column:
-        def too_long(item: Column) -> Column:
-            return F.array_max(F.array(*(F.length(item[p]) for p in parts))) > MAX_TEXT_LENGTH
+    def any_too_long(texts: str) -> str:
+        return f"exists({texts}, text -> length(text) > {MAX_TEXT_LENGTH})"
 
-        return F.exists(items, too_long)
+    def too_many(*kinds: str) -> str:
+        of_kinds = f"filter(keywords.name, kind -> kind IN {kind_list(*kinds)})"
+        return f"size(keywords.name) > {MAX_CHILDREN} AND size({of_kinds}) > {MAX_CHILDREN}"
 
-    pub_date = F.col("pub_date")
     rules = {
-        "bad_date": pub_date.isNotNull() & fields.publication_date(pub_date).isNull(),
-        "word_count_range": ~F.col("word_count").between(-(2**31), 2**31 - 1),
-        "long_print_section": F.length("print_section") > MAX_PRINT_SECTION_LENGTH,
-        "long_keyword": any_too_long("keywords", "value"),
-        "long_author": any_too_long(
-            "byline.person", "firstname", "middlename", "lastname", "qualifier", "role"
-        ),
-        "too_many_children": F.greatest(*map(fields.list_length, child_lists().values()))
-        > MAX_CHILDREN,
+        "bad_date": "pub_date IS NOT NULL AND publication_date IS NULL",
+        "word_count_range": f"word_count NOT BETWEEN {-(2**31)} AND {2**31 - 1}",
+        "long_print_section": f"length(print_section) > {MAX_PRINT_SECTION_LENGTH}",
+        "long_keyword": any_too_long("keywords.value"),
+        "long_author": " OR ".join(any_too_long(f"byline.person.{t}") for t in _AUTHOR_TEXTS),
+        "too_many_children": f"""size(byline.person.role) > {MAX_CHILDREN}
+            OR {too_many(PERSONS)} OR {too_many(*OTHER_KINDS)}""",
     }
-    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
-    return articles.select("article_id", F.explode(broken).alias("rule"))
+    broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in rules.items())
+    return (
+        articles.withColumn("publication_date", fields.publication_date(F.col("pub_date")))
+        .selectExpr("article_id", f"explode(array({broken})) AS rule")
+        .where("rule IS NOT NULL")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.operators.quality import Key, key_report
-from presslake.sources.dataset import read_table
+from presslake.sources.dataset import read_table, read_tables
 from presslake.sources.keyed_json import TEXT_FIELDS
 from presslake.sources.store import TableStore, scratch_store
 from presslake.warehouse import collection, load, profiling, schema, scores, tables
@@ -24,25 +24,6 @@ CANDIDATE_KEYS = {
 }
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_pages")
-
-
-def _new_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    store = scratch_store(spark, "warehouse")
-    schema.create_warehouse(store, NameLists.from_dataset(spark, data_dir))
-    return store
-
-
-def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    """Write one table in its declared schema and partitioning, and read it back."""
-    store = scratch_store(spark, table)
-    with store.transaction() as tx:
-        tx.create(table, (schema.TABLES | schema.SIDE_TABLES)[table], schema.PARTITIONINGS.get(table))
-        tx.append(table, rows)
-    return store.read(table)
-
-
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse and list the rows of its four dimensions."""
     return schema.dimension_rows(_new_warehouse(spark, data_dir).snapshot())
@@ -87,18 +68,18 @@ def load_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of the pages."""
+    """The fact table of the pages: counts, date, print placement and dimension ids."""
     documents = load.keyed_documents(_pages(spark, data_dir), tables.FACT_SOURCES)
-    return tables.facts(documents, NameLists.from_dataset(spark, data_dir))
+    return tables.facts(documents, NameLists.from_folder(spark, data_dir))
 
 
 def load_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors table of the pages."""
+    """The authors table of the pages, one row per byline entry."""
     return tables.authors(load.keyed_documents(_pages(spark, data_dir), ["byline"]))
 
 
 def load_subject_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of the people whom the pages' articles are about."""
+    """The table of the people whom the pages' articles are about, with their names split."""
     return tables.subject_people(load.keyed_documents(_pages(spark, data_dir), ["keywords"]))
 
 
@@ -109,7 +90,7 @@ def load_subject_others(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts of the pages' articles, stored and read back."""
+    """The texts of the pages' articles, stored for scoring and read back."""
     documents = load.first_hits(_pages(spark, data_dir), TEXT_FIELDS)
     return _stored(spark, "article_text", tables.article_text(documents))
 
@@ -117,20 +98,18 @@ def load_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts of the register, merge the score entries into them and read them back."""
     store = scratch_store(spark, "warehouse")
-    register = read_table(spark, data_dir, "article_ids")
-    scores.store_registered_facts(store, register, read_table(spark, data_dir, "articles"))
+    scores.store_registered_facts(store, *read_tables(spark, data_dir, "article_ids", "articles"))
     scores.merge_scores(store, read_table(spark, data_dir, "headline_scores"))
     return store.read("facts")
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscored facts, unknown articles and conflicting scores."""
-    entries = read_table(spark, data_dir, "headline_scores")
-    return scores.reconcile(read_table(spark, data_dir, "article_ids"), entries)
+    return scores.reconcile(*read_tables(spark, data_dir, "article_ids", "headline_scores"))
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each of the :data:`CANDIDATE_KEYS` is free of repeats."""
+    """Whether the columns that might be taken for keys are free of repeats."""
     rows = {table: read_table(spark, data_dir, table) for table in CANDIDATE_KEYS}
     keys = (Key(t, column, rows[t]) for t, columns in CANDIDATE_KEYS.items() for column in columns)
     return key_report(keys).drop("null_keys")
@@ -144,7 +123,7 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest controlled name of every desk, section and type spelling."""
     articles = read_table(spark, data_dir, "articles")
-    return profiling.vocabulary_matches(articles, NameLists.from_dataset(spark, data_dir))
+    return profiling.vocabulary_matches(articles, NameLists.from_folder(spark, data_dir))
 
 
 def clean_print_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +132,7 @@ def clean_print_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts of every person keyword."""
+    """The first, middle and last name and the qualifier of every person keyword."""
     return profiling.person_name_splits(read_table(spark, data_dir, "articles"))
 
 
@@ -175,3 +154,22 @@ def state_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def revised_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles whose later copies differ from the one that a load keeps."""
     return collection.revised_articles(_pages(spark, data_dir))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_pages")
+
+
+def _new_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    store = scratch_store(spark, "warehouse")
+    schema.create_warehouse(store, NameLists.from_folder(spark, data_dir))
+    return store
+
+
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write one table in its declared schema and partitioning, and read it back."""
+    store = scratch_store(spark, table)
+    with store.transaction() as tx:
+        schema.declare(tx, table)
+        tx.append(table, rows)
+    return store.read(table)

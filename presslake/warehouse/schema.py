@@ -6,13 +6,12 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from presslake.functions.keywords import SUBJECT_IDS
 from presslake.operators.sizing import local_table
-from presslake.sources.dataset import read_table
-from presslake.sources.delimited import read_name_list
-from presslake.sources.store import Partitioning, Snapshot, TableStore
+from presslake.sources.filesystem import Folder
+from presslake.sources.inputs import open_input
+from presslake.sources.store import Partitioning, Snapshot, TableStore, Transaction
 
 FIRST_FACT_ID = 1000
 
@@ -42,14 +41,15 @@ TABLES = {
 SIDE_TABLES = {
     "article_text": """article_id STRING NOT NULL, headline STRING, abstract STRING,
         lead_paragraph STRING, web_url STRING""",
-    "quarantine": """response_id BIGINT NOT NULL, position INT, article_id STRING,
+    "quarantine": """response_id BIGINT, position INT, article_id STRING,
         reason STRING NOT NULL, payload STRING""",
 }
 
 DIMENSIONS = tuple(name for name in TABLES if name.startswith("dim_"))
 
+# A folder per day would mean ten thousand folders. Sorted by day, a year's files prune as well.
 PARTITIONINGS = {
-    "facts": Partitioning("publication_year", "year(publication_date)"),
+    "facts": Partitioning("publication_year", "year(publication_date)", "publication_date"),
     "subject_others": Partitioning("subject_id", "subject_id"),
 }
 
@@ -65,14 +65,15 @@ class NameLists(NamedTuple):
     section_names: DataFrame
 
     @classmethod
-    def from_dataset(cls, spark: SparkSession, data_dir: str) -> NameLists:
-        """Read the lists from a dataset's Parquet tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in cls._fields))
+    def from_folder(cls, spark: SparkSession, path: str) -> NameLists:
+        """Read each list from ``<list>.csv``, which has a header, or else ``<list>.parquet``."""
+        folder = Folder(spark, path)
 
-    @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> NameLists:
-        """Read ``article_types.csv``, ``news_desks.csv`` and ``section_names.csv``."""
-        return cls(*(read_name_list(spark, f"{folder}/{name}.csv", name) for name in cls._fields))
+        def read(name: str) -> DataFrame:
+            file = f"{name}.csv" if folder.exists(f"{name}.csv") else f"{name}.parquet"
+            return open_input(spark, f"{folder.path}/{file}", name)
+
+        return cls(*map(read, cls._fields))
 
     @classmethod
     def from_warehouse(cls, warehouse: Snapshot) -> NameLists:
@@ -80,6 +81,11 @@ class NameLists(NamedTuple):
         return cls(*(warehouse.read(f"dim_{name}") for name in cls._fields))
 
 
+def declare(tx: Transaction, table: str) -> None:
+    """Create or replace one table of the warehouse, empty."""
+    tx.create(table, (TABLES | SIDE_TABLES)[table], PARTITIONINGS.get(table))
+
+
 def create_warehouse(store: TableStore, lists: NameLists) -> None:
     """Create or replace all tables: the dimensions filled, the others empty.
 
@@ -88,11 +94,11 @@ def create_warehouse(store: TableStore, lists: NameLists) -> None:
     kinds = [(subject_id, kind) for kind, subject_id in SUBJECT_IDS.items()]
     with store.transaction() as tx:
         tx.notes.clear()
-        for name, schema in (TABLES | SIDE_TABLES).items():
-            tx.create(name, schema, PARTITIONINGS.get(name))
+        for table in TABLES | SIDE_TABLES:
+            declare(tx, table)
         for name, rows in lists._asdict().items():
             tx.append(f"dim_{name}", rows)
-        tx.append("dim_subject_ids", local_table(store.spark, kinds, TABLES["dim_subject_ids"]).coalesce(1))
+        tx.append("dim_subject_ids", local_table(store.spark, kinds, TABLES["dim_subject_ids"]))
 
 
 def dimension_rows(warehouse: Snapshot) -> DataFrame:
@@ -100,7 +106,7 @@ def dimension_rows(warehouse: Snapshot) -> DataFrame:
     parts = (
         warehouse.read(table)
         .toDF("id", "name")
-        .select(F.lit(table).alias("table_name"), F.col("id").cast("long"), "name")
+        .selectExpr(f"'{table}' AS table_name", "bigint(id) AS id", "name")
         for table in DIMENSIONS
     )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, parts)

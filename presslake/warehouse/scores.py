@@ -6,15 +6,15 @@ a number from 0 to 1, and an article's score is that of its valid entry with the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import publication_date, score_value
 from presslake.operators.merge import update_matched
-from presslake.operators.sizing import broadcast_if_small
-from presslake.operators.skew import HotKeys
+from presslake.operators.quality import QualityError
+from presslake.operators.skew import join_back, narrow_to_batch
 from presslake.operators.staging import stage
 from presslake.sources.store import TableStore
 from presslake.warehouse.schema import PARTITIONINGS
@@ -22,69 +22,64 @@ from presslake.warehouse.schema import PARTITIONINGS
 SCORE_COLUMN = "headline_sentiment_score"
 
 
-def _value() -> Column:
-    return score_value(F.col("score").cast("string"))
+class MatchedEntries(NamedTuple):
+    """Entries sorted into those to merge and those to set aside.
 
+    ``scores`` has ``fact_id``, ``entry_id`` and the score column, one row per fact. ``rejects``
+    has the entries with a ``reason``: ``unknown_article`` or else ``unreadable_score``.
+    """
 
-def latest_scores(entries: DataFrame, *carried: str) -> DataFrame:
-    """Each scored article's ``score``, with the ``carried`` columns of the entry it comes from."""
-    valid = entries.withColumn("score", _value()).where("score IS NOT NULL")
-    newest = (F.max_by(name, "entry_id").alias(name) for name in ("score", *carried))
-    return valid.groupBy("article_id").agg(*newest)
+    scores: DataFrame
+    rejects: DataFrame
 
 
-def with_scores(articles: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``score`` to rows with a unique ``article_id``; null where there is no valid entry.
+def latest_scores(entries: DataFrame, *carried: str) -> DataFrame:
+    """Each scored article's ``score``, with the ``carried`` columns of the entry it comes from.
 
-    Join before exploding any list: both sides then have one row per key and nothing is hot.
+    Every map task forwards one entry per article, so a much rescored article makes no hot key.
     """
-    return articles.join(latest_scores(entries), "article_id", "left")
+    valid = _with_values(entries).where("value IS NOT NULL")
+    newest = (F.expr(f"max_by({name}, entry_id) AS {name}") for name in carried)
+    return valid.groupBy("article_id").agg(F.expr("max_by(value, entry_id) AS score"), *newest)
 
 
-def match_entries(entries: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split entries into the newest valid score per known fact, and the entries to set aside.
+def with_scores(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``score`` of each row's ``article_id``; null where there is no valid entry."""
+    return rows.join(latest_scores(entries), "article_id", "left")
 
-    The first has ``fact_id``, ``entry_id`` and the score column. The second has the entries' own
-    columns and a ``reason``: ``unknown_article`` or else ``unreadable_score``.
-    """
-    read = entries.withColumn("value", _value())
-    valid_id = F.when(F.col("value").isNotNull(), F.col("entry_id"))
-    per_article = stage(
-        read.groupBy("article_id").agg(
-            F.max(valid_id).alias("entry_id"),
-            F.max_by("value", valid_id).cast("float").alias(SCORE_COLUMN),
-            F.count("*").alias("entries"),
-            F.count_if(F.col("value").isNull()).alias("unreadable"),
-        ),
-        "entries",
+
+def match_entries(entries: DataFrame, register: DataFrame) -> MatchedEntries:
+    """Find the newest valid score of each registered article, and the entries that cannot count."""
+    read = _with_values(entries.select("entry_id", "article_id", "score"))
+    valid_id = "IF(value IS NULL, NULL, entry_id)"
+    measures = (
+        f"max({valid_id}) AS newest_id",
+        f"float(max_by(value, {valid_id})) AS {SCORE_COLUMN}",
+        "count(*) AS entries",
+        "count_if(value IS NULL) AS unreadable",
     )
-    # An inner join can stream a large register past a small batch, which a left join cannot.
-    known = register.join(broadcast_if_small(per_article.select("article_id")), "article_id", "semi")
+    per_article = read.groupBy("article_id").agg(*map(F.expr, measures))
+    known = narrow_to_batch(register, entries, "article_id")
     matched = stage(per_article.join(known, "article_id", "left"), "matched")
-    scores = matched.where("fact_id IS NOT NULL AND entry_id IS NOT NULL")
+
+    scores = matched.where("fact_id IS NOT NULL AND newest_id IS NOT NULL")
     troubled = matched.where("fact_id IS NULL OR unreadable > 0")
     rejects = (
-        HotKeys.find(troubled, "article_id", "entries")
-        .join(read, troubled.select("article_id", "fact_id"), "entry_id")
+        join_back(read, troubled.select("article_id", "fact_id", "entries"), ["article_id"], "entries")
         .where("fact_id IS NULL OR value IS NULL")
         .selectExpr(
             "entry_id",
             "article_id",
-            "CAST(score AS STRING) AS score",
+            "string(score) AS score",
             "IF(fact_id IS NULL, 'unknown_article', 'unreadable_score') AS reason",
         )
         .distinct()
     )
-    return scores.select("fact_id", "entry_id", SCORE_COLUMN), rejects
+    newest = scores.selectExpr("fact_id", "newest_id AS entry_id", SCORE_COLUMN)
+    return MatchedEntries(newest, rejects)
 
 
-def merge_scores(
-    store: TableStore,
-    entries: DataFrame,
-    *,
-    require_all: bool = False,
-    notes: Mapping | None = None,
-) -> None:
+def merge_scores(store: TableStore, entries: DataFrame, *, require_all: bool = False) -> None:
     """Set the score of every fact that has a valid entry; merging twice equals merging once.
 
     The score column is added if it is absent. ``rejected_scores`` then lists the entries that this
@@ -93,18 +88,17 @@ def merge_scores(
     two.
     """
     if "entry_id" not in entries.columns:
-        entries = entries.withColumn("entry_id", F.lit(0).cast("long"))
+        entries = entries.selectExpr("*", "0L AS entry_id")
     with store.transaction() as tx:
         scores, rejects = match_entries(entries, tx.read("article_ids"))
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
-        waiting = tx.read("facts").where(F.col(SCORE_COLUMN).isNull()).select("fact_id")
+        waiting = tx.read("facts").where(f"{SCORE_COLUMN} IS NULL").select("fact_id")
         unscored = waiting.join(scores, "fact_id", "anti")
         if require_all and (missing := unscored.count()):
-            raise ValueError(f"{missing} facts would be left without a score")
+            raise QualityError("scores are missing", {"facts": f"{missing} without a score"})
         update_matched(tx, "facts", scores.drop("entry_id"), "fact_id")
         tx.replace("rejected_scores", rejects)
         tx.replace("unscored_facts", unscored)
-        tx.notes.update(notes or {})
 
 
 def store_registered_facts(store: TableStore, register: DataFrame, articles: DataFrame) -> None:
@@ -120,11 +114,11 @@ def store_registered_facts(store: TableStore, register: DataFrame, articles: Dat
 
 def reconcile(register: DataFrame, entries: DataFrame) -> DataFrame:
     """The articles whose entries and register row do not agree, with the first ``problem``."""
-    distinct = entries.select("article_id", "entry_id", _value().alias("value")).distinct()
+    distinct = _with_values(entries).select("article_id", "entry_id", "value").distinct()
     per_article = distinct.groupBy("article_id").agg(
-        F.count("*").alias("entries"),
-        F.count("value").alias("valid_entries"),
-        (F.min("value") < F.max("value")).alias("conflicting"),
+        F.expr("count(*) AS entries"),
+        F.expr("count(value) AS valid_entries"),
+        F.expr("min(value) < max(value) AS conflicting"),
     )
     return (
         register.join(per_article, "article_id", "full")
@@ -140,3 +134,7 @@ def reconcile(register: DataFrame, entries: DataFrame) -> DataFrame:
         )
         .where("problem IS NOT NULL")
     )
+
+
+def _with_values(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("value", score_value(F.expr("string(score)")))

@@ -1,22 +1,28 @@
 """The rows of each warehouse table, from documents that already have their ``fact_id``.
 
-Every function is a projection of one document, so none of them shuffles or joins.
+A document holds its own lists, so children are ordered and keyed within its row. None of these
+functions shuffles the documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions import fields
-from presslake.functions.keywords import OTHER_KINDS, PERSONS, SUBJECT_IDS, is_major, keywords_of
+from presslake.functions.keywords import OTHER_KINDS, PERSONS, SUBJECT_IDS, kind_list
 from presslake.functions.names import name_parts
 from presslake.functions.text import space_separated_pieces
 from presslake.operators.standardize import ControlledVocabulary
 from presslake.sources.keyed_json import TEXT_FIELDS
 from presslake.warehouse.schema import MAX_CHILDREN, NameLists
 
-# The fields of a hit that each table is made from.
+# The free text that each of the name lists controls, in the order of the lists.
+CONTROLLED_FIELDS = ("type_of_material", "news_desk", "section_name")
+
+# The fields of a hit that the fact table is made from, and those that all tables are.
 FACT_SOURCES = (
     "pub_date",
     "word_count",
@@ -25,43 +31,36 @@ FACT_SOURCES = (
     "headline",
     "print_page",
     "print_section",
-    "type_of_material",
-    "news_desk",
-    "section_name",
+    *CONTROLLED_FIELDS,
 )
 ALL_SOURCES = tuple(dict.fromkeys(FACT_SOURCES + TEXT_FIELDS))
 
-
-def child_lists() -> dict[str, Column]:
-    """The list in a document from which each child table takes its rows."""
-    return {
-        "authors": F.col("byline.person"),
-        "subject_people": keywords_of(PERSONS),
-        "subject_others": keywords_of(*OTHER_KINDS),
-    }
+# The list in a document from which each child table takes its rows.
+CHILD_LISTS = {
+    "authors": "byline.person",
+    "subject_people": f"filter(keywords, k -> k.name IN {kind_list(PERSONS)})",
+    "subject_others": f"filter(keywords, k -> k.name IN {kind_list(*OTHER_KINDS)})",
+}
 
 
 def facts(documents: DataFrame, lists: NameLists) -> DataFrame:
     """Counts, date and print placement, with type, desk and section as ids of the nearest name."""
-
-    def nearest_id(names: DataFrame, column: str) -> Column:
-        return ControlledVocabulary(names).nearest(F.col(column))["id"].alias(names.columns[0])
-
-    in_print = F.col("in_print")
-    return documents.select(
+    rows = documents.select(
         "fact_id",
         fields.publication_date(F.col("pub_date")).alias("publication_date"),
         "word_count",
-        fields.list_length(F.col("keywords")).alias("total_keywords"),
-        fields.list_length(F.col("byline.person")).alias("total_authors"),
+        fields.list_length(F.col("keywords.rank")).alias("total_keywords"),
+        fields.list_length(F.col("byline.person.rank")).alias("total_authors"),
         space_separated_pieces(F.col("headline.main")).alias("words_in_headline"),
-        in_print,
-        F.when(in_print, fields.page_number(F.col("print_page"))).alias("print_page"),
-        F.when(in_print, F.col("print_section")).alias("print_section"),
-        nearest_id(lists.article_types, "type_of_material"),
-        nearest_id(lists.news_desks, "news_desk"),
-        nearest_id(lists.section_names, "section_name"),
+        "in_print",
+        fields.page_number(F.expr("IF(in_print, print_page, NULL)")).alias("print_page"),
+        F.expr("IF(in_print, print_section, NULL) AS print_section"),
+        *CONTROLLED_FIELDS,
     )
+    for field, names in zip(CONTROLLED_FIELDS, lists):
+        matched = ControlledVocabulary(names).match_rows(rows, field, "match", spellings=documents)
+        rows = matched.selectExpr(f"* EXCEPT ({field}, match)", f"match.id AS {names.columns[0]}")
+    return rows
 
 
 def authors(documents: DataFrame) -> DataFrame:
@@ -80,70 +79,58 @@ def authors(documents: DataFrame) -> DataFrame:
 
 def subject_people(documents: DataFrame) -> DataFrame:
     """One row per person keyword, the name split into its parts."""
-    return _subjects(documents, "subject_people", name_parts(F.col("child.value")))
+    people = _subjects(documents, "subject_people")
+    return people.withColumns(name_parts(F.col("subject"))).drop("subject")
 
 
 def subject_others(documents: DataFrame) -> DataFrame:
     """One row per organization, place and topic keyword."""
-    return _subjects(documents, "subject_others", {"subject": F.upper("child.value")})
+    return _subjects(documents, "subject_others").withColumn("subject", F.upper("subject"))
 
 
-def article_text(documents: DataFrame, text_fields: tuple[str, ...] = TEXT_FIELDS) -> DataFrame:
+def article_text(documents: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """The chosen texts of each article, unchanged."""
     unknown = [name for name in text_fields if name not in TEXT_FIELDS]
     if unknown:
         raise ValueError(f"unknown text fields {unknown}; choose from {list(TEXT_FIELDS)}")
-    texts = (F.col("headline.main").alias(n) if n == "headline" else n for n in text_fields)
-    return documents.select("article_id", *texts)
+    texts = ("headline.main AS headline" if name == "headline" else name for name in text_fields)
+    return documents.selectExpr("article_id", *texts)
 
 
 def surplus_children(documents: DataFrame) -> DataFrame:
     """The children for which the key has no room, in the columns of the quarantine."""
-
-    def surplus(table: str, children: Column) -> Column:
-        extra = F.slice(_by_rank(children), MAX_CHILDREN + 1, F.size(children))
-        return F.struct(
-            F.lit(f"too_many_{table}").alias("reason"),
-            F.when(F.size(children) > MAX_CHILDREN, F.to_json(extra["child"])).alias("payload"),
-        )
-
-    per_table = F.array(*(surplus(table, children) for table, children in child_lists().items()))
-    crowded = F.greatest(F.size("byline.person"), F.size("keywords")) > MAX_CHILDREN
+    per_table = ", ".join(
+        f"""struct('too_many_{table}' AS reason, to_json(
+            slice({_by_rank(children)}.child, {MAX_CHILDREN + 1}, longest)) AS payload)"""
+        for table, children in CHILD_LISTS.items()
+    )
     return (
-        documents.where(crowded)
-        .select("response_id", "position", "article_id", F.inline(per_table))
-        .where("payload IS NOT NULL")
+        documents.withColumn("longest", F.expr("greatest(size(byline.person), size(keywords))"))
+        .where(f"longest > {MAX_CHILDREN}")
+        .selectExpr("response_id", "position", "article_id", f"inline(array({per_table}))")
+        .where("payload != '[]'")
     )
 
 
-def _by_rank(children: Column) -> Column:
+def _by_rank(children: str) -> str:
     """The list sorted within its row: by rank, nulls first, then by place in the list."""
-    return F.sort_array(
-        F.transform(
-            children,
-            lambda child, place: F.struct(
-                child["rank"].alias("rank"), place.alias("place"), child.alias("child")
-            ),
-        )
-    )
+    return f"sort_array(transform({children}, (c, i) -> struct(c.rank, i, c AS child)))"
 
 
 def _children(documents: DataFrame, table: str) -> DataFrame:
-    kept = F.slice(_by_rank(child_lists()[table]), 1, MAX_CHILDREN)
-    return documents.select("fact_id", F.posexplode(kept)).selectExpr(
-        "CAST(fact_id + (pos + 1) * 0.001BD AS DECIMAL(18,3)) AS table_id",
-        "fact_id",
-        "col.child AS child",
+    kept = f"slice({_by_rank(CHILD_LISTS[table])}.child, 1, {MAX_CHILDREN})"
+    return documents.selectExpr("fact_id", f"posexplode({kept}) AS (place, child)").selectExpr(
+        "CAST(fact_id + (place + 1) * 0.001BD AS DECIMAL(18,3)) AS table_id", "fact_id", "child"
     )
 
 
-def _subjects(documents: DataFrame, table: str, values: dict[str, Column]) -> DataFrame:
-    subject_ids = F.create_map(*(F.lit(part) for pair in SUBJECT_IDS.items() for part in pair))
-    return _children(documents, table).select(
+def _subjects(documents: DataFrame, table: str) -> DataFrame:
+    ids = " ".join(f"WHEN '{kind}' THEN {subject_id}" for kind, subject_id in SUBJECT_IDS.items())
+    return _children(documents, table).selectExpr(
         "table_id",
         "fact_id",
-        subject_ids[F.col("child.name")].alias("subject_id"),
-        F.col("child.rank").try_cast("int").alias("subject_rank"),
-        is_major(F.col("child")).alias("major_subject"),
-        *(value.alias(name) for name, value in values.items()),
+        f"CASE child.name {ids} END AS subject_id",
+        "try_cast(child.rank AS INT) AS subject_rank",
+        "child.major <=> 'Y' AS major_subject",
+        "child.value AS subject",
     )
