@@ -131,14 +131,15 @@ def frequent_keywords(articles: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     items = keyword_rows(articles, list(SUBJECT_IDS)).selectExpr(
         "concat(kind, ':', upper(value)) AS item", LANE
     )
+    # Spark cannot combine no sketches at all. Under a constant key it is never asked to.
     merged = (
         items.groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS s"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(s, {counters}) AS sketch", "sum(n) AS total")
+        .groupBy(F.lit("all lanes"))
+        .agg(F.expr(f"approx_top_k_combine(s, {counters}) AS sketch"), F.expr("sum(n) AS total"))
     )
-    estimates = f"inline(IF(total > 0, approx_top_k_estimate(sketch, {most}), NULL))"
     return (
-        merged.selectExpr("total", estimates)
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(f"count >= {0.75 * share!r}D * total")
         .selectExpr(
             "substring_index(item, ':', 1) AS kind",

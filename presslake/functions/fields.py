@@ -37,8 +37,8 @@ def page_outcome(raw_page: Column) -> Column:
 
 def score_value(score: Column) -> Column:
     """A score as a number from 0 to 1. ``3.e-05`` and ``1.`` are; ``nan`` and ``0,5`` are not."""
-    number = score.try_cast("double")
-    return F.when(number.between(0, 1) & score.rlike(_DECIMAL_NUMBER), F.abs(number))
+    number = F.when(score.rlike(_DECIMAL_NUMBER), score).try_cast("double")
+    return F.when(number.between(0, 1), F.abs(number))
 
 
 def unless_blank(name: Column) -> Column:

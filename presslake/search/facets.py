@@ -52,7 +52,9 @@ def _terms(articles: DataFrame, facets: Sequence[str], *carried: Column) -> Data
     if unknown:
         raise ValueError(f"unknown facets {unknown}; choose from {list(FACETS)}")
     wide = articles.select(*carried, *(fields.value_of(f).cast("string").alias(f) for f in facets))
-    return wide.unpivot(wide.columns[: len(carried)], list(facets), "facet", "term")
+    pairs = ", ".join(f"'{facet}', {facet}" for facet in facets)
+    stacked = f"stack({len(facets)}, {pairs}) AS (facet, term)"
+    return wide.selectExpr(*wide.columns[: len(carried)], stacked)
 
 
 def _top_terms(counts: DataFrame, per: list[str], k: int) -> DataFrame:

@@ -124,8 +124,11 @@ def between(field: str, first: date | int | str | None, last: date | int | str |
 
 
 def _any_value(field: str, test: Callable[[Column], Column]) -> Column:
-    found = F.exists(values_of(field), test) if field in ALL_KINDS else test(value_of(field))
-    return F.coalesce(found, F.lit(False))
+    if field in ALL_KINDS:
+        return F.exists(values_of(field), test).eqNullSafe(True)
+    # Unlike a coalesce around the test, this form lets an equality be pushed down to the scan.
+    value = value_of(field)
+    return F.isnotnull(value) & test(value)
 
 
 def _ordered_value(field: str, given: date | int | str) -> date | int:

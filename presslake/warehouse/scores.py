@@ -21,6 +21,9 @@ from presslake.warehouse.schema import PARTITIONINGS
 
 SCORE_COLUMN = "headline_sentiment_score"
 
+# Aggregates skip entries for which this is null. A filter would read every score a second time.
+_VALID_ID = "IF(value IS NULL, NULL, entry_id)"
+
 
 class MatchedEntries(NamedTuple):
     """Entries sorted into those to merge and those to set aside.
@@ -38,9 +41,9 @@ def latest_scores(entries: DataFrame, *carried: str) -> DataFrame:
 
     Every map task forwards one entry per article, so a much rescored article makes no hot key.
     """
-    valid = _with_values(entries).where("value IS NOT NULL")
-    newest = (F.expr(f"max_by({name}, entry_id) AS {name}") for name in carried)
-    return valid.groupBy("article_id").agg(F.expr("max_by(value, entry_id) AS score"), *newest)
+    taken = {"score": "value"} | {name: name for name in carried}
+    newest = (F.expr(f"max_by({column}, {_VALID_ID}) AS {name}") for name, column in taken.items())
+    return _with_values(entries).groupBy("article_id").agg(*newest).where("score IS NOT NULL")
 
 
 def with_scores(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -51,10 +54,9 @@ def with_scores(rows: DataFrame, entries: DataFrame) -> DataFrame:
 def match_entries(entries: DataFrame, register: DataFrame) -> MatchedEntries:
     """Find the newest valid score of each registered article, and the entries that cannot count."""
     read = _with_values(entries.select("entry_id", "article_id", "score"))
-    valid_id = "IF(value IS NULL, NULL, entry_id)"
     measures = (
-        f"max({valid_id}) AS newest_id",
-        f"float(max_by(value, {valid_id})) AS {SCORE_COLUMN}",
+        f"max({_VALID_ID}) AS newest_id",
+        f"float(max_by(value, {_VALID_ID})) AS {SCORE_COLUMN}",
         "count(*) AS entries",
         "count_if(value IS NULL) AS unreadable",
     )
@@ -63,9 +65,9 @@ def match_entries(entries: DataFrame, register: DataFrame) -> MatchedEntries:
     matched = stage(per_article.join(known, "article_id", "left"), "matched")
 
     scores = matched.where("fact_id IS NOT NULL AND newest_id IS NOT NULL")
-    troubled = matched.where("fact_id IS NULL OR unreadable > 0")
+    troubled = matched.where("fact_id IS NULL OR unreadable > 0").drop("newest_id", SCORE_COLUMN)
     rejects = (
-        join_back(read, troubled.select("article_id", "fact_id", "entries"), ["article_id"], "entries")
+        join_back(read, troubled, ["article_id"], "entries")
         .where("fact_id IS NULL OR value IS NULL")
         .selectExpr(
             "entry_id",

@@ -10,7 +10,21 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.operators.sizing import BROADCAST_SETTING
 from presslake.sources.dataset import SCHEMAS, table_path
+from presslake.sources.store import TableStore
+
+# Makes every size check fail, so that small tables take the paths meant for large ones.
+NOTHING_IS_SMALL = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stopped(Exception):
+    """Raised where a test has a job stop."""
+
+
+def stop(*_args, **_kwargs) -> None:
+    """Stands in for the step at which a job stops."""
+    raise Stopped
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -29,6 +43,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def contents(store: TableStore) -> dict[str, list[tuple]]:
+    """The rows of all tables of a store."""
+    return {name: rows_of(store.read(name)) for name in store.snapshot().table_names()}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal in any order, with floats equal up to the order in which they were summed."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -52,14 +71,17 @@ def physical_plan(df: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

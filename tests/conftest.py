@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder("presslake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -42,8 +43,18 @@ def small_data(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory) -> str:
-    return made_up.write_dataset(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
+def awkward_tables() -> dict[str, list]:
+    return made_up.awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory, awkward_tables) -> str:
+    return made_up.write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return made_up.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

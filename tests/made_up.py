@@ -1,4 +1,4 @@
-"""Builders for small inputs. All people, places and texts, sound or broken, are made up for tests."""
+"""Small inputs. All people, places and texts, sound or broken, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -23,7 +23,12 @@ LISTS = {
     "news_desks": [(7, "Cars"), (3, "Bars"), (9, "Statehouse"), (4, "Athletics"), (5, "Café")],
     "section_names": [(2, "World"), (1, "Words"), (5, " Arts & Leisure ")],
 }
-STATES = [("Orvessa", True), ("Péravel", True), ("District of Averlane", True), ("North Eskary", False)]
+STATES = [
+    ("Orvessa", True),
+    ("Péravel", True),
+    ("District of Averlane", True),
+    ("North Eskary", False),
+]
 LEXICON = [
     ("good", 3),
     ("bad", -3),
@@ -36,7 +41,14 @@ LEXICON = [
     ("can't", -1),
     ("Loud", -5),
 ]
-WEIGHTS = [("[PAD]", -0.5), ("[UNK]", -1.25), ("good", 31.0), ("bad", -29.0), ("harbor", 0.75), ("win", 400.0)]
+WEIGHTS = [
+    ("[PAD]", -0.5),
+    ("[UNK]", -1.25),
+    ("good", 31.0),
+    ("bad", -29.0),
+    ("harbor", 0.75),
+    ("win", 400.0),
+]
 
 TEXTS = [
     None,
@@ -67,7 +79,17 @@ PEOPLE = [
     "",
     None,
 ]
-PLACES = ["Orvessa", "ORVESSA", "péravel", "District Of Averlane", "North Eskary", " Orvessa", "Eskary (Orv)", "", None]
+PLACES = [
+    "Orvessa",
+    "ORVESSA",
+    "péravel",
+    "District Of Averlane",
+    "North Eskary",
+    " Orvessa",
+    "Eskary (Orv)",
+    "",
+    None,
+]
 DATES = [
     "2012-01-01T23:58:00-0800",
     "2016-12-31T00:01:00+0900",
@@ -82,11 +104,16 @@ DATES = [
     None,
 ]
 PRINT_PAGES = ["1", "1", "07", " 8 ", "25A", "2.5", "7.", "A25", "15-7", "NaN", "1\n", "", None, None]
-DESKS = ["Statehouse", "statehouse", "Athletics", "Athletics Desk", "Jars", "Cafe", "Cafè", " ", "", "None", None]
-SCORES = ["0.25", "0.75", "0.1", "1.", "0.", "3.e-05", ".5", "nan", "0,5", "1.5", "-1.", "1f", "", None]
+BLANKS = ["", "None", None]
+DESKS = ["Statehouse", "statehouse", "Athletics", "Athletics Desk", "Jars", "Cafe", "Cafè", " "]
+VALID_SCORES = ["0.25", "0.75", "0.1", "1.", "0.", "3.e-05", ".5"]
+SCORES = [*VALID_SCORES, "nan", "0,5", "1.5", "-1.", "1f", "", None]
+PAPER = "The Velmar Courier"
 
 
-def keyword(kind: str | None, value: str | None, rank: int | None = 1, major: str | None = "N") -> dict:
+def keyword(
+    kind: str | None, value: str | None, rank: int | None = 1, major: str | None = "N"
+) -> dict:
     return {"name": kind, "value": value, "rank": rank, "major": major}
 
 
@@ -99,10 +126,12 @@ def hit(article_id: str, headline: str | None = "A headline", **fields) -> dict:
 
 
 def body(*hits: object) -> str:
-    return json.dumps({"status": "OK", "response": {"docs": list(hits), "meta": {"hits": len(hits)}}})
+    return json.dumps({"status": "OK", "response": {"docs": hits, "meta": {"hits": len(hits)}}})
 
 
-def page(response_id: int, text: str | None, state: str = "ORVESSA", page_no: int = 0, second: float = 0) -> tuple:
+def page(
+    response_id: int, text: str | None, state: str = "ORVESSA", page_no: int = 0, second: float = 0
+) -> tuple:
     return response_id, state, page_no, START + timedelta(seconds=second), text
 
 
@@ -137,7 +166,8 @@ def awkward_tables() -> dict[str, list]:
     crowd = [keyword("persons", f"Crowd{i}, Member", i % 7) for i in range(1003)]
     articles[1]["keywords"] = crowd + [keyword("glocations", "Orvessa")]
     articles[2]["keywords"] = crowd[950:] + [keyword("persons", "Orm, Tavi")]
-    articles[3]["keywords"] = [keyword("subject", f"T{i}") for i in range(999)] + [keyword("glocations", "Orvessa", 2)]
+    topics = [keyword("subject", f"T{i}") for i in range(999)]
+    articles[3]["keywords"] = topics + [keyword("glocations", "Orvessa", 2)]
     articles[4]["byline"] = {"person": [{"lastname": f"L{i}", "rank": -i} for i in range(1001)]}
     articles[5]["byline"] = {"person": [{"role": "r" * 256}]}
     articles[6]["keywords"] = [keyword("creative_works", "é" * 256), keyword("subject", "é" * 255)]
@@ -153,7 +183,9 @@ def awkward_tables() -> dict[str, list]:
         "headline_scores": entries + entries[::9],
         "search_pages": _awkward_pages(rng, articles),
         "raw_headlines": [(i, rng.choice(days), rng.choice(TEXTS)) for i in range(-3, 120)],
-        "labelled_headlines": [(i, rng.choice(days), rng.choice(TEXTS), rng.choice([0, 1, 1, -1])) for i in range(120)],
+        "labelled_headlines": [
+            (i, rng.choice(days), rng.choice(TEXTS), rng.choice([0, 1, 1, -1])) for i in range(120)
+        ],
     }
 
 
@@ -167,8 +199,10 @@ def _awkward_article(rng: random.Random, article_id: str) -> dict:
         "Persons": PEOPLE,
         None: ["glocations"],
     }
-    kinds = [pick([*values, "glocations", "glocations", "persons"]) for _ in range(rng.randrange(9))]
-    keywords = [keyword(k, pick(values[k]), pick([1, 1, 2, 9, None, 2**40]), pick(["Y", "y", "N", None])) for k in kinds]
+    weighted_kinds = [*values, "glocations", "glocations", "persons"]
+    kinds = [pick(weighted_kinds) for _ in range(rng.randrange(9))]
+    ranks, flags = [1, 1, 2, 9, None, 2**40], ["Y", "y", "N", None]
+    keywords = [keyword(kind, pick(values[kind]), pick(ranks), pick(flags)) for kind in kinds]
     authors = [
         {
             "firstname": pick(["Ilse", "ilse", "éva", "", None]),
@@ -185,17 +219,20 @@ def _awkward_article(rng: random.Random, article_id: str) -> dict:
         "web_url": pick([None, f"https://paper.example/{article_id}", "https://paper.example/"]),
         "abstract": pick(TEXTS),
         "lead_paragraph": pick(TEXTS),
-        "source": pick(["The Velmar Courier"] * 4 + ["THE VELMAR COURIER", "The Velmar Courier ", "Wire", "", None]),
+        "source": pick([PAPER] * 4 + [PAPER.upper(), f"{PAPER} ", "Wire", "", None]),
         "print_page": pick(PRINT_PAGES),
         "print_section": pick(["A", "a", "1", "B", "Sunday", "ééééé", "", None]),
         "pub_date": pick(DATES),
         "document_type": pick(["article", "article", "Article", "multimedia", None]),
-        "news_desk": pick(DESKS),
+        "news_desk": pick(DESKS + BLANKS),
         "section_name": pick(["World", "Words", "Word", "Worlds", "Arts", "None", "", None]),
         "type_of_material": pick(["News", "news", "Op-Ed", "", None]),
         "word_count": pick([0, 1800, 2**31 - 1, 2**31, -(2**31) - 1, None]),
         "headline": pick([None] + [{"main": pick(TEXTS)}] * 9),
-        "byline": pick([None, {"person": None}] + [{"original": pick(["By A. Ferry", None]), "person": authors}] * 6),
+        "byline": pick(
+            [None, {"person": None}]
+            + [{"original": pick(["By A. Ferry", None]), "person": authors}] * 6
+        ),
         "keywords": pick([None, [*keywords, None]] + [keywords] * 8),
     }
 
@@ -207,6 +244,10 @@ def _awkward_pages(rng: random.Random, articles: list[dict]) -> list[tuple]:
             fields["print_page"] = 1
         return {"_id": rng.choice(["press://article/", "x/y/", ""]) + row["article_id"], **fields}
 
+    def some_second() -> float:
+        return rng.choice([60 * rng.randrange(14), rng.random() * 9000])
+
+    null_placement = {"print_page": None, "print_section": None}
     broken = [
         None,
         "",
@@ -221,14 +262,15 @@ def _awkward_pages(rng: random.Random, articles: list[dict]) -> list[tuple]:
         body(hit("cut"))[:-2],
         body(hit("trailed")) + " and more",
         body(hit("twice")) + "," + body(),
-        body({"_id": None}, {"_id": ""}, {"_id": "press://article/"}, {}, None, 7, hit("after-junk")),
-        body(hit("mistyped", word_count="many", keywords="none", byline=[], print_page=None, print_section=None)),
+        body({"_id": None}, {"_id": ""}, {"_id": "press://article/"}, {}, None, 7, hit("last")),
+        body(hit("mistyped", word_count="many", keywords="none", byline=[], **null_placement)),
     ]
     bodies = [body(*(as_hit(row, exact=True) for row in articles[:7])), *broken]
-    bodies += [body(*(as_hit(rng.choice(articles[7:] + articles[7:8] * 60)) for _ in range(8))) for _ in range(60)]
+    one_hot = articles[7:] + articles[7:8] * 60
+    bodies += [body(*(as_hit(rng.choice(one_hot)) for _ in range(8))) for _ in range(60)]
     states = ["ORVESSA", "ORVESSA", "PÉRAVEL", "NORTH ESKARY", "orvessa", "_A/B 100%+."]
     pages = [
-        page(7 * i + 3, text, rng.choice(states), rng.randrange(11), rng.choice([60 * rng.randrange(14), rng.random() * 9000]))
+        page(7 * i + 3, text, rng.choice(states), rng.randrange(11), some_second())
         for i, text in enumerate(bodies)
     ]
     pages += [page(9000 + n, body(), "WHOLE", n, 120 * n) for n in range(10)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from presslake.registry import all_queries
+from presslake.sentiment.history import PASSES
 from presslake.specs import load_specs
-from tests.checks import assert_matches_sql, settings
+from tests.checks import NOTHING_IS_SMALL, assert_matches_sql, physical_plan, settings
 
 SPECS = load_specs()
 QUERIES = all_queries()
@@ -18,17 +19,26 @@ def test_every_spec_belongs_to_a_query():
 
 @pytest.mark.parametrize("name", SPECS)
 def test_on_realistic_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), SPECS[name], small_data)
+    result = QUERIES[name](spark, small_data)
+    assert_matches_sql(result, SPECS[name], small_data)
+    plan = physical_plan(result)
+    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", SPECS)
 def test_on_awkward_tables(spark, awkward_data, name):
-    """Other partitioning, no automatic broadcasts, and a zone whose clocks jump during the calls."""
-    unfriendly = {
+    """Other partitioning, no broadcasts, and a zone whose clocks jump during the calls."""
+    unfriendly = NOTHING_IS_SMALL | {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     with settings(spark, unfriendly):
         assert_matches_sql(QUERIES[name](spark, awkward_data), SPECS[name], awkward_data)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SPECS)))
+def test_a_query_without_sql_survives_empty_tables(spark, empty_data, name):
+    """Only the passes, and the two reserved entries of a vocabulary, exist without any input."""
+    expected = {"training_history": PASSES, "fit_token_weights": 2}.get(name, 0)
+    assert len(QUERIES[name](spark, empty_data).collect()) == expected
