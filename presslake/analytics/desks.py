@@ -25,7 +25,9 @@ _SMOOTHING = 0.05
 _METADATA_WEIGHT = 3
 
 
-def predict_desks(articles: DataFrame, news_desks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_desks(
+    articles: DataFrame, news_desks: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A ``predicted_desk`` for articles whose desk is missing or exactly a controlled name.
 
     Multinomial naive Bayes learns from four fifths of the known ones in one aggregation, however
@@ -50,7 +52,7 @@ def predict_desks(articles: DataFrame, news_desks: DataFrame, seed: int = DEFAUL
 
 
 def _known_or_missing(articles: DataFrame, news_desks: DataFrame) -> DataFrame:
-    """The articles whose ``known_desk`` is null or a controlled name. Misspelled ones are left out."""
+    """The articles whose ``known_desk`` is null or a controlled name, not a misspelling."""
     names = news_desks.selectExpr("news_desk AS known_desk", "true AS controlled").distinct()
     return (
         articles.withColumn("known_desk", unless_blank(F.col("news_desk")))

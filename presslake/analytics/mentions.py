@@ -29,7 +29,8 @@ def state_mentions(articles: DataFrame, states: DataFrame, *carried: Column | st
 def explode_states(rows: DataFrame, states: DataFrame) -> DataFrame:
     """:func:`state_mentions` for rows that have their place keywords as the array ``places``."""
     # A plain explode would infer a filter that computes the array a second time.
-    return match_states(rows.selectExpr("* EXCEPT (places)", "explode_outer(places) AS place"), states)
+    places = rows.selectExpr("* EXCEPT (places)", "explode_outer(places) AS place")
+    return match_states(places, states)
 
 
 def match_states(rows: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:

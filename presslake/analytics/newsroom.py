@@ -47,7 +47,9 @@ def sections_and_types(
     spellings = ControlledVocabulary(section_names).match(spellings, "section_name", "section")
     spellings = ControlledVocabulary(article_types).match(spellings, "type_of_material", "type")
     named = spellings.selectExpr(
-        "coalesce(section.name, '(none)') AS section", "coalesce(type.name, '(none)') AS type", *TALLY
+        "coalesce(section.name, '(none)') AS section",
+        "coalesce(type.name, '(none)') AS type",
+        *TALLY,
     )
     # A rollup of nothing has no rows, so an empty tally keeps the total of an empty archive.
     nothing = articles.sparkSession.sql("SELECT 0L AS mentions, 0L AS scored")

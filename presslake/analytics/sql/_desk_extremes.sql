@@ -5,7 +5,8 @@ qualified_desks AS (
 ),
 desk_extremes AS (
     SELECT side, (row_number() OVER (
-               PARTITION BY side ORDER BY round(direction * avg_score, 12), news_desk))::INT AS position,
+               PARTITION BY side ORDER BY round(direction * avg_score, 12), news_desk))::INT
+                   AS position,
            news_desk, mentions, avg_score
     FROM qualified_desks, (VALUES ('positive', -1), ('negative', 1)) sides(side, direction)
     QUALIFY position <= 5

@@ -5,7 +5,8 @@ signed AS (
                      nullif(upper(person.lastname), ''), nullif(person.qualifier, '')) AS author
     FROM (SELECT article_id, pub_date, unnest(byline.person) AS person FROM articles)
 )
-SELECT author, count(*) AS articles, min(day) AS first_date, max(day) AS last_date, avg(score) AS avg_score
+SELECT author, count(*) AS articles, min(day) AS first_date, max(day) AS last_date,
+       avg(score) AS avg_score
 FROM signed LEFT JOIN scores USING (article_id)
 WHERE author <> ''
 GROUP BY ALL

@@ -7,6 +7,7 @@ placed AS (
     FROM articles LEFT JOIN scores USING (article_id)
 )
 SELECT publication_year, placement, count(*) AS articles,
-       count(*) / sum(count(*)) OVER (PARTITION BY publication_year) AS share, avg(score) AS avg_score
+       count(*) / sum(count(*)) OVER (PARTITION BY publication_year) AS share,
+       avg(score) AS avg_score
 FROM placed WHERE publication_year IS NOT NULL
 GROUP BY publication_year, placement

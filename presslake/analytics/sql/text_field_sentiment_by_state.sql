@@ -1,7 +1,8 @@
 WITH ${state_mentions},
 texts AS (
     SELECT field || ':' || article_id AS id, *
-    FROM (UNPIVOT (SELECT article_id, headline.main AS headline, abstract, lead_paragraph FROM articles)
+    FROM (UNPIVOT (SELECT article_id, headline.main AS headline, abstract, lead_paragraph
+          FROM articles)
           ON headline, abstract, lead_paragraph INTO NAME field VALUE text)
     WHERE text <> ''
 ),

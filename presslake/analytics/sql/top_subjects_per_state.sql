@@ -5,7 +5,8 @@ together AS (
     WHERE kind IN ('persons', 'organizations', 'subject') AND value <> ''
 )
 SELECT state_name, kind,
-       (row_number() OVER (PARTITION BY state_name, kind ORDER BY count(*) DESC, subject))::INT AS position,
+       (row_number() OVER (PARTITION BY state_name, kind ORDER BY count(*) DESC, subject))::INT
+           AS position,
        subject, count(*) AS articles, avg(score) AS avg_score
 FROM together LEFT JOIN scores USING (article_id)
 GROUP BY state_name, kind, subject

@@ -45,10 +45,11 @@ def sentiment_bias(articles: DataFrame, entries: DataFrame, states: DataFrame) -
     state and of all articles, so one pass serves every state.
     """
     # Every article also counts in slot 0 under a null place, which stands for the total.
+    with_total = "array_prepend(coalesce(places, array()), NULL)"
     rows = (
         articles.select("article_id", distinct_subjects(PLACES).alias("places"))
         .join(latest_scores(entries), "article_id")
-        .selectExpr("score", "posexplode(array_prepend(nvl(places, array()), NULL)) AS (slot, place)")
+        .selectExpr("score", f"posexplode({with_total}) AS (slot, place)")
     )
     moments = """struct(double(count(*)) AS n, avg(score) AS mean,
         IF(min(score) = max(score), 0, var_pop(score) * count(*)) AS scatter) AS own"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,10 @@ from presslake.functions.keywords import (
     PERSONS,
     PLACES,
     SUBJECT_IDS,
+    TAG_PARTS,
     TOPICS,
-    distinct_kinds_and_subjects,
     distinct_subjects,
+    distinct_tags,
     keyword_rows,
     keywords_of,
 )
@@ -64,14 +63,15 @@ def top_subjects_per_state(
     listed = articles.select(
         "article_id",
         distinct_subjects(PLACES).alias("places"),
-        distinct_kinds_and_subjects(*STATE_KINDS).alias("subjects"),
+        distinct_tags(*STATE_KINDS).alias("tags"),
     )
     counts = (
         with_scores(explode_states(listed, states), entries)
-        .selectExpr("state_name", "inline_outer(subjects)", "score")
-        .where("kind IS NOT NULL")
-        .groupBy("state_name", "kind", "subject")
+        .selectExpr("state_name", "explode_outer(tags) AS tag", "score")
+        .where("tag IS NOT NULL")
+        .groupBy("state_name", "tag")
         .agg(F.expr("count(*) AS articles"), F.expr("avg(score) AS avg_score"))
+        .selectExpr("*", *TAG_PARTS)
     )
     ranked = top_k(counts, k, [F.desc("articles"), "subject"], per=["state_name", "kind"])
     return ranked.select("state_name", "kind", "position", "subject", "articles", "avg_score")
@@ -83,14 +83,12 @@ def distinct_subjects_per_state(articles: DataFrame, states: DataFrame) -> DataF
     Only sketches are shuffled. The articles are still counted exactly: each on its first keyword
     of a kind, and for ``(all)`` under its first state alone.
     """
-    keys = collect_bounded(states.selectExpr("upper(state_name)"), _MAX_STATES, "the list of states")
-    known = F.from_json(F.lit(json.dumps([row[0] for row in keys])), "ARRAY<STRING>")
+    names = collect_bounded(states.selectExpr("upper(state_name)"), _MAX_STATES, "the state list")
+    known = [name for (name,) in names]
+    named_states = F.filter(distinct_subjects(PLACES), lambda place: place.isin(known))
     firsts = ", ".join(f"array_position(keywords.name, '{kind}') - 1" for kind in STATE_KINDS)
     rows = (
-        articles.select(
-            F.filter(distinct_subjects(PLACES), lambda p: F.array_contains(known, p)).alias("states"),
-            keywords_of(*STATE_KINDS).alias("keywords"),
-        )
+        articles.select(named_states.alias("states"), keywords_of(*STATE_KINDS).alias("keywords"))
         .selectExpr("*", f"array({firsts}) AS firsts")
         .selectExpr("keywords", "firsts", "posexplode_outer(states) AS (state_no, place)")
         .where("place IS NOT NULL")
@@ -129,22 +127,17 @@ def frequent_keywords(articles: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     """
     counters, most = round(_COUNTERS_PER_SHARE / share), round(2 / share)
     items = keyword_rows(articles, list(SUBJECT_IDS)).selectExpr(
-        "concat(kind, ':', upper(value)) AS item", LANE
+        "concat(kind, ':', upper(value)) AS tag", LANE
     )
     # Spark cannot combine no sketches at all. Under a constant key it is never asked to.
     merged = (
         items.groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS s"), F.expr("count(*) AS n"))
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters}) AS s"), F.expr("count(*) AS n"))
         .groupBy(F.lit("all lanes"))
         .agg(F.expr(f"approx_top_k_combine(s, {counters}) AS sketch"), F.expr("sum(n) AS total"))
     )
     return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
-        .where(f"count >= {0.75 * share!r}D * total")
-        .selectExpr(
-            "substring_index(item, ':', 1) AS kind",
-            "substring(item, instr(item, ':') + 1) AS subject",
-            "count AS mentions",
-            "total",
-        )
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most})) AS (tag, n)")
+        .where(f"n >= {0.75 * share!r}D * total")
+        .selectExpr(*TAG_PARTS, "n AS mentions", "total")
     )

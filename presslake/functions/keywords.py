@@ -24,6 +24,12 @@ SUBJECT_IDS = {PERSONS: 1, ORGANIZATIONS: 2, PLACES: 3, TOPICS: 4}
 OTHER_KINDS = (ORGANIZATIONS, PLACES, TOPICS)
 ALL_KINDS = (*SUBJECT_IDS, CREATIVE_WORKS)
 
+# The two parts of the column ``tag``, as :func:`distinct_tags` makes it.
+TAG_PARTS = (
+    "substring_index(tag, ':', 1) AS kind",
+    "substring(tag, instr(tag, ':') + 1) AS subject",
+)
+
 
 def kind_list(*kinds: str) -> str:
     """The kinds as the list of an SQL ``IN``. Raises ``ValueError`` for an unknown kind."""
@@ -65,10 +71,13 @@ def distinct_subjects(kind: str) -> Column:
     return F.expr(f"array_distinct(transform({_non_empty(kind)}, k -> upper(k.value)))")
 
 
-def distinct_kinds_and_subjects(*kinds: str) -> Column:
-    """:func:`distinct_subjects` for several kinds, as ``(kind, subject)`` structs."""
-    pair = "struct(k.name AS kind, upper(k.value) AS subject)"
-    return F.expr(f"array_distinct(transform({_non_empty(*kinds)}, k -> {pair}))")
+def distinct_tags(*kinds: str) -> Column:
+    """:func:`distinct_subjects` for several kinds, each as a *tag*: ``<kind>:<subject>``.
+
+    Spark finds the distinct strings of an array by hashing, but structs by comparing all pairs.
+    """
+    tag = "concat(k.name, ':', upper(k.value))"
+    return F.expr(f"array_distinct(transform({_non_empty(*kinds)}, k -> {tag}))")
 
 
 def _non_empty(*kinds: str) -> str:

@@ -1,11 +1,13 @@
 -- Splits the column raw_name of the relation people.
 given_names AS (
     SELECT *, regexp_extract_all(
-        regexp_replace(string_split(upper(raw_name), ',')[-1], '[^A-Z ]', '', 'g'), '[A-Z]+') AS tail
+        regexp_replace(string_split(upper(raw_name), ',')[-1], '[^A-Z ]', '', 'g'),
+        '[A-Z]+') AS tail
     FROM people
 ),
 qualified_names AS (
-    SELECT *, CASE WHEN tail[-1] IN ('JR', 'SR', 'II', 'III', 'IV', 'V') THEN tail[-1] END AS qualifier,
+    SELECT *, CASE WHEN tail[-1] IN ('JR', 'SR', 'II', 'III', 'IV', 'V')
+           THEN tail[-1] END AS qualifier,
            CASE WHEN qualifier IS NULL THEN tail ELSE tail[:-2] END AS given
     FROM given_names
 ),

@@ -1,4 +1,4 @@
-"""The two ways in which text is cut up.
+"""The two ways in which text is cut up, and finding words without cutting it.
 
 *Words* serve the lexicon and the search: runs of letters and digits, so ``budget-cut`` is two.
 *Tokens* serve the sentiment model: punctuation is deleted, so ``budget-cut`` is one.
@@ -9,49 +9,49 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+_INSIDE, _OUTSIDE = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+WORD_PATTERN = f"{_INSIDE}+"
+
+# Java looks behind by whole characters only if the pattern has a letter beyond 16 bits itself.
+_INSIDE_BEHIND = "[\\p{L}\\p{N}\N{MATHEMATICAL BOLD SMALL A}]"
 
 
 def words(text: Column) -> Column:
     """Maximal runs of Unicode letters and digits of the lower-cased text; null for null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    return _find_all(text, WORD_PATTERN)
 
 
 def query_words(query: str) -> list[str]:
     """The words of a search query, cut as :func:`words` cuts the texts that it is matched to."""
-    return re.findall(r"[^\W_]+", query.lower())
-
-
-def has_all_words(text: Column, wanted: Sequence[str]) -> Column:
-    """Whether every one of the lower-case ``wanted`` is a whole word of the text; never null."""
-    missing = F.array_except(F.array(*map(F.lit, wanted)), words(text))
-    return may_have_words(text, [wanted]) & (F.size(missing) == 0)
+    found = re.findall(r"[^\W_]+", query.lower())
+    if not found:
+        raise ValueError(f"there is no word to search for in {query!r}")
+    return found
 
 
 def has_phrase(text: Column, wanted: Sequence[str]) -> Column:
-    """Whether the lower-case ``wanted`` are consecutive words of the text; never null."""
-    spaced = F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
-    return may_have_words(text, [wanted]) & spaced.contains(f" {' '.join(wanted)} ")
+    """Whether these :func:`query_words` are consecutive words of the text."""
+    return F.rlike(F.lower(text), F.lit(_whole_words(*wanted)))
 
 
-def may_have_words(text: Column, alternatives: Sequence[Sequence[str]]) -> Column:
-    """Whether all words of some alternative occur in the text, if only inside other words.
+def has_all_words(text: Column, wanted: Sequence[str]) -> Column:
+    """Whether each of these :func:`query_words` is a whole word of the text."""
+    return reduce(and_, (has_phrase(text, [word]) for word in wanted))
 
-    This costs far less than cutting the text into words and rules out most texts.
-    """
-    if not alternatives or not all(alternatives):
-        raise ValueError("a search needs at least one word")
 
-    def test(lowered: Column) -> Column:
-        return reduce(or_, (reduce(and_, map(lowered.contains, each)) for each in alternatives))
+def count_word(text: Column, word: str) -> Column:
+    """How often one of the :func:`query_words` is a whole word of the text."""
+    return F.array_size(_find_all(text, _whole_words(word)))
+
 
-    # The one-element array has the text lower-cased once and not once per word.
-    return F.coalesce(F.exists(F.array(F.lower(text)), test), F.lit(False))
+def words_starting_with(text: Column, prefix: str) -> Column:
+    """The words of the text that begin with one of the :func:`query_words`, from the left."""
+    return _find_all(text, f"{_word_start(prefix)}{_INSIDE}*")
 
 
 def tokens(text: Column) -> Column:
@@ -71,7 +71,20 @@ def leading_tokens(text: Column, count: int) -> Column:
 
 def space_separated_pieces(text: Column) -> Column:
     """The number of spaces plus one, which is how the fact table measures a headline."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
+    return F.array_size(F.split(text, " "))
+
+
+def _find_all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+
+
+def _word_start(letters: str) -> str:
+    """The letters come first in the pattern, so that Java can skip from one match to the next."""
+    return f"{letters}(?<!{_INSIDE_BEHIND}{letters})"
+
+
+def _whole_words(first: str, *following: str) -> str:
+    return f"{_OUTSIDE}+".join([_word_start(first), *following]) + f"(?!{_INSIDE})"
 
 
 def _without_punctuation(text: Column) -> Column:

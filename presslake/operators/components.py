@@ -41,8 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     edges, remaining = _simplify(edges)
     while remaining:
-        renamings.append(stage(_lowest_reachable(edges, len(renamings)), "renaming"))
-        edges, remaining = _simplify(_rename(_rename(edges, "a", renamings[-1]), "b", renamings[-1]))
+        renaming = stage(_lowest_reachable(edges, len(renamings)), "renaming")
+        renamings.append(renaming)
+        edges, remaining = _simplify(_rename(_rename(edges, "a", renaming), "b", renaming))
     if not renamings:
         return edges.toDF("node", "component")
     labels = renamings.pop()

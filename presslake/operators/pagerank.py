@@ -31,7 +31,7 @@ _BROADCAST_PASSES_PER_STAGE = 5
 
 
 def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``rank`` of each ``member`` with a link, within the relative ``tolerance`` of the truth."""
+    """The ``rank`` of each ``member`` with a link, each within the relative ``tolerance``."""
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     seats = groups.seats().where("size > 1")

@@ -39,7 +39,8 @@ def key_report(keys: Iterable[Key]) -> DataFrame:
     keys = list(keys)
 
     def values(key: Key) -> DataFrame:
-        named = key.rows.select(F.lit(key.table), F.lit(key.column), F.expr(f"string({key.column})"))
+        as_text = F.expr(f"string({key.column})")
+        named = key.rows.select(F.lit(key.table), F.lit(key.column), as_text)
         return named.toDF("table_name", "key_column", "value")
 
     copies = reduce(DataFrame.union, map(values, keys)).groupBy("table_name", "key_column", "value")

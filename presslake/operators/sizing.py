@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 # Spark cuts files into splits of at least 4 MB, so below 2 MB per core half of the cores idle.
 _FEW_SPLITS_BYTES_PER_CORE = 2 << 20
 _WORTH_SPREADING_BYTES = 1 << 20
+_MAX_SPREAD_TASKS = 32
+_PACKED_BYTES_PER_TASK = 32 << 20
 
 
 class TooManyRows(ValueError):
@@ -38,20 +41,28 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def has_few_splits(df: DataFrame) -> bool:
-    """Whether ``df`` reads so little that Spark would leave most cores without a task."""
-    return _input_bytes(df) < cores(df.sparkSession) * _FEW_SPLITS_BYTES_PER_CORE
+def tasks_for_small_input(df: DataFrame) -> int | None:
+    """The tasks to use if ``df`` reads only a few megabytes, for which Spark uses too few."""
+    tasks = min(cores(df.sparkSession), _MAX_SPREAD_TASKS)
+    return tasks if _input_bytes(df) < tasks * _FEW_SPLITS_BYTES_PER_CORE else None
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share an input of a few megabytes among all cores before costly work on each row.
+    """Share an input of a few megabytes among the cores before costly work on each row.
 
     A large input has enough splits of its own and is returned as it is, and so is one that is
     too small to be worth a shuffle.
     """
-    if not df.isStreaming and has_few_splits(df) and _input_bytes(df) >= _WORTH_SPREADING_BYTES:
-        return df.repartition(cores(df.sparkSession))
-    return df
+    if df.isStreaming or _input_bytes(df) < _WORTH_SPREADING_BYTES:
+        return df
+    tasks = tasks_for_small_input(df)
+    return df.repartition(tasks) if tasks else df
+
+
+def pack(files: DataFrame) -> DataFrame:
+    """Give each task of a scan many tiny files. By itself Spark packs no more than 32 together."""
+    tasks = math.ceil(_input_bytes(files) / _PACKED_BYTES_PER_TASK)
+    return files.coalesce(max(tasks, cores(files.sparkSession)))
 
 
 def cores(spark: SparkSession) -> int:

@@ -16,7 +16,8 @@ people AS (
     WHERE child_table = 'subject_people' AND raw_name <> ''
 ),
 ${top_people}
-SELECT 'overall' AS section, 'all' AS name, count(*) AS row_count, avg(score) AS avg_score FROM fact_scores
+SELECT 'overall' AS section, 'all' AS name, count(*) AS row_count, avg(score) AS avg_score
+FROM fact_scores
 UNION ALL SELECT 'state', state_name, count(*), avg(score) FROM state_mentions GROUP BY state_name
 UNION ALL SELECT side || '_desk', news_desk, mentions, avg_score FROM desk_extremes
 UNION ALL SELECT 'person', full_name, mentions, avg_score FROM top_people

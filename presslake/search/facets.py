@@ -27,7 +27,7 @@ TERMS_PER_FACET = 5
 def facet_counts(
     articles: DataFrame, facets: Sequence[str] = FACETS, k: int = TERMS_PER_FACET
 ) -> DataFrame:
-    """The ``k`` commonest raw terms of each facet, with its ``missing``, ``total`` and ``other``."""
+    """The ``k`` commonest raw terms per facet, with its ``missing``, ``total`` and ``other``."""
     terms = _terms(articles, facets).groupBy("facet", "term")
     return _top_terms(terms.agg(F.expr("count(*) AS term_count")), ["facet"], k)
 

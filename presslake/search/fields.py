@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from presslake.functions import keywords
 from presslake.functions.fields import publication_date
 from presslake.functions.keywords import ALL_KINDS
-from presslake.functions.text import has_all_words, has_phrase, may_have_words, query_words, words
+from presslake.functions.text import has_all_words, has_phrase, query_words, words_starting_with
 
 # What a search without a field looks at.
 DEFAULT_FIELD = "text"
@@ -138,7 +138,4 @@ def _ordered_value(field: str, given: date | int | str) -> date | int:
 
 
 def _has_prefixes(text: Column, prefixes: list[str]) -> Column:
-    def begins_a_word(prefix: str) -> Column:
-        return F.exists(words(text), lambda word: word.startswith(prefix))
-
-    return reduce(and_, map(begins_a_word, prefixes), may_have_words(text, [prefixes]))
+    return reduce(and_, (F.size(words_starting_with(text, prefix)) > 0 for prefix in prefixes))

@@ -7,53 +7,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.text import has_all_words, may_have_words, query_words, words
+from presslake.functions.text import count_word, has_all_words, query_words, words_starting_with
 from presslake.search import fields
 
 
 def find_all_words(articles: DataFrame, queries: Sequence[str]) -> DataFrame:
     """Per query, the articles whose headline, text and byline together have all of its words."""
-    wanted = {query: query_words(query) for query in queries}
-    in_any_query = sorted({word for needed in wanted.values() for word in needed})
-    text = fields.value_of(fields.DEFAULT_FIELD)
-    candidates = articles.where(may_have_words(text, list(wanted.values()))).select(
-        "article_id",
-        F.filter(words(text), lambda word: word.isin(in_any_query)).alias("found"),
-        words(F.col("headline.main")).alias("headline_words"),
-    )
-
-    def outcome(query: str, needed: list[str]) -> Column:
-        def complete(found: str) -> Column:
-            return F.array_size(F.array_except(F.lit(needed), found)).eqNullSafe(0)
+    text, headline = fields.value_of(fields.DEFAULT_FIELD), F.expr("coalesce(headline.main, '')")
 
+    def matching(query: str) -> Column:
+        needed = sorted(set(query_words(query)))
         details = F.struct(
             F.lit(query).alias("query"),
-            F.size(F.filter("found", lambda word: word.isin(needed))).alias("occurrences"),
-            complete("headline_words").alias("in_headline"),
+            sum(count_word(text, word) for word in needed).alias("occurrences"),
+            has_all_words(headline, needed).alias("in_headline"),
         )
-        return F.when(complete("found"), details)
+        return F.when(has_all_words(text, needed), details)
 
-    outcomes = F.array_compact(F.array(*(outcome(*item) for item in wanted.items())))
-    matched = candidates.select("article_id", F.inline(outcomes))
-    return matched.select("query", "article_id", "occurrences", "in_headline")
+    outcomes = _per_search(articles, [matching(query) for query in queries])
+    found = outcomes.where("query IS NOT NULL")
+    return found.select("query", "article_id", "occurrences", "in_headline")
 
 
 def find_headline_prefixes(articles: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Per prefix, the articles with a headline word that begins with it."""
 
     def matching(prefix: str) -> Column:
-        found = F.filter("words", lambda word: word.startswith(prefix.lower()))
+        (letters,) = query_words(prefix)
+        found = words_starting_with(F.col("headline.main"), letters)
         return F.struct(F.lit(prefix).alias("prefix"), found.alias("found"))
 
-    headline = F.col("headline.main")
+    outcomes = _per_search(articles, [matching(prefix) for prefix in prefixes])
     details = ("size(found) AS matching_words", "found[0] AS first_word")
-    return (
-        articles.where(may_have_words(headline, [[prefix.lower()] for prefix in prefixes]))
-        .select("article_id", words(headline).alias("words"))
-        .select("article_id", F.inline(F.array(*map(matching, prefixes))))
-        .where("size(found) > 0")
-        .selectExpr("prefix", "article_id", *details)
-    )
+    return outcomes.where("size(found) > 0").selectExpr("prefix", "article_id", *details)
 
 
 def find_values_containing(articles: DataFrame, filters: Mapping[str, str]) -> DataFrame:
@@ -64,10 +50,12 @@ def find_values_containing(articles: DataFrame, filters: Mapping[str, str]) -> D
         found = F.filter(fields.values_of(field), lambda value: has_all_words(value, needed))
         return F.struct(F.lit(field).alias("field"), found.alias("found"))
 
-    per_field = F.array(*(matching(field, query) for field, query in filters.items()))
+    outcomes = _per_search(articles, [matching(field, query) for field, query in filters.items()])
     details = ("size(found) AS matching_values", "found[0] AS first_value")
-    return (
-        articles.select("article_id", F.inline(per_field))
-        .where("size(found) > 0")
-        .selectExpr("field", "article_id", *details)
-    )
+    return outcomes.where("size(found) > 0").selectExpr("field", "article_id", *details)
+
+
+def _per_search(articles: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
+    """One row per article and outcome. In a projection the outcomes share the lower-cased text."""
+    together = articles.select("article_id", F.array(*outcomes).alias("outcomes"))
+    return together.selectExpr("article_id", "inline_outer(outcomes)")

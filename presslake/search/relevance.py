@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from presslake.functions.text import may_have_words, query_words, words
+from presslake.functions.text import count_word, query_words
 from presslake.operators.staging import stage
 from presslake.search import fields
 
@@ -20,45 +20,33 @@ HEADLINE_WEIGHT = 3
 
 
 def with_relevance(articles: DataFrame, query: str, *carried: Column | str) -> DataFrame:
-    """``article_id``, ``relevance`` and ``carried`` for the articles with a word of the query.
+    """``article_id``, ``carried`` and ``relevance`` for the articles with a word of the query.
 
-    The texts are scanned once. Their number and length are measured during that scan, length in
-    characters, so that only texts which may match need to be cut into words.
+    The texts are scanned once. That scan stages the matches, and on the way it measures all
+    texts: their number, their mean length in characters, and how many have each word.
     """
-    terms = list(dict.fromkeys(query_words(query)))
-    text = fields.value_of(fields.DEFAULT_FIELD)
-
-    def occurrences(where: Column) -> Column:
-        return F.filter(words(where), lambda word: word.isin(terms))
-
+    text, headline = fields.value_of(fields.DEFAULT_FIELD), F.expr("coalesce(headline.main, '')")
+    frequencies = {
+        f"_word{i}": count_word(text, word) + (HEADLINE_WEIGHT - 1) * count_word(headline, word)
+        for i, word in enumerate(dict.fromkeys(query_words(query)))
+    }
+    counted = articles.withColumns(frequencies | {"_length": F.length(text)})
     corpus = Observation()
-    measured = articles.withColumn("_length", F.length(text)).observe(
-        corpus, F.count("*").alias("articles"), F.avg("_length").alias("length")
-    )
-    candidates = stage(
-        measured.where(may_have_words(text, [[term] for term in terms])).select(
-            "article_id",
-            *carried,
-            "_length",
-            occurrences(text).alias("_in_text"),
-            occurrences(F.coalesce("headline.main", F.lit(""))).alias("_in_headline"),
-        ),
-        "candidates",
+    measured = counted.select("article_id", *carried, "_length", *frequencies).observe(
+        corpus,
+        F.expr("count(*) AS articles"),
+        F.expr("avg(_length) AS length"),
+        *(F.expr(f"count_if({word} > 0) AS {word}") for word in frequencies),
     )
-    holders = candidates.agg(*(F.count_if(F.array_contains("_in_text", t)) for t in terms)).first()
-    relative_length = F.col("_length") / (corpus.get["length"] or 1.0)
-    damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * relative_length)
+    matches = stage(measured.where(f"{' + '.join(frequencies)} > 0"), "matches")
 
-    def gain(term: str, held_by: int) -> Column:
-        def count(column: str) -> Column:
-            return F.size(column) - F.size(F.array_remove(column, term))
+    seen = corpus.get
+    relative_length = F.col("_length") / (seen["length"] or 1.0)
+    damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * relative_length)
 
-        rarity = math.log(1 + (corpus.get["articles"] - held_by + 0.5) / (held_by + 0.5))
-        frequency = count("_in_text") + (HEADLINE_WEIGHT - 1) * count("_in_headline")
-        return rarity * frequency * (SATURATION + 1) / (frequency + damping)
+    def gain(word: str) -> Column:
+        rarity = math.log(1 + (seen["articles"] - seen[word] + 0.5) / (seen[word] + 0.5))
+        return rarity * (SATURATION + 1) * F.col(word) / (F.col(word) + damping)
 
-    return (
-        candidates.where(F.size("_in_text") > 0)
-        .withColumn("relevance", sum(map(gain, terms, holders)))
-        .drop("_length", "_in_text", "_in_headline")
-    )
+    relevance = sum(map(gain, frequencies))
+    return matches.withColumn("relevance", relevance).drop("_length", *frequencies)

@@ -7,11 +7,13 @@ term_counts AS (
 ),
 commonest AS (
     SELECT scope, facet,
-           (row_number() OVER (PARTITION BY scope, facet ORDER BY term_count DESC, term))::INT AS position,
+           (row_number() OVER (PARTITION BY scope, facet ORDER BY term_count DESC, term))::INT
+               AS position,
            term, term_count, missing, total
     FROM term_counts WHERE term IS NOT NULL
     QUALIFY position <= 5
 ),
 top_terms AS (
-    SELECT *, (total - sum(term_count) OVER (PARTITION BY scope, facet))::BIGINT AS other FROM commonest
+    SELECT *, (total - sum(term_count) OVER (PARTITION BY scope, facet))::BIGINT AS other
+    FROM commonest
 )

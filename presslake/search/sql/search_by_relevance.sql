@@ -6,7 +6,8 @@ frequencies AS (
            count(*) OVER (PARTITION BY term) AS holders
     FROM searchable s
     JOIN (SELECT article_id, ${words} AS headline_words
-          FROM (SELECT article_id, coalesce(headline.main, '') AS text FROM articles)) USING (article_id)
+          FROM (SELECT article_id, coalesce(headline.main, '') AS text FROM articles))
+              USING (article_id)
     JOIN (VALUES ('harbor'), ('budget'), ('vote')) given(term) ON list_contains(words, term)
 ),
 ranked AS (

@@ -74,10 +74,14 @@ def _shuffled_examples(labelled: DataFrame, seed: int) -> DataFrame:
     used = split.where(f"split != '{TEST}'")
     rows = used.count()
     busy_cores = min(cores(used.sparkSession), rows // _MIN_SHARD_ROWS)
+    shards = max(1, busy_cores, math.ceil(rows / _MAX_SHARD_ROWS))
     draw = F.xxhash64("headline_id", F.lit(seed))
-    shards = used.repartition(max(1, busy_cores, math.ceil(rows / _MAX_SHARD_ROWS)), draw)
-    encoded = encode(shards, "headline_text", vocabulary).sortWithinPartitions(draw)
-    return stage(encoded.selectExpr("token_ids", "label", f"split = '{TRAIN}' AS learn"), "examples")
+    examples = (
+        encode(used.repartition(shards, draw), "headline_text", vocabulary)
+        .sortWithinPartitions(draw)
+        .selectExpr("token_ids", "label", f"split = '{TRAIN}' AS learn")
+    )
+    return stage(examples, "examples").coalesce(shards)
 
 
 def _means(rows: float, loss: float, correct: float) -> tuple[float | None, float | None]:

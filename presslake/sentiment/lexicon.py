@@ -22,8 +22,8 @@ _LABEL = f"""CASE WHEN lexicon_score > 0 THEN {POSITIVE}
 
 # Goes through the matches from left to right and skips those that overlap one already taken.
 _READING = """aggregate(_matches, struct(0 AS next, 0L AS score, 0 AS terms), (seen, m) ->
-    IF(m.start < seen.next, seen,
-       struct(m.start + m.length AS next, seen.score + m.value AS score, seen.terms + 1 AS terms)))"""
+    IF(m.start < seen.next, seen, struct(
+        m.start + m.length AS next, seen.score + m.value AS score, seen.terms + 1 AS terms)))"""
 
 
 class Lexicon:
@@ -58,7 +58,7 @@ class Lexicon:
         return self._score(df, text, key, longest)
 
     def _score(self, df: DataFrame, text: str, key: str, longest: int) -> DataFrame:
-        """Both ways find ``_matches``: the ``start``, ``length`` and ``value`` of terms, in order."""
+        """Both ways find ``_matches``: each term's ``start``, ``length`` and ``value``."""
         cut = df.withColumn("_words", words(F.col(text)))
         if self._inline is None:
             matched = self._join_matches(cut, key, longest)
@@ -115,7 +115,7 @@ def labels_per_year(labelled: DataFrame) -> DataFrame:
 
 
 def _match(text: str, length: int, values: Mapping[str, int]) -> str:
-    """The match of ``text`` at word ``i``. Spark hashes an IN list but searches a map one by one."""
+    """The match of ``text`` at word ``i``. Spark hashes an IN list, but not a map's keys."""
     by_value = defaultdict(list)
     for term, value in values.items():
         by_value[value].append(term)

@@ -25,7 +25,7 @@ class SentimentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentimentModel:
-        """Load from the folder that training saved to, or from a Parquet or CSV table of weights."""
+        """Load from the folder that training saved to, or from a table of weights."""
         saved = TableStore(spark, path).snapshot()
         if MODEL_TABLE in saved:
             return cls(saved.read(MODEL_TABLE))

@@ -7,6 +7,7 @@ model_scores AS (
     FROM positions p
     LEFT JOIN model_weights known USING (token)
     LEFT JOIN model_weights entry
-        ON entry.token = CASE WHEN known.token IS NOT NULL OR p.token = '[PAD]' THEN p.token ELSE '[UNK]' END
+        ON entry.token = CASE WHEN known.token IS NOT NULL OR p.token = '[PAD]'
+            THEN p.token ELSE '[UNK]' END
     GROUP BY id
 )

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT headline_id AS id, headline_text AS text, label FROM labelled_headlines WHERE label IN (0, 1)
+    SELECT headline_id AS id, headline_text AS text, label FROM labelled_headlines
+    WHERE label IN (0, 1)
 ),
 ${model_scores}
 SELECT count(*) AS headlines,

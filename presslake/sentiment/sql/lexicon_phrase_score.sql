@@ -1,5 +1,6 @@
 WITH RECURSIVE texts AS (
-    SELECT id, ${words} AS words FROM (SELECT headline_id AS id, headline_text AS text FROM raw_headlines)
+    SELECT id, ${words} AS words
+    FROM (SELECT headline_id AS id, headline_text AS text FROM raw_headlines)
 ),
 spans AS (
     SELECT id, start, size, array_to_string(words[start:start + size - 1], ' ') AS term
@@ -14,7 +15,8 @@ longest AS (
 reading AS (
     SELECT id, len(words) AS length, 1::BIGINT AS start, 0::BIGINT AS score, 0 AS terms FROM texts
     UNION ALL
-    SELECT id, length, start + coalesce(size, 1), score + coalesce(value, 0), terms + (size IS NOT NULL)::INT
+    SELECT id, length, start + coalesce(size, 1), score + coalesce(value, 0),
+           terms + (size IS NOT NULL)::INT
     FROM reading LEFT JOIN longest USING (id, start)
     WHERE start <= length
 )

@@ -1,4 +1,5 @@
-WITH texts AS (SELECT article_id AS id, headline.main AS text FROM articles), ${model_scores}, ${scores}
+WITH texts AS (SELECT article_id AS id, headline.main AS text FROM articles), ${model_scores},
+    ${scores}
 SELECT id AS article_id,
        CASE WHEN old.score IS NULL THEN 'inserted'
             WHEN scored_headline IS DISTINCT FROM text THEN 'updated' ELSE 'kept' END AS action,

@@ -4,7 +4,8 @@ WITH texts AS (
 ),
 known AS (
     SELECT article_id, count(*) AS known_tokens, min(place) AS first_known
-    FROM (SELECT article_id, unnest(token_list) AS token, generate_subscripts(token_list, 1) AS place FROM texts)
+    FROM (SELECT article_id, unnest(token_list) AS token,
+        generate_subscripts(token_list, 1) AS place FROM texts)
     JOIN model_weights USING (token)
     GROUP BY ALL
 )

@@ -55,7 +55,8 @@ def train_model(
     with store.transaction() as tx:
         tx.replace(METRICS_TABLE, evaluate(scored, "split"))
     if log.isEnabledFor(logging.INFO):
-        for row in store.read(METRICS_TABLE).select("split", "headlines", "loss", "accuracy").take(3):
+        metrics = store.read(METRICS_TABLE).select("split", "headlines", "loss", "accuracy")
+        for row in metrics.collect():
             log.info("%s: %d headlines, loss %.4f, accuracy %.4f", *row)
     return scored
 

@@ -52,7 +52,8 @@ def build_training_set(
     labelled = stage(label_headlines(headlines, lexicon).drop("matched_terms"), "labelled")
     usable = "lexicon_score != 0" if skip_neutral else "true"
     eligible = labelled.selectExpr("*", f"IF({usable}, label, NULL) AS class")
-    drawn = balanced_sample(eligible, "headline_id", "class", CLASSES, per_class, seed).drop("class")
+    drawn = balanced_sample(eligible, "headline_id", "class", CLASSES, per_class, seed)
+    drawn = drawn.drop("class")
     sample = drawn.where("sampled").drop("sampled")
     counts = drawn.groupBy("label").agg(
         F.expr("count(*) AS headlines"), F.expr("count_if(sampled) AS sampled")

@@ -58,6 +58,6 @@ def look_up_positions(
     for i in positions:
         same_token = F.expr(f"get(_tokens, {i}) = _token{i}")
         looked_up = looked_up.join(entries.toDF(f"_token{i}", f"_value{i}"), same_token, "left")
-    values = (f"IF(size(_tokens) > {i}, coalesce(_value{i}, _unknown), _padding)" for i in positions)
+    values = (f"IF(size(_tokens) > {i}, nvl(_value{i}, _unknown), _padding)" for i in positions)
     defaults = looked_up.withColumns({"_padding": F.lit(padding), "_unknown": F.lit(unknown)})
     return defaults.select(*df.columns, F.expr(f"array({', '.join(values)}) AS {name}"))

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.sizing import cores, local_table
+from presslake.operators.sizing import cores, local_table, pack
 from presslake.operators.staging import stage
 from presslake.sources.filesystem import Folder
 from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages
@@ -72,7 +72,7 @@ def read_page_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", "*.json").load(str(root))
-    named = files.selectExpr(
+    named = pack(files).selectExpr(
         "substring_index(path, '/', -2) AS file",
         "substring_index(file, '/', 1) AS folder",
         f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 1) AS INT) AS page_no",

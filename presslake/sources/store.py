@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.operators.quality import conform
-from presslake.operators.sizing import collect_bounded, cores, has_few_splits
+from presslake.operators.sizing import collect_bounded, tasks_for_small_input
 from presslake.operators.staging import scratch_folder
 from presslake.sources.filesystem import Folder
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ONLY_PARTITION = "0"
 _MAX_PARTITIONS = 100_000
 
 
@@ -55,10 +57,13 @@ class _Entry:
     partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
 
+    def partition_of(self, folder: str) -> str:
+        return folder.rpartition("=")[2] if self.partitioning else _ONLY_PARTITION
+
     def folders_in(self, partitions: Collection[str] | None) -> list[str]:
-        if partitions is None or self.partitioning is None:
+        if partitions is None:
             return self.folders
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
+        return [folder for folder in self.folders if self.partition_of(folder) in partitions]
 
 
 class Snapshot:
@@ -111,7 +116,7 @@ class Snapshot:
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
         """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
         partitioning = self.partitioning(name)
-        value = partitioning.expression if partitioning else "0"
+        value = partitioning.expression if partitioning else _ONLY_PARTITION
         values = rows.selectExpr(f"coalesce(string({value}), '{_NULL_PARTITION}')").distinct()
         return {row[0] for row in collect_bounded(values, _MAX_PARTITIONS, f"{name}'s partitions")}
 
@@ -247,11 +252,15 @@ class TableStore:
         yield tx
         tx._commit()
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered."""
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
         with self.transaction() as tx:
-            rows = tx.read(name)
-            tx.replace_partitions(name, rows if tx.partitioning(name) else rows.hint("rebalance"))
+            entry = tx._entry(name)
+            counts = Counter(map(entry.partition_of, entry.folders))
+            if scattered := {partition for partition, n in counts.items() if n > max_folders}:
+                rows = tx.read(name, scattered)
+                merged = rows if entry.partitioning else rows.hint("rebalance")
+                tx.replace_partitions(name, merged, scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, safe to expire once no job is running."""
@@ -269,8 +278,8 @@ def arranged(rows: DataFrame, layout: Partitioning) -> DataFrame:
     table into a single task, which then creates all files one after another.
     """
     placed = rows.withColumn(layout.name, F.expr(layout.expression))
-    if has_few_splits(rows):
-        placed = placed.repartition(cores(rows.sparkSession), layout.name)
+    if tasks := tasks_for_small_input(rows):
+        placed = placed.repartition(tasks, layout.name)
     else:
         placed = placed.hint("rebalance", layout.name)
     return placed.sortWithinPartitions(layout.name, layout.sort_by) if layout.sort_by else placed

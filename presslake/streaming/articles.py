@@ -20,6 +20,7 @@ from presslake.warehouse.schema import FACT_RANGES, SIDE_TABLES
 
 ARTICLES = "streamed_articles"
 QUARANTINE = "streamed_quarantine"
+_LOG = "loaded_responses"
 
 _SCHEMA = """article_id STRING NOT NULL, fact_id BIGINT NOT NULL, response_id BIGINT NOT NULL,
     position INT NOT NULL, headline STRING, word_count BIGINT, hits BIGINT NOT NULL"""
@@ -36,14 +37,14 @@ def load_page_stream(
     with store.transaction() as tx:
         tx.ensure(ARTICLES, _SCHEMA, FACT_RANGES)
         tx.ensure(QUARANTINE, SIDE_TABLES["quarantine"])
-    return runner.start(pages, store, ARTICLES, apply_pages, every)
+    return runner.start(pages, store, ARTICLES, apply_pages, every, appends_to=[_LOG, QUARANTINE])
 
 
 def apply_pages(tx: Transaction, pages: DataFrame) -> None:
     """Upsert one batch of pages."""
     parsed = parse_pages(pages.select("response_id", "fetched_at", "body"), _FIELDS)
     only_failed_bodies = parsed.withColumn("body", F.expr("IF(docs IS NULL, body, NULL)"))
-    fresh = first_arrivals(tx, "loaded_responses", only_failed_bodies)
+    fresh = first_arrivals(tx, _LOG, only_failed_bodies)
     if fresh is None:
         return
     rows = hits_and_rejects(fresh, _FIELDS)

@@ -22,6 +22,7 @@ RUN_GAP_SECONDS = 120
 HEALTH = "collector_health"
 RUNS = "collection_runs"
 _MINUTES = "collector_minutes"
+_HEALTH_LOG, _RUNS_LOG = "watched_responses", "grouped_responses"
 
 _COUNTS = ("responses", "failed_responses", "docs")
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in _COUNTS)
@@ -40,12 +41,12 @@ def watch_health(pages: DataFrame, store: TableStore, every: str | None = None)
     with store.transaction() as tx:
         tx.ensure(_MINUTES, _MINUTE_SCHEMA, Partitioning("month", "trunc(minute_start, 'month')"))
         tx.ensure(HEALTH, _HOUR_SCHEMA, Partitioning("month", "trunc(hour_start, 'month')"))
-    return runner.start(pages, store, HEALTH, apply_to_health, every)
+    return runner.start(pages, store, HEALTH, apply_to_health, every, appends_to=[_HEALTH_LOG])
 
 
 def apply_to_health(tx: Transaction, pages: DataFrame) -> None:
     """Add one batch to the stored minutes, and derive the hours of its months anew."""
-    calls = first_arrivals(tx, "watched_responses", _calls(pages))
+    calls = first_arrivals(tx, _HEALTH_LOG, _calls(pages))
     if calls is None:
         return
     arrived = calls.selectExpr(
@@ -67,7 +68,7 @@ def watch_runs(pages: DataFrame, store: TableStore, every: str | None = None) ->
     """Keep each state's runs of calls, which pauses of over two minutes separate."""
     with store.transaction() as tx:
         tx.ensure(RUNS, _RUN_SCHEMA)
-    return runner.start(pages, store, RUNS, apply_to_runs, every)
+    return runner.start(pages, store, RUNS, apply_to_runs, every, appends_to=[_RUNS_LOG])
 
 
 def apply_to_runs(tx: Transaction, pages: DataFrame) -> None:
@@ -75,7 +76,7 @@ def apply_to_runs(tx: Transaction, pages: DataFrame) -> None:
 
     A run is an interval with a count and a bit per good page, so runs merge without their calls.
     """
-    calls = first_arrivals(tx, "grouped_responses", _calls(pages))
+    calls = first_arrivals(tx, _RUNS_LOG, _calls(pages))
     if calls is None:
         return
     good = f"docs IS NOT NULL AND page_no BETWEEN 0 AND {PAGES_PER_STATE - 1}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from presslake.operators.staging import scratch_scope
 from presslake.sources.store import TableStore, Transaction
 
+MAX_FOLDERS_PER_PARTITION = 30
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run at an interval such as ``"1 minute"``, or for None until the input is used up."""
@@ -22,17 +24,22 @@ def start(
     name: str,
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None,
+    *,
     output_mode: str = "append",
+    appends_to: Sequence[str] = (),
 ) -> StreamingQuery:
     """Give each batch to ``apply`` within a transaction; progress is kept inside the store.
 
     Spark repeats the batch during which a job stopped, even if it was committed. So ``apply``
-    must change nothing when it sees rows again.
+    must change nothing when it sees rows again. The tables that it ``appends_to`` gain a folder
+    with every batch, and are compacted from time to time.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(), store.transaction() as tx:
             apply(tx, batch)
+        for table in appends_to:
+            store.compact(table, MAX_FOLDERS_PER_PARTITION)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     return triggered(writer, every).start(checkpointLocation=f"{store.path}/_streams/{name}")

@@ -65,7 +65,7 @@ def watch_state_months(
     def store_result(tx: Transaction, result: DataFrame) -> None:
         tx.replace_partitions(STATE_MONTHS, result.hint("rebalance"))
 
-    return runner.start(monthly, store, STATE_MONTHS, store_result, every, "complete")
+    return runner.start(monthly, store, STATE_MONTHS, store_result, every, output_mode="complete")
 
 
 def store_unscored_facts(store: TableStore, register: DataFrame) -> None:
@@ -83,7 +83,7 @@ def merge_score_stream(
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
         tx.add_column("facts", ENTRY_COLUMN, "BIGINT")
         tx.ensure(REJECTED, _REJECTED_SCHEMA)
-    return runner.start(entries, store, "scores", apply_entries, every)
+    return runner.start(entries, store, "scores", apply_entries, every, appends_to=[REJECTED])
 
 
 def apply_entries(tx: Transaction, entries: DataFrame) -> None:

@@ -43,7 +43,8 @@ def load_pages(store: TableStore, pages: DataFrame) -> DataFrame:
         "reason IS NOT NULL AS rejected",
     )
     with store.transaction() as tx:
-        known = tx.read("article_ids").selectExpr("article_id AS item")
+        register = tx.read("article_ids").selectExpr("article_id AS item")
+        known = narrow_to_batch(register, arrivals, "item")
         unseen = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
         first_id = next_fact_id(tx, "article_ids")
         numbered = number_rows(unseen.drop("item"), ("rejected", *HIT_ORDER), "fact_id", first_id)
@@ -119,13 +120,14 @@ def hits_and_rejects(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     A page without docs is rejected with its body, a hit without an id with the fields read.
     """
     rows = explode_hits(parsed, fields, "status", "IF(docs IS NULL, body, NULL) AS failed_body")
+    as_read = f"to_json(struct({', '.join(fields)}))"
     # The test of the position keeps Spark from parsing the bodies once more to filter earlier.
     return rows.where("position IS NOT NULL OR status != 'empty'").selectExpr(
         "* EXCEPT (status, failed_body)",
         """CASE WHEN position IS NULL THEN status
                 WHEN article_id IS NULL THEN 'hit_without_id' END AS reason""",
         f"""CASE WHEN position IS NULL THEN failed_body
-                 WHEN article_id IS NULL THEN to_json(struct({", ".join(fields)})) END AS payload""",
+                 WHEN article_id IS NULL THEN {as_read} END AS payload""",
     )
 
 
@@ -136,8 +138,11 @@ def article_overview(warehouse: Snapshot) -> DataFrame:
         "people_rows": "subject_people",
         "other_rows": "subject_others",
     }
-    children = (warehouse.read(t).selectExpr("fact_id", f"'{t}' AS child") for t in counted.values())
-    counts = (F.expr(f"int(count_if(child = '{t}')) AS {name}") for name, t in counted.items())
+    children = (
+        warehouse.read(table).selectExpr("fact_id", f"'{name}' AS counts_as")
+        for name, table in counted.items()
+    )
+    counts = (F.expr(f"int(count_if(counts_as = '{name}')) AS {name}") for name in counted)
     return (
         warehouse.read("article_ids")
         .join(warehouse.read("facts").select("fact_id", "publication_date"), "fact_id")

@@ -96,11 +96,14 @@ def merge_scores(store: TableStore, entries: DataFrame, *, require_all: bool = F
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
         waiting = tx.read("facts").where(f"{SCORE_COLUMN} IS NULL").select("fact_id")
         unscored = waiting.join(scores, "fact_id", "anti")
-        if require_all and (missing := unscored.count()):
+        if not require_all:
+            tx.replace("unscored_facts", unscored)
+        elif missing := unscored.count():
             raise QualityError("scores are missing", {"facts": f"{missing} without a score"})
+        else:
+            tx.create("unscored_facts", unscored.schema)
         update_matched(tx, "facts", scores.drop("entry_id"), "fact_id")
         tx.replace("rejected_scores", rejects)
-        tx.replace("unscored_facts", unscored)
 
 
 def store_registered_facts(store: TableStore, register: DataFrame, articles: DataFrame) -> None:

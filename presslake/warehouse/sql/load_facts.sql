@@ -11,7 +11,8 @@ SELECT fact_id, ${publication_date} AS publication_date, word_count,
        len(string_split(headline, ' '))::INT AS words_in_headline, in_print,
        CASE WHEN in_print THEN ${page_number} END AS print_page,
        CASE WHEN in_print THEN doc ->> 'print_section' END AS print_section,
-       t.matched_id AS article_type_id, d.matched_id AS news_desk_id, s.matched_id AS section_name_id
+       t.matched_id AS article_type_id, d.matched_id AS news_desk_id,
+       s.matched_id AS section_name_id
 FROM documents
 LEFT JOIN nearest_names t ON t.field = 'type_of_material' AND t.raw_value = type_of_material
 LEFT JOIN nearest_names d ON d.field = 'news_desk' AND d.raw_value = news_desk

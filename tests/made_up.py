@@ -103,7 +103,8 @@ DATES = [
     "",
     None,
 ]
-PRINT_PAGES = ["1", "1", "07", " 8 ", "25A", "2.5", "7.", "A25", "15-7", "NaN", "1\n", "", None, None]
+READABLE_PAGES = ["1", "1", "07", " 8 ", "25A", "2.5", "7."]
+PRINT_PAGES = [*READABLE_PAGES, "A25", "15-7", "NaN", "1\n", "", None, None]
 BLANKS = ["", "None", None]
 DESKS = ["Statehouse", "statehouse", "Athletics", "Athletics Desk", "Jars", "Cafe", "Cafè", " "]
 VALID_SCORES = ["0.25", "0.75", "0.1", "1.", "0.", "3.e-05", ".5"]
@@ -172,10 +173,8 @@ def awkward_tables() -> dict[str, list]:
     articles[5]["byline"] = {"person": [{"role": "r" * 256}]}
     articles[6]["keywords"] = [keyword("creative_works", "é" * 256), keyword("subject", "é" * 255)]
     ids = [row["article_id"] for row in articles]
-    entries = [
-        (i, rng.choice([*ids, "a000", "ghost"] + ["a007"] * 20), rng.choice(TEXTS), rng.choice(SCORES))
-        for i in range(600)
-    ]
+    scored = [*ids, "a000", "ghost"] + ["a007"] * 20
+    entries = [(i, rng.choice(scored), rng.choice(TEXTS), rng.choice(SCORES)) for i in range(600)]
     days = [None, date(2004, 1, 1), date(2013, 7, 1), date(2013, 12, 31)]
     return {
         "articles": articles,
@@ -239,7 +238,8 @@ def _awkward_article(rng: random.Random, article_id: str) -> dict:
 
 def _awkward_pages(rng: random.Random, articles: list[dict]) -> list[tuple]:
     def as_hit(row: dict, exact: bool = False) -> dict:
-        fields = {k: v for k, v in row.items() if k != "article_id" and (exact or rng.random() > 0.1)}
+        names = [name for name in row if name != "article_id"]
+        fields = {name: row[name] for name in names if exact or rng.random() > 0.1}
         if fields.get("print_page") == "1" and rng.random() < 0.5:
             fields["print_page"] = 1
         return {"_id": rng.choice(["press://article/", "x/y/", ""]) + row["article_id"], **fields}
@@ -274,7 +274,8 @@ def _awkward_pages(rng: random.Random, articles: list[dict]) -> list[tuple]:
         for i, text in enumerate(bodies)
     ]
     pages += [page(9000 + n, body(), "WHOLE", n, 120 * n) for n in range(10)]
-    pages += [page(9100, None, "SILENT", 0, 86_400 * 40), page(9101, body(), "WHOLE", 0, 1200.000001)]
+    pages.append(page(9100, None, "SILENT", 0, 86_400 * 40))
+    pages.append(page(9101, body(), "WHOLE", 0, 1200.000001))
     pages += pages[::8]
     rng.shuffle(pages)
     return pages

@@ -154,7 +154,8 @@ def test_desks_are_predicted_for_known_and_missing_articles(spark, dataset, smal
 
 def test_the_t_value_is_null_without_two_articles_or_without_variance(spark):
     def t_values(*scored: tuple[str | None, str]) -> dict:
-        rows = [article(str(i), keywords=[keyword("glocations", s[0])]) for i, s in enumerate(scored)]
+        places = [keyword("glocations", place) for place, _ in scored]
+        rows = [article(str(i), keywords=[place]) for i, place in enumerate(places)]
         entries = [(i, str(i), None, score) for i, (_, score) in enumerate(scored)]
         compared = states.sentiment_bias(
             made_up.table(spark, "articles", rows).repartition(3),

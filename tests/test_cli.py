@@ -40,23 +40,23 @@ def test_a_command_takes_exactly_its_options(command):
 
 def test_from_the_archive_to_the_report(spark, run, tmp_path):
     run("collect --articles @articles --states @states --source 'The Velmar Courier' --out ~pages")
-    run("create --warehouse ~warehouse --lists DATA")
-    assert "25 articles loaded, 1 in quarantine" in run("load --warehouse ~warehouse --pages ~pages")
-    assert "too_many_" in run("sql --warehouse ~warehouse 'SELECT reason FROM quarantine'")
+    run("create --warehouse ~tables --lists DATA")
+    assert "25 articles loaded, 1 in quarantine" in run("load --warehouse ~tables --pages ~pages")
+    assert "too_many_" in run("sql --warehouse ~tables 'SELECT reason FROM quarantine'")
     run("label --headlines @raw_headlines --lexicon @lexicon --out ~labels --per-class 20")
     assert "validation" in run("train --training-set ~labels --out ~model")
-    run("score --warehouse ~warehouse --model ~model")
-    assert "0 facts without a score" in run("merge --warehouse ~warehouse --require-all")
-    step_by_step = run("report --warehouse ~warehouse --states @states")
+    run("score --warehouse ~tables --model ~model")
+    assert "0 facts without a score" in run("merge --warehouse ~tables --require-all")
+    step_by_step = run("report --warehouse ~tables --states @states")
     assert "Péravel" in step_by_step
 
     together = "refresh --pages ~pages --model ~model --lists DATA --states @states"
     assert run(f"{together} --warehouse ~second") == step_by_step
 
-    run("sql --warehouse ~warehouse 'SELECT * FROM facts JOIN article_ids USING (fact_id)' --save ~x")
-    facts = TableStore(spark, str(tmp_path / "warehouse")).read("facts")
+    run("sql --warehouse ~tables 'SELECT * FROM facts JOIN article_ids USING (fact_id)' --save ~x")
+    facts = TableStore(spark, str(tmp_path / "tables")).read("facts")
     assert spark.read.parquet(str(tmp_path / "x")).count() == facts.count() > 0
-    assert "/facts/write=" in run("compact --warehouse ~warehouse facts")
+    assert "/facts/write=" in run("compact --warehouse ~tables facts")
 
 
 def test_queries_searches_and_streams(run):

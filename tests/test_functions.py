@@ -66,6 +66,25 @@ def test_leading_tokens_are_the_first_tokens_of_any_text(outcomes):
     assert found == {value: brute_force.tokens(value)[:3] for value in [*texts, None]}
 
 
+def test_searching_finds_what_cutting_into_words_would(outcomes):
+    rng = random.Random(1)
+    pieces = ["harb", "HARB", "or", "é", "7", "𝐚", "🌊", "_", " ", "-"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(1500)]
+
+    def searches(column):
+        return F.struct(
+            text.words(column),
+            text.count_word(column, "harb"),
+            text.words_starting_with(column, "harb"),
+            text.has_phrase(column, ["harb", "𝐚"]),
+        )
+
+    for words, count, begun, phrase in outcomes(searches, texts).values():
+        assert count == words.count("harb")
+        assert begun == [word for word in words if word.startswith("harb")]
+        assert phrase == (("harb", "𝐚") in zip(words, words[1:]))
+
+
 def test_person_keywords_are_split(outcomes):
     expected = {
         "Orm, Tavi": ("TAVI", None, "ORM", None),

@@ -87,8 +87,8 @@ def test_key_report_counts_nulls_as_one_value_and_passes_an_empty_table(spark):
 
 def test_the_key_gate_names_every_failing_table(spark):
     fine = spark.range(3)
-    holed = fine.selectExpr("nullif(id, 1) AS id")
-    keys = [Key("fine", "id", fine), Key("twice", "id", fine.union(fine)), Key("holed", "id", holed)]
+    twice, holed = fine.union(fine), fine.selectExpr("nullif(id, 1) AS id")
+    keys = [Key("fine", "id", fine), Key("twice", "id", twice), Key("holed", "id", holed)]
     with pytest.raises(QualityError) as failure:
         require_unique_keys(keys)
     assert failure.value.tables == ["holed", "twice"]
@@ -125,7 +125,8 @@ def test_standardising_twice_equals_once_and_can_refuse_distant_text(spark):
     once = standardize(rows, "desk", names)
     assert rows_of(once) == [("Athletics",), ("Bars",), (None,)]
     assert rows_of(standardize(once, "desk", names)) == rows_of(once)
-    assert rows_of(standardize(rows, "desk", names, max_distance=2)) == [("Bars",), (None,), (None,)]
+    near = standardize(rows, "desk", names, max_distance=2)
+    assert rows_of(near) == [("Bars",), (None,), (None,)]
 
 
 def test_scratch_folders_lie_in_the_checkpoint_folder_and_only_they_are_removed(spark):

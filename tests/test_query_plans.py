@@ -44,7 +44,8 @@ def test_scans_read_only_the_fields_that_are_needed(plan_of, name, expected):
 
 
 @pytest.mark.parametrize(
-    "name", ["lexicon_phrase_score", "encode_headlines", "search_filter_strings", "schema_violations"]
+    "name",
+    ["lexicon_phrase_score", "encode_headlines", "search_filter_strings", "schema_violations"],
 )
 def test_work_on_single_rows_needs_no_shuffle(plan_of, name):
     assert not re.search(r"\bExchange ", plan_of(name))

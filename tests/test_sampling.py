@@ -23,8 +23,8 @@ def labelled(spark, sizes: dict[int, int]):
     ("rows", "sizes"), [(1, (1, 0, 0)), (5, (4, 0, 1)), (7, (5, 1, 1)), (1003, (643, 160, 200))]
 )
 def test_split_sizes_are_rounded_up_per_class(spark, rows, sizes):
-    df = labelled(spark, {0: rows, 1: 25, -1: 4})
-    counts = Counter(rows_of(sampling.stratified_split(df, "id", "label", [0, 1]), "label", "split"))
+    df = sampling.stratified_split(labelled(spark, {0: rows, 1: 25, -1: 4}), "id", "label", [0, 1])
+    counts = Counter(rows_of(df, "label", "split"))
     splits = ("train", "validation", "test")
     assert tuple(counts[0, split] for split in splits) == sizes
     assert tuple(counts[1, split] for split in splits) == (16, 4, 5)

@@ -16,7 +16,7 @@ from presslake.sentiment.model import SentimentModel
 from presslake.sources.dataset import read_table, stream_parquet
 from presslake.sources.store import Transaction
 from presslake.specs import load_specs
-from presslake.streaming import articles, collector, sentiment
+from presslake.streaming import articles, collector, runner, sentiment
 from presslake.warehouse.scores import SCORE_COLUMN
 from tests import made_up
 from tests.checks import Stopped, assert_matches_sql, duckdb_rows, rows_of
@@ -51,6 +51,7 @@ def feed(spark, tmp_path, monkeypatch, awkward_tables):
     record of it, which makes Spark hand over the same batch again.
     """
     commit = Transaction._commit
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PARTITION", 2)
 
     def stop_before(tx: Transaction) -> None:
         if tx._writes:

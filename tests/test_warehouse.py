@@ -47,9 +47,9 @@ def load_pages(warehouse: TableStore, pages: list[tuple]) -> None:
 
 def test_a_load_fills_all_tables_and_a_second_one_changes_none(warehouse):
     load_pages(warehouse, FIRST_PAGES * 2)
-    stored, key = contents(warehouse), Decimal("1000.001")
+    stored, key, day = contents(warehouse), Decimal("1000.001"), date(2019, 5, 1)
     assert stored["article_ids"] == [(1000, "ferry"), (1001, "vote")]
-    assert stored["facts"][0] == (1000, date(2019, 5, 1), 120, 2, 2, 3, True, 25, "A", None, 4, None)
+    assert stored["facts"][0] == (1000, day, 120, 2, 2, 3, True, 25, "A", None, 4, None)
     assert stored["authors"][0] == (key, 1000, None, 1, None, None, "ÉVA", None)
     assert stored["subject_people"] == [(key, 1000, 1, 1, False, "TAVI", None, "ORM", "JR")]
     assert stored["subject_others"] == [(key, 1000, 3, 2, True, "ORVESSA")]
