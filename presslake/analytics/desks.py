@@ -21,6 +21,9 @@ MAX_FEATURES = 10_000
 
 _SMOOTHING = 0.05
 
+# A clue from fewer articles looks like proof of their desk, and would outvote the real ones.
+_MIN_ARTICLES_PER_CLUE = 3
+
 # Section, authors and topics count this many times as much as a word of the text.
 _METADATA_WEIGHT = 3
 
@@ -40,11 +43,15 @@ def predict_desks(
     result = ("article_id", "known_desk", "split", "predicted_desk")
 
     desks = StringIndexer(inputCol="known_desk", outputCol="label").fit(train)
+    counter = CountVectorizer(
+        inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES, minDF=_MIN_ARTICLES_PER_CLUE
+    ).fit(train)
     names = desks.labels
-    if not names:
-        return split.withColumn("predicted_desk", F.lit(None).cast("string")).select(*result)
+    if not counter.vocabulary:
+        commonest = F.lit(names[0] if names else None).cast("string")
+        return split.withColumn("predicted_desk", commonest).select(*result)
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES),
+        counter,
         NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_desk", labels=names),
     ]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from presslake.analytics import desks, newsroom, people, report, states, subjects
 from presslake.analytics.coverage import ArchiveCoverage, SinglePassCoverage
 from presslake.sentiment.model import SentimentModel
+from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table, read_tables
-from presslake.sources.store import scratch_store
 
 _SCORED = ("articles", "headline_scores")
 _REPORTED = (*_SCORED, "states", "news_desks")

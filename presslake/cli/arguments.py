@@ -30,11 +30,15 @@ _OPTIONS = {
     },
     "filter": {"help": 'a filter string, such as news_desk:("Arts", "Books") AND print_page:1'},
     "headlines": {"help": "unlabelled headlines: Parquet, or CSV with a header"},
-    "inbox": {"help": "the folder in which Parquet files arrive"},
+    "inbox": {"help": "where files arrive: Parquet, or for pages also state folders"},
     "lexicon": {"help": "the sentiment word list: Parquet, or tab-separated text"},
     "lists": {"help": "a folder with article_types, news_desks and section_names (.csv, .parquet)"},
     "model": {"help": "the output folder of train or retrain, or a table of token weights"},
     "namespace": {"help": "the catalog namespace to create the tables in"},
+    "one-per-line": {
+        "action": "store_true",
+        "help": "no headline of the CSV has a line break, so a huge file can be split among tasks",
+    },
     "out": {"help": "the output folder"},
     "page": {"type": int, "default": 0, "help": "the page of ten results, from 0"},
     "pages": {"help": "saved pages: Parquet, state folders, or the output folder of collect"},
@@ -83,9 +87,10 @@ def build_parser() -> argparse.ArgumentParser:
     either = add(commands.load, "warehouse").add_mutually_exclusive_group(required=True)
     either.add_argument("--pages", **_OPTIONS["pages"])
     either.add_argument("--articles", **_OPTIONS["articles"])
-    add(commands.label, "headlines lexicon out", "per-class seed skip-neutral")
+    add(commands.label, "headlines lexicon out", "per-class seed skip-neutral one-per-line")
     add(commands.train, "training-set out", "seed")
     add(commands.score, "warehouse model", "texts")
+    add(commands.rescore, "articles model out", "scores")
     add(commands.merge, "warehouse", "scores require-all")
     add(commands.report, "warehouse states")
     add(commands.refresh, "pages model warehouse lists states")

@@ -16,16 +16,25 @@ from presslake.search.collector import PAGE_FILES, collect_state_pages
 from presslake.search.request import Search
 from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.model import SentimentModel
-from presslake.sentiment.scoring import SCORE_FILES, export_scores, exported_scores
+from presslake.sentiment.scoring import (
+    CURRENT_SCORES,
+    SCORE_FILES,
+    adopt_scores,
+    export_scores,
+    exported_scores,
+    headlines_of,
+    rescore_stale,
+)
 from presslake.sentiment.training import METRICS_TABLE, train_model
 from presslake.sentiment.training_set import TRAINING_SET, build_training_set
-from presslake.sources.catalog import copy_to_catalog, register_views
+from presslake.sinks.catalog import copy_to_catalog, register_views
+from presslake.sinks.store import TableStore
 from presslake.sources.dataset import stream_parquet
-from presslake.sources.inputs import open_input
+from presslake.sources.delimited import read_headlines
+from presslake.sources.inputs import open_input, open_page_stream
 from presslake.sources.keyed_json import read_article_text_files
-from presslake.sources.store import TableStore
 from presslake.streaming import sentiment as streams
-from presslake.streaming.articles import load_page_stream
+from presslake.streaming.articles import load_page_stream, load_warehouse_stream
 from presslake.streaming.collector import watch_health, watch_runs
 from presslake.warehouse.load import adopt_register, load_archive, load_pages
 from presslake.warehouse.schema import NameLists, create_warehouse
@@ -33,7 +42,12 @@ from presslake.warehouse.scores import merge_scores
 
 SHOWN_ROWS = 100
 
-PAGE_STREAMS = {"load": load_page_stream, "health": watch_health, "runs": watch_runs}
+PAGE_STREAMS = {
+    "warehouse": load_warehouse_stream,
+    "articles": load_page_stream,
+    "health": watch_health,
+    "runs": watch_runs,
+}
 
 
 def collect(
@@ -67,11 +81,16 @@ def load(spark: SparkSession, warehouse: str, pages: str | None, articles: str |
     print(f"{loaded.count()} articles loaded, {store.read('quarantine').count()} in quarantine")
 
 
-def label(spark: SparkSession, headlines: str, lexicon: str, out: str, **sampling) -> None:
+def label(
+    spark: SparkSession, headlines: str, one_per_line: bool, lexicon: str, out: str, **sampling
+) -> None:
     """Label headlines with a lexicon and write a balanced training set."""
     store = TableStore(spark, out)
-    terms = Lexicon(open_input(spark, lexicon, "lexicon"))
-    build_training_set(store, open_input(spark, headlines, "raw_headlines"), terms, **sampling)
+    if one_per_line:
+        rows = read_headlines(spark, headlines, line_breaks=False)
+    else:
+        rows = open_input(spark, headlines, "raw_headlines")
+    build_training_set(store, rows, Lexicon(open_input(spark, lexicon, "lexicon")), **sampling)
     print(f"training set: {store.snapshot().location(TRAINING_SET)}")
 
 
@@ -91,6 +110,15 @@ def score(spark: SparkSession, warehouse: str, model: str, texts: str | None) ->
     print(f"scores: {store.snapshot().location(SCORE_FILES)}")
 
 
+def rescore(spark: SparkSession, articles: str, model: str, scores: str | None, out: str) -> None:
+    """Score only the articles that are new or edited. A first run can start from old scores."""
+    store, headlines = TableStore(spark, out), headlines_of(open_input(spark, articles, "articles"))
+    if scores and CURRENT_SCORES not in store.snapshot():
+        adopt_scores(store, open_input(spark, scores, "headline_scores"), headlines)
+    rescored = rescore_stale(store, headlines, SentimentModel.load(spark, model))
+    print(f"{rescored.count()} articles scored")
+
+
 def merge(spark: SparkSession, warehouse: str, scores: str | None, require_all: bool) -> None:
     """Merge the warehouse's score files, or other score entries, into the fact table."""
     store = TableStore(spark, warehouse)
@@ -143,8 +171,8 @@ def search(
 
 
 def stream_pages(spark: SparkSession, job: str, inbox: str, out: str, every: str | None) -> None:
-    """Follow arriving pages: load their articles, or watch the collector's health or runs."""
-    pages = stream_parquet(spark, inbox, "search_pages")
+    """Follow arriving pages: load them, or watch the collector's health or runs."""
+    pages = open_page_stream(spark, inbox)
     PAGE_STREAMS[job](pages, TableStore(spark, out), every).awaitTermination()
 
 

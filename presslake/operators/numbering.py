@@ -16,7 +16,7 @@ _ROW_BITS = 33
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Add the column ``name``, counting from ``start`` along ``order_by``, which must be unique.
+    """Add the column ``name``, counting from ``start`` along ``order_by``; ties in any order.
 
     Rows are range-partitioned, numbered within their range and stored. One count per range then
     gives the offsets. Counts and rows come from the same stored files, so neither a retried

@@ -5,8 +5,8 @@ from __future__ import annotations
 from presslake.plans.stages import run_stage
 from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import SCORE_FILES, export_scores, exported_scores
+from presslake.sinks.store import Snapshot, TableStore
 from presslake.sources.inputs import fingerprint, open_input
-from presslake.sources.store import Snapshot, TableStore
 from presslake.warehouse.load import load_pages
 from presslake.warehouse.schema import NameLists, create_warehouse
 from presslake.warehouse.scores import merge_scores

@@ -10,8 +10,8 @@ from presslake.plans.end_to_end import refresh_warehouse
 from presslake.plans.retraining import retrain_and_score
 from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.scoring import exported_scores
+from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table, table_path
-from presslake.sources.store import scratch_store
 from presslake.warehouse.schema import NameLists
 
 

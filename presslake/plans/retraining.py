@@ -10,8 +10,8 @@ from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.model import MODEL_TABLE, SentimentModel
 from presslake.sentiment.scoring import export_scores, headlines_of
 from presslake.sentiment.training import train_model
+from presslake.sinks.store import TableStore
 from presslake.sources.inputs import fingerprint, open_input
-from presslake.sources.store import TableStore
 
 
 def retrain_and_score(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from presslake.sources.store import TableStore
+from presslake.sinks.store import TableStore
 
 log = logging.getLogger(__name__)
 

@@ -14,8 +14,8 @@ from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import stage
 from presslake.search import fields
 from presslake.search.paging import PAGE_SIZE, paginate
+from presslake.sinks.store import TableStore
 from presslake.sources.page_folders import read_page_folders, write_page_folders
-from presslake.sources.store import TableStore
 
 PAGES_PER_STATE = 10
 BEGIN_DATE = date(2000, 1, 1)

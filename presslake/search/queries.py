@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.search import collector, facets, fields, filter_strings, matching, paging, relevance
+from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table
-from presslake.sources.store import scratch_store
 
 PAPER = "The Velmar Courier"
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.sentiment.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, look_up_positions
+from presslake.sinks.store import TableStore
 from presslake.sources.inputs import open_input
-from presslake.sources.store import TableStore
 
 MODEL_TABLE = "model_weights"
 SCORE_DECIMALS = 5

@@ -18,8 +18,8 @@ from presslake.sentiment import (
 )
 from presslake.sentiment.lexicon import CLASSES, Lexicon, labels_per_year
 from presslake.sentiment.model import SentimentModel
+from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table
-from presslake.sources.store import scratch_store
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from presslake.operators.merge import upsert
 from presslake.operators.staging import stage
 from presslake.sentiment.model import SentimentModel
+from presslake.sinks.merge import upsert
+from presslake.sinks.store import TableStore
 from presslake.sources.keyed_json import read_score_lines, write_score_lines
-from presslake.sources.store import TableStore
 from presslake.warehouse.scores import latest_scores
 
 SCORE_FILES = "score_files"

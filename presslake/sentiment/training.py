@@ -17,7 +17,7 @@ from presslake.sentiment.evaluation import evaluate
 from presslake.sentiment.lexicon import CLASSES
 from presslake.sentiment.model import MODEL_TABLE, SentimentModel
 from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, build_vocabulary, encode
-from presslake.sources.store import TableStore
+from presslake.sinks.store import TableStore
 
 log = logging.getLogger(__name__)
 

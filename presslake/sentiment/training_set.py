@@ -11,8 +11,8 @@ from presslake.operators.sampling import DEFAULT_SEED, balanced_sample
 from presslake.operators.sizing import spread
 from presslake.operators.staging import stage
 from presslake.sentiment.lexicon import CLASSES, Lexicon
+from presslake.sinks.store import TableStore
 from presslake.sources import delimited
-from presslake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -70,4 +70,4 @@ def build_training_set(
 
 def read_training_set(store: TableStore) -> DataFrame:
     """The sample that :func:`build_training_set` last exported."""
-    return delimited.read_training_set(store.spark, store.snapshot().location(TRAINING_SET))
+    return delimited.read_headlines(store.spark, store.snapshot().location(TRAINING_SET))

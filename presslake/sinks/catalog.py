@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from presslake.sources.store import Snapshot, arranged
+from presslake.sinks.store import Snapshot, arranged
 
 
 def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.sizing import broadcast_if_small
-from presslake.sources.store import Transaction
+from presslake.sinks.store import Transaction
 
 
 def update_matched(

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presslake.filesystem import Folder
 from presslake.operators.quality import conform
 from presslake.operators.sizing import collect_bounded, tasks_for_small_input
 from presslake.operators.staging import scratch_folder
-from presslake.sources.filesystem import Folder
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

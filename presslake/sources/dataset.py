@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+FILES_PER_BATCH = 10_000
 
 HEADLINE_TYPE = "STRUCT<main: STRING, kicker: STRING, print_headline: STRING>"
 KEYWORDS_TYPE = "ARRAY<STRUCT<name: STRING, value: STRING, rank: BIGINT, major: STRING>>"
@@ -51,17 +54,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in several batches and no file as too old."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """:func:`read_parquet` as a stream of the present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file is new whatever its age. The braces make the path a pattern, the only form in which
-    # the file source takes a single file as well as a folder.
+    # The braces make the path a pattern, the only form in which the file source takes a single
+    # file as well as a folder.
     parent, slash, last = str(path).rstrip("/").rpartition("/")
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{last}}}")
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{parent}{slash}{{{last}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV and tab-separated files: headlines, training sets, the lexicon and the vocabularies.
+"""CSV and tab-separated files: headlines, training sets, the lexicon and the name lists.
 
 Quoting follows RFC 4180. An empty field is null, a quoted empty field is the empty string, and
 white space is never trimmed.
@@ -8,11 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.operators.numbering import number_rows
 from presslake.sources.dataset import SCHEMAS
 
-TRAINING_SET_SCHEMA = f"{SCHEMAS['raw_headlines']}, lexicon_score BIGINT, label INT"
+# The columns of a headline file. Dates are read as text first, as they come in two forms.
+HEADLINE_COLUMNS = {
+    "headline_id": "BIGINT",
+    "publish_date": "STRING",
+    "headline_text": "STRING",
+    "lexicon_score": "BIGINT",
+    "label": "INT",
+}
 
-_ROWS_PER_FILE = 1_000_000
+_PUBLISH_DATE = """IF(contains(publish_date, '-'), date(publish_date),
+                      to_date(publish_date, 'yyyyMMdd')) AS publish_date"""
+
+_ROWS_PER_FILE = 250_000
 
 # Spark reads a field that equals nullValue as null even if it is quoted. A value that no text
 # holds confines null to the unquoted empty field.
@@ -39,7 +50,6 @@ def read_csv(
     sep: str = ",",
     header: bool = True,
     line_breaks: bool = True,
-    date_format: str | None = None,
 ) -> DataFrame:
     """Read files in a declared schema; a header or a value that does not fit fails the job.
 
@@ -54,23 +64,29 @@ def read_csv(
         escape='"',
         multiLine=line_breaks,
         nullValue=_NEVER_WRITTEN,
-        dateFormat=date_format,
         enforceSchema=not header,
         mode="FAILFAST",
     )
 
 
-def read_headlines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Unlabelled headlines: ``headline_id``, ``publish_date`` and ``headline_text``."""
-    return read_csv(spark, path, SCHEMAS["raw_headlines"], **options)
-
+def read_headlines(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+    """Raw or labelled headlines, with those of the :data:`HEADLINE_COLUMNS` that the header has.
 
-def read_training_set(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Headlines with their ``label``, and before it a ``lexicon_score`` if the header has one."""
-    header = spark.read.text(str(path)).first()
-    scored = header is None or "lexicon_score" in header[0]
-    schema = TRAINING_SET_SCHEMA if scored else SCHEMAS["labelled_headlines"]
-    return read_csv(spark, path, schema, **options)
+    The header may name them in any order and case, and among others. Dates are ``yyyy-MM-dd`` or
+    ``yyyyMMdd``. Headlines without a ``headline_id`` are numbered in the order of their content,
+    so that a seed draws the same sample however the files are divided.
+    """
+    header = [name.lower() for name in spark.read.csv(str(path), header=True).columns]
+    if "headline_text" not in header:
+        raise ValueError(f"{path} has no column headline_text, only {header}")
+    schema = ", ".join(f"`{name}` {HEADLINE_COLUMNS.get(name, 'STRING')}" for name in header)
+    known = [name for name in HEADLINE_COLUMNS if name in header]
+    rows = read_csv(spark, path, schema, line_breaks=line_breaks).selectExpr(
+        *(_PUBLISH_DATE if name == "publish_date" else name for name in known)
+    )
+    if "headline_id" in known:
+        return rows
+    return number_rows(rows, known, "headline_id").select("headline_id", *known)
 
 
 def write_lexicon(lexicon: DataFrame, path: str) -> None:

@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.sources import delimited, keyed_json
-from presslake.sources.dataset import SCHEMAS, read_parquet
-from presslake.sources.page_folders import read_page_folders
+from presslake.sources.dataset import SCHEMAS, read_parquet, stream_parquet
+from presslake.sources.page_folders import read_page_folders, stream_page_folders
 
 _TEXT_READERS = {
     "search_pages": read_page_folders,
     "headline_scores": keyed_json.read_score_files,
-    "labelled_headlines": delimited.read_training_set,
+    "raw_headlines": delimited.read_headlines,
+    "labelled_headlines": delimited.read_headlines,
     "lexicon": delimited.read_lexicon,
 }
 
 
 def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The rows of the input ``table`` at ``path``, in its declared schema.
+    """The rows of the input ``table`` at ``path``, in its declared types.
 
     As text, pages are state folders, scores are keyed JSON, the lexicon is tab-separated, articles
     are JSON Lines and everything else is CSV with a header.
     """
-    if str(path).rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return read_parquet(spark, path, table)
     if table in _TEXT_READERS:
         return _TEXT_READERS[table](spark, path)
@@ -31,9 +32,20 @@ def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     return delimited.read_csv(spark, path, SCHEMAS[table])
 
 
+def open_page_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The pages that arrive at ``path``, as Parquet files or in state folders."""
+    if _is_parquet(path):
+        return stream_parquet(spark, path, "search_pages")
+    return stream_page_folders(spark, path)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes with the names, sizes or dates of the files. No content is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load([str(path) for path in paths])
     digest = "bit_xor(xxhash64(path, length, modificationTime))"
     return listing.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
+
+
+def _is_parquet(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")

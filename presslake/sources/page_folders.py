@@ -15,11 +15,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.filesystem import Folder
 from presslake.operators.sizing import cores, local_table, pack
 from presslake.operators.staging import stage
-from presslake.sources.filesystem import Folder
+from presslake.sources.dataset import FILES_PER_BATCH, file_stream
 from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages
 
+_PAGE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_NAME = r"_page_(-?[0-9]+)(?:_(-?[0-9]+))?\.json$"
 
 # A folder name cannot be empty, so this stands for the empty state name.
@@ -70,26 +73,13 @@ def read_page_folders(spark: SparkSession, root: str) -> DataFrame:
     A file name without a response id gets one from its state and page. That keeps the pages of
     a state in order and the reading order the same on every run and machine.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.json").load(str(root))
-    named = pack(files).selectExpr(
-        "substring_index(path, '/', -2) AS file",
-        "substring_index(file, '/', 1) AS folder",
-        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 1) AS INT) AS page_no",
-        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 2) AS BIGINT) AS given_id",
-        "modificationTime",
-        "content",
-    )
-    decoded = "coalesce(try_url_decode(replace(folder, '+', '%2B')), folder)"
-    stable_id = "((xxhash64(folder) >>> 21) << 20) + page_no"
-    return named.selectExpr(
-        f"coalesce(given_id, {stable_id}, xxhash64(file)) AS response_id",
-        f"IF(folder = '{_NO_NAME}', '', {decoded}) AS state_name",
-        "page_no",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
-        "string(content) AS body",
-        "file",
-    )
+    return _as_pages(pack(spark.read.load(str(root), "binaryFile", **_PAGE_FILES)))
+
+
+def stream_page_folders(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_page_folders` as a stream. A file is read once, so it must appear complete."""
+    reader = file_stream(spark, _FILE_SCHEMA, FILES_PER_BATCH)
+    return _as_pages(reader.load(str(root), "binaryFile", **_PAGE_FILES))
 
 
 def read_page_tree(spark: SparkSession, root: str) -> PageTree:
@@ -121,6 +111,27 @@ def read_page_tree(spark: SparkSession, root: str) -> PageTree:
     return PageTree(hits, failed.union(empty))
 
 
+def _as_pages(files: DataFrame) -> DataFrame:
+    named = files.selectExpr(
+        "substring_index(path, '/', -2) AS file",
+        "substring_index(file, '/', 1) AS folder",
+        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 1) AS INT) AS page_no",
+        f"try_cast(regexp_extract(file, r'{_FILE_NAME}', 2) AS BIGINT) AS given_id",
+        "modificationTime",
+        "content",
+    )
+    decoded = "coalesce(try_url_decode(replace(folder, '+', '%2B')), folder)"
+    stable_id = "((xxhash64(folder) >>> 21) << 20) + page_no"
+    return named.selectExpr(
+        f"coalesce(given_id, {stable_id}, xxhash64(file)) AS response_id",
+        f"IF(folder = '{_NO_NAME}', '', {decoded}) AS state_name",
+        "page_no",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
+        "string(content) AS body",
+        "file",
+    )
+
+
 def _empty_files(spark: SparkSession, root: str) -> DataFrame:
     """The page files of no length. The tasks list the state folders between them."""
     tree = Folder(spark, root)

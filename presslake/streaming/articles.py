@@ -1,4 +1,4 @@
-"""Loading pages as they arrive: one row per article, under a key that never changes."""
+"""Loading pages as they arrive, under keys that never change: into one table or the warehouse."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.operators.merge import upsert
 from presslake.operators.numbering import number_rows
 from presslake.operators.ranking import first_per_key
 from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import stage
+from presslake.sinks.merge import upsert
+from presslake.sinks.store import TableStore, Transaction
 from presslake.sources.pages import HIT_ORDER, parse_pages
-from presslake.sources.store import TableStore, Transaction
 from presslake.streaming import runner
 from presslake.streaming.responses import first_arrivals
-from presslake.warehouse.load import hits_and_rejects, next_fact_id
+from presslake.warehouse.load import PRIMARY_KEYS, append_pages, hits_and_rejects, next_fact_id
 from presslake.warehouse.schema import FACT_RANGES, SIDE_TABLES
 
 ARTICLES = "streamed_articles"
@@ -27,6 +27,14 @@ _SCHEMA = """article_id STRING NOT NULL, fact_id BIGINT NOT NULL, response_id BI
 _FIELDS = ("headline", "word_count")
 
 
+def load_warehouse_stream(
+    pages: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Run the warehouse's load on every batch. The copy of an article that arrives first stays."""
+    grown = [*PRIMARY_KEYS, *SIDE_TABLES]
+    return runner.start(pages, store, "pages", append_pages, every, appends_to=grown)
+
+
 def load_page_stream(
     pages: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.operators.staging import scratch_folder
 from presslake.sentiment.model import SentimentModel
+from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table, stream_table
-from presslake.sources.store import scratch_store
 from presslake.streaming import articles, collector, sentiment
 from presslake.warehouse.scores import SCORE_COLUMN
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from presslake.operators.staging import scratch_scope
-from presslake.sources.store import TableStore, Transaction
+from presslake.sinks.store import TableStore, Transaction
 
 MAX_FOLDERS_PER_PARTITION = 30
 
@@ -22,7 +22,7 @@ def start(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    apply: Callable[[Transaction, DataFrame], None],
+    apply: Callable[[Transaction, DataFrame], object],
     every: str | None,
     *,
     output_mode: str = "append",

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from presslake.analytics.mentions import explode_states
 from presslake.functions.fields import publication_date
 from presslake.functions.keywords import PLACES, values_of
-from presslake.operators.merge import update_matched
 from presslake.operators.skew import narrow_to_batch
 from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import headlines_of, score_headlines
-from presslake.sources.store import TableStore, Transaction
+from presslake.sinks.merge import update_matched
+from presslake.sinks.store import TableStore, Transaction
 from presslake.streaming import runner
 from presslake.warehouse.schema import FACT_RANGES
 from presslake.warehouse.scores import SCORE_COLUMN, match_entries

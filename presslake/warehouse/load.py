@@ -12,8 +12,8 @@ from presslake.operators.numbering import number_rows
 from presslake.operators.quality import Key, require_unique_keys
 from presslake.operators.ranking import first_per_key
 from presslake.operators.skew import narrow_to_batch
+from presslake.sinks.store import Snapshot, TableStore, Transaction
 from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages, read_hits
-from presslake.sources.store import Snapshot, TableStore, Transaction
 from presslake.warehouse import tables
 from presslake.warehouse.schema import FIRST_FACT_ID, NameLists
 
@@ -34,6 +34,12 @@ def load_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     change nothing, so a load can be repeated, and ids become taken only by the commit that
     stores their rows. What cannot be loaded goes to ``quarantine``. Returns the loaded documents.
     """
+    with store.transaction() as tx:
+        return append_pages(tx, pages)
+
+
+def append_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
+    """:func:`load_pages` within a transaction that is already open."""
     parsed = parse_pages(pages.select("response_id", "body"), tables.ALL_SOURCES)
     # Rejects share the articles' single pass over the bodies. Each is an item of its own, with a
     # slash that no article id has, and they sort last so as to take no article's number.
@@ -42,15 +48,15 @@ def load_pages(store: TableStore, pages: DataFrame) -> DataFrame:
         "coalesce(article_id, concat_ws('/', '', response_id, position)) AS item",
         "reason IS NOT NULL AS rejected",
     )
-    with store.transaction() as tx:
-        register = tx.read("article_ids").selectExpr("article_id AS item")
-        known = narrow_to_batch(register, arrivals, "item")
-        unseen = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
-        first_id = next_fact_id(tx, "article_ids")
-        numbered = number_rows(unseen.drop("item"), ("rejected", *HIT_ORDER), "fact_id", first_id)
-        documents = numbered.where("NOT rejected").drop("rejected", "reason", "payload")
-        _append_documents(tx, documents, first_id)
-        _append_rejects(tx, numbered.where("rejected"))
+    register = tx.read("article_ids").selectExpr("article_id AS item")
+    known = narrow_to_batch(register, arrivals, "item")
+    unseen = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
+
+    first_id = next_fact_id(tx, "article_ids")
+    numbered = number_rows(unseen.drop("item"), ("rejected", *HIT_ORDER), "fact_id", first_id)
+    documents = numbered.where("NOT rejected").drop("rejected", "reason", "payload")
+    _append_documents(tx, documents, first_id)
+    _append_rejects(tx, numbered.where("rejected"))
     return documents
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.operators.quality import Key, key_report
+from presslake.sinks.store import TableStore, scratch_store
 from presslake.sources.dataset import read_table, read_tables
 from presslake.sources.keyed_json import TEXT_FIELDS
-from presslake.sources.store import TableStore, scratch_store
 from presslake.warehouse import collection, load, profiling, schema, scores, tables
 from presslake.warehouse.schema import NameLists
 

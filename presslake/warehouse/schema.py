@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.filesystem import Folder
 from presslake.functions.keywords import SUBJECT_IDS
 from presslake.operators.sizing import local_table
-from presslake.sources.filesystem import Folder
+from presslake.sinks.store import Partitioning, Snapshot, TableStore, Transaction
 from presslake.sources.inputs import open_input
-from presslake.sources.store import Partitioning, Snapshot, TableStore, Transaction
 
 FIRST_FACT_ID = 1000
 

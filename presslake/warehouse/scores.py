@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import publication_date, score_value
-from presslake.operators.merge import update_matched
 from presslake.operators.quality import QualityError
 from presslake.operators.skew import join_back, narrow_to_batch
 from presslake.operators.staging import stage
-from presslake.sources.store import TableStore
+from presslake.sinks.merge import update_matched
+from presslake.sinks.store import TableStore
 from presslake.warehouse.schema import PARTITIONINGS
 
 SCORE_COLUMN = "headline_sentiment_score"

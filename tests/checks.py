@@ -11,8 +11,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.operators.sizing import BROADCAST_SETTING
+from presslake.sinks.store import TableStore
 from presslake.sources.dataset import SCHEMAS, table_path
-from presslake.sources.store import TableStore
 
 # Makes every size check fail, so that small tables take the paths meant for large ones.
 NOTHING_IS_SMALL = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from presslake.operators.staging import CHECKPOINT_SETTING
 from presslake.session import session_builder
-from presslake.sources.store import TableStore
+from presslake.sinks.store import TableStore
 from tests import made_up
 
 
@@ -52,6 +52,16 @@ def awkward_data(spark, tmp_path_factory, awkward_tables) -> str:
     return made_up.write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables)
 
 
+@pytest.fixture(scope="session")
+def learnable_data(spark, tmp_path_factory) -> str:
+    return made_up.write_dataset(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
+
+
+@pytest.fixture(params=["learnable_data", "small_data"])
+def training_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return made_up.write_dataset(tmp_path_factory.mktemp("empty"), {})

@@ -160,9 +160,39 @@ def write_dataset(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
-def awkward_tables() -> dict[str, list]:
+def learnable_tables() -> dict[str, list]:
+    """Headlines whose words decide their label and desk, among odd ones and 5% wrong labels."""
+    rng = random.Random(7)
+    tones = {f"up{i}": 1 + i % 3 for i in range(12)} | {f"down{i}": -1 - i % 3 for i in range(12)}
+    desks = [name for _, name in LISTS["news_desks"]]
+
+    def headline() -> tuple[str, int]:
+        word = rng.choice(list(tones))
+        others = [f"word{rng.randrange(900)}" for _ in range(rng.randrange(2, 8))]
+        return " ".join(rng.sample([word.upper(), *others], len(others) + 1)), int(tones[word] > 0)
+
+    def at_a_desk(article_id: str) -> dict:
+        desk = rng.choice(desks)
+        given = desk if rng.random() < 0.8 else rng.choice([*BLANKS, "Misspelled"])
+        return article(article_id, headline()[0], news_desk=given, abstract=f"On {desk} matters")
+
+    odd = [(text, 0) for text in TEXTS]
+    labelled = [headline() for _ in range(1200)] + odd
+    return {
+        "lexicon": list(tones.items()),
+        "raw_headlines": [(i, None, text) for i, (text, _) in enumerate(labelled)],
+        "labelled_headlines": [
+            (i, None, text, label ^ (rng.random() < 0.05) if text else -1 + i % 2)
+            for i, (text, label) in enumerate(labelled)
+        ],
+        "articles": [at_a_desk(f"a{i}") for i in range(400)]
+        + [article(f"odd{i}", text) for i, text in enumerate(TEXTS)],
+    }
+
+
+def awkward_tables(seed: int = 5) -> dict[str, list]:
     """Tables in which most values are missing, repeated, tied or malformed."""
-    rng = random.Random(5)
+    rng = random.Random(seed)
     articles = [_awkward_article(rng, f"a{i:03d}") for i in range(260)]
     crowd = [keyword("persons", f"Crowd{i}, Member", i % 7) for i in range(1003)]
     articles[1]["keywords"] = crowd + [keyword("glocations", "Orvessa")]

@@ -135,7 +135,7 @@ def test_names_are_clustered_along_chains_of_single_edits(spark, tmp_path):
     assert sorted(found.collect()) == sorted(map(expected, mentions))
 
 
-def test_desks_are_predicted_for_known_and_missing_articles(spark, dataset, small_data):
+def test_desks_are_predicted_for_known_and_missing_articles(spark, dataset):
     names = {name for _, name in dataset["desks"]}
     expected = {
         row["article_id"]: row["news_desk"] if row["news_desk"] in names else None
@@ -148,8 +148,17 @@ def test_desks_are_predicted_for_known_and_missing_articles(spark, dataset, smal
     assert {row.predicted_desk for row in found} <= {r[1] for r in found if r.split == "train"}
     test = [row for row in found if row.split == "test"]
     assert len(test) == sum(desk is not None for desk in expected.values()) // 5
-    if dataset["folder"] == small_data:
-        assert np.mean([row.predicted_desk == row.known_desk for row in test]) >= 0.75
+
+
+def test_predicted_desks_are_accurate_on_held_out_articles(spark, training_data):
+    test = queries.predict_missing_desk(spark, training_data).where("split = 'test'").collect()
+    assert np.mean([row.predicted_desk == row.known_desk for row in test]) >= 0.75
+
+
+def test_without_enough_clues_the_commonest_desk_is_predicted(spark, tmp_path):
+    rows = [article("a", news_desk="Cars"), article("b", None)]
+    found = queries.predict_missing_desk(spark, made_up.write_dataset(tmp_path, {"articles": rows}))
+    assert rows_of(found) == [("a", "Cars", "train", "Cars"), ("b", None, "missing", "Cars")]
 
 
 def test_the_t_value_is_null_without_two_articles_or_without_variance(spark):

@@ -10,7 +10,7 @@ import pytest
 
 from presslake.cli import commands, main
 from presslake.cli.arguments import build_parser
-from presslake.sources.store import TableStore
+from presslake.sinks.store import TableStore
 
 COMMANDS = [
     function
@@ -59,6 +59,11 @@ def test_from_the_archive_to_the_report(spark, run, tmp_path):
     assert "/facts/write=" in run("compact --warehouse ~tables facts")
 
 
+def test_rescoring_twice_scores_nothing_the_second_time(run):
+    line = "rescore --articles @articles --model @model_weights --scores @headline_scores --out ~s"
+    assert [run(line).startswith("0 articles") for _ in range(2)] == [False, True]
+
+
 def test_queries_searches_and_streams(run):
     assert "unreadable" in run("query clean_print_pages --data DATA")
     assert "term_count" in run("search --articles @articles --query harbor --facets source")

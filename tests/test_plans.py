@@ -70,8 +70,8 @@ def test_retraining_goes_on_after_a_stop(store, awkward_data, awkward_tables, mo
     assert len({row[1:] for row in scores}) == len({row.headline for row in scores})
 
 
-def test_a_retrained_model_agrees_with_the_lexicon_on_unseen_articles(spark, small_data):
-    rows = queries.retrain_and_score_articles(spark, small_data).collect()
+def test_a_retrained_model_agrees_with_the_lexicon_on_unseen_articles(spark, training_data):
+    rows = queries.retrain_and_score_articles(spark, training_data).collect()
     recalls = [
         np.mean([(row.score > 0.5) == label for row in rows if row.lexicon_label == label])
         for label in (0, 1)

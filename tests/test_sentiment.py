@@ -87,8 +87,8 @@ def test_a_score_is_the_logistic_function_of_the_mean_weight(spark):
     assert [row[2] for row in rows_of(scored)] == pytest.approx(expected)
 
 
-def test_a_trained_model_is_accurate_on_held_out_headlines(spark, store, small_data):
-    labelled = read_table(spark, small_data, "labelled_headlines")
+def test_a_trained_model_is_accurate_on_held_out_headlines(spark, store, training_data):
+    labelled = read_table(spark, training_data, "labelled_headlines")
     scored = training.train_model(store, labelled).join(labelled.drop("label"), "headline_id")
     rows = scored.collect()
     test = [row for row in rows if row.split == "test"]
@@ -135,8 +135,8 @@ def test_fitted_weights_reach_the_minimum_of_newtons_method(spark, store, awkwar
     assert store.read("model_weights").columns == ["token", "weight"]
 
 
-def test_the_learning_curves_show_overfitting(spark, small_data):
-    curves = queries.training_history(spark, small_data).collect()
+def test_the_learning_curves_show_overfitting(spark, training_data):
+    curves = queries.training_history(spark, training_data).collect()
     assert [row.epoch for row in curves] == list(range(1, 31))
     losses = [row.train_loss for row in curves]
     assert losses == sorted(losses, reverse=True)
@@ -152,8 +152,8 @@ def test_learning_also_works_across_several_shards(spark, small_data, monkeypatc
     assert last.train_loss < first.train_loss and last.validation_accuracy >= 0.75
 
 
-def test_graded_scores_are_predicted_on_held_out_headlines(spark, small_data):
-    rows = queries.predict_lexicon_score(spark, small_data).toPandas()
+def test_graded_scores_are_predicted_on_held_out_headlines(spark, training_data):
+    rows = queries.predict_lexicon_score(spark, training_data).toPandas()
     test = rows[rows["split"] == "test"]
     assert len(test) == len(rows) // 5
     error = ((test["predicted"] - test["lexicon_score"]) ** 2).mean()

@@ -132,13 +132,17 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "desks.csv").write_text("number,title\n1,Cars\n")
     with pytest.raises(Exception, match="header does not conform"):
         open_input(spark, str(tmp_path / "desks.csv"), "news_desks").collect()
+    with pytest.raises(ValueError, match="no column headline_text"):
+        open_input(spark, str(tmp_path / "desks.csv"), "raw_headlines")
 
 
-def test_a_splittable_csv_with_compact_dates(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_headlines_without_ids_and_with_compact_dates(spark, tmp_path, line_breaks):
     file = tmp_path / "headlines.csv"
-    file.write_text("headline_id,publish_date,headline_text\n1,20040219,ferry wins\n")
-    read = delimited.read_headlines(spark, file, line_breaks=False, date_format="yyyyMMdd")
-    assert read.collect() == [(1, date(2004, 2, 19), "ferry wins")]
+    file.write_text("Label,note,publish_date,headline_text\n1,x,20040219,ferry wins\n0,y,,vote\n")
+    read = delimited.read_headlines(spark, file, line_breaks=line_breaks)
+    assert read.columns == ["headline_id", "publish_date", "headline_text", "label"]
+    assert rows_of(read) == [(0, None, "vote", 0), (1, date(2004, 2, 19), "ferry wins", 1)]
 
 
 def test_a_fingerprint_changes_only_with_the_files(spark, tmp_path):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from presslake.operators.merge import update_matched, upsert
 from presslake.operators.sizing import local_table
-from presslake.sources.catalog import copy_to_catalog, register_views
-from presslake.sources.store import Partitioning, TableStore
+from presslake.sinks.catalog import copy_to_catalog, register_views
+from presslake.sinks.merge import update_matched, upsert
+from presslake.sinks.store import Partitioning, TableStore
 from tests.checks import contents, rows_of
 
 ROWS = [(1, "a", 1), (12, "b", 1), (25, None, None), (None, "keyless", 1)]

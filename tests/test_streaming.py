@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.sentiment.model import SentimentModel
+from presslake.sinks.store import Transaction
 from presslake.sources.dataset import read_table, stream_parquet
-from presslake.sources.store import Transaction
+from presslake.sources.inputs import open_page_stream
 from presslake.specs import load_specs
 from presslake.streaming import articles, collector, runner, sentiment
+from presslake.warehouse.schema import create_warehouse
 from presslake.warehouse.scores import SCORE_COLUMN
 from tests import made_up
 from tests.checks import Stopped, assert_matches_sql, duckdb_rows, rows_of
-from tests.made_up import body, page
+from tests.made_up import body, hit, page
 
 SPECS = load_specs()
 
@@ -99,6 +101,19 @@ def test_loaded_articles_keep_their_keys(feed, store, awkward_data):
     assert_matches_sql(store.read(articles.QUARANTINE).drop("payload"), rejects, awkward_data)
 
 
+def test_page_files_stream_into_the_warehouse(spark, store, tmp_path):
+    create_warehouse(store, made_up.name_lists(spark))
+    state = tmp_path / "pages" / "NORTH ESKARY"
+    state.mkdir(parents=True)
+    for number, text in enumerate([body(hit("b")), body(hit("a"), hit("b", "Revised"), {})]):
+        (state / f"NORTH ESKARY_page_{number}.json").write_text(text)
+        arriving = open_page_stream(spark, str(state.parent))
+        articles.load_warehouse_stream(arriving, store).awaitTermination()
+    assert rows_of(store.read("article_ids")) == [(1000, "b"), (1001, "a")]
+    assert rows_of(store.read("article_text"), "headline") == [("A headline",)] * 2
+    assert rows_of(store.read("quarantine"), "reason") == [("hit_without_id",)]
+
+
 def test_collector_health(feed, store, awkward_data):
     feed("search_pages", lambda pages: collector.watch_health(pages, store))
     assert_matches_sql(store.read(collector.HEALTH), SPECS["stream_collector_health"], awkward_data)

@@ -8,10 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from presslake.filesystem import Folder
 from presslake.operators.quality import QualityError
+from presslake.sinks.store import TableStore
 from presslake.sources.dataset import read_table
-from presslake.sources.filesystem import Folder
-from presslake.sources.store import TableStore
 from presslake.specs import load_specs
 from presslake.warehouse import load, schema, tables
 from presslake.warehouse.scores import SCORE_COLUMN, merge_scores
