@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.keywords import PLACES, keyword_rows
 from presslake.operators.sizing import broadcast_if_small
+from presslake.operators.standardize import ControlledVocabulary
 
 TALLY = ("mentions", "scored", "score_sum")
 
@@ -50,6 +51,14 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*tally_sums())
 
 
+def add_up_desks(spellings: DataFrame, news_desks: DataFrame, *more: str) -> DataFrame:
+    """Merge tallies per spelling of ``news_desk`` into those per controlled desk, if it has one."""
+    matched = ControlledVocabulary(news_desks).match(spellings, "news_desk", "desk")
+    # A filter on the match would be pushed down to the scan, edit distances and all.
+    unless_null = "explode(array_compact(array(desk.name))) AS news_desk"
+    return add_up(matched.selectExpr(unless_null, *more, *TALLY), "news_desk", *more)
+
+
 def tally_sums() -> list[Column]:
     """The aggregates that merge tallies."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLY]

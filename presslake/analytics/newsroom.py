@@ -1,11 +1,11 @@
-"""Sentiment by the paper's own structure: months, sections, print placement and authors."""
+"""Sentiment by the paper's own structure: months, desks, sections, print placement and authors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.analytics.mentions import AVG_SCORE, TALLY, tally, tally_sums
+from presslake.analytics.mentions import AVG_SCORE, TALLY, add_up_desks, tally, tally_sums
 from presslake.functions.fields import publication_date
 from presslake.functions.names import author_names
 from presslake.operators.standardize import ControlledVocabulary
@@ -38,6 +38,16 @@ def monthly_trend(
     )
 
 
+def desks(articles: DataFrame, entries: DataFrame, news_desks: DataFrame) -> DataFrame:
+    """Volume and sentiment per controlled desk.
+
+    The report weighs an article by its state mentions. Here each counts once, also without any.
+    """
+    spellings = tally(with_scores(articles.select("article_id", "news_desk"), entries), "news_desk")
+    counts = ("mentions AS articles", "scored AS scored_articles")
+    return add_up_desks(spellings, news_desks).selectExpr("news_desk", *counts, AVG_SCORE)
+
+
 def sections_and_types(
     articles: DataFrame, entries: DataFrame, section_names: DataFrame, article_types: DataFrame
 ) -> DataFrame:

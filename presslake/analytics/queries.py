@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.analytics import desks, newsroom, people, report, states, subjects
+from presslake.analytics import missing_desks, newsroom, people, report, states, subjects
 from presslake.analytics.coverage import ArchiveCoverage, SinglePassCoverage
 from presslake.sentiment.model import SentimentModel
 from presslake.sinks.store import scratch_store
@@ -72,6 +72,11 @@ def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return newsroom.monthly_trend(*read_tables(spark, data_dir, *_SCORED))
 
 
+def desk_sentiment_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every desk, each article counted once and not once per state mention."""
+    return newsroom.desks(*read_tables(spark, data_dir, *_SCORED, "news_desks"))
+
+
 def section_type_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and sentiment by section and article type, with subtotals."""
     inputs = read_tables(spark, data_dir, *_SCORED, "section_names", "article_types")
@@ -125,7 +130,7 @@ def person_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted desk for the articles that lack one, and for held-out ones that have one."""
-    return desks.predict_desks(*read_tables(spark, data_dir, "articles", "news_desks"))
+    return missing_desks.predict_desks(*read_tables(spark, data_dir, "articles", "news_desks"))
 
 
 def _coverage(spark: SparkSession, data_dir: str) -> ArchiveCoverage:

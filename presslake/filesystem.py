@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,18 @@ class Folder:
         found = self._fs.listStatus(self._child(subfolder))
         return sorted(status.getPath().getName() for status in found)
 
+    def require_all_visible(self) -> None:
+        """Raise if Spark would pass over something that lies directly inside a mounted folder.
+
+        Java silently leaves out the names that its locale cannot spell, such as accented ones.
+        """
+        local = self.path.removeprefix("file:")
+        if not os.path.isdir(local):
+            return
+        unusual = {name for name in os.listdir(local) if not name.isascii()}
+        if unusual and (hidden := sorted(unusual - set(self.names()))):
+            raise OSError(f"Spark cannot see {hidden} in {local}; start it with LC_ALL=C.UTF-8")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

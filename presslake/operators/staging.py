@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.filesystem import TemporaryFolder
@@ -25,7 +25,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     knows the true size, which is what lets it broadcast or split a later join.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.mode("append").parquet(path)
+    unmarked_writer(df).mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,6 +38,11 @@ def stage_and_measure(
     return stage(df.observe(seen, *measures), purpose), seen.get
 
 
+def unmarked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no ``_SUCCESS`` file, for folders that are made known only when done."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared checkpoint folder, removed when the application ends."""
     folder = TemporaryFolder(spark, _shared_root(spark), f"presslake-{purpose}")

@@ -102,7 +102,7 @@ def fit_weights(
     )
     coefficients, objective = [], 0.0
     if seen["rows"] > 1:
-        coefficients, mean_objective = _regress(examples, penalty / seen["rows"])
+        coefficients, mean_objective = _regress(examples, vocabulary, penalty / seen["rows"])
         objective = mean_objective * seen["rows"] - math.log(2)
     fitted = local_table(labelled.sparkSession, coefficients, "token_id INT, coefficient DOUBLE")
     weights = vocabulary.join(fitted, "token_id", "left").selectExpr(
@@ -111,10 +111,13 @@ def fit_weights(
     return weights, objective
 
 
-def _regress(examples: DataFrame, penalty_per_row: float) -> tuple[list[tuple[int, float]], float]:
-    """The coefficient of each token id that occurs, and the objective per row."""
+def _regress(
+    examples: DataFrame, vocabulary: DataFrame, penalty_per_row: float
+) -> tuple[list[tuple[int, float]], float]:
+    """The coefficient of each token id, and the objective per row."""
+    all_ids = vocabulary.selectExpr("array(string(token_id)) AS ids")
+    counter = CountVectorizer(inputCol="ids", outputCol="features").fit(all_ids)
     named = examples.withColumn("ids", F.expr("CAST(ids AS ARRAY<STRING>)"))
-    counter = CountVectorizer(inputCol="ids", outputCol="features").fit(named)
     # Spark ML minimises the mean loss plus regParam / 2 times the squared coefficients.
     fitted = LogisticRegression(
         family="binomial",

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition has turned out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load needs more than the default 100 classes, which a stream would compile per batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # JSON that repeats a key is valid, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from presslake.filesystem import Folder
 from presslake.operators.quality import conform
 from presslake.operators.sizing import collect_bounded, tasks_for_small_input
-from presslake.operators.staging import scratch_folder
+from presslake.operators.staging import scratch_folder, unmarked_writer
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -161,9 +161,9 @@ class Transaction(Snapshot):
         """Add rows, which must have exactly the table's columns and types."""
         checked, layout = conform(rows, self.schema(name), name), self.partitioning(name)
         if layout is None:
-            self._queue(name, checked.write.parquet)
+            self._queue(name, unmarked_writer(checked).parquet)
         else:
-            writer = arranged(checked, layout).write.partitionBy(layout.name)
+            writer = unmarked_writer(arranged(checked, layout)).partitionBy(layout.name)
             self._queue(name, writer.parquet, layout.name)
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:

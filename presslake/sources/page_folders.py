@@ -73,11 +73,13 @@ def read_page_folders(spark: SparkSession, root: str) -> DataFrame:
     A file name without a response id gets one from its state and page. That keeps the pages of
     a state in order and the reading order the same on every run and machine.
     """
+    Folder(spark, root).require_all_visible()
     return _as_pages(pack(spark.read.load(str(root), "binaryFile", **_PAGE_FILES)))
 
 
 def stream_page_folders(spark: SparkSession, root: str) -> DataFrame:
     """:func:`read_page_folders` as a stream. A file is read once, so it must appear complete."""
+    Folder(spark, root).require_all_visible()
     reader = file_stream(spark, _FILE_SCHEMA, FILES_PER_BATCH)
     return _as_pages(reader.load(str(root), "binaryFile", **_PAGE_FILES))
 

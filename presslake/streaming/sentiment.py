@@ -88,7 +88,7 @@ def merge_score_stream(
 
 def apply_entries(tx: Transaction, entries: DataFrame) -> None:
     """Merge one batch, and set aside the entries that are unreadable or of unknown articles."""
-    scores, rejects = match_entries(entries, tx.read("article_ids"))
+    scores, rejects, _ = match_entries(entries, tx.read("article_ids"))
     newest = scores.withColumnRenamed("entry_id", ENTRY_COLUMN)
     update_matched(tx, "facts", newest, "fact_id", only_if_greater=ENTRY_COLUMN)
     earlier = narrow_to_batch(tx.read(REJECTED).select("entry_id"), entries, "entry_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from presslake.functions.fields import publication_date, score_value
 from presslake.operators.quality import QualityError
 from presslake.operators.skew import join_back, narrow_to_batch
-from presslake.operators.staging import stage
+from presslake.operators.staging import stage_and_measure
 from presslake.sinks.merge import update_matched
 from presslake.sinks.store import TableStore
 from presslake.warehouse.schema import PARTITIONINGS
@@ -30,10 +30,12 @@ class MatchedEntries(NamedTuple):
 
     ``scores`` has ``fact_id``, ``entry_id`` and the score column, one row per fact. ``rejects``
     has the entries with a ``reason``: ``unknown_article`` or else ``unreadable_score``.
+    ``rescored`` counts the articles that have several entries.
     """
 
     scores: DataFrame
     rejects: DataFrame
+    rescored: int
 
 
 def latest_scores(entries: DataFrame, *carried: str) -> DataFrame:
@@ -62,7 +64,9 @@ def match_entries(entries: DataFrame, register: DataFrame) -> MatchedEntries:
     )
     per_article = read.groupBy("article_id").agg(*map(F.expr, measures))
     known = narrow_to_batch(register, entries, "article_id")
-    matched = stage(per_article.join(known, "article_id", "left"), "matched")
+    matched, seen = stage_and_measure(
+        per_article.join(known, "article_id", "left"), "matched", rescored="count_if(entries > 1)"
+    )
 
     scores = matched.where("fact_id IS NOT NULL AND newest_id IS NOT NULL")
     troubled = matched.where("fact_id IS NULL OR unreadable > 0").drop("newest_id", SCORE_COLUMN)
@@ -78,7 +82,7 @@ def match_entries(entries: DataFrame, register: DataFrame) -> MatchedEntries:
         .distinct()
     )
     newest = scores.selectExpr("fact_id", "newest_id AS entry_id", SCORE_COLUMN)
-    return MatchedEntries(newest, rejects)
+    return MatchedEntries(newest, rejects, seen["rescored"])
 
 
 def merge_scores(store: TableStore, entries: DataFrame, *, require_all: bool = False) -> None:
@@ -86,13 +90,16 @@ def merge_scores(store: TableStore, entries: DataFrame, *, require_all: bool = F
 
     The score column is added if it is absent. ``rejected_scores`` then lists the entries that this
     merge set aside, and ``unscored_facts`` the facts still without a score. With ``require_all``
-    such a fact is an error and nothing is changed. Entries need no ``entry_id`` if no article has
-    two.
+    such a fact is an error and nothing is changed. Without an ``entry_id`` to tell which is newer,
+    two entries for one article are an error too.
     """
-    if "entry_id" not in entries.columns:
+    unordered = "entry_id" not in entries.columns
+    if unordered:
         entries = entries.selectExpr("*", "0L AS entry_id")
     with store.transaction() as tx:
-        scores, rejects = match_entries(entries, tx.read("article_ids"))
+        scores, rejects, rescored = match_entries(entries, tx.read("article_ids"))
+        if unordered and rescored:
+            raise QualityError("keys are not unique", {"scores": f"{rescored} articles repeated"})
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
         waiting = tx.read("facts").where(f"{SCORE_COLUMN} IS NULL").select("fact_id")
         unscored = waiting.join(scores, "fact_id", "anti")

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from presslake.filesystem import Folder
 from presslake.sources import delimited, keyed_json, page_folders
 from presslake.sources.dataset import read_table
 from presslake.sources.inputs import fingerprint, open_input
@@ -96,6 +97,13 @@ def test_a_tree_without_response_ids_is_read_in_page_order_and_lists_bad_files(s
     ]
 
 
+def test_a_state_folder_that_java_cannot_list_is_an_error(spark, tmp_path, monkeypatch):
+    (tmp_path / "PÉRAVEL").mkdir()
+    monkeypatch.setattr(Folder, "names", lambda _folder: [])
+    with pytest.raises(OSError, match="PÉRAVEL.*UTF-8"):
+        page_folders.read_page_folders(spark, str(tmp_path))
+
+
 def test_text_files_are_small_json_objects_that_keep_every_value(spark, awkward_data, tmp_path):
     texts = article_text(read_table(spark, awkward_data, "articles"))
     keyed_json.write_article_text_files(texts, str(tmp_path / "texts"), file_bytes=5000)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from presslake.registry import all_queries
@@ -12,29 +15,58 @@ from tests.checks import NOTHING_IS_SMALL, assert_matches_sql, physical_plan, se
 SPECS = load_specs()
 QUERIES = all_queries()
 
+# Other partitioning, no broadcasts, and a zone whose clocks jump during the made-up calls.
+UNFRIENDLY = NOTHING_IS_SMALL | {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """The comparisons of the selected tests, several at a time, as small jobs mostly wait."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, SPECS[name], data_dir)
+        assert [slow for slow in SLOW_OPERATORS if slow in physical_plan(result)] == []
+
+    selected = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_realistic_tables(request, spark, small_data) -> dict[str, Future]:
+    return compare_selected(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_data) -> dict[str, Future]:
+    with settings(spark, UNFRIENDLY):
+        return compare_selected(request, spark, awkward_data)
+
 
 def test_every_spec_belongs_to_a_query():
     assert set(SPECS) <= set(QUERIES)
 
 
+def test_every_query_is_in_the_documentation():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
+
+
 @pytest.mark.parametrize("name", SPECS)
-def test_on_realistic_tables(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    assert_matches_sql(result, SPECS[name], small_data)
-    plan = physical_plan(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
+def test_on_realistic_tables(on_realistic_tables, name):
+    on_realistic_tables[name].result()
 
 
 @pytest.mark.parametrize("name", SPECS)
-def test_on_awkward_tables(spark, awkward_data, name):
-    """Other partitioning, no broadcasts, and a zone whose clocks jump during the calls."""
-    unfriendly = NOTHING_IS_SMALL | {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with settings(spark, unfriendly):
-        assert_matches_sql(QUERIES[name](spark, awkward_data), SPECS[name], awkward_data)
+def test_on_awkward_tables(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SPECS)))

@@ -127,6 +127,8 @@ def test_merging_scores(spark, warehouse, monkeypatch):
 
     with pytest.raises(QualityError, match="1 without a score"):
         merge_scores(warehouse, entries, require_all=True)
+    with pytest.raises(QualityError, match="2 articles repeated"):
+        merge_scores(warehouse, entries.drop("entry_id"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "create_text", stop)
         merge_scores(warehouse, entries)
