@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presslake.operators.sizing import tasks_for_small_input
 from presslake.operators.skew import LANE
 
 # From this k on, the best rows of all map tasks together could be too many for one task.
@@ -42,8 +43,6 @@ def top_k(
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
         return rows.withColumn(name, place).where(f"{name} <= {int(k)}")
 
-    if not per:
-        return best(df.orderBy(*order_by).limit(k))
-    if k >= _LONG_LIST:
+    if k >= _LONG_LIST and (per or not tasks_for_small_input(df)):
         df = best(df.selectExpr("*", LANE), *per, "lane").drop("lane", name)
-    return best(df, *per)
+    return best(df, *per) if per else best(df.orderBy(*order_by).limit(k))

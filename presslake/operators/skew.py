@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from presslake.operators.sizing import is_small
 
-HOT_KEYS = 10_000
+HOT_FROM_ROWS = 50_000
+MAX_HOT_KEYS = 10_000
 
 # A salt for partial results that are large, such as sketches and long top lists. All rows of a map
 # task share a lane, so the task still combines them fully. Merging by lane first then keeps any
@@ -17,21 +18,20 @@ HOT_KEYS = 10_000
 LANE = "spark_partition_id() % 256 AS lane"
 
 
-def join_back(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], count: str, hot_keys: int = HOT_KEYS
-) -> DataFrame:
+def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     """Inner join ``rows`` to their ``summary``, which has one row per key and counts its rows.
 
-    A small summary is broadcast. Of a large one only the ``hot_keys`` with the highest ``count``
-    are, so their rows stay where they are. The other rows are shuffled, and none of their keys
-    holds more than one in ``hot_keys`` of all rows.
+    A small summary is broadcast. Of a large one only the keys with the highest ``count`` are, so
+    their rows stay where they are. The other rows are shuffled, and each of their keys has either
+    few rows or less than a ten-thousandth of all.
 
     Both sides may be read twice, so they should be stored or staged tables.
     """
     key = list(key)
     if is_small(summary):
         return rows.join(F.broadcast(summary), key)
-    hot = summary.orderBy(F.desc(count), *key).limit(hot_keys)
+    heavy = summary.where(F.col(count) >= HOT_FROM_ROWS)
+    hot = heavy.orderBy(F.desc(count), *key).limit(MAX_HOT_KEYS)
     others = rows.join(F.broadcast(hot.select(*key)), key, "anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(summary, key))
 

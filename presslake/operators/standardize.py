@@ -16,7 +16,7 @@ from presslake.operators.staging import stage
 NAMES_PER_BLOCK = 5000
 
 # Together these bound the size of the spellings that are matched ahead and broadcast.
-COMMON_SPELLINGS = 50_000
+COMMON_SPELLINGS = 20_000
 _MAX_COMMON_LENGTH = 255
 
 
@@ -60,7 +60,7 @@ class ControlledVocabulary:
         nearest = _nearest(self._constant, column)
         counts = (rows if spellings is None else spellings).groupBy(column).count()
         common = (
-            counts.where(f"length({column}) <= {_MAX_COMMON_LENGTH}")
+            counts.where(f"count > 1 AND length({column}) <= {_MAX_COMMON_LENGTH}")
             .orderBy(F.desc("count"))
             .limit(COMMON_SPELLINGS)
             .select(column, nearest.alias(output))

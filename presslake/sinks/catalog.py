@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from presslake.sinks.store import Snapshot, arranged
+from presslake.sinks.store import Snapshot
 
 
 def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:
@@ -26,6 +26,6 @@ def copy_to_catalog(snapshot: Snapshot, namespace: str, provider: str = "parquet
         if layout is None:
             writer = rows.writeTo(f"{namespace}.{name}")
         else:
-            writer = arranged(rows, layout).writeTo(f"{namespace}.{name}")
+            writer = layout.arrange(rows).writeTo(f"{namespace}.{name}")
             writer = writer.partitionedBy(F.col(layout.name))
         writer.using(provider).create()

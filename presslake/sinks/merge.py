@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.sizing import broadcast_if_small
+from presslake.operators.sizing import broadcast_if_small, is_small
 from presslake.sinks.store import Transaction
 
 
@@ -21,7 +21,10 @@ def update_matched(
     column from which the table's partitions are derived.
     """
     assigned = [name for name in source.columns if name != key]
-    updates = broadcast_if_small(source.selectExpr(key, f"struct({', '.join(assigned)}) AS _new"))
+    updates = source.selectExpr(key, f"struct({', '.join(assigned)}) AS _new")
+    # With broadcast updates the stored rows go from file to file without any shuffle.
+    if small := is_small(updates):
+        updates = F.broadcast(updates)
     same = " AND ".join(f"_new.{name} <=> {name}" for name in assigned)
     changes = f"_new IS NOT NULL AND NOT ({same})"
     if only_if_greater:
@@ -32,7 +35,7 @@ def update_matched(
         return
     values = {name: F.expr(f"IF({changes}, _new.{name}, {name})") for name in assigned}
     merged = tx.read(table, touched).join(updates, key, "left").withColumns(values)
-    tx.replace_partitions(table, merged.drop("_new"), touched)
+    tx.replace_partitions(table, merged.drop("_new"), touched, clustered=small)
 
 
 def upsert(tx: Transaction, table: str, rows: DataFrame, key: str) -> None:

@@ -20,17 +20,16 @@ from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.filesystem import Folder
 from presslake.operators.quality import conform
-from presslake.operators.sizing import collect_bounded, tasks_for_small_input
+from presslake.operators.sizing import collect_bounded
 from presslake.operators.staging import scratch_folder, unmarked_writer
+from presslake.sinks.partitioning import Partitioning
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,17 +37,6 @@ _ONLY_PARTITION = "0"
 _MAX_PARTITIONS = 100_000
 
 
-class Partitioning(NamedTuple):
-    """The folder level ``name``, holding the integer or date that the SQL ``expression`` gives.
-
-    Rows within a folder are sorted by the column ``sort_by``, so that filters on it skip files.
-    """
-
-    name: str
-    expression: str
-    sort_by: str | None = None
-
-
 @dataclass(frozen=True)
 class _Entry:
     """A table, or without ``schema`` a set of exported files."""
@@ -157,14 +145,14 @@ class Transaction(Snapshot):
             schema.add(StructType.fromDDL(f"{column} {data_type}")[0])
             self._entries[name] = replace(self._entry(name), schema=schema.jsonValue())
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows, which must have exactly the table's columns and types."""
         checked, layout = conform(rows, self.schema(name), name), self.partitioning(name)
         if layout is None:
             self._queue(name, unmarked_writer(checked).parquet)
         else:
-            writer = unmarked_writer(arranged(checked, layout)).partitionBy(layout.name)
-            self._queue(name, writer.parquet, layout.name)
+            writer = unmarked_writer(layout.arrange(checked, clustered=clustered))
+            self._queue(name, writer.partitionBy(layout.name).parquet, layout.name)
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Create or replace a table with the columns and content of ``rows``."""
@@ -172,13 +160,18 @@ class Transaction(Snapshot):
         self.append(name, rows)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        clustered: bool = False,
     ) -> None:
         """Put ``rows`` in place of these partitions, or of all."""
         entry = self._entry(name)
         dropped = set(entry.folders_in(partitions))
         self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in dropped])
-        self.append(name, rows)
+        self.append(name, rows, clustered=clustered)
 
     def export(self, name: str, write: Callable[[str], object]) -> None:
         """Replace a set of files in any format by what ``write`` puts into a new folder."""
@@ -271,20 +264,6 @@ class TableStore:
         return sorted(unused)
 
 
-def arranged(rows: DataFrame, layout: Partitioning) -> DataFrame:
-    """The rows with their partition column, shuffled and sorted to give each folder few files.
-
-    Rebalancing splits a partition that is too large for one task. It would also merge a small
-    table into a single task, which then creates all files one after another.
-    """
-    placed = rows.withColumn(layout.name, F.expr(layout.expression))
-    if tasks := tasks_for_small_input(rows):
-        placed = placed.repartition(tasks, layout.name)
-    else:
-        placed = placed.hint("rebalance", layout.name)
-    return placed.sortWithinPartitions(layout.name, layout.sort_by) if layout.sort_by else placed
-
-
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store that lasts as long as the application."""
     return TableStore(spark, scratch_folder(spark, purpose))

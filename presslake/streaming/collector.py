@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.search.collector import PAGES_PER_STATE
-from presslake.sinks.store import Partitioning, TableStore, Transaction
+from presslake.sinks.partitioning import Partitioning
+from presslake.sinks.store import TableStore, Transaction
 from presslake.sources.pages import parse_pages
 from presslake.streaming import runner
 from presslake.streaming.responses import first_arrivals

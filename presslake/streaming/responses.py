@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from presslake.operators.skew import narrow_to_batch
 from presslake.operators.staging import stage_and_measure
-from presslake.sinks.store import Partitioning, Transaction
+from presslake.sinks.partitioning import Partitioning
+from presslake.sinks.store import Transaction
 
 _SCHEMA = "response_id BIGINT NOT NULL, fetched_at TIMESTAMP_NTZ NOT NULL"
 _BY_DAY = Partitioning("fetched_on", "date(fetched_at)")

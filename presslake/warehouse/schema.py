@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from presslake.filesystem import Folder
 from presslake.functions.keywords import SUBJECT_IDS
 from presslake.operators.sizing import local_table
-from presslake.sinks.store import Partitioning, Snapshot, TableStore, Transaction
+from presslake.sinks.partitioning import Partitioning
+from presslake.sinks.store import Snapshot, TableStore, Transaction
 from presslake.sources.inputs import open_input
 
 FIRST_FACT_ID = 1000
@@ -50,7 +51,7 @@ DIMENSIONS = tuple(name for name in TABLES if name.startswith("dim_"))
 # A folder per day would mean ten thousand folders. Sorted by day, a year's files prune as well.
 PARTITIONINGS = {
     "facts": Partitioning("publication_year", "year(publication_date)", "publication_date"),
-    "subject_others": Partitioning("subject_id", "subject_id"),
+    "subject_others": Partitioning("subject_id", "subject_id", few=True),
 }
 
 # For tables that are updated by fact_id: recent facts, which change most, share a partition.

@@ -50,14 +50,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark, k):
     assert f"{k}, Partial" in physical_plan(best)
 
 
+def test_a_long_top_list_of_a_large_table(spark):
+    best = top_k(spark.range(0, 9_000_000, numPartitions=9), 500, [F.desc("id")])
+    assert sorted(best.collect()) == sorted((9_000_000 - n, n) for n in range(1, 501))
+    assert "hashpartitioning(lane" in physical_plan(best)
+
+
 def test_join_back_leaves_the_rows_of_a_hot_key_spread(spark):
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    rows = spark.range(0, 150_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     summary = staging.stage(rows.groupBy("key").count(), "summary")
     with settings(spark, NOTHING_IS_SMALL | MANY_PARTITIONS):
-        joined = join_back(rows, summary, ["key"], "count", hot_keys=5)
+        joined = join_back(rows, summary, ["key"], "count")
         per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-        assert rows_of(joined) == rows_of(rows.join(summary, "key"))
-    assert max(per_task) < 3000
+        assert joined.exceptAll(rows.join(summary, "key")).isEmpty()
+    assert sum(per_task) == 150_000 and max(per_task) < 15_000
 
 
 def test_only_a_small_batch_narrows_a_large_table(spark):

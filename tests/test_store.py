@@ -7,7 +7,8 @@ import pytest
 from presslake.operators.sizing import local_table
 from presslake.sinks.catalog import copy_to_catalog, register_views
 from presslake.sinks.merge import update_matched, upsert
-from presslake.sinks.store import Partitioning, TableStore
+from presslake.sinks.partitioning import Partitioning
+from presslake.sinks.store import TableStore
 from tests.checks import contents, rows_of
 
 ROWS = [(1, "a", 1), (12, "b", 1), (25, None, None), (None, "keyless", 1)]
