@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.keywords import PLACES, keyword_rows
-from presslake.operators.sizing import broadcast_if_small
+from presslake.functions.keywords import PLACES, distinct_subjects, keyword_rows
+from presslake.operators.sizing import broadcast_if_small, rows_if_at_most
 from presslake.operators.standardize import ControlledVocabulary
 
+MAX_INLINE_STATES = 1000
+
 TALLY = ("mentions", "scored", "score_sum")
 
 # The mean score of a tally, null if nothing in it is scored.
@@ -34,6 +36,21 @@ def explode_states(rows: DataFrame, states: DataFrame) -> DataFrame:
     return match_states(places, states)
 
 
+def with_named_states(articles: DataFrame, states: DataFrame) -> DataFrame:
+    """Add ``states``, the upper-cased names of the different states that an article mentions.
+
+    A list of the usual size travels inside the plan. A longer one is joined.
+    """
+    names = rows_if_at_most(states.selectExpr("upper(state_name)"), MAX_INLINE_STATES)
+    if names is not None:
+        known = [name for (name,) in names]
+        named = F.filter(distinct_subjects(PLACES), lambda place: place.isin(known))
+        return articles.withColumn("states", named)
+    per_article = state_mentions(articles, states, "article_id").groupBy("article_id")
+    named = per_article.agg(F.expr("collect_set(upper(state_name)) AS states"))
+    return articles.join(named, "article_id", "left")
+
+
 def match_states(rows: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
     """Replace ``place`` by the columns of the state of that name. Towns match none."""
     keyed = broadcast_if_small(states.selectExpr("*", "upper(state_name) AS state_key"))
@@ -51,12 +68,17 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*tally_sums())
 
 
-def add_up_desks(spellings: DataFrame, news_desks: DataFrame, *more: str) -> DataFrame:
-    """Merge tallies per spelling of ``news_desk`` into those per controlled desk, if it has one."""
+def add_up_desks(tallies: DataFrame, news_desks: DataFrame, *of_state: str) -> DataFrame:
+    """Merge tallies per spelling of ``news_desk`` into those per controlled desk, if it has one.
+
+    Tallies may also be per columns ``of_state``. A spelling is still matched only once.
+    """
+    per_state = F.collect_list(F.struct(*of_state, *TALLY)).alias("tallies")
+    spellings = tallies.groupBy("news_desk").agg(per_state)
     matched = ControlledVocabulary(news_desks).match(spellings, "news_desk", "desk")
     # A filter on the match would be pushed down to the scan, edit distances and all.
-    unless_null = "explode(array_compact(array(desk.name))) AS news_desk"
-    return add_up(matched.selectExpr(unless_null, *more, *TALLY), "news_desk", *more)
+    named = matched.selectExpr("desk.name AS news_desk", "inline(IF(desk IS NULL, NULL, tallies))")
+    return add_up(named, "news_desk", *of_state)
 
 
 def tally_sums() -> list[Column]:

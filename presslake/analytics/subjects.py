@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.analytics.mentions import explode_states, match_states
+from presslake.analytics.mentions import explode_states, match_states, with_named_states
 from presslake.functions.keywords import (
     ORGANIZATIONS,
     OTHER_KINDS,
@@ -20,7 +20,6 @@ from presslake.functions.keywords import (
     keywords_of,
 )
 from presslake.operators.ranking import top_k
-from presslake.operators.sizing import collect_bounded
 from presslake.operators.skew import LANE
 from presslake.warehouse.scores import with_scores
 
@@ -30,8 +29,6 @@ FREQUENT_SHARE = 0.001
 # The kinds that are counted within a state.
 STATE_KINDS = (PERSONS, ORGANIZATIONS, TOPICS)
 
-_MAX_STATES = 10_000
-
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG2_REGISTERS = 14
 
@@ -83,12 +80,10 @@ def distinct_subjects_per_state(articles: DataFrame, states: DataFrame) -> DataF
     Only sketches are shuffled. The articles are still counted exactly: each on its first keyword
     of a kind, and for ``(all)`` under its first state alone.
     """
-    names = collect_bounded(states.selectExpr("upper(state_name)"), _MAX_STATES, "the state list")
-    known = [name for (name,) in names]
-    named_states = F.filter(distinct_subjects(PLACES), lambda place: place.isin(known))
     firsts = ", ".join(f"array_position(keywords.name, '{kind}') - 1" for kind in STATE_KINDS)
     rows = (
-        articles.select(named_states.alias("states"), keywords_of(*STATE_KINDS).alias("keywords"))
+        with_named_states(articles, states)
+        .select("states", keywords_of(*STATE_KINDS).alias("keywords"))
         .selectExpr("*", f"array({firsts}) AS firsts")
         .selectExpr("keywords", "firsts", "posexplode_outer(states) AS (state_no, place)")
         .where("place IS NOT NULL")

@@ -22,6 +22,10 @@ class Folder:
         """Make the folder, unless it exists."""
         self._fs.mkdirs(self._folder)
 
+    def physical_path(self) -> str:
+        """Where the existing folder really is, behind any mount table."""
+        return self._fs.resolvePath(self._folder).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._fs.exists(self._child(name))

@@ -30,7 +30,7 @@ def is_small(df: DataFrame) -> bool:
     """Whether the rows are known to be few enough to broadcast.
 
     This goes by the optimizer's size, which is that of the files for a stored or staged table
-    and far too high for anything that it cannot judge, such as the result of a join.
+    and far too high for anything that it cannot estimate, such as the result of a join.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return _bytes_of(df._jdf.queryExecution().optimizedPlan()) < limit

@@ -34,9 +34,9 @@ def evaluate(scored: DataFrame, *per: str) -> DataFrame:
 def lexicon_agreement(articles: DataFrame, model: SentimentModel, lexicon: Lexicon) -> DataFrame:
     """Headlines by the sign of their lexicon score and by what the model predicts."""
     headlines = articles.selectExpr("article_id", "headline.main AS text").dropna()
-    judged = lexicon.score_words(model.score(headlines, "text"), "text", "article_id")
+    both = lexicon.score_words(model.score(headlines, "text"), "text", "article_id")
     keys = ("int(sign(lexicon_score)) AS lexicon_sign", "int(score > 0.5) AS predicted")
-    return judged.groupBy(*map(F.expr, keys)).agg(
+    return both.groupBy(*map(F.expr, keys)).agg(
         F.expr("count(*) AS articles"), F.expr("avg(score) AS avg_score")
     )
 

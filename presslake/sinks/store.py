@@ -101,6 +101,11 @@ class Snapshot:
         """A value that changes whenever the content of a table or export does."""
         return hashlib.sha256("\n".join(self._entry(name).folders).encode()).hexdigest()
 
+    def partitions(self, name: str) -> set[str]:
+        """The partitions of a table that have files."""
+        entry = self._entry(name)
+        return set(map(entry.partition_of, entry.folders))
+
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
         """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
         partitioning = self.partitioning(name)

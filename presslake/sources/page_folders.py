@@ -152,6 +152,7 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _arrow_location(folder: Folder) -> tuple[fs.FileSystem, str]:
-    if folder.path.startswith("file:"):
-        return fs.LocalFileSystem(), folder.path.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder.path))
+    path = folder.physical_path()
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))

@@ -19,6 +19,7 @@ from presslake.streaming.responses import first_arrivals
 
 CALLS_PER_MINUTE = 5
 RUN_GAP_SECONDS = 120
+_GAP = f"INTERVAL {RUN_GAP_SECONDS} SECONDS"
 
 HEALTH = "collector_health"
 RUNS = "collection_runs"
@@ -40,8 +41,8 @@ _HOUR = "minute_start - make_dt_interval(0, 0, minute(minute_start))"
 def watch_health(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep, per clock hour, the responses, failures, documents and minutes above the call limit."""
     with store.transaction() as tx:
-        tx.ensure(_MINUTES, _MINUTE_SCHEMA, Partitioning("month", "trunc(minute_start, 'month')"))
-        tx.ensure(HEALTH, _HOUR_SCHEMA, Partitioning("month", "trunc(hour_start, 'month')"))
+        tx.ensure(_MINUTES, _MINUTE_SCHEMA, _by_month("minute_start"))
+        tx.ensure(HEALTH, _HOUR_SCHEMA, _by_month("hour_start"))
     return runner.start(pages, store, HEALTH, apply_to_health, every, appends_to=[_HEALTH_LOG])
 
 
@@ -68,7 +69,7 @@ def apply_to_health(tx: Transaction, pages: DataFrame) -> None:
 def watch_runs(pages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each state's runs of calls, which pauses of over two minutes separate."""
     with store.transaction() as tx:
-        tx.ensure(RUNS, _RUN_SCHEMA)
+        tx.ensure(RUNS, _RUN_SCHEMA, _by_month("run_end"))
     return runner.start(pages, store, RUNS, apply_to_runs, every, appends_to=[_RUNS_LOG])
 
 
@@ -76,6 +77,7 @@ def apply_to_runs(tx: Transaction, pages: DataFrame) -> None:
     """Merge one batch into the stored runs; a late call may join two of them.
 
     A run is an interval with a count and a bit per good page, so runs merge without their calls.
+    Runs that ended in a month before the batch's reach are neither read nor rewritten.
     """
     calls = first_arrivals(tx, _RUNS_LOG, _calls(pages))
     if calls is None:
@@ -89,18 +91,25 @@ def apply_to_runs(tx: Transaction, pages: DataFrame) -> None:
         f"IF({good}, shiftleft(1, page_no), 0) AS page_bits",
         f"{_MINUTE} AS part",
     )
-    pieces = _merge_spans(spans).unionByName(tx.read(RUNS).drop("good_pages", "complete"))
+    reach = _by_month(f"min(fetched_at) - {_GAP}").expression
+    first_month = calls.selectExpr(f"string({reach})").first()[0]
+    months = {month for month in tx.partitions(RUNS) if month >= first_month}
+    pieces = _merge_spans(spans).unionByName(tx.read(RUNS, months).drop("good_pages", "complete"))
 
     in_order = Window.partitionBy("state_name").orderBy("run_start", "run_end")
     busy_until = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.expr(f"run_start - INTERVAL {RUN_GAP_SECONDS} SECONDS") > busy_until
+    after_pause = F.expr(f"run_start - {_GAP}") > busy_until
     numbered = pieces.withColumn("after_pause", after_pause).withColumn(
         "part", F.count_if("after_pause").over(in_order)
     )
     runs = _merge_spans(numbered).selectExpr(
         "*", "bit_count(page_bits) AS good_pages", f"good_pages = {PAGES_PER_STATE} AS complete"
     )
-    tx.replace_partitions(RUNS, runs)
+    tx.replace_partitions(RUNS, runs, months)
+
+
+def _by_month(time: str) -> Partitioning:
+    return Partitioning("month", f"trunc({time}, 'month')")
 
 
 def _calls(pages: DataFrame) -> DataFrame:

@@ -76,7 +76,9 @@ def test_quantiles_stand_near_their_rank(spark, dataset):
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_distinct_subjects_are_close_and_articles_exact(spark, dataset):
+@pytest.mark.parametrize("max_inline", [100, 1], ids=["inline", "joined"])
+def test_distinct_subjects_are_close_and_articles_exact(spark, dataset, monkeypatch, max_inline):
+    monkeypatch.setattr("presslake.analytics.mentions.MAX_INLINE_STATES", max_inline)
     articles, values = Counter(), defaultdict(set)
     for row in dataset["articles"]:
         mentioned = set(brute_force.mentioned_states(row, dataset["states"]))

@@ -1,4 +1,4 @@
-"""The readers of single fields, on values whose outcome was worked out by hand."""
+"""The readers of single fields, on made-up values whose outcome was worked out by hand."""
 
 from __future__ import annotations
 

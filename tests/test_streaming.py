@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -135,6 +136,18 @@ def test_a_late_call_joins_two_runs(spark, store, tmp_path):
     assert rows_of(store.read(collector.RUNS), "responses", "good_pages") == [(3, 2)]
 
 
+def test_a_run_goes_on_into_the_next_month_and_older_months_stay(spark, store, tmp_path):
+    may = (datetime(2024, 5, 1) - made_up.START).total_seconds()
+    inbox = Inbox(spark, tmp_path / "in", "search_pages", lambda p: collector.watch_runs(p, store))
+    inbox.add([page(1, body(), second=0), page(2, body(), second=may - 30)])
+    inbox.run()
+    (march,) = (file for file in store.read(collector.RUNS).inputFiles() if "2024-03-01" in file)
+    inbox.add([page(3, body(), second=may + 30)])
+    inbox.run()
+    assert rows_of(store.read(collector.RUNS), "responses") == [(1,), (2,)]
+    assert march in store.read(collector.RUNS).inputFiles()
+
+
 def test_merged_scores_and_their_rejects(spark, feed, store, awkward_data):
     sentiment.store_unscored_facts(store, read_table(spark, awkward_data, "article_ids"))
     feed("headline_scores", lambda entries: sentiment.merge_score_stream(entries, store))

@@ -19,6 +19,7 @@ from tests import made_up
 from tests.checks import Stopped, assert_matches_sql, contents, rows_of, stop
 from tests.made_up import body, hit, keyword, page
 
+# These pages, sound and broken, are made up for the tests.
 FERRY = hit(
     "ferry",
     "Ferry  wins",
