@@ -87,6 +87,7 @@ def schema_violations(articles: DataFrame) -> DataFrame:
     broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in rules.items())
     return (
         articles.withColumn("publication_date", fields.publication_date(F.col("pub_date")))
-        .selectExpr("article_id", f"explode(array({broken})) AS rule")
+        .selectExpr("article_id", f"array({broken}) AS rules")
+        .selectExpr("article_id", "explode_outer(rules) AS rule")
         .where("rule IS NOT NULL")
     )
