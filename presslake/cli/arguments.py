@@ -29,6 +29,7 @@ _OPTIONS = {
         "help": "the columns to print",
     },
     "filter": {"help": 'a filter string, such as news_desk:("Arts", "Books") AND print_page:1'},
+    "folders": {"help": "the folder that holds one folder of page files per state"},
     "headlines": {"help": "unlabelled headlines: Parquet, or CSV with a header"},
     "inbox": {"help": "where files arrive: Parquet, or for pages also state folders"},
     "lexicon": {"help": "the sentiment word list: Parquet, or tab-separated text"},
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add(commands.collect, "articles states source out", "since")
+    add(commands.check_pages, "folders", "save")
     add(commands.create, "warehouse lists")
     add(commands.adopt, "warehouse register")
     either = add(commands.load, "warehouse").add_mutually_exclusive_group(required=True)

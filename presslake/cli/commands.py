@@ -33,6 +33,7 @@ from presslake.sources.dataset import stream_parquet
 from presslake.sources.delimited import read_headlines
 from presslake.sources.inputs import open_input, open_page_stream
 from presslake.sources.keyed_json import read_article_text_files
+from presslake.sources.page_folders import read_page_tree
 from presslake.streaming import sentiment as streams
 from presslake.streaming.articles import load_page_stream, load_warehouse_stream
 from presslake.streaming.collector import watch_health, watch_runs
@@ -60,6 +61,11 @@ def collect(
     print(f"pages: {store.snapshot().location(PAGE_FILES)}")
 
 
+def check_pages(spark: SparkSession, folders: str, save: str | None) -> None:
+    """List the page files that are unreadable or hold an error, to be fetched again."""
+    _deliver(read_page_tree(spark, folders).files_without_docs, save)
+
+
 def create(spark: SparkSession, warehouse: str, lists: str) -> None:
     """Create or replace the warehouse tables and fill the dimensions."""
     create_warehouse(TableStore(spark, warehouse), NameLists.from_folder(spark, lists))

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 _MAX_PASSES = 400
 
 # Passes over broadcast shares are cheap, so several run between two stored states.
-_BROADCAST_PASSES_PER_STAGE = 5
+_BROADCAST_PASSES_PER_STAGE = 4
 
 
 def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -48,6 +48,7 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
 
     teleport = f"({(1 - damping) / totals['members']!r}D / strength)"
     start = f"{teleport} + {damping / totals['strength']!r}D"
+    error = _error_bound(teleport, damping, typical_share=1 / totals["strength"])
     state = members.selectExpr("*", f"{start} AS share", f"{start} AS before")
     # Every later state has the same rows, so this one check covers all broadcasts below.
     small = is_small(state)
@@ -68,7 +69,7 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
         )
         if small and passes % _BROADCAST_PASSES_PER_STAGE:
             continue
-        state, seen = stage_and_measure(state, "ranks", error=_error_bound(teleport, damping))
+        state, seen = stage_and_measure(state, "ranks", error=error)
         log.info("PageRank after %d passes is within %.2g", passes, seen["error"])
         if seen["error"] <= tolerance:
             return state.selectExpr("member", "plain * strength AS rank")
@@ -91,14 +92,14 @@ def _chebyshev_stretches(radius: float) -> Iterator[float]:
         yield stretch
 
 
-def _error_bound(teleport: str, damping: float) -> str:
+def _error_bound(teleport: str, damping: float, typical_share: float) -> str:
     """A bound on every member's relative error, from what the last plain pass still changed.
 
-    A pass is linear with non-negative coefficients. So changes below a fraction of the teleport
-    term leave errors below that fraction of the solution, and changes below a constant leave
-    errors below that constant times ``damping / (1 - damping)``. The tighter bound is used.
+    A pass is linear with non-negative coefficients. So if no change exceeds some fraction of the
+    teleport term plus ``(1 - damping) * slack``, no error exceeds that fraction of the solution
+    plus ``slack``. Any slack is valid. Some is needed for hubs, whose teleport term is tiny.
     """
-    change = "abs(plain - before)"
-    absolute = f"(max({change}) * {damping / (1 - damping)!r}D)"
-    return f"""least(max({change} / {teleport}),
-                     IF(min(plain) > {absolute}, {absolute} / (min(plain) - {absolute}), NULL))"""
+    slack = typical_share / 4
+    fraction = f"max(abs(plain - before) / ({teleport} + {(1 - damping) * slack!r}D))"
+    least_share = f"(min(plain) - {fraction} * {slack!r}D) / (1 + {fraction})"
+    return f"{fraction} * (1 + {slack!r}D / greatest({least_share}, min({teleport})))"

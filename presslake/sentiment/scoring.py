@@ -41,7 +41,6 @@ def exported_scores(store: TableStore) -> DataFrame:
 
 def adopt_scores(store: TableStore, entries: DataFrame, headlines: DataFrame) -> None:
     """Start the table of current scores from earlier entries, for the articles that exist."""
-    # A semi join would be moved below the aggregation, where one article's entries can be hot.
     current = latest_scores(entries, "headline").join(headlines.select("article_id"), "article_id")
     with store.transaction() as tx:
         tx.create(CURRENT_SCORES, _CURRENT_SCHEMA)

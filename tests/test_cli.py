@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import re
 import shlex
 
@@ -59,6 +60,41 @@ def test_from_the_archive_to_the_report(spark, run, tmp_path):
     assert "/facts/write=" in run("compact --warehouse ~tables facts")
 
 
+def test_taking_over_an_earlier_warehouse(spark, run, tmp_path):
+    run("create --warehouse ~tables --lists DATA")
+    run("adopt --warehouse ~tables --register @article_ids")
+    assert "130 articles loaded" in run("load --warehouse ~tables --articles @articles")
+    run("stream-merge --inbox @headline_scores --warehouse ~tables")
+    (tmp_path / "texts.json").write_text(json.dumps({"a001": {"headline": "harbor " * 10}}))
+    run("score --warehouse ~tables --model @model_weights --texts ~texts.json")
+    run("merge --warehouse ~tables")
+    run("publish --warehouse ~tables --namespace published")
+    facts = spark.table("published.facts").join(spark.table("published.article_ids"), "fact_id")
+    scores = dict(facts.select("article_id", "headline_sentiment_score").collect())
+    assert scores["a001"] == pytest.approx(0.67918) and 0.25 in scores.values()
+
+
+def test_commands_on_text_files(run, tmp_path):
+    # The cut-off page is made up for the test.
+    (tmp_path / "pages" / "ORVESSA").mkdir(parents=True)
+    (tmp_path / "pages" / "ORVESSA" / "ORVESSA_page_3.json").write_text('{"response": {"do')
+    assert "ORVESSA_page_3.json|unreadable" in run("check-pages --folders ~pages")
+
+    (tmp_path / "headlines.csv").write_text("headline_text\nferry wins\nbad vote\nplain\n")
+    (tmp_path / "lexicon.tsv").write_text("wins\t2\nbad\t-3\n")
+    run("label --headlines ~headlines.csv --one-per-line --lexicon ~lexicon.tsv --out ~labels")
+    counts = "'SELECT sum(headlines) = 3 AND sum(sampled) = 2 FROM label_counts'"
+    assert "true" in run(f"sql --warehouse ~labels {counts}")
+
+
+def test_article_streams(spark, run, tmp_path, awkward_tables):
+    inputs = "--inbox @articles --model @model_weights"
+    run(f"stream-score {inputs} --out ~scores")
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == len(awkward_tables["articles"])
+    run(f"stream-months {inputs} --states @states --out ~months")
+    assert "2012-01-01" in run("sql --warehouse ~months 'SELECT * FROM state_month_sentiment'")
+
+
 def test_rescoring_twice_scores_nothing_the_second_time(run):
     line = "rescore --articles @articles --model @model_weights --scores @headline_scores --out ~s"
     assert [run(line).startswith("0 articles") for _ in range(2)] == [False, True]
