@@ -37,6 +37,10 @@ class Folder:
         found = self._fs.listStatus(self._child(subfolder))
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything in a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def require_all_visible(self) -> None:
         """Raise if Spark would pass over something that lies directly inside a mounted folder.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from presslake.operators.ranking import top_k
 from presslake.search import fields
 
+# The fields of the article search service whose terms can be counted.
 FACETS = (
     "day_of_week",
     "document_type",

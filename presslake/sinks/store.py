@@ -15,11 +15,11 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ from presslake.operators.sizing import collect_bounded
 from presslake.operators.staging import scratch_folder, unmarked_writer
 from presslake.sinks.partitioning import Partitioning
 
+SMALL_FOLDER_BYTES = 256 << 20
+
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONLY_PARTITION = "0"
@@ -84,13 +86,7 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
-        schema, base = self.schema(name), f"{self.store.path}/{name}"
-        paths = [f"{base}/{folder}" for folder in self._entry(name).folders_in(partitions)]
-        if not paths:
-            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-            return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.store.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
+        return self._read_folders(name, self._entry(name).folders_in(partitions))
 
     def location(self, name: str) -> str:
         """The folder that holds the current files of an export."""
@@ -113,6 +109,15 @@ class Snapshot:
         values = rows.selectExpr(f"coalesce(string({value}), '{_NULL_PARTITION}')").distinct()
         return {row[0] for row in collect_bounded(values, _MAX_PARTITIONS, f"{name}'s partitions")}
 
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema, base = self.schema(name), f"{self.store.path}/{name}"
+        if not folders:
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader = self.store.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise LookupError(f"{self.store.path} has no {name!r}")
@@ -173,9 +178,7 @@ class Transaction(Snapshot):
         clustered: bool = False,
     ) -> None:
         """Put ``rows`` in place of these partitions, or of all."""
-        entry = self._entry(name)
-        dropped = set(entry.folders_in(partitions))
-        self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in dropped])
+        self._retire(name, set(self._entry(name).folders_in(partitions)))
         self.append(name, rows, clustered=clustered)
 
     def export(self, name: str, write: Callable[[str], object]) -> None:
@@ -183,6 +186,10 @@ class Transaction(Snapshot):
         self._entries[name] = _Entry()
         self._queue(name, write)
 
+    def _retire(self, name: str, folders: set[str]) -> None:
+        entry = self._entry(name)
+        self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in folders])
+
     def _queue(self, name: str, write: Callable[[str], object], level: str | None = None) -> None:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
@@ -251,14 +258,25 @@ class TableStore:
         tx._commit()
 
     def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
+        """Merge a partition's latest small folders, if there are more than ``max_folders``.
+
+        Large folders are never rewritten, so the cost does not grow with the table.
+        """
+
+        def is_small(folder: str) -> bool:
+            return self.folder.size(f"{name}/{folder}") < SMALL_FOLDER_BYTES
+
         with self.transaction() as tx:
-            entry = tx._entry(name)
-            counts = Counter(map(entry.partition_of, entry.folders))
-            if scattered := {partition for partition, n in counts.items() if n > max_folders}:
-                rows = tx.read(name, scattered)
-                merged = rows if entry.partitioning else rows.hint("rebalance")
-                tx.replace_partitions(name, merged, scattered)
+            scattered = []
+            for partition in tx.partitions(name):
+                folders = tx._entry(name).folders_in({partition})
+                if len(folders) > max_folders:
+                    small = list(takewhile(is_small, reversed(folders)))
+                    scattered += small if len(small) > max_folders else []
+            if scattered:
+                rows = tx._read_folders(name, scattered)
+                tx._retire(name, set(scattered))
+                tx.append(name, rows if tx.partitioning(name) else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, safe to expire once no job is running."""

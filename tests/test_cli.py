@@ -95,6 +95,11 @@ def test_article_streams(spark, run, tmp_path, awkward_tables):
     assert "2012-01-01" in run("sql --warehouse ~months 'SELECT * FROM state_month_sentiment'")
 
 
+def test_retraining(run):
+    inputs = "--headlines @raw_headlines --lexicon @lexicon --articles @articles"
+    assert "/score_files/write=" in run(f"retrain {inputs} --out ~model --per-class 20 --seed 3")
+
+
 def test_rescoring_twice_scores_nothing_the_second_time(run):
     line = "rescore --articles @articles --model @model_weights --scores @headline_scores --out ~s"
     assert [run(line).startswith("0 articles") for _ in range(2)] == [False, True]

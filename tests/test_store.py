@@ -87,6 +87,20 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, filled):
     assert len(filled.read("items").inputFiles()) == 4
 
 
+def test_compacting_leaves_large_folders_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("presslake.sinks.store.SMALL_FOLDER_BYTES", 20_000)
+    with store.transaction() as tx:
+        tx.replace("numbers", spark.range(0, 50_000, numPartitions=1))
+    (large,) = store.read("numbers").inputFiles()
+    for _ in range(3):
+        with store.transaction() as tx:
+            tx.append("numbers", spark.range(0, 2, numPartitions=1))
+        store.compact("numbers", max_folders=2)
+    files = store.read("numbers").inputFiles()
+    assert large in files and len(files) == 2
+    assert store.read("numbers").count() == 50_006
+
+
 def test_tables_can_be_opened_to_sql(spark, filled):
     assert register_views(filled.snapshot(), "stored_") == ["stored_items"]
     copy_to_catalog(filled.snapshot(), "copied")

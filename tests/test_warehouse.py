@@ -10,13 +10,14 @@ import pytest
 
 from presslake.filesystem import Folder
 from presslake.operators.quality import QualityError
+from presslake.operators.sizing import BROADCAST_SETTING, is_small
 from presslake.sinks.store import TableStore
 from presslake.sources.dataset import read_table
 from presslake.specs import load_specs
 from presslake.warehouse import load, schema, tables
 from presslake.warehouse.scores import SCORE_COLUMN, merge_scores
 from tests import made_up
-from tests.checks import Stopped, assert_matches_sql, contents, rows_of, stop
+from tests.checks import Stopped, assert_matches_sql, contents, rows_of, settings, stop
 from tests.made_up import body, hit, keyword, page
 
 # These pages, sound and broken, are made up for the tests.
@@ -109,6 +110,18 @@ def test_a_register_is_adopted_once_and_must_not_contradict_the_warehouse(spark,
     assert load.next_fact_id(warehouse.snapshot(), "article_ids") == 4001
 
 
+def test_small_batches_on_top_of_a_register_that_is_too_large_to_broadcast(spark, warehouse):
+    earlier = spark.range(1000, 9000).selectExpr("id AS fact_id", "md5(string(id)) AS article_id")
+    load.adopt_register(warehouse, earlier.union(spark.sql("SELECT 9000L, 'vote'")))
+    entries = [(1, "harbor", None, "0.5"), (2, "vote", None, "1."), (3, "ghost", None, "0.")]
+    with settings(spark, {BROADCAST_SETTING: "100000"}):
+        assert not is_small(warehouse.read("article_ids").select("article_id"))
+        load_pages(warehouse, LATER_PAGES)
+        merge_scores(warehouse, made_up.table(spark, "headline_scores", entries))
+    assert rows_of(warehouse.read("facts"), "fact_id", SCORE_COLUMN) == [(9001, 0.5)]
+    assert rows_of(warehouse.read("rejected_scores"), "article_id") == [("ghost",)]
+
+
 def test_creating_again_from_csv_lists_empties_a_filled_warehouse(spark, warehouse, tmp_path):
     fresh = contents(warehouse)
     load.adopt_register(warehouse, made_up.table(spark, "article_ids", [(4000, "vote")]))
