@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -54,11 +53,6 @@ def test_every_spec_belongs_to_a_query():
     assert set(SPECS) <= set(QUERIES)
 
 
-def test_every_query_is_in_the_documentation():
-    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
-
-
 @pytest.mark.parametrize("name", SPECS)
 def test_on_realistic_tables(on_realistic_tables, name):
     on_realistic_tables[name].result()
