@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.sizing import broadcast_if_small
-from presslake.operators.staging import stage, stage_and_measure
+from presslake.operators.staging import discard, stage, stage_and_measure
 
 
 def single_edit_links(strings: DataFrame, column: str) -> DataFrame:
@@ -43,16 +43,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         renaming = stage(_lowest_reachable(edges, len(renamings)), "renaming")
         renamings.append(renaming)
-        edges, remaining = _simplify(_rename(_rename(edges, "a", renaming), "b", renaming))
+        contracted, remaining = _simplify(relabel(relabel(edges, "a", renaming), "b", renaming))
+        discard(edges)
+        edges = contracted
     if not renamings:
         return edges.toDF("node", "component")
+    discard(edges)
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        labels = stage(_rename(earlier, "component", labels), "labels")
+        later, labels = labels, stage(relabel(earlier, "component", labels), "labels")
+        discard(earlier, later)
     return labels
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels in ``renaming``; other values stay."""
     joined = rows.join(broadcast_if_small(renaming.toDF(column, "new_name")), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 

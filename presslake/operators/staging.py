@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from presslake.filesystem import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,9 +26,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but readers prune columns and the optimizer
     knows the true size, which is what lets it broadcast or split a later join.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    unmarked_writer(df).mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, _new_folder(df.sparkSession, purpose))
 
 
 def stage_and_measure(
@@ -38,6 +38,19 @@ def stage_and_measure(
     return stage(df.observe(seen, *measures), purpose), seen.get
 
 
+def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`stage` what ``steps`` returns, and remove all that it staged on the way."""
+    folder = _new_folder(spark, purpose)
+    with scratch_scope():
+        return _store(steps(), folder)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`stage` returned, once nothing reads them any more."""
+    for table in tables:
+        _staged.pop(table).remove()
+
+
 def unmarked_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that leaves no ``_SUCCESS`` file, for folders that are made known only when done."""
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
@@ -45,10 +58,7 @@ def unmarked_writer(df: DataFrame) -> DataFrameWriter:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared checkpoint folder, removed when the application ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"presslake-{purpose}")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -64,6 +74,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"presslake-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def _store(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    unmarked_writer(df).mode("append").parquet(folder.path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _staged[stored] = folder
+    return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session that names none gets its own."""
     context = spark.sparkContext
