@@ -101,12 +101,12 @@ def calibrate(
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_SWEEPS,
 ) -> Mixture:
-    """Rake sampling probabilities until the expected tokens meet every margin within ``tolerance``.
+    """Rake sampling probabilities until the expected tokens meet each margin within ``tolerance``.
 
-    The sample is to hold ``keep_share`` of all ``tokens``, or less if some value has too few tokens
-    for its share. No probability passes 1, so no document is repeated: what a full cell cannot
-    give, the other cells of its value make up. Targets that contradict each other end in a warning;
-    the mixture's ``error`` is then the relative miss, and the last margin is met best.
+    The sample is to hold ``keep_share`` of the ``tokens`` that may be drawn. No probability passes
+    1, so no document is repeated: a value with too few tokens for its share gives all that it has,
+    and the other values make up the rest, as do the other cells of a value for a full one. Targets
+    that contradict each other end in a warning, with the relative miss as the mixture's ``error``.
 
     Null and negative token counts are 0, and a value without tokens is never drawn. Repeated rows
     count as often as they stand. An empty table gives a mixture that draws nothing.
@@ -114,20 +114,17 @@ def calibrate(
     if not margins or not 0 < keep_share <= 1 or max_sweeps < 1:
         raise ValueError("need a margin, a sweep, and a keep_share above 0 and at most 1")
     keys = _keys(margins)
-    counted, seen = stage_and_measure(_tokens_per_cell(docs, keys, tokens), "cells", n="sum(tokens)")
-    cells = counted
-    for key, margin in keys.items():
-        cells = cells.where(margin.weight(key, F.lit(1)) > 0)
-    supplies = {key: _supply(cells, key, margin) for key, margin in keys.items()}
-    budget = min(keep_share * (seen["n"] or 0), *(most for _, most in supplies.values()))
-    cells = cells.withColumn("rate", F.lit(budget / (seen["n"] or 1)))
+    counted = _tokens_per_cell(docs, keys, tokens)
+    stored, seen = stage_and_measure(counted, "cells", tokens="sum(tokens)")
+    budget = keep_share * (seen["tokens"] or 0)
+    levels = {key: _tokens_per_weight(stored, key, margin, budget) for key, margin in keys.items()}
 
-    stored, error = counted, math.inf
+    cells, error = stored.withColumn("rate", F.lit(float(keep_share))), math.inf
     for _ in range(max_sweeps):
         misses = []
         for key, margin in keys.items():
-            raked = _rake(cells, key, margin, tokens_per_weight=budget / supplies[key][0])
-            cells, step = stage_and_measure(raked, "cells", miss="max(abs(factor - 1))")
+            raked = _rake(cells, key, margin, levels[key])
+            cells, step = stage_and_measure(raked, "cells", miss="max(miss)")
             discard(stored)
             stored = cells
             misses.append(step["miss"] or 0.0)
@@ -147,20 +144,36 @@ def _keys(margins: Sequence[Margin]) -> dict[str, Margin]:
 def _tokens_per_cell(docs: DataFrame, keys: dict[str, Margin], tokens: Column | str) -> DataFrame:
     count = F.greatest(tokens, F.lit(0)).cast("bigint").alias("tokens")
     rows = docs.select(*(margin.key().alias(key) for key, margin in keys.items()), count)
+    for key, margin in keys.items():
+        rows = rows.where(margin.weight(key, F.lit(1)) > 0)
     return rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
 
 
-def _supply(cells: DataFrame, key: str, margin: Margin) -> tuple[float, float]:
-    """The sum of a margin's weights, and the largest sample in which each value gets its share."""
+def _tokens_per_weight(cells: DataFrame, key: str, margin: Margin, budget: float) -> float:
+    """The level at which the values fill the budget, if none gives more tokens than it has."""
     values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
-    wanted = values.withColumn("weight", margin.weight(key, F.col("tokens"))).where("weight > 0")
-    total, scarcest = wanted.selectExpr("sum(weight)", "min(tokens / weight)").first()
-    return (total, total * scarcest) if total else (1.0, 0.0)
+    values = values.withColumn("weight", margin.weight(key, F.col("tokens")))
+    level, exhausted = 0.0, -1
+    while True:
+        short = f"tokens < weight * {level!r}D"
+        sums = f"count_if({short})", f"sum(IF({short}, tokens, 0))", f"sum(IF({short}, 0, weight))"
+        found, their_tokens, other_weight = values.selectExpr(*sums).first()
+        if found <= exhausted or not other_weight:
+            return level
+        level, exhausted = (budget - their_tokens) / other_weight, found
 
 
 def _rake(cells: DataFrame, key: str, margin: Margin, tokens_per_weight: float) -> DataFrame:
     """Scale the rates of each value's cells by its target over the tokens that they now give."""
-    target = margin.weight(key, F.sum("tokens")) * tokens_per_weight
-    factor = F.try_divide(target, F.expr("sum(tokens * least(rate, 1))"))
-    scaled = cells.drop("factor").join(cells.groupBy(key).agg(factor.alias("factor")), key)
-    return scaled.withColumn("rate", F.expr("rate * coalesce(factor, 0)"))
+    sums = cells.groupBy(key).agg(
+        (margin.weight(key, F.sum("tokens")) * tokens_per_weight).alias("target"),
+        F.expr("sum(tokens) AS supply"),
+        F.expr("sum(tokens * least(rate, 1)) AS given"),
+    )
+    factors = sums.selectExpr(
+        key,
+        "CASE WHEN target < supply THEN target / given ELSE double('Infinity') END AS factor",
+        "abs(try_divide(given, least(target, supply)) - 1) AS miss",
+    )
+    scaled = cells.drop("miss").join(factors, key)
+    return scaled.withColumn("rate", F.expr("IF(miss IS NULL, 0, rate * factor)")).drop("factor")
