@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import discard, stage, stage_and_measure
 
+EDGES_PER_TASK = 1_000_000
+
 
 def single_edit_links(strings: DataFrame, column: str) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the distinct strings which single edits connect.
@@ -30,7 +33,7 @@ def single_edit_links(strings: DataFrame, column: str) -> DataFrame:
     return linked.selectExpr("a", f"coalesce(whole, {twin}) AS b").where("a != b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges ``(a, b)``.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): all nodes draw a number, each takes
@@ -41,8 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     edges, remaining = _simplify(edges)
     while remaining:
-        renaming = stage(_lowest_reachable(edges, len(renamings)), "renaming")
-        renamings.append(renaming)
+        step, tasks = len(renamings), math.ceil(remaining / edges_per_task)
+        reached = _lowest_reachable(edges.coalesce(tasks), step)
+        if tasks == 1:
+            # What is left of the graph has been contracted completely.
+            renamings.append(stage(reached.toDF("node", "component"), "renaming"))
+            break
+        lowest = F.expr(f"min_by(root, xxhash64({step}, root)) AS component")
+        renamings.append(renaming := stage(reached.groupBy("node").agg(lowest), "renaming"))
         contracted, remaining = _simplify(relabel(relabel(edges, "a", renaming), "b", renaming))
         discard(edges)
         edges = contracted
@@ -70,7 +79,7 @@ def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_reachable(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the lowest-drawing one that the edges of a single file split lead it to.
+    """For each node and partition, the lowest-drawing ``root`` that the edges there lead it to.
 
     That is at least as low as its lowest neighbour, which is all that the contraction needs.
     """
@@ -98,6 +107,4 @@ def _lowest_reachable(edges: DataFrame, step: int) -> DataFrame:
         .sortWithinPartitions("low.draw")
         .selectExpr("low.name AS low", "high")
         .mapInArrow(label_split, f"node {node_type}, root {node_type}")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(root, xxhash64({step}, root)) AS component"))
     )
