@@ -7,7 +7,8 @@ No bucket is capped, and none is expanded into all its pairs:
    members are then in one component is settled, however large it is.
 3. The members of the unsettled buckets are dealt into finer buckets by their rarest shingles, in a
    way that cannot part two similar documents. This sets apart those that only share boilerplate.
-4. Those buckets are compared with more centres in each round, until all are settled.
+4. These are compared with a centre too. Whoever then still stands outside a bucket's leading
+   component is compared with its members, a bounded number per round, until all are settled.
 
 Buckets and components are only ever aggregated, cut to their first rows, or joined as stored
 tables. So map tasks shrink a hot one before the shuffle, or Spark splits it among tasks.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ from presslake.operators.ranking import top_k
 from presslake.operators.sizing import spread
 from presslake.operators.staging import stage, stage_and_measure
 
-_CENTRE_GROWTH = 8
-_MOST_CENTRES_PER_ROUND = 512
+_OUTSIDERS_PER_ROUND = 512
+_ROWS_PER_FILE = 250_000
 
 _SIGNED = pa.struct({"size": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
 
@@ -74,14 +76,15 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     """
     texts = spread(docs.selectExpr(DOC_ID, TEXT_HASH, f"binary({TEXT}) AS text"))
     signed = stage(_signed(texts, likeness), "signatures")
-    first = (F.expr(sql) for sql in ("min(doc_id) doc_id", "min(size) size", "first(buckets) buckets"))
-    originals = stage(signed.where("size > 0").groupBy("digest").agg(*first), "originals")
+    first = ("min(doc_id) AS doc_id", "min(size) AS size", "first(buckets) AS buckets")
+    sets = signed.where("size > 0").groupBy("digest").agg(*map(F.expr, first))
+    originals, seen = stage_and_measure(sets, "originals", rows="count(*)")
 
     labels = originals.selectExpr("digest", "doc_id", "doc_id AS component")
-    for merger in _mergers(originals, texts, likeness):
+    for merger in _mergers(originals, seen["rows"], texts, likeness):
         labels = relabel(labels, "component", merger)
     labels = stage(labels, "labels")
-    names = stage(labels.groupBy("component").agg(F.min("doc_id").alias("name")), "names")
+    names = _staged(labels.groupBy("component").agg(F.min("doc_id").alias("name")), seen["rows"])
     return (
         signed.join(labels.join(names, "component").select("digest", "name"), "digest", "left")
         .selectExpr("doc_id", "size AS n_shingles", "coalesce(name, doc_id) AS component_id")
@@ -112,7 +115,9 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return one_row_per(rows, "doc_id", "text_hash").select("doc_id", "signed.*")
 
 
-def _mergers(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> Iterator[DataFrame]:
+def _mergers(
+    originals: DataFrame, sets: int, texts: DataFrame, likeness: Likeness
+) -> Iterator[DataFrame]:
     """For each round, the new labels of the components that its links have merged.
 
     A member of a bucket has a ``size``, a ``component``, and as ``shared`` the most shingles that
@@ -121,34 +126,45 @@ def _mergers(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> Iter
     banded = originals.selectExpr(
         "explode(buckets) AS bucket", "doc_id", "size", "size AS shared", "doc_id AS component"
     )
-    members = _unsettled(banded, likeness)
-    if members is None:
-        return
+    members, rows = _unsettled(banded, sets * likeness.bands, likeness)
     wanted = one_row_per(texts, "doc_id", "text_hash").join(members, "doc_id", "semi")
     texts = stage(wanted.select("doc_id", "text"), "candidates")
-    centres_each = 1
-    while members is not None:
+    for step in count():
+        if not rows:
+            return
         # The member with the least of its own is similar to the most others.
         ranked = members.selectExpr("*", "struct(size - shared AS own, size, doc_id) AS rank")
-        centres = stage(top_k(ranked, centres_each, ["rank"], ["bucket"]), "centres")
+        ranked, each = (ranked, 1) if step < 2 else (_outsiders_first(ranked, rows), _OUTSIDERS_PER_ROUND)
+        centres = _staged(top_k(ranked, each, ["rank"], ["bucket"]), rows)
         merger = connected_components(_links(_pairs(ranked, centres, likeness), texts, likeness))
         yield merger
         others = relabel(members.join(centres, ["bucket", "doc_id"], "anti"), "component", merger)
-        members = _unsettled(stage(others, "members"), likeness)
-        if members is not None and centres_each == 1:
-            members = _unsettled(_by_rare_shingles(members, texts, likeness), likeness)
-        centres_each = min(centres_each * _CENTRE_GROWTH, _MOST_CENTRES_PER_ROUND)
+        members, rows = _unsettled(_staged(others, rows), rows, likeness)
+        if rows and step == 0:
+            members, rows = _unsettled(*_by_rare_shingles(members, texts, likeness), likeness)
 
 
-def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame | None:
-    """The members that may still link two components within their bucket, if there are any."""
+def _staged(table: DataFrame, most_rows: int) -> DataFrame:
+    """Stage a narrow table in few files, not in one for each of the tasks that texts need."""
+    return stage(table.repartition(1 + most_rows // _ROWS_PER_FILE), "narrow")
+
+
+def _unsettled(members: DataFrame, rows: int, likeness: Likeness) -> tuple[DataFrame, int]:
+    """The members that may still link two components within their bucket, and their number."""
     summary = members.groupBy("bucket").agg(
         F.expr("min(component) != max(component) AS mixed"), F.min("size").alias("smallest")
     )
-    mixed = stage(summary.where("mixed").drop("mixed"), "buckets")
+    mixed = _staged(summary.where("mixed").drop("mixed"), rows // 2)
     hopeful = members.join(mixed, "bucket").where(likeness.reached("shared", "size", "smallest"))
-    stored, seen = stage_and_measure(hopeful.drop("smallest"), "members", members="count(*)")
-    return stored if seen["members"] else None
+    stored = _staged(hopeful.drop("smallest"), rows)
+    return stored, stored.count()
+
+
+def _outsiders_first(ranked: DataFrame, rows: int) -> DataFrame:
+    """Rank last whoever is in the component of a bucket's first member: they need no comparing."""
+    leading = ranked.groupBy("bucket").agg(F.expr("min_by(component, rank) AS leader"))
+    led = ranked.join(_staged(leading, rows), "bucket")
+    return _staged(led.withColumn("rank", F.expr("struct(component = leader AS inside, rank)")), rows)
 
 
 def _pairs(members: DataFrame, centres: DataFrame, likeness: Likeness) -> DataFrame:
@@ -181,12 +197,14 @@ def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return loaded.where(similar("text", "centre_text")).select("a", "b")
 
 
-def _by_rare_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _by_rare_shingles(
+    members: DataFrame, texts: DataFrame, likeness: Likeness
+) -> tuple[DataFrame, int]:
     """The same documents in one bucket for each of their rarest shingles (Xiao and others, 2008).
 
     Two similar documents meet under the rarest shingle that they share. All their overlap lies
     from there on, so a shingle with too few commoner ones after it need not be listed, and neither
-    need one that only a single component has.
+    need one that only a single component has. Also returns a bound on the number of rows.
     """
 
     @F.arrow_udf("ARRAY<BIGINT>")
@@ -195,12 +213,14 @@ def _by_rare_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness)
         return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
 
     documents = members.select("doc_id", "size", "component").distinct().join(texts, "doc_id")
-    sets = stage(documents.withColumn("shingles", hashes("text")).drop("text"), "shingles")
+    hashed = documents.withColumn("shingles", hashes("text")).drop("text")
+    sets, seen = stage_and_measure(hashed, "shingles", rows="sum(size)")
     held = sets.selectExpr("explode(shingles) AS bucket", "doc_id", "size", "component")
     holders = held.groupBy("bucket").agg(
         F.expr("min(component) != max(component) AS mixed"), F.count("*").alias("holders")
     )
-    common = held.join(stage(holders.where("mixed").drop("mixed"), "holders"), "bucket")
+    common = held.join(_staged(holders.where("mixed").drop("mixed"), seen["rows"]), "bucket")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
     placed = common.withColumn("shared", F.row_number().over(commonest_first).cast("bigint"))
-    return stage(placed.where(f"100 * shared >= {likeness.percent} * size").drop("holders"), "members")
+    rarest = placed.where(f"100 * shared >= {likeness.percent} * size").drop("holders")
+    return _staged(rarest, seen["rows"]), seen["rows"]
