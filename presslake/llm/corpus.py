@@ -29,7 +29,7 @@ _Options = ParamSpec("_Options")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's ``documents``: doc_id, text, lang, source, n_chars and whatever else they have."""
+    """A dataset's ``documents``: doc_id, text, lang, source, n_chars and any other columns."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

@@ -163,7 +163,8 @@ def _ngram_counts(examples: DataFrame, learned: list[int]) -> np.ndarray:
             labels = np.full_like(seen, label)
             yield pa.record_batch({"label": labels, "bucket": seen, "n": counts[seen]})
 
-    counted = examples.sortWithinPartitions("label").mapInArrow(count, "label INT, bucket INT, n LONG")
+    by_label = examples.sortWithinPartitions("label")
+    counted = by_label.mapInArrow(count, "label INT, bucket INT, n BIGINT")
     return _as_matrix(counted.groupBy("label", "bucket").sum("n"), learned, 1 << _BUCKET_BITS)
 
 

@@ -78,7 +78,8 @@ def apply_bitmaps(
     rows = wrap(docs, "struct(bigint(doc_id)) AS id", TEXT_HASH, "string(text) AS text")
     # Hashing the bitmaps spares the texts a sort. In a struct, a null id equals a null id.
     keyed = bitmaps.selectExpr("struct(doc_id) AS id", "* EXCEPT (doc_id)").hint("shuffle_hash")
-    kept = "array_join(flatten(transform(keep, run -> slice(lines, run.start + 1, run.length))), '\n')"
+    runs = "transform(keep, run -> slice(lines, run.start + 1, run.length))"
+    kept = rf"array_join(flatten({runs}), '\n')"
     cleaned = (
         rows.join(keyed, ["id", "text_hash"], "left")
         .withColumn("lines", F.expr(f"IF(n_dropped > 0, {_LINES}, NULL)"))
@@ -91,9 +92,9 @@ def apply_bitmaps(
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The lines that may be dropped, with a 128-bit hash of their key, and every first line."""
-    split = spread(docs.select("doc_id", "text")).selectExpr(DOC_ID, TEXT_HASH, f"{_LINES} AS lines")
+    split = spread(docs).selectExpr(DOC_ID, TEXT_HASH, f"{_LINES} AS lines")
     lines = split.selectExpr(
-        "doc_id", "text_hash", "size(lines) AS n_lines", "posexplode_outer(lines) AS (position, line)"
+        "* EXCEPT (lines)", "size(lines) AS n_lines", "posexplode_outer(lines) AS (position, line)"
     ).withColumn("line", F.btrim("line", F.lit(_BLANKS)))
     counts = f"doc_id IS NOT NULL AND length(line) >= {int(min_length)}"
     # lower() is much the faster, but would also change letters outside ASCII.

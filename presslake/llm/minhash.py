@@ -45,7 +45,7 @@ class MinMaxHasher:
             raise ValueError("need an even, positive number of bands, and at least one row")
         random = np.random.default_rng(seed)
         # Multiplying by an odd number permutes the 32-bit integers.
-        self._permutations = random.integers(2**32, size=(bands * rows // 2, 1), dtype=np.uint32) | 1
+        self._permutations = random.integers(0, 2**32, (bands * rows // 2, 1), np.uint32) | 1
         self._band_hash = random.integers(2**64, size=(bands, rows), dtype=np.uint64) | 1
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
@@ -60,6 +60,6 @@ class MinMaxHasher:
         return np.concatenate([least, greatest])
 
     def buckets(self, hashes: np.ndarray) -> np.ndarray:
-        """One bucket per band. No band has both ends of a permutation, so its rows are independent."""
+        """One bucket per band. Its rows are independent, as no two come from one permutation."""
         bands = self.signature(hashes).reshape(self._band_hash.shape)
         return (bands * self._band_hash).sum(axis=1).view(np.int64)

@@ -31,7 +31,7 @@ class Margin:
 
     ``weights`` gives them outright, by the value as text and with None for null. Values that it
     lacks are not drawn, and values that the corpus lacks pass their share on to the others. Without
-    ``weights``, a value weighs its tokens to the power ``exponent``: 1 keeps the shares as they are,
+    ``weights``, a value weighs its tokens to the power ``exponent``: 1 keeps the shares, and
     0 makes them equal.
     """
 

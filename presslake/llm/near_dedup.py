@@ -134,7 +134,9 @@ def _mergers(
             return
         # The member with the least of its own is similar to the most others.
         ranked = members.selectExpr("*", "struct(size - shared AS own, size, doc_id) AS rank")
-        ranked, each = (ranked, 1) if step < 2 else (_outsiders_first(ranked, rows), _OUTSIDERS_PER_ROUND)
+        each = 1
+        if step >= 2:
+            ranked, each = _outsiders_first(ranked, rows), _OUTSIDERS_PER_ROUND
         centres = _staged(top_k(ranked, each, ["rank"], ["bucket"]), rows)
         merger = connected_components(_links(_pairs(ranked, centres, likeness), texts, likeness))
         yield merger
@@ -164,7 +166,8 @@ def _outsiders_first(ranked: DataFrame, rows: int) -> DataFrame:
     """Rank last whoever is in the component of a bucket's first member: they need no comparing."""
     leading = ranked.groupBy("bucket").agg(F.expr("min_by(component, rank) AS leader"))
     led = ranked.join(_staged(leading, rows), "bucket")
-    return _staged(led.withColumn("rank", F.expr("struct(component = leader AS inside, rank)")), rows)
+    rank = F.expr("struct(component = leader AS inside, rank)")
+    return _staged(led.withColumn("rank", rank), rows)
 
 
 def _pairs(members: DataFrame, centres: DataFrame, likeness: Likeness) -> DataFrame:
@@ -186,7 +189,8 @@ def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         verdicts, last_text, centre = [], None, set()
         for text, centre_text in zip(texts, centre_texts):
             if centre_text != last_text:
-                last_text, centre = centre_text, shingles(centre_text.as_py(), likeness.shingle_words)
+                last_text = centre_text
+                centre = shingles(centre_text.as_py(), likeness.shingle_words)
             member = shingles(text.as_py(), likeness.shingle_words)
             both = len(member & centre)
             verdicts.append(100 * both >= likeness.percent * (len(member) + len(centre) - both))

@@ -55,7 +55,8 @@ class Quantised:
         self.scale = np.abs(vectors).max(axis=1, keepdims=True) / _LARGEST_CODE
         self.codes = np.rint(vectors / self.scale).astype(np.int8)
         self.length = np.linalg.norm(vectors, axis=1)
-        self.error = np.linalg.norm(vectors - self.scale * self.codes, axis=1) + _SLACK * self.length
+        lost = vectors - self.scale * self.codes
+        self.error = np.linalg.norm(lost, axis=1) + _SLACK * self.length
 
     def score_bounds(self, other: Quantised) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest possible inner product of each pair, from the codes alone."""

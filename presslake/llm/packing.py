@@ -44,7 +44,7 @@ def pack_sequences(
     if not costs or min(costs) < 1 or min(costs.values()) <= 0 or pool_pieces < 1:
         raise ValueError("need a positive length with a positive cost, and a positive pool size")
     costs, longest = dict(costs), max(costs)
-    counts = docs.selectExpr(DOC_ID, "bigint(n_tokens) AS n").groupBy("doc_id").agg(F.expr("max(n) AS n"))
+    counts = docs.groupBy(F.expr(DOC_ID)).agg(F.expr("max(bigint(n_tokens)) AS n"))
     counts, seen = stage_and_measure(
         counts.where("doc_id IS NOT NULL AND n > 0"), "lengths", pieces=f"sum(ceil(n / {longest}))"
     )
@@ -66,7 +66,8 @@ def pack_sequences(
             "sequence_tokens": np.take(loads, bins),
             "offset": offsets,
         }
-        return pa.table(placed | {name: pool[name] for name in ("doc_id", "doc_offset", "n_tokens")})
+        pieces = {name: pool[name] for name in ("doc_id", "doc_offset", "n_tokens")}
+        return pa.table(placed | pieces)
 
     schema = """sequence_id BIGINT, sequence_length BIGINT, sequence_tokens BIGINT, offset BIGINT,
         doc_id BIGINT, doc_offset BIGINT, n_tokens BIGINT"""

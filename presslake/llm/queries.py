@@ -115,7 +115,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_mixture(docs: DataFrame, topic: Column, tokens: Column) -> Mixture:
     """Half of the tokens, with large sources, languages and topics toned down, sources the most."""
-    margins = Margin(topic, exponent=0.9), Margin("lang", exponent=0.7), Margin("source", exponent=0.5)
+    exponents = (topic, 0.9), ("lang", 0.7), ("source", 0.5)
+    margins = [Margin(by, exponent=exponent) for by, exponent in exponents]
     return calibrate(docs, margins, tokens, keep_share=0.5)
 
 

@@ -67,7 +67,8 @@ def write_shards(
         F.struct(*(extreme(F.col("point")[name]).alias(name) for name in dimensions))
         for extreme in (F.min, F.max)
     )
-    boxes = points.groupBy("file").agg(F.count("*").alias("rows"), low.alias("low"), high.alias("high"))
+    measures = F.count("*").alias("rows"), low.alias("low"), high.alias("high")
+    boxes = points.groupBy("file").agg(*measures)
     boxes.write.parquet(f"{path}/files")
     Folder(spark, path).create_text("schema.json", rows.schema.json())
 
@@ -88,7 +89,9 @@ def read_shards(
         files = files.where((F.col("high")[name] >= least) & (F.col("low")[name] <= greatest))
         inside &= F.col(name).between(least, greatest)
     paths = [f"{path}/data/{row.file}" for row in files.select("file").collect()]
-    return reader.parquet(*paths).where(inside) if paths else reader.parquet(f"{path}/data").limit(0)
+    if not paths:
+        return reader.parquet(f"{path}/data").limit(0)
+    return reader.parquet(*paths).where(inside)
 
 
 def hilbert_index(axes: Sequence[np.ndarray], bits: int) -> np.ndarray:
@@ -127,7 +130,8 @@ def _ranked_along_curve(
     before = list(accumulate((sizes.get(run, 0) for run in range(runs)), initial=0))
     first_rank = F.from_json(F.lit(json.dumps(before)), "ARRAY<BIGINT>")[F.col("run")]
     ordered = rows.repartitionById(runs, "run").sortWithinPartitions("key", "doc_id", "text_hash")
-    return ordered.withColumn("rank", first_rank + F.monotonically_increasing_id() % (1 << _ROW_BITS))
+    place_in_run = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    return ordered.withColumn("rank", first_rank + place_in_run)
 
 
 def _quantiles(docs: DataFrame, value: Column, total: int, parts: int) -> np.ndarray:
@@ -141,14 +145,15 @@ def _quantiles(docs: DataFrame, value: Column, total: int, parts: int) -> np.nda
 
 
 def _place(levels: Mapping[str, np.ndarray], bits: int, run_starts: np.ndarray) -> Column:
-    """A row's ``curve_index``, its ``key`` (that and a hash of the id) and the ``run`` of the key."""
+    """A row's ``curve_index``, its ``key`` (that and a hash of the id) and its ``run``."""
     spare = _KEY_BITS - bits * len(levels)
 
     def quantise(values: pa.Array, cuts: np.ndarray) -> np.ndarray:
-        present, axis = values.drop_null().to_numpy(zero_copy_only=False), np.zeros(len(values), int)
+        present = values.drop_null().to_numpy(zero_copy_only=False)
         # A value that spans many quantiles lies in their middle.
         twice = cuts.searchsorted(present) + cuts.searchsorted(present, side="right")
-        axis[values.is_valid().to_numpy(zero_copy_only=False)] = (twice << bits - 1) // (len(cuts) + 1)
+        axis = np.zeros(len(values), np.int64)
+        axis[np.asarray(values.is_valid())] = (twice << bits) // (2 * len(cuts) + 2)
         return axis
 
     @F.arrow_udf("curve_index BIGINT, key BIGINT, run INT")

@@ -30,7 +30,7 @@ WITH usable AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM usable q JOIN usable c ON q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
@@ -44,7 +44,7 @@ WITH usable AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector) AS score
     FROM usable q JOIN usable c ON q.vec_id % 20 = 0 AND q.vec_id != c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 20
 """

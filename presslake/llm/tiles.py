@@ -80,7 +80,9 @@ def search_in_tiles(
     )
 
 
-def _deal_out(queries: DataFrame, corpus: DataFrame, tile_values: int) -> tuple[DataFrame, DataFrame]:
+def _deal_out(
+    queries: DataFrame, corpus: DataFrame, tile_values: int
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with the ``block`` and ``shard`` of each tile that a row belongs to.
 
     Rows are dealt by a hash of their id, so copies of one vector spread like any other rows.

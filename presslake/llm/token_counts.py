@@ -64,7 +64,7 @@ def count_tokens(
 
 
 def build_table(pre_tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """An open-addressing table of short, different pre-tokens: 16 bytes a slot, at most half full."""
+    """An open-addressing table of short, different pre-tokens: 16 bytes a slot, half full."""
     table = np.zeros((2 * len(pre_tokens) + 1, 2), np.uint64)
     entries = _keys(pre_tokens)
     slots = _first_slots(entries, len(table))
@@ -91,7 +91,7 @@ def look_up(table: np.ndarray, pre_tokens: pa.Array) -> np.ndarray:
 
 
 def _keys(pre_tokens: pa.Array) -> np.ndarray:
-    """The bytes and length of each as two words. One that is too long gets a length no entry has."""
+    """The bytes and length of each as two words. A long one gets a length that no entry has."""
     heads = pc.binary_slice(pre_tokens.cast(pa.binary()), 0, _KEY_BYTES + 1)
     lengths = pc.binary_length(heads).to_numpy()
     keys = np.zeros((len(heads), 16), np.uint8)
@@ -113,12 +113,15 @@ def _frequent_pre_tokens(docs: DataFrame, shared: Broadcast, entries: int) -> pa
         encoder, seen = worker_encoder(shared), Counter()
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
             pieces, _ = encoder.pre_tokens(texts)
-            seen.update(dict(zip(pieces.dictionary.to_pylist(), np.bincount(pieces.indices).tolist())))
+            times = np.bincount(pieces.indices).tolist()
+            seen.update(dict(zip(pieces.dictionary.to_pylist(), times)))
         short = [piece for piece, _ in seen.most_common() if len(piece.encode()) <= _KEY_BYTES]
         chosen = pa.array(short[:entries], pa.string())
-        yield pa.record_batch({"pre_token": chosen, "n_tokens": encoder.ids(chosen).value_lengths()})
+        counts = encoder.ids(chosen).value_lengths()
+        yield pa.record_batch({"pre_token": chosen, "n_tokens": counts})
 
     sample = docs.sample(min(1.0, _SAMPLE_TEXTS / max(docs.count(), 1)), seed=0)
-    texts = sample.selectExpr(f"{VALID_TEXT} AS text").where(f"octet_length(text) <= {_LONGEST_SAMPLED}")
+    texts = sample.selectExpr(f"{VALID_TEXT} AS text")
+    texts = texts.where(f"octet_length(text) <= {_LONGEST_SAMPLED}")
     bounded = texts.limit(_SAMPLE_TEXTS)
     return bounded.mapInArrow(commonest, "pre_token STRING, n_tokens BIGINT").toArrow()

@@ -102,7 +102,9 @@ def write_tokens(
     local_table(spark, parts, _PARTS).write.parquet(f"{path}/parts")
 
 
-def read_tokens(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """The stored documents: doc_id, start in the stream, n_tokens and ids, with the end id.
 
     ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` takes them. Given
