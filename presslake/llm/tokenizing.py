@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +20,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 2 << 20
-_CACHE_ENTRIES = 400_000
-_LONGEST_CACHED = 48
+_CACHE_BYTES = 32 << 20
+_PRE_TOKENS_PER_CALL = 64
 
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(4)
-_KINDS = bytes(
-    _SPACE if byte.isspace() else _ALPHANUMERIC if byte.isalnum() else _PUNCTUATION * (32 < b < 127)
-    for b, byte in ((b, bytes([b])) for b in range(256))
+_KIND_OF = (
+    dict.fromkeys(string.whitespace, _SPACE)
+    | dict.fromkeys(string.ascii_letters + string.digits, _ALPHANUMERIC)
+    | dict.fromkeys(string.punctuation, _PUNCTUATION)
 )
+_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
 # The last byte but one of the white space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
@@ -69,7 +73,8 @@ class Encoder:
         settings = json.loads(definition)
         self._can_cut = _splits_at_words(settings)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._cache: dict[str, bytes] = {}
+        self._token_bytes = _token_bytes(settings) if self._can_cut else None
+        self._cache = _Cache()
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts in a row, and where each text starts and the last one ends.
@@ -77,34 +82,15 @@ class Encoder:
         Where a boundary would depend on Unicode tables, the neighbours stay together for the
         library to split. So do whole texts, for a tokenizer that splits by other rules.
         """
-        texts = texts.cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        data, edges = content[edges[0] : edges[-1]].to_pybytes(), edges - edges[0]
+        data, edges = _bytes_and_edges(texts)
         is_cut = self._boundaries(data) if self._can_cut else np.zeros(len(data) + 1, bool)
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
-        return pieces.dictionary_encode(), np.searchsorted(cuts, edges)
+        return _cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, edges)
 
     def ids(self, pre_tokens: pa.Array) -> pa.LargeListArray:
-        """The ids of different pre-tokens, from a bounded cache or else from the library."""
-        pieces = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._cache) + len(missing) > _CACHE_ENTRIES:
-            self._cache.clear()
-        encodings = self._tokenizer.encode_batch_fast(
-            [pieces[place] for place in missing], add_special_tokens=False
-        )
-        for place, encoding in zip(missing, encodings):
-            packed[place] = array("I", encoding.ids).tobytes()
-            if len(pieces[place]) <= _LONGEST_CACHED:
-                self._cache[pieces[place]] = packed[place]
-        values = np.frombuffer(b"".join(packed), np.uint32)
-        ends = np.cumsum([0, *map(len, packed)]) // values.itemsize
-        return pa.LargeListArray.from_arrays(ends, values)
+        """The ids of different pre-tokens, from the cache or else from the library."""
+        return self._cache.get(pre_tokens, self._ask_library)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text ends among them."""
@@ -112,6 +98,23 @@ class Encoder:
         ids = self.ids(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[edges[1:]]
 
+    def _ask_library(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """A call has its price, so pre-tokens that the library will part again share one."""
+        data, edges = _bytes_and_edges(pre_tokens)
+        calls = edges
+        if self._can_cut:
+            parted = self._boundaries(data)[edges]
+            parted[::_PRE_TOKENS_PER_CALL] = False
+            calls = edges[~parted]
+        texts = _cut(data, calls).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+        if self._can_cut:
+            ends = np.cumsum(self._token_bytes[ids]).searchsorted(edges, side="right")
+        else:
+            ends = np.cumsum([0, *map(len, encodings)])
+        return pa.LargeListArray.from_arrays(ends, ids)
+
     def _boundaries(self, data: bytes) -> np.ndarray:
         """Marks where white space begins, and where punctuation follows a letter or digit."""
         kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
@@ -127,15 +130,67 @@ class Encoder:
         return is_cut
 
 
+class _Cache:
+    """The ids of recent pre-tokens. When it is full, the half that was used longest ago goes."""
+
+    def __init__(self):
+        self._keys = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._last_used = np.empty(0, np.int64)
+        self._uses = 0
+
+    @property
+    def nbytes(self) -> int:
+        return self._keys.nbytes + self._ids.nbytes
+
+    def get(self, keys: pa.Array, work_out: Callable[[pa.Array], pa.Array]) -> pa.LargeListArray:
+        asked_at = pc.index_in(self._keys, keys)
+        places = np.full(len(keys), -1)
+        places[asked_at.drop_null()] = pc.indices_nonzero(asked_at.is_valid())
+        new_keys = keys.filter(places < 0).cast(pa.large_string())
+        places[places < 0] = len(self._keys) + np.arange(len(new_keys))
+        self._ids = pa.concat_arrays([self._ids, work_out(new_keys)])
+        self._keys = pa.concat_arrays([self._keys, new_keys])
+        self._uses += 1
+        self._last_used = np.pad(self._last_used, (0, len(new_keys)))
+        self._last_used[places] = self._uses
+
+        found = self._ids.take(places)
+        while self.nbytes > _CACHE_BYTES:
+            recent = np.argsort(-self._last_used, kind="stable")[: len(self._keys) // 2]
+            self._keys, self._ids = self._keys.take(recent), self._ids.take(recent)
+            self._last_used = self._last_used[recent]
+        return found
+
+
+def _bytes_and_edges(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Non-null strings as one run of bytes, with where each starts and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return content[edges[0] : edges[-1]].to_pybytes(), edges - edges[0]
+
+
+def _cut(data: bytes, edges: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
 def _splits_at_words(settings: dict) -> bool:
-    """Whether a tokenizer treats a pre-token alike wherever in a text it stands."""
-    splitter = settings["pre_tokenizer"] or {}
-    added = settings["added_tokens"]
+    """Whether a tokenizer spells out every byte, and treats a pre-token alike everywhere."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    rules = ("single_word", "lstrip", "rstrip")
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not settings["normalizer"]
-        and not settings["model"].get("dropout")
-        and not any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip"))
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token[rule] for token in settings["added_tokens"] for rule in rules)
     )
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """The bytes of text that each id stands for. The vocabulary spells a byte as one character."""
+    lengths = {id_: len(token) for token, id_ in settings["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([lengths.get(id_, 0) for id_ in range(max(lengths) + 1)])
