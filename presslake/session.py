@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load needs more than the default 100 classes, which a stream would compile per batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # JSON that repeats a key is valid, and the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

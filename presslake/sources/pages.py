@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType, VariantType
 
 from presslake.functions.fields import article_id
 from presslake.operators.sizing import spread
@@ -54,27 +55,33 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     ``response.docs``, ``empty`` if that array is, and otherwise ``ok``.
 
     Bodies are read once, straight into the declared types. Only one that does not fit them is
-    read again as VARIANT, where a value of the wrong type costs that value and not the page.
+    read again as nested text, where a value of the wrong type costs that value and not the page.
+    So the status depends neither on the fields that are asked for nor on any setting.
     """
     unknown = [name for name in fields if name not in HIT_FIELDS]
     if unknown:
         raise ValueError(f"unknown fields {unknown}; choose from {list(HIT_FIELDS)}")
     members = "".join(f", {name}: {HIT_FIELDS[name]}" for name in fields)
     docs_type = f"ARRAY<STRUCT<_id: STRING{members}>>"
-    # Spark's parsers stop after the first value. In this frame anything behind it shows.
-    framed = F.expr("""concat('{"frame":[', body, ',null]}')""")
-    schema = f"frame ARRAY<STRUCT<response: STRUCT<docs: {docs_type}>>>, mismatch STRING"
+    # Spark's parsers stop after the first value. In this frame anything behind it shows, and as the
+    # seal is the body's own hash, no body can close the frame by itself.
+    seal = "string(xxhash64(body))"
+    framed = F.expr(f"""concat('{{"frame":[', body, ',{{"seal":', {seal}, '}}]}}')""")
+    frame_type = f"ARRAY<STRUCT<response: STRUCT<docs: {docs_type}>, seal: STRING>>"
+    typed = F.from_json(framed, f"frame {frame_type}, mismatch STRING", _STRICT_JSON)
+    as_texts = "from_json(body, 'response STRUCT<docs: ARRAY<STRING>>').response.docs"
+    one_by_one = _from_text("doc", DataType.fromDDL(docs_type).elementType)
     columns = pages.columns
     return (
         (spread(pages) if fields else pages)
-        .withColumn("_typed", F.from_json(framed, schema, _STRICT_JSON))
-        .selectExpr("*", "try_parse_json(_typed.mismatch) AS _loose")
+        .withColumn("_typed", typed)
+        .withColumn("_loose", F.from_json("_typed.mismatch", "frame ARRAY<STRING>", _STRICT_JSON))
         .selectExpr(
             *columns,
-            """2 <=> IF(_typed.mismatch IS NULL, array_size(_typed.frame),
-                array_size(try_variant_get(_loose, '$.frame', 'ARRAY<VARIANT>'))) AS _valid""",
+            f"""IF(_typed.mismatch IS NULL, slice(_typed.frame.seal, 2, 2) <=> array({seal}),
+                slice(_loose.frame, 2, 2) <=> array('{{"seal":' || {seal} || '}}')) AS _valid""",
             f"""IF(_typed.mismatch IS NULL, get(_typed.frame, 0).response.docs,
-                try_variant_get(_loose, '$.frame[0].response.docs', '{docs_type}')) AS _docs""",
+                transform({as_texts}, doc -> {one_by_one})) AS _docs""",
         )
         .selectExpr(
             *columns,
@@ -112,3 +119,25 @@ def read_hits(
     """The hits that have an article id. A page that is listed twice gives its hits twice."""
     parsed = parse_pages(pages.select("response_id", *carried, "body"), fields)
     return explode_hits(parsed, fields, *carried).where("article_id IS NOT NULL")
+
+
+def _from_text(text: str, wanted: DataType) -> str:
+    """SQL that reads the JSON value in ``text`` a level at a time; null where it does not fit."""
+    if isinstance(wanted, ArrayType):
+        element = _from_text("item", wanted.elementType)
+        return f"transform(from_json({text}, 'ARRAY<STRING>'), item -> {element})"
+    if isinstance(wanted, StructType):
+        members = []
+        for field in wanted:
+            value = _from_text(f"parts.{field.name}", field.dataType)
+            if isinstance(field.dataType, VariantType):
+                present = f"array_contains(json_object_keys({text}), '{field.name}')"
+                value = f"IF({present}, nvl(CAST({value} AS VARIANT), parse_json('null')), NULL)"
+            members.append(f"'{field.name}', {value}")
+        all_text = ", ".join(f"{name} STRING" for name in wanted.names)
+        parts = f"from_json({text}, '{all_text}')"
+        built = f"transform(array({parts}), parts -> named_struct({', '.join(members)}))[0]"
+        return f"IF(startswith({text}, '{{'), {built}, NULL)"
+    if isinstance(wanted, LongType):
+        return f"try_cast(try_cast({text} AS DECIMAL(38, 9)) AS BIGINT)"
+    return text

@@ -11,10 +11,10 @@ from presslake.filesystem import Folder
 from presslake.sources import delimited, keyed_json, page_folders
 from presslake.sources.dataset import read_table
 from presslake.sources.inputs import fingerprint, open_input
-from presslake.sources.pages import parse_pages, read_hits
+from presslake.sources.pages import HIT_FIELDS, parse_pages, read_hits
 from presslake.warehouse.tables import article_text
 from tests import made_up
-from tests.checks import rows_of
+from tests.checks import rows_of, settings
 from tests.made_up import body, hit, page
 
 
@@ -22,8 +22,22 @@ def pages_of(spark, *bodies):
     return made_up.table(spark, "search_pages", [page(i, text) for i, text in enumerate(bodies)])
 
 
-def test_the_status_of_a_page(spark):
+# Valid JSON with a repeated key, beside values of the wrong type.
+REPEATED_KEY = body(hit("a", word_count="many", keywords="none", print_page=7)).replace(
+    '"status"', '"status": "first", "status"'
+)
+
+
+@pytest.mark.parametrize("fields", [[], ["word_count"], list(HIT_FIELDS)], ids=len)
+@pytest.mark.parametrize("duplicates_allowed", ["false", "true"])
+def test_the_status_of_a_page(spark, fields, duplicates_allowed):
     expected = {
+        REPEATED_KEY: "ok",
+        body(7, [], hit("a")): "ok",
+        body(hit("a")) + ",null]} junk": "unreadable",
+        body(hit("a")) + ',{"seal":0}]} junk': "unreadable",
+        body(7) + ',{"seal":0}]}': "unreadable",
+        '{"response": {"docs": "[1]"}}': "error",
         body(hit("a")): "ok",
         body(hit("a", word_count="many")): "ok",
         f" {body()}\n": "empty",
@@ -35,8 +49,15 @@ def test_the_status_of_a_page(spark):
         "": "unreadable",
         None: "unreadable",
     }
-    parsed = parse_pages(pages_of(spark, *expected), ["word_count"])
-    assert dict(parsed.select("body", "status").collect()) == expected
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": duplicates_allowed}):
+        parsed = parse_pages(pages_of(spark, *expected), fields)
+        assert dict(parsed.select("body", "status").collect()) == expected
+
+
+def test_a_page_with_a_repeated_key_and_mistyped_values_keeps_its_hits(spark):
+    read = read_hits(pages_of(spark, REPEATED_KEY), list(HIT_FIELDS))
+    shown = ("article_id", "headline.main", "word_count", "keywords", "print_page", "in_print")
+    assert rows_of(read, *shown) == [("a", "A headline", None, None, "7", False)]
 
 
 def test_a_null_print_field_is_present_and_an_absent_one_is_not(spark):
