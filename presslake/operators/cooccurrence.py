@@ -5,6 +5,9 @@ number of links. Among the crowded groups every member has one *home*, the large
 to, and is never linked to the others there: what the home would add is looked up for the links
 found elsewhere. So a group of a million strangers costs a million rows. Links are listed only for
 the members that crowded groups share, in tiles that are dealt to all tasks. Results are exact.
+
+To count partners, the members of exactly the same crowded groups are taken together as a *circle*.
+So two groups that share a million members are at most three circles.
 """
 
 from __future__ import annotations
@@ -57,64 +60,68 @@ class Groups:
         """The pairs ``member < other`` whose common groups weigh ``at_least``, with the sums.
 
         A group that is heavy enough by itself is nobody's home, so every wanted pair meets
-        somewhere other than at home and is found.
+        somewhere other than at home and is found. Members whose own groups weigh less than
+        ``at_least`` are in no such pair, and leave the crowded groups first.
         """
-        homes = self._homes(f"weight < {int(at_least)}") if at_least > 1 else None
+        tiles, homes = self._small.selectExpr("members AS visitors", "members", *self._sums), None
+        if self._any_crowded:
+            crowded = self._crowded_with_members_of(at_least)
+            visitors = _seats(crowded)
+            if at_least > 1:
+                homes = _homes(_seats(crowded.where(f"weight < {int(at_least)}")))
+                at_home = broadcast_if_small(homes.selectExpr("member", "home AS group_id"))
+                visitors = visitors.join(at_home, ["member", "group_id"], "anti")
+            tiles = tiles.union(_tiles(visitors, crowded).select(*tiles.columns))
         pairs = (
-            self._links(homes)
+            _links(tiles, *self._sums)
             .where("member < other")
             .groupBy("member", "other")
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
         )
         if homes is not None:
             totals = (f"coalesce({s} + at_home.{s}, {s}, at_home.{s}) AS {s}" for s in self._sums)
-            pairs = self._join_homes(pairs, homes, "left").selectExpr("member", "other", *totals)
+            pairs = self._join_homes(pairs, homes).selectExpr("member", "other", *totals)
         return pairs.where(f"weight >= {int(at_least)}")
 
     def partner_counts(self) -> DataFrame:
         """For every ``member`` that has any, the number of ``partners`` that share a group."""
-        homes = self._homes("true")
-        counted = self._links(homes).selectExpr("member", "other", "1 AS partners").distinct()
-        if homes is not None:
-            away = self._join_homes(counted, homes, "anti").select("member", "partners")
-            counted = away.union(homes.selectExpr("member", "size - 1"))
-        return counted.groupBy("member").agg(F.expr("sum(partners) AS partners"))
-
-    def _homes(self, may_be_home: str) -> DataFrame | None:
-        """The ``home`` and its ``size`` for each member that has one; None without any crowd."""
-        if not self._any_crowded:
-            return None
-        largest = (
-            _seats(self._crowded.where(may_be_home))
-            .groupBy("member")
-            .agg(F.expr("max(struct(size, group_id AS home)) AS largest"))
-        )
-        return stage(largest.select("member", "largest.*"), "homes")
-
-    def _links(self, homes: DataFrame | None) -> DataFrame:
-        """``(member, other)`` for every group that they share, except the member's home."""
-        tiles = self._small.selectExpr("members AS visitors", "members", *self._sums)
+        near = _links(self._small.selectExpr("members AS visitors", "members")).distinct()
+        counted = near.selectExpr("member", "1L AS partners")
         if self._any_crowded:
-            tiles = tiles.union(self._crowd_tiles(homes).select(*tiles.columns))
-        return (
-            tiles.selectExpr("explode(visitors) AS member", "members", *self._sums)
-            .selectExpr("member", "explode(members) AS other", *self._sums)
-            .where("member != other")
-        )
+            counted = counted.union(self._partners_in_crowds(near))
+        return counted.groupBy("member").agg(F.expr("sum(partners) AS partners"))
 
-    def _crowd_tiles(self, homes: DataFrame | None) -> DataFrame:
-        """Each crowded group once for every few ``visitors``, its members who live elsewhere."""
+    def _partners_in_crowds(self, near: DataFrame) -> DataFrame:
+        """Rows that add up to each member's partners in crowds who are not ``near`` already."""
         seats = _seats(self._crowded)
-        if homes is not None:
-            at_home = broadcast_if_small(homes.selectExpr("member", "home AS group_id"))
-            seats = seats.join(at_home, ["member", "group_id"], "anti")
-        tile = F.expr(f"pmod(hash(member), ceil(size / {_MEMBERS_PER_TILE})) AS tile")
-        tiles = seats.groupBy("group_id", tile).agg(F.expr("collect_list(member) AS visitors"))
-        # Tiles are small but yield many rows, so their number of tasks is not left to their size.
-        tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return tiles.join(self._crowded, "group_id").repartition(tasks, "group_id", "tile")
-
-    def _join_homes(self, links: DataFrame, homes: DataFrame, how: str) -> DataFrame:
+        homes = _homes(seats)
+        heads = seats.join(homes, "member").groupBy("group_id", "circle", "home").count()
+        circles = stage(heads, "circles")
+        residents = circles.selectExpr("group_id AS home", "circle AS other_circle")
+        away = _visits(circles).join(residents, ["home", "other_circle"], "anti")
+        away = stage(away.drop("home"), "visits")
+        reached = away.groupBy("circle").agg(F.expr("sum(count) AS away"))
+        in_crowds = homes.join(stage(reached, "reached"), "circle", "left")
+
+        both = near.join(homes, "member").join(
+            homes.selectExpr("member AS other", "circle AS other_circle"), "other"
+        )
+        met_at_home = both.join(residents, ["home", "other_circle"], "semi").select("member")
+        met_away = both.join(away, ["circle", "other_circle"], "semi").select("member")
+        twice = met_at_home.union(met_away).selectExpr("member", "-1L")
+        return in_crowds.selectExpr("member", "size - 1 + coalesce(away, 0)").union(twice)
+
+    def _crowded_with_members_of(self, weight: int) -> DataFrame:
+        """The crowded groups, with only the members whose groups together have that weight."""
+        if weight <= 1:
+            return self._crowded
+        totals = self.seats().groupBy("member").agg(F.expr("sum(weight) AS total"))
+        heavy = stage(totals.where(f"total >= {int(weight)}").select("member"), "members")
+        staying = _seats(self._crowded).join(heavy, "member", "semi").groupBy("group_id")
+        lists = staying.agg(F.expr("collect_list(member) AS members"), F.expr("count(*) AS size"))
+        return stage(self._crowded.drop("members", "size").join(lists, "group_id"), "groups")
+
+    def _join_homes(self, links: DataFrame, homes: DataFrame) -> DataFrame:
         """Join each link to the member's home, with its sums ``at_home``, if the other is there."""
         residents = self._crowded.selectExpr(
             "group_id AS home",
@@ -122,11 +129,50 @@ class Groups:
             f"struct({', '.join(self._sums)}) AS at_home",
         )
         return (
-            links.join(broadcast_if_small(homes.drop("size")), "member", "left")
+            links.join(broadcast_if_small(homes.select("member", "home")), "member", "left")
             .withColumn("home", F.expr(_HOME_OR_NOWHERE))
-            .join(residents, ["home", "other"], how)
+            .join(residents, ["home", "other"], "left")
         )
 
 
 def _seats(groups: DataFrame) -> DataFrame:
     return groups.selectExpr("explode(members) AS member", "group_id", "size", "weight")
+
+
+def _homes(seats: DataFrame) -> DataFrame:
+    """Each member's ``home`` with its ``size``, and as ``circle`` a hash of all its groups."""
+    halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, group_id)))" for seed in (1, 2))
+    per_member = seats.groupBy("member").agg(
+        F.expr("max(struct(size, group_id AS home)) AS largest"),
+        F.expr(f"concat_ws('-', {halves}) AS circle"),
+    )
+    return stage(per_member.select("member", "largest.*", "circle"), "homes")
+
+
+def _visits(circles: DataFrame) -> DataFrame:
+    """Each circle with every ``other_circle``, and its ``count``, that it meets away from home."""
+    groups = circles.groupBy("group_id").agg(
+        F.expr("collect_list(struct(circle, home, count)) AS members"), F.expr("count(*) AS size")
+    )
+    seats = groups.selectExpr("explode(members) AS member", "group_id", "size")
+    links = _links(_tiles(seats.where("member.home != group_id"), groups))
+    met = ("member.circle", "member.home", "other.circle AS other_circle", "other.count")
+    return links.selectExpr(*met).distinct()
+
+
+def _tiles(seats: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each of the groups once for every few ``visitors``, the members of these seats."""
+    tile = F.expr(f"pmod(hash(member), ceil(size / {_MEMBERS_PER_TILE})) AS tile")
+    tiles = seats.groupBy("group_id", tile).agg(F.expr("collect_list(member) AS visitors"))
+    # Tiles are small but yield many rows, so their number of tasks is not left to their size.
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.join(groups, "group_id").repartition(tasks, "group_id", "tile")
+
+
+def _links(tiles: DataFrame, *carried: str) -> DataFrame:
+    """``(member, other)`` for each of a tile's visitors and each other one of its members."""
+    return (
+        tiles.selectExpr("explode(visitors) AS member", "members", *carried)
+        .selectExpr("member", "explode(members) AS other", *carried)
+        .where("member != other")
+    )

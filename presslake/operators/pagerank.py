@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from presslake.operators.cooccurrence import Groups
 from presslake.operators.sizing import is_small
 from presslake.operators.skew import join_back
-from presslake.operators.staging import stage_and_measure
+from presslake.operators.staging import discard, stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
     small = is_small(state)
     seats = seats.drop("size").repartition("group_id") if small else seats.drop("size")
 
+    stored = members
     for passes, stretch in zip(range(1, _MAX_PASSES + 1), _chebyshev_stretches(damping)):
         if small:
             seated = seats.join(F.broadcast(state), "member")
@@ -70,6 +71,8 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
         if small and passes % _BROADCAST_PASSES_PER_STAGE:
             continue
         state, seen = stage_and_measure(state, "ranks", error=error)
+        discard(stored)
+        stored = state
         log.info("PageRank after %d passes is within %.2g", passes, seen["error"])
         if seen["error"] <= tolerance:
             return state.selectExpr("member", "plain * strength AS rank")
