@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.fields import unless_blank
@@ -13,49 +12,73 @@ from presslake.functions.keywords import TOPICS, distinct_subjects
 from presslake.functions.names import author_names
 from presslake.functions.text import words
 from presslake.operators.sampling import DEFAULT_SEED, TRAIN, holdout_split
-from presslake.operators.sizing import broadcast_if_small, spread
+from presslake.operators.sizing import broadcast_if_small, collect_bounded, spread
 from presslake.operators.staging import stage
 
 MISSING = "missing"
-MAX_FEATURES = 10_000
+MAX_DESKS = 500
 
-_SMOOTHING = 0.05
+# Every clue is hashed to a bucket. Words have their own, so they cannot drown an author or a topic.
+WORD_BUCKETS = 1 << 15
+METADATA_BUCKETS = 1 << 17
 
-# A clue from fewer articles looks like proof of their desk, and would outvote the real ones.
-_MIN_ARTICLES_PER_CLUE = 3
+# A clue is taken to have been seen so often more, at the desks in their usual shares. Without
+# that, a clue from one article would look like proof of its desk.
+_SMOOTHING = 20
 
 # Section, authors and topics count this many times as much as a word of the text.
-_METADATA_WEIGHT = 3
+_METADATA_WEIGHT = 8
 
 
 def predict_desks(
-    articles: DataFrame, news_desks: DataFrame, seed: int = DEFAULT_SEED
+    articles: DataFrame,
+    news_desks: DataFrame,
+    seed: int = DEFAULT_SEED,
+    word_buckets: int = WORD_BUCKETS,
+    metadata_buckets: int = METADATA_BUCKETS,
 ) -> DataFrame:
     """A ``predicted_desk`` for articles whose desk is missing or exactly a controlled name.
 
-    Multinomial naive Bayes learns from four fifths of the known ones in one aggregation, however
-    many desks there are. The other fifth, with ``split`` test, shows how far to trust it.
+    Naive Bayes learns from four fifths of the known ones, from all of their clues. The other
+    fifth, with ``split`` test, shows how far to trust it. The model is broadcast: it has four
+    bytes per bucket and desk at most, which for a hundred desks is 66 MB.
     """
-    described = stage(_with_clues(_known_or_missing(articles, news_desks)), "clues")
+    candidates = _known_or_missing(articles, news_desks)
+    described = stage(_with_clues(candidates, word_buckets, metadata_buckets), "clues")
     known = F.isnotnull("known_desk")
     split = holdout_split(described, "article_id", known, seed).fillna(MISSING, "split")
     train = split.where(f"split = '{TRAIN}'")
-    result = ("article_id", "known_desk", "split", "predicted_desk")
-
-    desks = StringIndexer(inputCol="known_desk", outputCol="label").fit(train)
-    counter = CountVectorizer(
-        inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES, minDF=_MIN_ARTICLES_PER_CLUE
-    ).fit(train)
-    names = desks.labels
-    if not counter.vocabulary:
-        commonest = F.lit(names[0] if names else None).cast("string")
-        return split.withColumn("predicted_desk", commonest).select(*result)
-    stages = [
-        counter,
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_desk", labels=names),
-    ]
-    return Pipeline(stages=stages).fit(desks.transform(train)).transform(split).select(*result)
+    kept = ("article_id", "known_desk", "split")
+
+    totals = train.groupBy("known_desk").agg(F.count("*"), F.expr("sum(size(clues)) + 1"))
+    desks = sorted(collect_bounded(totals, MAX_DESKS, "the list of desks"))
+    if not desks:
+        return split.select(*kept, F.expr("string(NULL) AS predicted_desk"))
+    names, sizes, clues = zip(*desks)
+    evidence = _evidence(train, {name: n / sum(clues) for name, n in zip(names, clues)})
+    votes = (f"nvl(sum(evidence[{i}]), 0) + {math.log(size)!r}D" for i, size in enumerate(sizes))
+    winner = F.expr("int(array_position(votes, array_max(votes)))")
+    return (
+        split.select(*kept, F.explode_outer("clues").alias("clue"))
+        .join(F.broadcast(evidence), "clue", "left")
+        .groupBy(*kept)
+        .agg(F.expr(f"array({', '.join(votes)}) AS votes"))
+        .select(*kept, F.element_at(F.lit(list(names)), winner).alias("predicted_desk"))
+    )
+
+
+def _evidence(train: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """For each ``clue``, by how much it raises the log odds of each desk that has these shares."""
+    counts = train.selectExpr("known_desk", "explode(clues) AS clue").groupBy("clue", "known_desk")
+    per_desk = F.expr("map_from_entries(collect_list(struct(known_desk, count))) AS seen")
+    weight = F.expr(f"IF(clue < 0, {_METADATA_WEIGHT}, 1)")
+
+    def log_odds(desk: Column, share: Column) -> Column:
+        seen = F.coalesce(F.try_element_at("seen", desk), F.lit(0))
+        return (weight * F.log1p(seen / (_SMOOTHING * share))).cast("float")
+
+    evidence = F.zip_with(F.lit(list(shares)), F.lit(list(shares.values())), log_odds)
+    return counts.count().groupBy("clue").agg(per_desk).select("clue", evidence.alias("evidence"))
 
 
 def _known_or_missing(articles: DataFrame, news_desks: DataFrame) -> DataFrame:
@@ -68,8 +91,11 @@ def _known_or_missing(articles: DataFrame, news_desks: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(articles: DataFrame) -> DataFrame:
-    """``clues``: the different words of the whole text, and the section, authors and topics."""
+def _with_clues(articles: DataFrame, word_buckets: int, metadata_buckets: int) -> DataFrame:
+    """``clues``: buckets for the words of the whole text, negative ones for the metadata."""
+
+    def hashed(values: Column, first: int, buckets: int) -> Column:
+        return F.transform(values, lambda value: first + F.pmod(F.hash(value), F.lit(buckets)))
 
     def marked(column: str) -> str:
         return f"transform(coalesce({column}, array()), value -> concat_ws(':', '{column}', value))"
@@ -84,7 +110,7 @@ def _with_clues(articles: DataFrame) -> DataFrame:
     )
     metadata = " || ".join(map(marked, ("section", "author", "topic")))
     clues = F.concat(
-        F.array_distinct(words(F.col("text"))),
-        F.expr(f"flatten(array_repeat({metadata}, {_METADATA_WEIGHT}))"),
+        hashed(words(F.col("text")), 0, word_buckets),
+        hashed(F.expr(metadata), -metadata_buckets, metadata_buckets),
     )
-    return spread(parts).select("article_id", "known_desk", clues.alias("clues"))
+    return spread(parts).select("article_id", "known_desk", F.array_distinct(clues).alias("clues"))

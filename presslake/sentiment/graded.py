@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +11,26 @@ from presslake.functions.text import words
 from presslake.operators.sampling import DEFAULT_SEED, TRAIN, holdout_split
 from presslake.operators.staging import stage
 
-MAX_FEATURES = 50_000
+WORD_BUCKETS = 1 << 18
+TOLERANCE = 1e-3
 
 # The weight of the absolute coefficients against half the sum of the squared errors.
 _SPARSITY = 0.3
 
-# Words occur nearly independently of each other, so the optimizer settles within a few steps.
-_MAX_ITERATIONS = 15
+_GIVE_UP_AFTER = 1000
 
 
-def predict_graded_scores(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_graded_scores(
+    labelled: DataFrame,
+    seed: int = DEFAULT_SEED,
+    buckets: int = WORD_BUCKETS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """``headline_id``, ``lexicon_score``, ``split`` and ``predicted`` for headlines with a text.
 
     A lasso regression on the word counts of the train rows: few words carry sentiment, and the
-    penalty sets the others to zero. It never sees the lexicon.
+    penalty sets the others to zero. It never sees the lexicon. Every word, however rare, is
+    hashed to one of ``buckets`` features, and the fit runs until it is within ``tolerance``.
     """
     cut = labelled.where("headline_text IS NOT NULL").select(
         "headline_id", "lexicon_score", words(F.col("headline_text")).alias("words")
@@ -37,17 +42,18 @@ def predict_graded_scores(labelled: DataFrame, seed: int = DEFAULT_SEED) -> Data
     ).first()
     if not learnable:
         return examples.drop("words").withColumn("predicted", F.lit(mean).cast("double"))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_FEATURES),
-        LinearRegression(
-            featuresCol="counts",
-            labelCol="lexicon_score",
-            predictionCol="predicted",
-            solver="l-bfgs",
-            standardization=False,
-            elasticNetParam=1.0,
-            regParam=_SPARSITY / rows,
-            maxIter=_MAX_ITERATIONS,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(train).transform(examples).drop("words", "counts")
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets).transform
+    fitted = LinearRegression(
+        featuresCol="counts",
+        labelCol="lexicon_score",
+        predictionCol="predicted",
+        solver="l-bfgs",
+        standardization=False,
+        elasticNetParam=1.0,
+        regParam=_SPARSITY / rows,
+        maxIter=_GIVE_UP_AFTER,
+        tol=tolerance,
+    ).fit(counted(train))
+    if fitted.summary.totalIterations >= _GIVE_UP_AFTER:
+        raise RuntimeError(f"the fit is not within {tolerance} after {_GIVE_UP_AFTER} iterations")
+    return fitted.transform(counted(examples)).drop("words", "counts")

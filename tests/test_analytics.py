@@ -157,6 +157,17 @@ def test_predicted_desks_are_accurate_on_held_out_articles(spark, training_data)
     assert np.mean([row.predicted_desk == row.known_desk for row in test]) >= 0.75
 
 
+def test_a_rare_topic_tells_the_desk_among_twelve_thousand_commoner_words(spark, tmp_path):
+    desks, text = made_up.LISTS["news_desks"], " ".join(f"w{i}" for i in range(12_000))
+    rows = [
+        article(f"{i}", text, news_desk=desks[i % 5][1], keywords=[keyword("subject", f"{i % 10}")])
+        for i in range(80)
+    ]
+    found = queries.predict_missing_desk(spark, made_up.write_dataset(tmp_path, {"articles": rows}))
+    test = found.where("split = 'test'").collect()
+    assert np.mean([row.predicted_desk == row.known_desk for row in test]) >= 0.9
+
+
 def test_without_enough_clues_the_commonest_desk_is_predicted(spark, tmp_path):
     rows = [article("a", news_desk="Cars"), article("b", None)]
     found = queries.predict_missing_desk(spark, made_up.write_dataset(tmp_path, {"articles": rows}))
