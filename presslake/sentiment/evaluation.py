@@ -15,18 +15,21 @@ from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, look_up_positions
 # Probabilities are kept this far from 0 and 1, so that one mistake has a finite loss.
 PROBABILITY_MARGIN = 1e-7
 
+_CLIPPED = f"least(greatest(score, {PROBABILITY_MARGIN}D), 1 - {PROBABILITY_MARGIN}D)"
+LOG_LOSS = f"-ln(IF(label = 1, {_CLIPPED}, 1 - {_CLIPPED}))"
+IS_CORRECT = "int((score > 0.5) = (label = 1))"
+
 
 def evaluate(scored: DataFrame, *per: str) -> DataFrame:
     """Confusion counts, accuracy and mean log loss of ``score`` against ``label`` 0 or 1."""
-    clipped = f"least(greatest(score, {PROBABILITY_MARGIN}D), 1 - {PROBABILITY_MARGIN}D)"
     measures = (
         "count(*) AS headlines",
         "count_if(label = 1 AND score > 0.5) AS true_positives",
         "count_if(label = 0 AND score > 0.5) AS false_positives",
         "count_if(label = 0 AND score <= 0.5) AS true_negatives",
         "count_if(label = 1 AND score <= 0.5) AS false_negatives",
-        "avg(int((score > 0.5) = (label = 1))) AS accuracy",
-        f"avg(-ln(IF(label = 1, {clipped}, 1 - {clipped}))) AS loss",
+        f"avg({IS_CORRECT}) AS accuracy",
+        f"avg({LOG_LOSS}) AS loss",
     )
     return scored.where("label IN (0, 1)").groupBy(*per).agg(*map(F.expr, measures))
 

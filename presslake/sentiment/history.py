@@ -1,125 +1,106 @@
-"""Learning curves: loss and accuracy after each pass of mini-batch training.
+"""Training pass by pass, with the loss and accuracy after each: the learning curves.
 
-Spark ML reports no validation figures while it iterates, so this trains the same model by
-iterative parameter mixing (McDonald, Hall and Mann, 2010). In each pass every task runs Adagrad
-over its own rows from the common weights, and Spark averages the results. There is no penalty,
-so that the curves show where fitting turns into overfitting.
+Spark ML reports no validation figures while it iterates. So here Spark sums the gradient over all
+train rows in each pass, and the weights then take one step. Sums do not depend on how the rows are
+divided among tasks, and so neither do the curves. There is no penalty, so that they show where
+fitting turns into overfitting.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import json
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.sampling import DEFAULT_SEED, TEST, TRAIN
-from presslake.operators.sizing import cores, local_table
+from presslake.operators.sizing import local_table
 from presslake.operators.staging import stage
-from presslake.sentiment.evaluation import PROBABILITY_MARGIN
-from presslake.sentiment.training import split_with_vocabulary
+from presslake.sentiment.evaluation import IS_CORRECT, LOG_LOSS
+from presslake.sentiment.model import MODEL_TABLE
+from presslake.sentiment.training import VOCABULARY_TABLE, split_with_vocabulary
 from presslake.sentiment.vocabulary import SEQUENCE_LENGTH, VOCABULARY_SIZE, encode
+from presslake.sinks.store import TableStore
 
 PASSES = 30
+HISTORY_TABLE = "history"
 
-_BATCH_ROWS = 256
-_LEARNING_RATE = 3.0
-
-# Averaging over many small shards slows the learning, and few large ones leave cores idle.
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 50_000, 5_000_000
+_MOMENTUM = 0.9
+# Added to each token's curvature, so that frequent tokens are learned before rare ones.
+_DAMPING = 2.0
 
 _HISTORY = """epoch INT, train_loss DOUBLE, train_accuracy DOUBLE,
     validation_loss DOUBLE, validation_accuracy DOUBLE, best BOOLEAN"""
+# The sums of the two splits are grouped under these numbers, beside those of the token ids.
+_TRAIN_SLOT, _VALIDATION_SLOT = -1, -2
 
 
-class _PassSums(NamedTuple):
-    """Sums over all tasks.
-
-    ``train`` and ``validation`` are rows, loss and correct predictions at the start of the pass.
-    The others are what the pass added, times the number of rows that each task learned from.
-    """
+class _Measured(NamedTuple):
+    """Loss and accuracy of each split at some weights, and per token the sums for the next step."""
 
-    train: np.ndarray
-    validation: np.ndarray
-    weights: np.ndarray
-    squared_gradients: np.ndarray
+    train: tuple[float | None, float | None]
+    validation: tuple[float | None, float | None]
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
-def training_history(
-    labelled: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED
+def train_with_history(
+    store: TableStore, labelled: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One row per pass; ``best`` marks the one with the least validation loss."""
-    examples = _shuffled_examples(labelled, seed)
-    weights, squares = np.zeros(VOCABULARY_SIZE), np.zeros(VOCABULARY_SIZE)
-    curves = []
-    # A pass measures the weights that it starts from, so the last pass is only for measuring.
-    for epoch in range(passes + 1):
-        sums = _run_pass(examples, weights, squares)
-        if epoch:
-            curves.append((epoch, *_means(*sums.train), *_means(*sums.validation)))
-        if rows := sums.train[0]:
-            weights = weights + sums.weights / rows
-            squares = squares + sums.squared_gradients / rows
-    best = min((row for row in curves if row[3] is not None), key=lambda row: row[3], default=None)
-    return local_table(labelled.sparkSession, [(*row, row is best) for row in curves], _HISTORY)
-
-
-def _shuffled_examples(labelled: DataFrame, seed: int) -> DataFrame:
-    """The encoded train and validation rows, staged in random shards and in random order."""
+    """Save and return the ``history``: one row per pass, ``best`` at the least validation loss.
+
+    The weights of that pass are saved as the model, or without validation rows those of the last.
+    """
     split, vocabulary = split_with_vocabulary(labelled, seed)
-    used = split.where(f"split != '{TEST}'")
-    rows = used.count()
-    busy_cores = min(cores(used.sparkSession), rows // _MIN_SHARD_ROWS)
-    shards = max(1, busy_cores, math.ceil(rows / _MAX_SHARD_ROWS))
-    draw = F.xxhash64("headline_id", F.lit(seed))
-    examples = (
-        encode(used.repartition(shards, draw), "headline_text", vocabulary)
-        .sortWithinPartitions(draw)
-        .selectExpr("token_ids", "label", f"split = '{TRAIN}' AS learn")
+    encoded = encode(split.where(f"split != '{TEST}'"), "tokens", vocabulary)
+    learn = f"split = '{TRAIN}' AS learn"
+    examples = stage(encoded.selectExpr("token_ids", "label", learn), "examples")
+
+    weights = best_weights = velocity = np.zeros(VOCABULARY_SIZE)
+    measured, curves, best_epoch, least_loss = _measure(examples, weights), [], None, np.inf
+    for epoch in range(1, passes + 1):
+        # As the ten positions' shares add up to one, these curvatures bound the whole Hessian.
+        step = -measured.gradient / (measured.curvature + _DAMPING)
+        velocity = _MOMENTUM * velocity + step
+        weights = weights + _MOMENTUM * velocity + step
+        measured = _measure(examples, weights)
+        curves.append((epoch, *measured.train, *measured.validation))
+        if (loss := measured.validation[0]) is not None and loss < least_loss:
+            best_epoch, least_loss, best_weights = epoch, loss, weights
+
+    marked = [(*row, row[0] == best_epoch) for row in curves]
+    weight = _as_array(best_weights if best_epoch else weights)[F.col("token_id")]
+    with store.transaction() as tx:
+        tx.replace(HISTORY_TABLE, local_table(store.spark, marked, _HISTORY))
+        tx.replace(MODEL_TABLE, vocabulary.select("token", weight.alias("weight")))
+        tx.replace(VOCABULARY_TABLE, vocabulary)
+    return store.read(HISTORY_TABLE)
+
+
+def _measure(examples: DataFrame, weights: np.ndarray) -> _Measured:
+    """One aggregation over all rows. Each map task forwards one row per vocabulary entry."""
+    total = "aggregate(token_ids, 0D, (total, id) -> total + weights[id])"
+    scored = examples.withColumn("weights", _as_array(weights)).selectExpr(
+        f"IF(learn, token_ids || array({_TRAIN_SLOT}), array({_VALIDATION_SLOT})) AS slots",
+        f"1 / (1 + exp(-{total} / {SEQUENCE_LENGTH})) AS score",
+        "score - label AS error",
+        f"{LOG_LOSS} AS loss",
+        f"{IS_CORRECT} AS correct",
     )
-    return stage(examples, "examples").coalesce(shards)
-
-
-def _means(rows: float, loss: float, correct: float) -> tuple[float | None, float | None]:
-    return (float(loss / rows), float(correct / rows)) if rows else (None, None)
-
-
-def _run_pass(examples: DataFrame, start: np.ndarray, start_squares: np.ndarray) -> _PassSums:
-    def predict(weights: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(weights[ids].mean(axis=1) / 2)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, measured = start.copy(), start_squares.copy(), np.zeros((2, 3))
-        for batch in batches:
-            ids = batch["token_ids"].flatten().to_numpy().reshape(-1, SEQUENCE_LENGTH)
-            labels = batch["label"].to_numpy()
-            learn = batch["learn"].to_numpy(zero_copy_only=False)
-
-            scores = predict(start, ids).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-            losses = -np.log(np.where(labels == 1, scores, 1 - scores))
-            correct = (scores > 0.5) == labels
-            for side, rows in enumerate((learn, ~learn)):
-                measured[side] += rows.sum(), losses[rows].sum(), correct[rows].sum()
-
-            ids, labels = ids[learn], labels[learn]
-            for first in range(0, len(ids), _BATCH_ROWS):
-                some = slice(first, first + _BATCH_ROWS)
-                errors = (predict(weights, ids[some]) - labels[some]).repeat(SEQUENCE_LENGTH)
-                gradient = np.bincount(ids[some].ravel(), errors, VOCABULARY_SIZE)
-                squares += gradient**2
-                weights -= _LEARNING_RATE * gradient / np.sqrt(squares + 1)
-
-        changes = measured[0, 0] * np.concatenate([weights - start, squares - start_squares])
-        values = np.concatenate([*measured, changes])
-        (slots,) = values.nonzero()
-        yield pa.record_batch({"slot": slots, "value": values[slots]})
-
-    summed = examples.mapInArrow(task, "slot BIGINT, value DOUBLE").groupBy("slot").sum("value")
-    slots, values = summed.toArrow().columns
-    totals = np.zeros(6 + 2 * VOCABULARY_SIZE)
-    totals[slots.to_numpy()] = values.to_numpy()
-    return _PassSums(*np.split(totals, [3, 6, 6 + VOCABULARY_SIZE]))
+    sums = ("avg(loss)", "avg(correct)", "sum(error)", "sum(score * (1 - score))")
+    per_slot = scored.withColumn("slot", F.explode("slots")).groupBy("slot").agg(*map(F.expr, sums))
+    splits, derivatives = {}, np.zeros((2, VOCABULARY_SIZE))
+    for slot, loss, accuracy, gradient, curvature in per_slot.collect():
+        if slot < 0:
+            splits[slot] = loss, accuracy
+        else:
+            derivatives[:, slot] = gradient, curvature
+    train, validation = (splits.get(slot, (None, None)) for slot in (_TRAIN_SLOT, _VALIDATION_SLOT))
+    return _Measured(train, validation, *derivatives)
+
+
+def _as_array(weights: np.ndarray) -> Column:
+    """The weights as one constant, which leaves the generated code the same from pass to pass."""
+    return F.from_json(F.lit(json.dumps(weights.tolist())), "ARRAY<DOUBLE>")

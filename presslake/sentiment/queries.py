@@ -70,7 +70,7 @@ def fit_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss and accuracy after each of 30 passes."""
-    return history.training_history(_labelled(spark, data_dir))
+    return history.train_with_history(scratch_store(spark, "model"), _labelled(spark, data_dir))
 
 
 def predict_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:

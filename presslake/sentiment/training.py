@@ -10,6 +10,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslake.functions.text import tokens
 from presslake.operators.sampling import DEFAULT_SEED, TEST, TRAIN, stratified_split
 from presslake.operators.sizing import local_table, spread
 from presslake.operators.staging import stage, stage_and_measure
@@ -45,13 +46,13 @@ def train_model(
     accuracy of each split. Returns ``headline_id``, ``label``, ``split`` and ``score``.
     """
     split, vocabulary = split_with_vocabulary(labelled, seed)
-    weights, _ = fit_weights(split.where(f"split = '{TRAIN}'"), vocabulary, penalty)
+    weights, _ = fit_weights(split.where(f"split = '{TRAIN}'"), "tokens", vocabulary, penalty)
     with store.transaction() as tx:
         tx.replace(MODEL_TABLE, weights.select("token", "weight"))
         tx.replace(VOCABULARY_TABLE, vocabulary)
 
     saved = SentimentModel.load(store.spark, store.path)
-    scored = stage(saved.score(spread(split), "headline_text").drop("headline_text"), "scored")
+    scored = stage(saved.score(split, "tokens").drop("tokens"), "scored")
     with store.transaction() as tx:
         tx.replace(METRICS_TABLE, evaluate(scored, "split"))
     if log.isEnabledFor(logging.INFO):
@@ -66,7 +67,8 @@ def fit_and_save(
 ) -> DataFrame:
     """Fit on all labelled headlines, save the weights for scoring and note the ``objective``."""
     vocabulary = stage(build_vocabulary(labelled, "headline_text"), "vocabulary")
-    weights, objective = fit_weights(labelled.where(f"label IN {CLASSES}"), vocabulary, penalty)
+    usable = labelled.where(f"label IN {CLASSES}")
+    weights, objective = fit_weights(usable, "headline_text", vocabulary, penalty)
     log.info("objective reached: %.6f", objective)
     with store.transaction() as tx:
         tx.replace(MODEL_TABLE, weights.select("token", "weight"))
@@ -75,23 +77,25 @@ def fit_and_save(
 
 
 def split_with_vocabulary(labelled: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The headlines with their ``split``, and a vocabulary that has not seen the test rows."""
+    """The headlines' ``split`` and ``tokens``, and a vocabulary that has not seen the test rows."""
     headlines = labelled.select("headline_id", "label", "headline_text")
-    split = stratified_split(headlines, "headline_id", "label", CLASSES, seed)
-    vocabulary = build_vocabulary(split.where(f"split != '{TEST}'"), "headline_text")
+    split = spread(stratified_split(headlines, "headline_id", "label", CLASSES, seed))
+    cut = split.withColumn("tokens", tokens(F.col("headline_text"))).drop("headline_text")
+    split = stage(cut, "tokens")
+    vocabulary = build_vocabulary(split.where(f"split != '{TEST}'"), "tokens")
     return split, stage(vocabulary, "vocabulary")
 
 
 def fit_weights(
-    labelled: DataFrame, vocabulary: DataFrame, penalty: float
+    labelled: DataFrame, text: str, vocabulary: DataFrame, penalty: float
 ) -> tuple[DataFrame, float]:
     """``token_id``, ``token`` and ``weight`` at the minimum of the objective, and that minimum.
 
     The mean weight of ten positions is a dot product with the entries' counts, so this is a
     logistic regression without intercept whose coefficients are a tenth of the weights.
-    ``labelled`` has ``headline_text`` and a ``label`` of 0 or 1.
+    ``labelled`` has the column ``text`` and a ``label`` of 0 or 1.
     """
-    encoded = encode(spread(labelled.select("label", "headline_text")), "headline_text", vocabulary)
+    encoded = encode(spread(labelled.select("label", text)), text, vocabulary)
     # Headlines that look alike to the model become one example that counts for all of them.
     alike = encoded.groupBy("label", F.expr("sort_array(token_ids) AS ids")).count()
     # Spark ML ignores a feature that never varies. With one example without any token all do, and

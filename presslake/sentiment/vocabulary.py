@@ -1,9 +1,13 @@
-"""The model's view of a text: its first ten tokens, each an entry of a fixed vocabulary."""
+"""The model's view of a text: its first ten tokens, each an entry of a fixed vocabulary.
+
+Wherever a column of text is asked for, it may also be the array of that text's tokens.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from presslake.functions.text import leading_tokens, tokens
 from presslake.operators.ranking import top_k
@@ -24,7 +28,7 @@ def build_vocabulary(df: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> D
     """
     counts = (
         spread(df.select(text))
-        .select(F.explode(tokens(F.col(text))).alias("token"))
+        .select(F.explode(_tokens(df, text)).alias("token"))
         .groupBy("token")
         .agg(F.expr("count(*) AS occurrences"))
     )
@@ -54,10 +58,17 @@ def look_up_positions(
     """
     positions = range(SEQUENCE_LENGTH)
     entries = broadcast_if_small(entries)
-    looked_up = df.withColumn("_tokens", leading_tokens(F.col(text), SEQUENCE_LENGTH))
+    looked_up = df.withColumn("_tokens", _tokens(df, text, SEQUENCE_LENGTH))
     for i in positions:
         same_token = F.expr(f"get(_tokens, {i}) = _token{i}")
         looked_up = looked_up.join(entries.toDF(f"_token{i}", f"_value{i}"), same_token, "left")
     values = (f"IF(size(_tokens) > {i}, nvl(_value{i}, _unknown), _padding)" for i in positions)
     defaults = looked_up.withColumns({"_padding": F.lit(padding), "_unknown": F.lit(unknown)})
     return defaults.select(*df.columns, F.expr(f"array({', '.join(values)}) AS {name}"))
+
+
+def _tokens(df: DataFrame, text: str, needed: int | None = None) -> Column:
+    """The tokens of a column: all of them, or at least the first few that are ``needed``."""
+    if isinstance(df.schema[text].dataType, ArrayType):
+        return F.col(text)
+    return tokens(F.col(text)) if needed is None else leading_tokens(F.col(text), needed)
