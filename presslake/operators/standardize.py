@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,25 +48,20 @@ class ControlledVocabulary:
         return spellings.withColumn(output, _nearest(self._constant, column))
 
     def match_rows(
-        self, rows: DataFrame, column: str, output: str, spellings: DataFrame | None = None
+        self, rows: DataFrame, column: str, output: str, common: DataFrame | None = None
     ) -> DataFrame:
         """:meth:`match` for a large table in which spellings recur.
 
         The commonest spellings are matched once and broadcast. Only rows with a rarer one pay
         for edit distances, and no row is shuffled. Spellings are counted in ``rows`` itself
-        unless ``spellings`` gives the same column more cheaply.
+        unless ``common`` gives the :func:`common_spellings` of this column, among others.
         """
         if self._constant is None:
             return self._match_by_blocks(rows, column, output)
         nearest = _nearest(self._constant, column)
-        counts = (rows if spellings is None else spellings).groupBy(column).count()
-        common = (
-            counts.where(f"count > 1 AND length({column}) <= {_MAX_COMMON_LENGTH}")
-            .orderBy(F.desc("count"))
-            .limit(COMMON_SPELLINGS)
-            .select(column, nearest.alias(output))
-        )
-        looked_up = rows.join(F.broadcast(common), column, "left")
+        common = common_spellings(rows, [column]) if common is None else common
+        own = common.where(F.col("column") == column).select(F.col("spelling").alias(column))
+        looked_up = rows.join(F.broadcast(own.withColumn(output, nearest)), column, "left")
         return looked_up.select(*rows.columns, F.coalesce(output, nearest).alias(output))
 
     def _match_by_blocks(self, rows: DataFrame, column: str, output: str) -> DataFrame:
@@ -88,6 +84,15 @@ class ControlledVocabulary:
         return matched.select(*rows.columns, output)
 
 
+def common_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A bounded list of each ``column`` and ``spelling`` that recurs most, from a single pass."""
+    pairs = ", ".join(f"'{column}', {column}" for column in columns)
+    stacked = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column, spelling)")
+    counts = stacked.groupBy("column", "spelling").count()
+    recurring = counts.where(f"count > 1 AND length(spelling) <= {_MAX_COMMON_LENGTH}")
+    return recurring.orderBy(F.desc("count")).limit(COMMON_SPELLINGS * len(columns))
+
+
 def standardize(
     df: DataFrame, column: str, names: DataFrame, max_distance: int | None = None
 ) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from presslake.operators.staging import stage
+from presslake.operators.staging import stage_and_measure
 from presslake.sentiment.model import SentimentModel
-from presslake.sinks.merge import upsert
 from presslake.sinks.store import TableStore
 from presslake.sources.keyed_json import read_score_lines, write_score_lines
 from presslake.warehouse.scores import latest_scores
@@ -14,6 +13,7 @@ from presslake.warehouse.scores import latest_scores
 SCORE_FILES = "score_files"
 CURRENT_SCORES = "current_scores"
 
+_RUNS_BETWEEN_COMPACTIONS = 30
 _CURRENT_SCHEMA = "article_id STRING NOT NULL, headline STRING, score DOUBLE NOT NULL"
 
 
@@ -41,6 +41,8 @@ def exported_scores(store: TableStore) -> DataFrame:
 
 def adopt_scores(store: TableStore, entries: DataFrame, headlines: DataFrame) -> None:
     """Start the table of current scores from earlier entries, for the articles that exist."""
+    if "entry_id" not in entries.columns:
+        entries = entries.selectExpr("*", "0L AS entry_id")
     current = latest_scores(entries, "headline").join(headlines.select("article_id"), "article_id")
     with store.transaction() as tx:
         tx.create(CURRENT_SCORES, _CURRENT_SCHEMA)
@@ -50,7 +52,7 @@ def adopt_scores(store: TableStore, entries: DataFrame, headlines: DataFrame) ->
 def rescore_stale(store: TableStore, headlines: DataFrame, model: SentimentModel) -> DataFrame:
     """Score the articles that have no current score or were edited since, and store the scores.
 
-    Returns these articles with their ``action``, ``inserted`` or ``updated``.
+    Only their rows are written. Returns them with their ``action``, ``inserted`` or ``updated``.
     """
     with store.transaction() as tx:
         tx.ensure(CURRENT_SCORES, _CURRENT_SCHEMA)
@@ -60,6 +62,11 @@ def rescore_stale(store: TableStore, headlines: DataFrame, model: SentimentModel
             .where("old IS NULL OR NOT headline <=> scored_headline")
             .selectExpr("article_id", "headline", "nvl2(old, 'updated', 'inserted') AS action")
         )
-        rescored = stage(model.score(stale, "headline", rounded=True), "rescored")
-        upsert(tx, CURRENT_SCORES, rescored.drop("action"), "article_id")
+        scored = model.score(stale, "headline", rounded=True)
+        rescored, seen = stage_and_measure(scored, "rescored", articles="count(*)")
+        if not tx.has_files(CURRENT_SCORES):
+            tx.append(CURRENT_SCORES, rescored.drop("action"))
+        elif seen["articles"]:
+            tx.amend(CURRENT_SCORES, "article_id", rescored.drop("action"))
+    store.compact(CURRENT_SCORES, _RUNS_BETWEEN_COMPACTIONS)
     return rescored

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+from functools import partial
 
 from presslake.sinks.store import Snapshot
 
+# Formats that are plain files. Any other keeps the history of a replaced table by itself.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:
     """Make every table a temporary view of this session and return the names of the views."""
@@ -14,18 +18,29 @@ def register_views(snapshot: Snapshot, prefix: str = "") -> list[str]:
     return [prefix + name for name in snapshot.table_names()]
 
 
-def copy_to_catalog(snapshot: Snapshot, namespace: str, provider: str = "parquet") -> None:
-    """Copy every table, with its partitioning, into new tables of a Spark catalog.
+def copy_to_catalog(
+    snapshot: Snapshot, namespace: str, provider: str = "parquet", tables: Iterable[str] = ()
+) -> None:
+    """Create or replace a catalog table, with the same partitioning, for these tables or for all.
 
-    ``provider`` is any table format that the session has, such as ``iceberg``. A table that
-    already exists in the namespace is an error and is left as it is.
+    ``provider`` is any table format that the session has, such as ``iceberg``. Plain files go to
+    new folders of the store, so publishing again deletes nothing; the earlier copies become unused
+    folders. A managed table under one of the names is an error, as Spark would delete its files.
     """
-    snapshot.store.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", {"ns": namespace})
-    for name in snapshot.table_names():
+    spark, names = snapshot.store.spark, list(tables) or snapshot.table_names()
+    as_files = provider.lower() in _FILE_FORMATS
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", {"ns": namespace})
+    for target in (f"{namespace}.{name}" for name in names if as_files):
+        kind = spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType
+        if kind == "MANAGED":
+            raise FileExistsError(f"{target} is a managed table; drop it to publish under its name")
+
+    def save(name: str, path: str) -> None:
         rows, layout = snapshot.read(name), snapshot.partitioning(name)
-        if layout is None:
-            writer = rows.writeTo(f"{namespace}.{name}")
-        else:
-            writer = layout.arrange(rows).writeTo(f"{namespace}.{name}")
-            writer = writer.partitionedBy(F.col(layout.name))
-        writer.using(provider).create()
+        writer = layout.arrange(rows).write.partitionBy(layout.name) if layout else rows.write
+        location = {"path": path} if as_files else {}
+        writer.saveAsTable(f"{namespace}.{name}", provider, "overwrite", **location)
+
+    with snapshot.store.transaction() as tx:
+        for name in names:
+            tx.export(f"published.{namespace}.{name}", partial(save, name))

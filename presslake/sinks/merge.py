@@ -1,52 +1,65 @@
-"""MERGE for stored Parquet tables. Only the partitions that hold a changed row are rewritten."""
+"""MERGE for stored Parquet tables: setting the other columns of a source on the rows of its keys.
+
+Nothing is inserted or deleted, and values that are already in place write nothing. The source is
+read more than once, so stage it. It must have one row per key. ``only_if_greater`` names a version
+column that an update must raise.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from presslake.operators.sizing import broadcast_if_small, is_small
+from presslake.operators.staging import stage, stage_and_measure
 from presslake.sinks.store import Transaction
 
 
 def update_matched(
     tx: Transaction, table: str, source: DataFrame, key: str, only_if_greater: str | None = None
+) -> DataFrame:
+    """Merge in bulk, by rewriting the partitions that hold a changed row.
+
+    Returns the keys that are left with a null in the columns that ``source`` sets. One narrow join
+    finds both them and the partitions.
+    """
+    unset = " OR ".join(f"{name} IS NULL" for name in source.columns if name != key)
+    compared = _merged(tx.read(table), source, key, only_if_greater).selectExpr(
+        key, f"{unset} AS unset", f"IF(_changed, {tx.partition_value(table)}, NULL) AS touched"
+    )
+    seen = Observation()
+    watched = compared.observe(seen, F.expr("collect_set(touched) AS touched"))
+    left_unset = stage(watched.where("unset").select(key), "unset")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return _merged(rows, source, key, only_if_greater).drop("_changed")
+
+    if touched := seen.get["touched"]:
+        # With broadcast updates the stored rows go from file to file without any shuffle.
+        tx.rewrite(table, touched, merge, clustered=is_small(source))
+    return left_unset
+
+
+def amend_matched(
+    tx: Transaction, table: str, source: DataFrame, key: str, only_if_greater: str | None = None
 ) -> None:
-    """Set the other columns of ``source`` on the stored rows with the same key.
+    """Merge a small batch, by appending just the changed rows as amendments."""
+    merged = _merged(tx.read(table), source, key, only_if_greater, how="inner")
+    changed, seen = stage_and_measure(merged.where("_changed"), "changed", rows="count(*)")
+    if seen["rows"]:
+        tx.amend(table, key, changed.drop("_changed"))
 
-    Nothing is inserted or deleted, and values that are already in place rewrite nothing.
-    ``only_if_greater`` names a version column that an update must raise.
 
-    ``source`` is read twice, so stage it. It must have one row per key, and it must not set a
-    column from which the table's partitions are derived.
-    """
+def _merged(
+    rows: DataFrame, source: DataFrame, key: str, only_if_greater: str | None, how: str = "left"
+) -> DataFrame:
+    """The rows after the merge, and whether it has ``_changed`` them."""
     assigned = [name for name in source.columns if name != key]
-    updates = source.selectExpr(key, f"struct({', '.join(assigned)}) AS _new")
-    # With broadcast updates the stored rows go from file to file without any shuffle.
-    if small := is_small(updates):
-        updates = F.broadcast(updates)
+    updates = broadcast_if_small(source).selectExpr(key, f"struct({', '.join(assigned)}) AS _new")
     same = " AND ".join(f"_new.{name} <=> {name}" for name in assigned)
     changes = f"_new IS NOT NULL AND NOT ({same})"
     if only_if_greater:
         changes += f" AND ({only_if_greater} >= _new.{only_if_greater}) IS NOT TRUE"
-
-    touched = tx.partitions_of(table, tx.read(table).join(updates, key).where(changes))
-    if not touched:
-        return
-    values = {name: F.expr(f"IF({changes}, _new.{name}, {name})") for name in assigned}
-    merged = tx.read(table, touched).join(updates, key, "left").withColumns(values)
-    tx.replace_partitions(table, merged.drop("_new"), touched, clustered=small)
-
-
-def upsert(tx: Transaction, table: str, rows: DataFrame, key: str) -> None:
-    """Replace the stored rows that have the key of one of ``rows``, and insert the others.
-
-    ``rows`` is read more than once, so stage it. A key must stay in its partition.
-    """
-    if not tx.has_files(table):
-        tx.append(table, rows)
-        return
-    touched = tx.partitions_of(table, rows)
-    if touched:
-        kept = tx.read(table, touched).join(broadcast_if_small(rows.select(key)), key, "anti")
-        tx.replace_partitions(table, kept.unionByName(rows), touched)
+    compared = rows.join(updates, key, how).withColumn("_changed", F.expr(changes))
+    values = {name: F.expr(f"IF(_changed, _new.{name}, {name})") for name in assigned}
+    return compared.withColumns(values).drop("_new")

@@ -29,6 +29,7 @@ from presslake.filesystem import Folder
 from presslake.operators.quality import conform
 from presslake.operators.sizing import collect_bounded
 from presslake.operators.staging import scratch_folder, unmarked_writer
+from presslake.sinks.amendments import amended, amendment_schema, as_amendments
 from presslake.sinks.partitioning import Partitioning
 
 SMALL_FOLDER_BYTES = 256 << 20
@@ -41,11 +42,16 @@ _MAX_PARTITIONS = 100_000
 
 @dataclass(frozen=True)
 class _Entry:
-    """A table, or without ``schema`` a set of exported files."""
+    """A table, or without ``schema`` a set of exported files. ``amendments`` go by ``key``."""
 
     schema: dict | None = None
     partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
+    key: str | None = None
+    amendments: list[str] = field(default_factory=list)
+
+    def all_folders(self) -> list[str]:
+        return self.folders + self.amendments
 
     def partition_of(self, folder: str) -> str:
         return folder.rpartition("=")[2] if self.partitioning else _ONLY_PARTITION
@@ -82,11 +88,13 @@ class Snapshot:
 
     def has_files(self, name: str) -> bool:
         """Whether anything has been written to a table since it was declared."""
-        return bool(self._entry(name).folders)
+        return bool(self._entry(name).all_folders())
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions."""
-        return self._read_folders(name, self._entry(name).folders_in(partitions))
+        """The rows of a table, or of some of its partitions, with all amendments applied."""
+        entry = self._entry(name)
+        rows = self._read_folders(name, entry.folders_in(partitions))
+        return amended(rows, self._amendments(name), entry.key) if entry.amendments else rows
 
     def location(self, name: str) -> str:
         """The folder that holds the current files of an export."""
@@ -95,22 +103,33 @@ class Snapshot:
 
     def revision(self, name: str) -> str:
         """A value that changes whenever the content of a table or export does."""
-        return hashlib.sha256("\n".join(self._entry(name).folders).encode()).hexdigest()
+        return hashlib.sha256("\n".join(self._entry(name).all_folders()).encode()).hexdigest()
 
     def partitions(self, name: str) -> set[str]:
         """The partitions of a table that have files."""
         entry = self._entry(name)
         return set(map(entry.partition_of, entry.folders))
 
-    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
+    def partition_value(self, name: str) -> str:
+        """SQL for the partition in which a row of the table belongs."""
         partitioning = self.partitioning(name)
         value = partitioning.expression if partitioning else _ONLY_PARTITION
-        values = rows.selectExpr(f"coalesce(string({value}), '{_NULL_PARTITION}')").distinct()
+        return f"coalesce(string({value}), '{_NULL_PARTITION}')"
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The partitions of the table in which ``rows`` belong; empty only if there are no rows."""
+        values = rows.selectExpr(self.partition_value(name)).distinct()
         return {row[0] for row in collect_bounded(values, _MAX_PARTITIONS, f"{name}'s partitions")}
 
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        schema, base = self.schema(name), f"{self.store.path}/{name}"
+    def _amendments(self, name: str) -> DataFrame:
+        entry = self._entry(name)
+        schema = amendment_schema(self.schema(name), entry.key)
+        return self._read_folders(name, entry.amendments, schema)
+
+    def _read_folders(
+        self, name: str, folders: list[str], schema: StructType | None = None
+    ) -> DataFrame:
+        schema, base = schema or self.schema(name), f"{self.store.path}/{name}"
         if not folders:
             nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
             return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
@@ -181,6 +200,40 @@ class Transaction(Snapshot):
         self._retire(name, set(self._entry(name).folders_in(partitions)))
         self.append(name, rows, clustered=clustered)
 
+    def amend(self, name: str, key: str, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows of their keys, without rewriting any file.
+
+        Keys of ``emptied`` that have none of the ``rows`` are left without rows.
+        """
+        entry, folder = self._entry(name), self._new_folder()
+        if entry.amendments and entry.key != key:
+            raise ValueError(f"{name} has amendments by {entry.key}; compact it first")
+        changes = as_amendments(conform(rows, self.schema(name), name), key, self.version, emptied)
+        self._entries[name] = replace(entry, key=key, amendments=[*entry.amendments, folder])
+
+        def run() -> tuple[str, list[str]]:
+            unmarked_writer(changes).parquet(f"{self.store.path}/{name}/{folder}")
+            return name, []
+
+        self._writes.append(run)
+
+    def rewrite(
+        self,
+        name: str,
+        partitions: Collection[str] = (),
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        clustered: bool = False,
+    ) -> None:
+        """Fold the amendments in, and pass at least these partitions through ``change``."""
+        entry, partitions = self._entry(name), set(partitions)
+        if entry.amendments:
+            stored, keys = self._read_folders(name, entry.folders), self._amendments(name)
+            partitions |= self.partitions_of(name, stored.join(keys, entry.key, "semi"))
+        rows = change(self.read(name, partitions))
+        self._entries[name] = replace(entry, amendments=[])
+        self.replace_partitions(name, rows, partitions, clustered=clustered)
+
     def export(self, name: str, write: Callable[[str], object]) -> None:
         """Replace a set of files in any format by what ``write`` puts into a new folder."""
         self._entries[name] = _Entry()
@@ -190,8 +243,11 @@ class Transaction(Snapshot):
         entry = self._entry(name)
         self._entries[name] = replace(entry, folders=[f for f in entry.folders if f not in folders])
 
+    def _new_folder(self) -> str:
+        return f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
     def _queue(self, name: str, write: Callable[[str], object], level: str | None = None) -> None:
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
 
         def run() -> tuple[str, list[str]]:
             write(f"{self.store.path}/{name}/{folder}")
@@ -233,14 +289,10 @@ class TableStore:
         if self._version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.folder.read_text(_commit_file(self._version)))
-        entries = {
-            name: _Entry(
-                entry["schema"],
-                entry["partitioning"] and Partitioning(*entry["partitioning"]),
-                entry["folders"],
-            )
-            for name, entry in manifest["entries"].items()
-        }
+        entries = {}
+        for name, entry in manifest["entries"].items():
+            layout = entry.pop("partitioning")
+            entries[name] = _Entry(partitioning=layout and Partitioning(*layout), **entry)
         return Snapshot(self, self._version, entries, manifest["notes"])
 
     def read(self, name: str) -> DataFrame:
@@ -260,12 +312,16 @@ class TableStore:
     def compact(self, name: str, max_folders: int = 1) -> None:
         """Merge a partition's latest small folders, if there are more than ``max_folders``.
 
-        Large folders are never rewritten, so the cost does not grow with the table.
+        Large folders stay, so that cost does not grow with the table. Before it, the amendments are
+        folded into the partitions that they touch, once there are ``max_folders`` of them.
         """
 
         def is_small(folder: str) -> bool:
             return self.folder.size(f"{name}/{folder}") < SMALL_FOLDER_BYTES
 
+        with self.transaction() as tx:
+            if len(tx._entry(name).amendments) >= max(max_folders, 1):
+                tx.rewrite(name)
         with self.transaction() as tx:
             scattered = []
             for partition in tx.partitions(name):
@@ -282,7 +338,7 @@ class TableStore:
         """Folders of replaced or abandoned writes, safe to expire once no job is running."""
         unused = []
         for name, entry in self.snapshot()._entries.items():
-            used = {folder.partition("/")[0] for folder in entry.folders}
+            used = {folder.partition("/")[0] for folder in entry.all_folders()}
             unused += [f"{self.path}/{name}/{f}" for f in self.folder.names(name) if f not in used]
         return sorted(unused)
 
@@ -292,5 +348,11 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, purpose))
 
 
+def exported_location(spark: SparkSession, path: str, name: str) -> str:
+    """The current files of ``name`` if ``path`` is a job's output folder, and else ``path``."""
+    snapshot = TableStore(spark, path).snapshot()
+    return snapshot.location(name) if name in snapshot else path
+
+
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"

@@ -10,7 +10,6 @@ from presslake.operators.numbering import number_rows
 from presslake.operators.ranking import first_per_key
 from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import stage
-from presslake.sinks.merge import upsert
 from presslake.sinks.store import TableStore, Transaction
 from presslake.sources.pages import HIT_ORDER, parse_pages
 from presslake.streaming import runner
@@ -45,11 +44,12 @@ def load_page_stream(
     with store.transaction() as tx:
         tx.ensure(ARTICLES, _SCHEMA, FACT_RANGES)
         tx.ensure(QUARANTINE, SIDE_TABLES["quarantine"])
-    return runner.start(pages, store, ARTICLES, apply_pages, every, appends_to=[_LOG, QUARANTINE])
+    grown = [ARTICLES, _LOG, QUARANTINE]
+    return runner.start(pages, store, ARTICLES, apply_pages, every, appends_to=grown)
 
 
 def apply_pages(tx: Transaction, pages: DataFrame) -> None:
-    """Upsert one batch of pages."""
+    """Upsert one batch of pages: new articles are appended, and known ones amended."""
     parsed = parse_pages(pages.select("response_id", "fetched_at", "body"), _FIELDS)
     only_failed_bodies = parsed.withColumn("body", F.expr("IF(docs IS NULL, body, NULL)"))
     fresh = first_arrivals(tx, _LOG, only_failed_bodies)
@@ -67,7 +67,7 @@ def apply_pages(tx: Transaction, pages: DataFrame) -> None:
         "1L AS hits",
     )
     articles = _one_row_per_article(hits)
-    if tx.has_files(ARTICLES):
+    if any_stored := tx.has_files(ARTICLES):
         arrived = stage(articles, "articles")
         ids = broadcast_if_small(arrived.select("article_id"))
         known = tx.read(ARTICLES).join(ids, "article_id", "semi")
@@ -77,7 +77,9 @@ def apply_pages(tx: Transaction, pages: DataFrame) -> None:
     ranked = articles.selectExpr("*", "fact_id IS NOT NULL AS known")
     numbered = number_rows(ranked, ("known", *HIT_ORDER), "next_id", next_fact_id(tx, ARTICLES))
     keyed = numbered.withColumn("fact_id", F.coalesce("fact_id", "next_id"))
-    upsert(tx, ARTICLES, keyed.drop("known", "next_id"), "fact_id")
+    tx.append(ARTICLES, keyed.where("NOT known").drop("known", "next_id"))
+    if any_stored:
+        tx.amend(ARTICLES, "fact_id", keyed.where("known").drop("known", "next_id"))
 
 
 def _one_row_per_article(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from presslake.sentiment.model import SentimentModel
 from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table, stream_table
 from presslake.streaming import articles, collector, sentiment
-from presslake.warehouse.scores import SCORE_COLUMN
+from presslake.warehouse.scores import SCORE_COLUMN, store_unscored_facts
 
 
 def stream_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered fact's newest valid score among the arriving entries."""
     store = scratch_store(spark, "stream")
-    sentiment.store_unscored_facts(store, read_table(spark, data_dir, "article_ids"))
+    store_unscored_facts(store, read_table(spark, data_dir, "article_ids"))
     entries = stream_table(spark, data_dir, "headline_scores")
     sentiment.merge_score_stream(entries, store).awaitTermination()
     entry_id = f"{sentiment.ENTRY_COLUMN} AS entry_id"

@@ -12,10 +12,9 @@ from presslake.functions.keywords import PLACES, values_of
 from presslake.operators.skew import narrow_to_batch
 from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import headlines_of, score_headlines
-from presslake.sinks.merge import update_matched
+from presslake.sinks.merge import amend_matched
 from presslake.sinks.store import TableStore, Transaction
 from presslake.streaming import runner
-from presslake.warehouse.schema import FACT_RANGES
 from presslake.warehouse.scores import SCORE_COLUMN, match_entries
 
 STATE_MONTHS = "state_month_sentiment"
@@ -68,13 +67,6 @@ def watch_state_months(
     return runner.start(monthly, store, STATE_MONTHS, store_result, every, output_mode="complete")
 
 
-def store_unscored_facts(store: TableStore, register: DataFrame) -> None:
-    """Start a fact table that holds only the ids of an existing register."""
-    with store.transaction() as tx:
-        tx.replace("article_ids", register)
-        tx.replace("facts", register.select("fact_id"), FACT_RANGES)
-
-
 def merge_score_stream(
     entries: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -83,13 +75,14 @@ def merge_score_stream(
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
         tx.add_column("facts", ENTRY_COLUMN, "BIGINT")
         tx.ensure(REJECTED, _REJECTED_SCHEMA)
-    return runner.start(entries, store, "scores", apply_entries, every, appends_to=[REJECTED])
+    grown = ["facts", REJECTED]
+    return runner.start(entries, store, "scores", apply_entries, every, appends_to=grown)
 
 
 def apply_entries(tx: Transaction, entries: DataFrame) -> None:
     """Merge one batch, and set aside the entries that are unreadable or of unknown articles."""
     scores, rejects, _ = match_entries(entries, tx.read("article_ids"))
     newest = scores.withColumnRenamed("entry_id", ENTRY_COLUMN)
-    update_matched(tx, "facts", newest, "fact_id", only_if_greater=ENTRY_COLUMN)
+    amend_matched(tx, "facts", newest, "fact_id", only_if_greater=ENTRY_COLUMN)
     earlier = narrow_to_batch(tx.read(REJECTED).select("entry_id"), entries, "entry_id")
     tx.append(REJECTED, rejects.join(earlier, "entry_id", "anti"))

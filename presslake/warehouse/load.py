@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from presslake.operators.numbering import number_rows
 from presslake.operators.quality import Key, require_unique_keys
 from presslake.operators.ranking import first_per_key
 from presslake.operators.skew import narrow_to_batch
+from presslake.operators.staging import stage
 from presslake.sinks.store import Snapshot, TableStore, Transaction
 from presslake.sources.pages import HIT_ORDER, explode_hits, parse_pages, read_hits
 from presslake.warehouse import tables
@@ -32,7 +33,8 @@ def load_pages(store: TableStore, pages: DataFrame) -> DataFrame:
 
     New articles are numbered on from the register in the order of their first hits. Known ones
     change nothing, so a load can be repeated, and ids become taken only by the commit that
-    stores their rows. What cannot be loaded goes to ``quarantine``. Returns the loaded documents.
+    stores their rows. What cannot be loaded goes to ``quarantine``. Returns the loaded documents,
+    without their long texts.
     """
     with store.transaction() as tx:
         return append_pages(tx, pages)
@@ -42,28 +44,24 @@ def append_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
     """:func:`load_pages` within a transaction that is already open."""
     parsed = parse_pages(pages.select("response_id", "body"), tables.ALL_SOURCES)
     # Rejects share the articles' single pass over the bodies. Each is an item of its own, with a
-    # slash that no article id has, and they sort last so as to take no article's number.
+    # slash that no article id has.
     arrivals = hits_and_rejects(parsed, tables.ALL_SOURCES).selectExpr(
-        "*",
-        "coalesce(article_id, concat_ws('/', '', response_id, position)) AS item",
-        "reason IS NOT NULL AS rejected",
+        "*", "coalesce(article_id, concat_ws('/', '', response_id, position)) AS item"
     )
     register = tx.read("article_ids").selectExpr("article_id AS item")
     known = narrow_to_batch(register, arrivals, "item")
-    unseen = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
-
-    first_id = next_fact_id(tx, "article_ids")
-    numbered = number_rows(unseen.drop("item"), ("rejected", *HIT_ORDER), "fact_id", first_id)
-    documents = numbered.where("NOT rejected").drop("rejected", "reason", "payload")
-    _append_documents(tx, documents, first_id)
-    _append_rejects(tx, numbered.where("rejected"))
-    return documents
+    firsts = first_per_key(arrivals, "item", HIT_ORDER).join(known, "item", "anti")
+    unseen = stage(firsts.drop("item"), "unseen")
+    _append_rejects(tx, unseen.where("reason IS NOT NULL"))
+    documents = unseen.where("reason IS NULL").drop("reason", "payload")
+    return _append_documents(tx, documents, HIT_ORDER)
 
 
 def load_archive(store: TableStore, articles: DataFrame) -> DataFrame:
     """:func:`load_pages` for documents that are already rows, numbered by date and then id.
 
     A row cannot tell an absent key from a null, so it is in print if it has page and section.
+    A page without a section is then dropped, as it is from a hit that lacks that key.
     """
     rows = articles.selectExpr(
         "article_id",
@@ -75,10 +73,7 @@ def load_archive(store: TableStore, articles: DataFrame) -> DataFrame:
     with store.transaction() as tx:
         known = narrow_to_batch(tx.read("article_ids"), articles, "article_id")
         unseen = rows.join(known, "article_id", "anti")
-        first_id = next_fact_id(tx, "article_ids")
-        documents = number_rows(unseen, ("pub_date", "article_id"), "fact_id", first_id)
-        _append_documents(tx, documents, first_id)
-    return documents
+        return _append_documents(tx, unseen, ("pub_date", "article_id"))
 
 
 def adopt_register(store: TableStore, register: DataFrame) -> None:
@@ -137,50 +132,62 @@ def hits_and_rejects(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def article_overview(warehouse: Snapshot) -> DataFrame:
-    """Each stored article with its date and the number of its rows in the three child tables."""
+def article_overview(
+    read: Callable[[str], DataFrame], fact_columns: Sequence[str] = ("publication_date",)
+) -> DataFrame:
+    """Each article with some of its facts and the number of its rows in the three child tables.
+
+    ``read`` gives a table of the warehouse by its name.
+    """
     counted = {
         "author_rows": "authors",
         "people_rows": "subject_people",
         "other_rows": "subject_others",
     }
     children = (
-        warehouse.read(table).selectExpr("fact_id", f"'{name}' AS counts_as")
+        read(table).selectExpr("fact_id", f"'{name}' AS counts_as")
         for name, table in counted.items()
     )
     counts = (F.expr(f"int(count_if(counts_as = '{name}')) AS {name}") for name in counted)
     return (
-        warehouse.read("article_ids")
-        .join(warehouse.read("facts").select("fact_id", "publication_date"), "fact_id")
+        read("article_ids")
+        .join(read("facts").select("fact_id", *fact_columns), "fact_id")
         .join(reduce(DataFrame.union, children).groupBy("fact_id").agg(*counts), "fact_id", "left")
         .fillna(0, list(counted))
     )
 
 
-def _append_documents(tx: Transaction, documents: DataFrame, first_id: int) -> None:
-    """Pass the rows of all tables through the key gate and queue them for the commit."""
+def with_later_columns(warehouse: Snapshot, facts: DataFrame) -> DataFrame:
+    """New fact rows, with a null in each column that the table has gained and they lack."""
+    lacking = (column for column in warehouse.schema("facts") if column.name not in facts.columns)
+    return facts.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
+
+
+def _append_documents(tx: Transaction, unseen: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Number the documents, pass the rows of all tables through the key gate and queue them.
+
+    The text table needs no ``fact_id``, so the long texts stay out of the numbering's shuffle.
+    """
+    first_id = next_fact_id(tx, "article_ids")
+    documents = number_rows(unseen.drop(*tables.TEXT_ONLY_SOURCES), order_by, "fact_id", first_id)
     if documents.select("fact_id").isEmpty():
-        return
-    facts = tables.facts(documents, NameLists.from_warehouse(tx))
-    added_later = tx.schema("facts")[len(facts.columns) :]
-    rows = {
+        return documents
+    rows = tables.fact_and_child_rows(documents, NameLists.from_warehouse(tx)) | {
         "article_ids": documents.select("fact_id", "article_id"),
-        "facts": facts.withColumns({c.name: F.lit(None).cast(c.dataType) for c in added_later}),
-        "authors": tables.authors(documents),
-        "subject_people": tables.subject_people(documents),
-        "subject_others": tables.subject_others(documents),
-        "article_text": tables.article_text(documents),
+        "article_text": tables.article_text(unseen),
         "quarantine": tables.surplus_children(documents),
     }
+    rows["facts"] = with_later_columns(tx, rows["facts"])
     require_unique_keys(_keys_at_risk(tx, table, rows[table], first_id) for table in PRIMARY_KEYS)
     for table, new_rows in rows.items():
         tx.append(table, new_rows)
+    return documents
 
 
 def _append_rejects(tx: Transaction, rejects: DataFrame) -> None:
     """Quarantine the rejects, except those that an earlier load of the same page did."""
     identity = "concat_ws('/', response_id, position, reason) AS identity"
-    known = tx.read("quarantine").selectExpr(identity)
+    known = narrow_to_batch(tx.read("quarantine"), rejects, "response_id").selectExpr(identity)
     fresh = rejects.selectExpr(identity, *tx.schema("quarantine").names)
     tx.append("quarantine", fresh.join(known, "identity", "anti").drop("identity"))
 

@@ -6,9 +6,12 @@ back from it. The command line runs the same jobs on a warehouse that stays.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.operators.quality import Key, key_report
+from presslake.sinks.catalog import copy_to_catalog
 from presslake.sinks.store import TableStore, scratch_store
 from presslake.sources.dataset import read_table, read_tables
 from presslake.sources.keyed_json import TEXT_FIELDS
@@ -23,6 +26,8 @@ CANDIDATE_KEYS = {
     "search_pages": ("response_id",),
 }
 
+_FIRST_LOAD = "fetched_at < TIMESTAMP_NTZ '2024-03-08 00:00'"
+
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse and list the rows of its four dimensions."""
@@ -33,14 +38,14 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages into an empty warehouse and count each article's stored child rows."""
     store = _new_warehouse(spark, data_dir)
     load.load_pages(store, _pages(spark, data_dir))
-    return load.article_overview(store.snapshot())
+    return load.article_overview(store.snapshot().read)
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole archive into an empty warehouse and count each article's child rows."""
     store = _new_warehouse(spark, data_dir)
     load.load_archive(store, read_table(spark, data_dir, "articles"))
-    return load.article_overview(store.snapshot())
+    return load.article_overview(store.snapshot().read)
 
 
 def load_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +60,26 @@ def load_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """Load the pages in two batches, publish after each, and list the articles from the catalog."""
+    store, pages = _new_warehouse(spark, data_dir), _pages(spark, data_dir)
+    if namespace is None:
+        namespace = f"press_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION :at", {"at": f"{store.path}/{namespace}"})
+    for batch in (pages.where(_FIRST_LOAD), pages.where(f"({_FIRST_LOAD}) IS NOT TRUE")):
+        load.load_pages(store, batch)
+        copy_to_catalog(store.snapshot(), namespace, tables=schema.TABLES)
+
+    def published(table: str) -> DataFrame:
+        return spark.table(f"{namespace}.{table}")
+
+    overview = load.article_overview(published, ("publication_date", "news_desk_id"))
+    named = overview.join(published("dim_news_desks"), "news_desk_id", "left")
+    return named.select(*(name.replace("news_desk_id", "news_desk") for name in overview.columns))
+
+
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages and list what the load set aside, and why."""
     store = _new_warehouse(spark, data_dir)

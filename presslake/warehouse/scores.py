@@ -17,7 +17,7 @@ from presslake.operators.skew import join_back, narrow_to_batch
 from presslake.operators.staging import stage_and_measure
 from presslake.sinks.merge import update_matched
 from presslake.sinks.store import TableStore
-from presslake.warehouse.schema import PARTITIONINGS
+from presslake.warehouse.schema import FACT_RANGES, PARTITIONINGS
 
 SCORE_COLUMN = "headline_sentiment_score"
 
@@ -101,18 +101,23 @@ def merge_scores(store: TableStore, entries: DataFrame, *, require_all: bool = F
         if unordered and rescored:
             raise QualityError("keys are not unique", {"scores": f"{rescored} articles repeated"})
         tx.add_column("facts", SCORE_COLUMN, "FLOAT")
-        waiting = tx.read("facts").where(f"{SCORE_COLUMN} IS NULL").select("fact_id")
-        unscored = waiting.join(scores, "fact_id", "anti")
+        unscored = update_matched(tx, "facts", scores.drop("entry_id"), "fact_id")
         if not require_all:
             tx.replace("unscored_facts", unscored)
         elif missing := unscored.count():
             raise QualityError("scores are missing", {"facts": f"{missing} without a score"})
         else:
             tx.create("unscored_facts", unscored.schema)
-        update_matched(tx, "facts", scores.drop("entry_id"), "fact_id")
         tx.replace("rejected_scores", rejects)
 
 
+def store_unscored_facts(store: TableStore, register: DataFrame) -> None:
+    """Start a fact table that holds only the ids of an existing register."""
+    with store.transaction() as tx:
+        tx.replace("article_ids", register)
+        tx.replace("facts", register.select("fact_id"), FACT_RANGES)
+
+
 def store_registered_facts(store: TableStore, register: DataFrame, articles: DataFrame) -> None:
     """Start a fact table of date and length for the ids of an existing register, without scores."""
     details = articles.select(

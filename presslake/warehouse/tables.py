@@ -15,7 +15,7 @@ from presslake.functions import fields
 from presslake.functions.keywords import OTHER_KINDS, PERSONS, SUBJECT_IDS, kind_list
 from presslake.functions.names import name_parts
 from presslake.functions.text import space_separated_pieces
-from presslake.operators.standardize import ControlledVocabulary
+from presslake.operators.standardize import ControlledVocabulary, common_spellings
 from presslake.sources.keyed_json import TEXT_FIELDS
 from presslake.warehouse.schema import MAX_CHILDREN, NameLists
 
@@ -34,6 +34,7 @@ FACT_SOURCES = (
     *CONTROLLED_FIELDS,
 )
 ALL_SOURCES = tuple(dict.fromkeys(FACT_SOURCES + TEXT_FIELDS))
+TEXT_ONLY_SOURCES = ALL_SOURCES[len(FACT_SOURCES) :]
 
 # The list in a document from which each child table takes its rows.
 CHILD_LISTS = {
@@ -43,6 +44,21 @@ CHILD_LISTS = {
 }
 
 
+def article_rows(documents: DataFrame, lists: NameLists) -> dict[str, DataFrame]:
+    """The rows of the fact table, the three child tables and the text table, by table."""
+    return fact_and_child_rows(documents, lists) | {"article_text": article_text(documents)}
+
+
+def fact_and_child_rows(documents: DataFrame, lists: NameLists) -> dict[str, DataFrame]:
+    """The rows of the tables that hold a ``fact_id`` and need none of the long texts."""
+    return {
+        "facts": facts(documents, lists),
+        "authors": authors(documents),
+        "subject_people": subject_people(documents),
+        "subject_others": subject_others(documents),
+    }
+
+
 def facts(documents: DataFrame, lists: NameLists) -> DataFrame:
     """Counts, date and print placement, with type, desk and section as ids of the nearest name."""
     rows = documents.select(
@@ -57,8 +73,9 @@ def facts(documents: DataFrame, lists: NameLists) -> DataFrame:
         F.expr("IF(in_print, print_section, NULL) AS print_section"),
         *CONTROLLED_FIELDS,
     )
+    common = common_spellings(documents, CONTROLLED_FIELDS)
     for field, names in zip(CONTROLLED_FIELDS, lists):
-        matched = ControlledVocabulary(names).match_rows(rows, field, "match", spellings=documents)
+        matched = ControlledVocabulary(names).match_rows(rows, field, "match", common)
         rows = matched.selectExpr(f"* EXCEPT ({field}, match)", f"match.id AS {names.columns[0]}")
     return rows
 

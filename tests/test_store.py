@@ -6,7 +6,7 @@ import pytest
 
 from presslake.operators.sizing import local_table
 from presslake.sinks.catalog import copy_to_catalog, register_views
-from presslake.sinks.merge import update_matched, upsert
+from presslake.sinks.merge import amend_matched, update_matched
 from presslake.sinks.partitioning import Partitioning
 from presslake.sinks.store import TableStore
 from tests.checks import contents, rows_of
@@ -65,17 +65,46 @@ def test_an_update_inserts_nothing_and_rewrites_only_changed_partitions(spark, f
     assert "tens=1" in rewritten
 
 
-def test_an_older_version_does_not_replace_a_newer_one(spark, filled):
+@pytest.mark.parametrize("merge", [update_matched, amend_matched])
+def test_an_older_version_does_not_replace_a_newer_one(spark, filled, merge):
     source = local_table(spark, [(1, "older", 0), (12, "newer", 2), (25, "first", 0)], SCHEMA)
     with filled.transaction() as tx:
-        update_matched(tx, "items", source, "id", only_if_greater="version")
+        merge(tx, "items", source, "id", only_if_greater="version")
     assert [row[1] for row in rows_of(filled.read("items"))] == ["a", "newer", "first", "keyless"]
 
 
-def test_an_upsert_replaces_and_inserts(spark, filled):
+def test_an_amendment_replaces_and_inserts_without_rewriting(spark, filled):
+    files = set(filled.read("items").inputFiles())
     with filled.transaction() as tx:
-        upsert(tx, "items", local_table(spark, [(12, "new", 2), (13, "more", 1)], SCHEMA), "id")
+        tx.amend("items", "id", local_table(spark, [(12, "new", 2), (13, "more", 1)], SCHEMA))
     assert rows_of(filled.read("items")) == [ROWS[0], (12, "new", 2), (13, "more", 1), *ROWS[2:]]
+    assert files < set(filled.read("items").inputFiles())
+
+
+def test_the_newest_amendment_counts_and_compacting_folds_it_in(spark, filled):
+    untouched = {f for f in filled.read("items").inputFiles() if "tens=2" in f}
+    both = local_table(spark, [("a",), ("b",)], "text STRING")
+    for rows in ([(1, "a", 2), (12, "b", 2)], [(41, "a", 3), (42, "a", 3)]):
+        with filled.transaction() as tx:
+            tx.amend("items", "text", local_table(spark, rows, SCHEMA), emptied=both)
+    with filled.transaction() as tx:
+        tx.add_column("items", "score", "FLOAT")
+    expected = [(*row, None) for row in (ROWS[2], *rows, ROWS[3])]
+    assert rows_of(filled.read("items")) == expected
+
+    filled.compact("items")
+    files = set(filled.read("items").inputFiles())
+    assert rows_of(filled.read("items")) == expected
+    assert untouched < files and all("tens=" in file for file in files)
+
+
+def test_a_bulk_merge_goes_on_top_of_amendments(spark, filled):
+    with filled.transaction() as tx:
+        tx.amend("items", "id", local_table(spark, [(1, "amended", 2), (12, "amended", 2)], SCHEMA))
+    with filled.transaction() as tx:
+        source = local_table(spark, [(12, "merged")], "id INT, text STRING")
+        assert update_matched(tx, "items", source, "id").collect() == [(25,)]
+    assert rows_of(filled.read("items")) == [(1, "amended", 2), (12, "merged", 2), *ROWS[2:]]
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, filled):
@@ -109,6 +138,25 @@ def test_tables_can_be_opened_to_sql(spark, filled):
     assert spark.sql("SHOW PARTITIONS copied.items").count() == 4
 
 
+def test_publishing_again_replaces_the_tables_and_deletes_no_file(spark, filled):
+    copy_to_catalog(filled.snapshot(), "twice")
+    earlier = spark.table("twice.items").inputFiles()
+    with filled.transaction() as tx:
+        tx.append("items", local_table(spark, [(0, "c", 1)], SCHEMA))
+    for _ in range(2):
+        copy_to_catalog(filled.snapshot(), "twice")
+        assert rows_of(spark.table("twice.items").drop("tens")) == [(0, "c", 1), *ROWS]
+    assert spark.read.parquet(*earlier).count() == len(ROWS)
+
+
+def test_a_managed_table_is_not_replaced(spark, filled):
+    spark.sql("CREATE NAMESPACE taken")
+    spark.range(3).write.saveAsTable("taken.items")
+    with pytest.raises(FileExistsError, match="taken.items"):
+        copy_to_catalog(filled.snapshot(), "taken")
+    assert spark.table("taken.items").count() == 3
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="facts"):
         store.read("facts")

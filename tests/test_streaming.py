@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from presslake.sources.inputs import open_page_stream
 from presslake.specs import load_specs
 from presslake.streaming import articles, collector, runner, sentiment
 from presslake.warehouse.schema import create_warehouse
-from presslake.warehouse.scores import SCORE_COLUMN
+from presslake.warehouse.scores import SCORE_COLUMN, store_unscored_facts
 from tests import made_up
 from tests.checks import Stopped, assert_matches_sql, duckdb_rows, rows_of
 from tests.made_up import body, hit, page
@@ -102,6 +103,35 @@ def test_loaded_articles_keep_their_keys(feed, store, awkward_data):
     assert_matches_sql(store.read(articles.QUARANTINE).drop("payload"), rejects, awkward_data)
 
 
+def rows_written_by(inbox: Inbox, rows: list, table: Callable[[], DataFrame]) -> int:
+    """The rows that one more batch adds to a table's files, which must all stay in use."""
+    before = set(table().inputFiles())
+    inbox.add(rows)
+    inbox.run()
+    now = set(table().inputFiles())
+    assert before < now
+    return sum(pq.read_metadata(file).num_rows for file in now - before)
+
+
+def test_a_page_with_one_known_article_writes_one_row(spark, store, tmp_path):
+    job = partial(articles.load_page_stream, store=store)
+    inbox = Inbox(spark, tmp_path / "in", "search_pages", job)
+    inbox.add([page(1, body(*(hit(f"a{i}") for i in range(10))))])
+    inbox.run()
+    table = partial(store.read, articles.ARTICLES)
+    assert rows_written_by(inbox, [page(2, body(hit("a3")))], table) == 1
+    assert rows_of(table().where("hits = 2"), "article_id", "fact_id") == [("a3", 1003)]
+
+
+def test_one_new_score_writes_one_row(spark, store, tmp_path):
+    register = made_up.table(spark, "article_ids", [(i, f"a{i}") for i in range(9)])
+    store_unscored_facts(store, register)
+    job = partial(sentiment.merge_score_stream, store=store)
+    inbox = Inbox(spark, tmp_path / "in", "headline_scores", job)
+    assert rows_written_by(inbox, [(1, "a3", None, "0.5")], partial(store.read, "facts")) == 1
+    assert rows_of(store.read("facts").dropna()) == [(3, 0.5, 1)]
+
+
 def test_page_files_stream_into_the_warehouse(spark, store, tmp_path):
     create_warehouse(store, made_up.name_lists(spark))
     state = tmp_path / "pages" / "NORTH ESKARY"
@@ -149,7 +179,7 @@ def test_a_run_goes_on_into_the_next_month_and_older_months_stay(spark, store, t
 
 
 def test_merged_scores_and_their_rejects(spark, feed, store, awkward_data):
-    sentiment.store_unscored_facts(store, read_table(spark, awkward_data, "article_ids"))
+    store_unscored_facts(store, read_table(spark, awkward_data, "article_ids"))
     feed("headline_scores", lambda entries: sentiment.merge_score_stream(entries, store))
     facts = store.read("facts").toDF("fact_id", SCORE_COLUMN, "entry_id")
     assert_matches_sql(facts, SPECS["stream_merge_scores"], awkward_data)
