@@ -26,10 +26,10 @@ def words(text: Column) -> Column:
     return _find_all(text, WORD_PATTERN)
 
 
-def query_words(query: str) -> list[str]:
+def query_words(query: str, *, required: bool = True) -> list[str]:
     """The words of a search query, cut as :func:`words` cuts the texts that it is matched to."""
     found = re.findall(r"[^\W_]+", query.lower())
-    if not found:
+    if required and not found:
         raise ValueError(f"there is no word to search for in {query!r}")
     return found
 

@@ -53,7 +53,8 @@ def collect_state_pages(
     document = f"struct({uri} AS _id, {uri} AS uri, * EXCEPT (article_id)) AS document"
     response = f"struct(docs, struct(hits, page_no * {PAGE_SIZE} AS offset) AS meta) AS response"
     bodies = (
-        articles.selectExpr("article_id", document)
+        articles.where(wanted)
+        .selectExpr("article_id", document)
         .join(broadcast_if_small(kept), "article_id")
         .groupBy("state_name", "page_no", "hits")
         .agg(F.expr("sort_array(collect_list(struct(position, document))).document AS docs"))

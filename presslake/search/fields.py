@@ -39,16 +39,19 @@ def _column(name: str) -> Callable[[], Column]:
     return lambda: F.col(name)
 
 
-def _joined(*names: str) -> Callable[[], Column]:
-    return lambda: F.concat_ws(" ", *names)
+def _joined(field: str) -> Callable[[], Column]:
+    return lambda: F.concat_ws(" ", *_PARTS[field])
 
 
+_PARTS = {
+    DEFAULT_FIELD: ("headline.main", "abstract", "lead_paragraph", "byline.original"),
+    "body": ("abstract", "lead_paragraph"),
+    "secpg": ("print_section", "print_page"),
+}
 _BY_WORDS = {
-    DEFAULT_FIELD: _joined("headline.main", "abstract", "lead_paragraph", "byline.original"),
-    "body": _joined("abstract", "lead_paragraph"),
+    **{field: _joined(field) for field in _PARTS},
     "headline": _column("headline.main"),
     "byline": _column("byline.original"),
-    "secpg": _joined("print_section", "print_page"),
 }
 _IGNORING_CASE = {
     "kicker": _column("headline.kicker"),
@@ -106,7 +109,9 @@ def matches(field: str, *wanted: str, phrase: bool = False) -> Column:
 
 
 def exists(field: str) -> Column:
-    """Whether the field has a value, be it the empty string."""
+    """Whether the field has a value, be it the empty string; one of several parts, if any has."""
+    if field in _PARTS:
+        return F.isnotnull(F.coalesce(*_PARTS[field]))
     return _any_value(field, lambda value: value.isNotNull())
 
 
@@ -134,7 +139,11 @@ def _any_value(field: str, test: Callable[[Column], Column]) -> Column:
 def _ordered_value(field: str, given: date | int | str) -> date | int:
     if not isinstance(given, str):
         return given
-    return date.fromisoformat(given) if field == "pub_date" else int(given)
+    if field == "pub_date":
+        return date.fromisoformat(given)
+    if abs(int(given)) >= 2**63:
+        raise ValueError(f"{given} is too large for {field}")
+    return int(given)
 
 
 def _has_prefixes(text: Column, prefixes: list[str]) -> Column:

@@ -7,8 +7,10 @@
     pub_date:[2012-01-01 TO *] NOT source.contains:wire
 
 Each clause becomes a predicate of :mod:`presslake.search.fields`. What stands between the clauses
-is already SQL, so nesting and precedence (NOT, then AND, then OR) are left to Spark. Clauses side
-by side must all hold, values side by side in a list are alternatives.
+is already SQL, so precedence (NOT, then AND, then OR) is left to Spark. Clauses side by side must
+all hold, values side by side in a list are alternatives. A value is letters, digits and inner
+hyphens, or anything in quotes. Quoted words are a phrase, except after ``.contains``, where they
+may stand in any order. Wildcards, boosts and all other signs are refused.
 """
 
 from __future__ import annotations
@@ -16,20 +18,31 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslake.functions.keywords import ALL_KINDS
 from presslake.search import fields
 
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
+# The fields that a filter may name.
+_NAMES = ("source", "news_desk", "section_name", "type_of_material", "kicker", *ALL_KINDS)
+_FIELDS = {
+    *_NAMES,
+    *(f"{name}.contains" for name in _NAMES),
+    *("headline", "headline.search", "body", "body.search"),
+    *("document_type", "web_url", "word_count", "pub_date", "pub_year", "day_of_week"),
+    *("print_page", "print_section", "secpg"),
+}
+_EXISTS = "_exists_"
+
 _PIECE = re.compile(
-    rf"""(?P<operator>[()!-]|(?:AND|OR|NOT)(?![^\s()!"]))
-       | (?:(?P<field>[\w.]+):)?
-         (?: \[(?P<first>\S+)\s+TO\s+(?P<last>[^\s\]]+)\]
-           | \((?P<values>(?:{_QUOTED}|[^()"])*)\)
-           | (?P<value>{_QUOTED}|[^\s(),":]+) )
-       | (?P<stray>[^\s,])""",
+    r"""(?P<operator>[)!]|(?<!\w)-|(?:AND|OR|NOT)(?![^\s()!"]))
+      | (?:(?P<field>[\w.]+):\s*)?
+        (?: \[(?P<first>\S+)\s+TO\s+(?P<last>[^\s\]]+)\]
+          | (?P<opens>\()
+          | "(?P<quoted>(?:[^"\\]|\\.)*)"
+          | (?P<bare>\w+(?:-\w+)*) )
+      | (?P<stray>[^\s,])""",
     re.VERBOSE,
 )
 
@@ -41,16 +54,13 @@ class InvalidFilter(ValueError):
 def with_filters(articles: DataFrame, filters: Mapping[str, str]) -> DataFrame:
     """Add one boolean column per named filter string."""
     clauses: dict[str, Column] = {}
-    formulas = {
-        name: _formula(text, fields.DEFAULT_FIELD, "AND", clauses) for name, text in filters.items()
-    }
-    tested = articles.withColumns(clauses)
-    for name, formula in formulas.items():
-        try:
-            tested = tested.withColumn(name, F.expr(formula))
-        except ParseException as error:
-            raise InvalidFilter(f"operators or brackets do not fit in {filters[name]!r}") from error
-    return tested.drop(*clauses)
+    formulas = {name: F.expr(_formula(text, clauses)) for name, text in filters.items()}
+    return articles.withColumns(clauses).withColumns(formulas).drop(*clauses)
+
+
+def check_filter(text: str) -> None:
+    """Raise :class:`InvalidFilter` unless the filter string can be applied."""
+    _formula(text, {})
 
 
 def apply_filter(articles: DataFrame, text: str) -> DataFrame:
@@ -71,25 +81,30 @@ def run_saved_filters(articles: DataFrame, filters: Mapping[str, str]) -> DataFr
     )
 
 
-def _formula(text: str, field: str, connector: str, clauses: dict[str, Column]) -> str:
+def _formula(text: str, clauses: dict[str, Column]) -> str:
     """The text as SQL over boolean columns, which are added to ``clauses``."""
-    parts: list[str] = []
-    for piece in _PIECE.finditer(text):
-        if piece["stray"]:
-            raise InvalidFilter(f"unexpected {piece['stray']!r} at {piece.start()} in {text!r}")
-        part = piece["operator"] or _clause(piece, piece["field"] or field, clauses)
-        part = "NOT" if part in ("!", "-") else part
-        if parts and parts[-1] not in ("(", "AND", "OR", "NOT") and part not in (")", "AND", "OR"):
-            parts.append("AND" if part == "NOT" else connector)
-        parts.append(part)
-    if not parts or parts[0] in ("AND", "OR") or parts[-1] in ("AND", "OR", "NOT"):
-        raise InvalidFilter(f"a clause is missing in {text!r}")
-    return f"({' '.join(parts)})"
+    # For each open bracket, the field of the values within it.
+    parts, scopes = ["("], [fields.DEFAULT_FIELD]
+    for piece in _PIECE.finditer(f"{text})"):
+        if piece["stray"] or not scopes:
+            raise InvalidFilter(f"unexpected {piece[0]!r} at {piece.start()} in {text!r}")
+        if piece["field"] not in (None, _EXISTS, *_FIELDS):
+            raise InvalidFilter(f"unknown field {piece['field']!r}; choose from {sorted(_FIELDS)}")
+        field = piece["field"] or scopes[-1]
+        part = piece["operator"] or piece["opens"] or _clause(piece, field, clauses)
+        awaited, follows_clause = parts[-1] in ("(", "AND", "OR", "NOT"), part in (")", "AND", "OR")
+        if awaited and follows_clause:
+            raise InvalidFilter(f"a clause is missing at {piece.start()} in {text!r}")
+        if not awaited and not follows_clause:
+            parts.append("AND" if scopes[-1] == fields.DEFAULT_FIELD else "OR")
+        parts.append("NOT" if part in ("!", "-") else part)
+        scopes = [*scopes, field] if part == "(" else scopes[:-1] if part == ")" else scopes
+    if scopes:
+        raise InvalidFilter(f"a bracket is not closed in {text!r}")
+    return " ".join(parts)
 
 
 def _clause(piece: re.Match, field: str, clauses: dict[str, Column]) -> str:
-    if piece["values"] is not None:
-        return _formula(piece["values"], field, "OR", clauses)
     name = f"_clause{len(clauses)}"
     try:
         clauses[name] = _predicate(piece, field)
@@ -102,8 +117,10 @@ def _predicate(piece: re.Match, field: str) -> Column:
     if piece["first"]:
         ends = (None if end == "*" else end for end in piece.group("first", "last"))
         return fields.between(field, *ends)
-    quoted = piece["value"].startswith('"')
-    value = re.sub(r"\\(.)", r"\1", piece["value"][1:-1]) if quoted else piece["value"]
-    if field == "_exists_":
-        return fields.exists(value)
-    return fields.matches(field, value, phrase=quoted)
+    value = piece["bare"] or re.sub(r'\\(["\\])', r"\1", piece["quoted"])
+    if field != _EXISTS:
+        phrase = not piece["bare"] and not field.endswith(".contains")
+        return fields.matches(field, value, phrase=phrase)
+    if value not in _FIELDS:
+        raise ValueError(f"unknown field {value!r}")
+    return fields.exists(value)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.operators.ranking import top_k
@@ -12,6 +12,8 @@ from presslake.operators.ranking import top_k
 PAGE_SIZE = 10
 MAX_PAGES = 100
 
+_LANES = 256
+
 
 def paginate(
     results: DataFrame, per: str, order_by: Sequence[Column | str], pages: int = MAX_PAGES
@@ -19,11 +21,17 @@ def paginate(
     """The first ``pages`` of each search that ``per`` names.
 
     Adds ``page_no`` and ``position`` on the page, both from 0, and ``hits``, the number of all
-    results. That is counted apart, so no task ever holds more than the pages that it keeps.
+    results. The results are read once and dealt into lanes. Each lane passes on its count and its
+    first pages, so no task ever holds all results of a search.
     """
-    hits = results.groupBy(per).agg(F.expr("count(*) AS hits"))
-    ranked = top_k(results, pages * PAGE_SIZE, order_by, [per], name="_rank")
-    return _on_pages(ranked).join(hits, per)
+    kept = f"_rank <= {pages * PAGE_SIZE}"
+    lane, search = Window.partitionBy(per, "_lane"), Window.partitionBy(per)
+    all_lanes = F.sum(F.expr("IF(_rank = 1, hits, 0)"))
+    rows = results.selectExpr("*", f"pmod(hash(article_id), {_LANES}) AS _lane")
+    for group, hits in ((lane, F.count("*")), (search, all_lanes)):
+        rank = F.row_number().over(group.orderBy(*order_by))
+        rows = rows.withColumns({"hits": hits.over(group), "_rank": rank}).where(kept)
+    return _on_pages(rows.drop("_lane"))
 
 
 def pages_by_date(results: DataFrame, pages: int = MAX_PAGES) -> DataFrame:

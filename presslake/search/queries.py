@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.search import collector, facets, fields, filter_strings, matching, paging, relevance
+from presslake.search.answers import answer_saved
 from presslake.sinks.store import scratch_store
 from presslake.sources.dataset import read_table
 
@@ -116,5 +117,10 @@ def search_filter_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_strings.run_saved_filters(_articles(spark, data_dir), SAVED_FILTERS)
 
 
+def answer_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits and the wanted page of every search that readers have saved."""
+    return answer_saved(_articles(spark, data_dir), read_table(spark, data_dir, "saved_searches"))
+
+
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "articles")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,34 +20,61 @@ LENGTH_NORMALISATION = 0.75
 HEADLINE_WEIGHT = 3
 
 
-def with_relevance(articles: DataFrame, query: str, *carried: Column | str) -> DataFrame:
-    """``article_id``, ``carried`` and ``relevance`` for the articles with a word of the query.
+class WordStatistics:
+    """What BM25 must know of all articles, gathered by the same scan that finds the matches.
 
-    The texts are scanned once. That scan stages the matches, and on the way it measures all
-    texts: their number, their mean length in characters, and how many have each word.
+    That is their number, their mean length in characters, and how many have each of the words.
     """
-    text, headline = fields.value_of(fields.DEFAULT_FIELD), F.expr("coalesce(headline.main, '')")
-    frequencies = {
-        f"_word{i}": count_word(text, word) + (HEADLINE_WEIGHT - 1) * count_word(headline, word)
-        for i, word in enumerate(dict.fromkeys(query_words(query)))
-    }
-    counted = articles.withColumns(frequencies | {"_length": F.length(text)})
-    corpus = Observation()
-    measured = counted.select("article_id", *carried, "_length", *frequencies).observe(
-        corpus,
-        F.expr("count(*) AS articles"),
-        F.expr("avg(_length) AS length"),
-        *(F.expr(f"count_if({word} > 0) AS {word}") for word in frequencies),
-    )
-    matches = stage(measured.where(f"{' + '.join(frequencies)} > 0"), "matches")
-
-    seen = corpus.get
-    relative_length = F.col("_length") / (seen["length"] or 1.0)
-    damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * relative_length)
-
-    def gain(word: str) -> Column:
-        rarity = math.log(1 + (seen["articles"] - seen[word] + 0.5) / (seen[word] + 0.5))
-        return rarity * (SATURATION + 1) * F.col(word) / (F.col(word) + damping)
-
-    relevance = sum(map(gain, frequencies))
-    return matches.withColumn("relevance", relevance).drop("_length", *frequencies)
+
+    def __init__(self, words: Iterable[str]):
+        self._numbers = {word: number for number, word in enumerate(dict.fromkeys(words))}
+        self._corpus = Observation()
+
+    def watch(self, articles: DataFrame, *carried: Column | str) -> DataFrame:
+        """The ``carried`` columns and those that the other methods read, measured when stored."""
+        text, headline = fields.value_of(fields.DEFAULT_FIELD), F.expr("nvl(headline.main, '')")
+        frequencies = (
+            count_word(text, word) + (HEADLINE_WEIGHT - 1) * count_word(headline, word)
+            for word in self._numbers
+        )
+        counts = F.array(*frequencies).cast("array<int>").alias("_frequencies")
+        holders = (f"count_if(_frequencies[{n}] > 0)" for n in self._numbers.values())
+        return articles.select(*carried, F.length(text).alias("_length"), counts).observe(
+            self._corpus,
+            F.expr("count(*) AS articles"),
+            F.expr("avg(_length) AS length"),
+            *(F.expr(f"{count} AS holders{number}") for number, count in enumerate(holders)),
+        )
+
+    def frequency(self, word: str) -> Column:
+        """How often a watched article has the word, with the weight of its headline."""
+        return F.expr(f"_frequencies[{self._numbers[word]}]")
+
+    def terms(self, words: Iterable[str]) -> Column:
+        """The numbers and frequencies of some of the words, to be stored for :meth:`relevance`."""
+        pairs = (f"({n}, _frequencies[{n}])" for n in map(self._numbers.get, dict.fromkeys(words)))
+        return F.expr(f"array({', '.join(pairs)})").cast("ARRAY<STRUCT<word: INT, frequency: INT>>")
+
+    def relevance(self, terms: Column) -> Column:
+        """BM25 from stored :meth:`terms` and ``_length``, once the watched scan has run."""
+        seen = self._corpus.get
+        holders = (seen[f"holders{number}"] for number in self._numbers.values())
+        rarities = [math.log(1 + (seen["articles"] - n + 0.5) / (n + 0.5)) for n in holders]
+        relative_length = F.col("_length") / (seen["length"] or 1.0)
+        damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * relative_length)
+
+        def add_gain(total: Column, term: Column) -> Column:
+            rarity, frequency = F.lit(rarities).cast("array<double>")[term.word], term.frequency
+            return total + rarity * (SATURATION + 1) * frequency / (frequency + damping)
+
+        return F.aggregate(terms, F.lit(0.0), add_gain)
+
+
+def with_relevance(articles: DataFrame, query: str, *carried: Column | str) -> DataFrame:
+    """``article_id``, ``carried`` and ``relevance`` for the articles with a word of the query."""
+    words = query_words(query)
+    statistics = WordStatistics(words)
+    found = statistics.watch(articles, "article_id", *carried).where("array_max(_frequencies) > 0")
+    matches = stage(found, "matches")
+    relevance = statistics.relevance(statistics.terms(words))
+    return matches.withColumn("relevance", relevance).drop("_length", "_frequencies")

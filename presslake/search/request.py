@@ -12,18 +12,18 @@ from presslake.functions.text import query_words
 from presslake.search import fields
 from presslake.search.facets import FACETS, facet_counts
 from presslake.search.filter_strings import apply_filter
-from presslake.search.paging import MAX_PAGES, PAGE_SIZE, most_relevant_first
-from presslake.search.relevance import with_relevance
+from presslake.search.paging import MAX_PAGES, PAGE_SIZE
 
 SORT_ORDERS = ("newest", "oldest", "relevance")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Search:
-    """What to look for and in which order.
+    """What to look for, in which order, and which page of it.
 
-    ``query`` is words that an article must all have, or when sorting by relevance, some of.
-    ``filter`` is a filter string, and the dates are inclusive.
+    ``query`` is words that an article must all have, or with ``any_word`` one of. ``filter`` is a
+    filter string, and the dates are inclusive. A part that is missing, blank or without a word
+    restricts nothing.
     """
 
     query: str | None = None
@@ -31,34 +31,30 @@ class Search:
     begin_date: date | None = None
     end_date: date | None = None
     sort: str = "newest"
+    page_no: int = 0
+    any_word: bool = False
 
     def __post_init__(self) -> None:
         if self.sort not in SORT_ORDERS:
             raise ValueError(f"unknown sort order {self.sort!r}; choose from {list(SORT_ORDERS)}")
-        if self.sort == "relevance" and not self.query:
-            raise ValueError("sorting by relevance needs a query")
+        if not 0 <= self.page_no < MAX_PAGES:
+            raise ValueError(f"page_no must be from 0 to {MAX_PAGES - 1}")
+        self.filter = (self.filter or "").strip() or None
+
+    @property
+    def words(self) -> list[str]:
+        """The words of the query."""
+        return query_words(self.query or "", required=False)
+
+    @property
+    def offset(self) -> int:
+        """The number of results before the page."""
+        return self.page_no * PAGE_SIZE
 
     def results(self, articles: DataFrame) -> DataFrame:
         """All matching articles, in no order."""
         return self._filtered(self._queried(articles))
 
-    def page(
-        self, articles: DataFrame, page_no: int = 0, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """One page of the results, in order, with all columns or the listed ones."""
-        if not 0 <= page_no <= MAX_PAGES:
-            raise ValueError(f"page_no must be from 0 to {MAX_PAGES}")
-        shown = list(columns or articles.columns)
-        if self.sort == "relevance":
-            needed = {name.partition(".")[0] for name in shown} - {"article_id"}
-            found = with_relevance(self._filtered(articles), self.query, *sorted(needed))
-            order = most_relevant_first()
-        else:
-            found, day = self.results(articles), fields.published()
-            order = day.desc_nulls_last() if self.sort == "newest" else day.asc_nulls_last()
-        in_order = found.orderBy(order, "article_id")
-        return in_order.offset(page_no * PAGE_SIZE).limit(PAGE_SIZE).select(*shown)
-
     def facets(
         self, articles: DataFrame, names: Sequence[str] = FACETS, *, filtered: bool = False
     ) -> DataFrame:
@@ -66,9 +62,9 @@ class Search:
         return facet_counts(self.results(articles) if filtered else self._queried(articles), names)
 
     def _queried(self, articles: DataFrame) -> DataFrame:
-        if not self.query:
+        if not self.words:
             return articles
-        alternatives = query_words(self.query) if self.sort == "relevance" else [self.query]
+        alternatives = self.words if self.any_word else [self.query]
         return articles.where(fields.matches(fields.DEFAULT_FIELD, *alternatives))
 
     def _filtered(self, articles: DataFrame) -> DataFrame:

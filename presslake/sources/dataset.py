@@ -31,6 +31,8 @@ SCHEMAS = {
     "news_desks": "news_desk_id BIGINT, news_desk STRING",
     "section_names": "section_name_id BIGINT, section_name STRING",
     "states": "state_name STRING, continental BOOLEAN",
+    "saved_searches": """search_id BIGINT, name STRING, query STRING, filter_string STRING,
+        begin_date DATE, end_date DATE, sort_order STRING, page_no INT""",
 }
 
 

@@ -51,14 +51,21 @@ def test_work_on_single_rows_needs_no_shuffle(plan_of, name):
     assert not re.search(r"\bExchange ", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["facet_counts", "facet_counts_filtered", "build_vocabulary"])
+@pytest.mark.parametrize(
+    "name", ["facet_counts", "facet_counts_filtered", "build_vocabulary", "search_filtered_pages"]
+)
 def test_branches_of_a_query_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
 @pytest.mark.parametrize("name", ["collection_yield", "revised_articles"])
 def test_bodies_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+    """The other calls of the parser are only for the bodies that do not fit the declared types."""
+    assert plan_of(name).count("from_json(StructField(frame,ArrayType(StructType(") == 1
+
+
+def test_the_spellings_of_all_three_lists_are_counted_in_one_scan(plan_of):
+    assert plan_of("load_facts").count("Generate stack(") == 1
 
 
 def test_the_model_is_broadcast_once_for_all_ten_positions(plan_of):

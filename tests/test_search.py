@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from presslake.search import collector
+from presslake.search import collector, fields, queries
+from presslake.search.answers import answer, answer_saved
 from presslake.search.filter_strings import InvalidFilter, apply_filter, run_saved_filters
+from presslake.search.relevance import with_relevance
 from presslake.search.request import Search
+from presslake.sources.dataset import read_tables
 from tests import made_up
 from tests.checks import rows_of
 from tests.made_up import PAPER, article, keyword
@@ -60,7 +64,36 @@ FILTERS = {
     "source:wire OR harbor AND NOT print_page:1": "bc",
     "pub_date:[2012-01-01 TO 2014-12-31]": "a",
     "word_count:[* TO 900] pub_year:2012 day_of_week:sunday": "a",
+    'organizations.contains:"club athletic"': "a",
+    'news_desk:(("Statehouse" OR "Athletics") AND NOT "athletics")': "a",
+    "source:(wire NOT wire)": "abc",
+    "budgets and harbor": "b",
+    "secpg:(b AND 1)": "b",
+    "headline:budget-cut": "a",
 }
+EXISTING = {
+    "secpg": "ab",
+    "body": "bc",
+    "headline": "ab",
+    "source": "ab",
+    "kicker": "",
+    "print_section": "b",
+    "document_type": "bc",
+    "pub_date": "ab",
+    "day_of_week": "ab",
+    "word_count": "a",
+    "glocations": "a",
+    "persons": "",
+}
+for field, holders in EXISTING.items():
+    FILTERS[f"_exists_:{field}"] = holders
+    FILTERS[f"!_exists_:{field}"] = "".join(sorted(set("abc") - set(holders)))
+
+BROKEN = [
+    *("", "a AND", "(a OR b", "a AND OR b", 'source:"open', "colour:red", "pub_year:soon"),
+    *("headline:harb*", "a && b", "harbor~2", "a) OR (b", "(a AND)", "(NOT)", "source:()"),
+    *("source:", "source.search:wire", "_exists_:colour", "word_count:99999999999999999999"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +108,7 @@ def test_filter_strings(articles):
     assert {text: found[text] for text in FILTERS} == FILTERS
 
 
-@pytest.mark.parametrize(
-    "text", ["", "a AND", "(a OR b", "a AND OR b", 'source:"open', "colour:red", "pub_year:soon"]
-)
+@pytest.mark.parametrize("text", BROKEN)
 def test_a_broken_filter_string_is_refused(articles, text):
     with pytest.raises(InvalidFilter):
         apply_filter(articles, text)
@@ -90,19 +121,54 @@ def test_a_broken_filter_string_is_refused(articles, text):
         (Search("harbor", sort="oldest"), "abc"),
         (Search("harbor", begin_date=date(2012, 1, 2)), "b"),
         (Search(filter="print_page:1", end_date=date(2012, 1, 1)), "a"),
-        (Search("passes budget", sort="relevance"), "ab"),
+        (Search("passes budget", sort="relevance", any_word=True), "ab"),
+        (Search("passes budget", sort="relevance"), "a"),
+        (Search("?!", " ", sort="relevance"), "abc"),
+        (Search("absent"), ""),
     ],
 )
 def test_the_first_page_of_a_search(articles, search, expected):
-    shown = search.page(articles, columns=["article_id", "headline.main"]).collect()
+    shown = answer(articles, search, ["article_id", "headline.main"]).articles.collect()
     assert "".join(row.article_id for row in shown) == expected
 
 
 def test_later_pages_go_on_where_earlier_ones_end(spark):
     many = made_up.table(spark, "articles", [article(f"{i:02d}") for i in range(23)])
-    assert Search().page(many, 2, ["article_id"]).collect() == [("20",), ("21",), ("22",)]
+    hits, offset, shown = answer(many, Search(page_no=2), ["article_id"])
+    assert (hits, offset, shown.collect()) == (23, 20, [("20",), ("21",), ("22",)])
     with pytest.raises(ValueError, match="page_no"):
-        Search().page(many, 101)
+        Search(page_no=100)
+
+
+def test_a_rejected_saved_search_does_not_stop_the_others(spark, articles, monkeypatch):
+    monkeypatch.setattr("presslake.search.answers.SEARCHES_PER_SCAN", 3)
+    requests = [
+        ({"query": "HARBOR harbor", "sort_order": "unheard of"}, ("OK", 3, 0, [*"bac"])),
+        ({"filter_string": "colour:red"}, ("ERROR", None, None, None)),
+        ({"page_no": -1}, ("ERROR", None, None, None)),
+        ({"page_no": 99, "filter_string": " "}, ("OK", 3, 990, [])),
+        ({"end_date": date(2015, 6, 1), "sort_order": "oldest"}, ("OK", 2, 0, [*"ab"])),
+        ({"begin_date": date(2015, 1, 1), "end_date": date(2013, 1, 1)}, ("OK", 0, 0, [])),
+    ]
+    rows = [{"search_id": number, **request} for number, (request, _) in enumerate(requests)]
+    found = answer_saved(articles, made_up.table(spark, "saved_searches", rows))
+    assert [row[1:] for row in rows_of(found)] == [expected for _, expected in requests]
+
+
+def test_saved_searches_agree_with_filtering_and_ranking_one_by_one(spark, small_data):
+    archive, saved = read_tables(spark, small_data, "articles", "saved_searches")
+    found = queries.answer_saved_searches(spark, small_data).join(saved, "search_id").collect()
+    assert len(found) == saved.count() and 0 < sum(row.status == "ERROR" for row in found) < 10
+    for row in (row for row in found if row.status == "OK"):
+        search = Search(row.query, row.filter_string, row.begin_date, row.end_date)
+        days = dict(search.results(archive).select("article_id", fields.published()).collect())
+        sign = 1 if row.sort_order == "oldest" else -1
+        keys = {name: sign * day.toordinal() if day else math.inf for name, day in days.items()}
+        if row.sort_order == "relevance":
+            rated = dict(with_relevance(archive, row.query).collect()) if search.words else {}
+            keys = {name: -round(rated.get(name, 0), 9) for name in days}
+        ordered = sorted(days, key=lambda name: (keys[name], name))
+        assert (row.hits, row.page_articles) == (len(days), ordered[row.page_offset :][:10])
 
 
 def test_facets_ignore_filters_unless_asked(articles):
