@@ -13,9 +13,11 @@ from presslake.registry import all_queries
 from presslake.search.collector import BEGIN_DATE
 from presslake.search.facets import FACETS
 from presslake.search.request import SORT_ORDERS
+from presslake.sentiment.history import PASSES
 from presslake.sentiment.training_set import ROWS_PER_CLASS
 
 _OPTIONS = {
+    "any-word": {"action": "store_true", "help": "one word of the query is enough to match"},
     "articles": {"help": "the archive: Parquet, or JSON Lines"},
     "begin-date": {"type": date.fromisoformat, "help": "the first publication date"},
     "data": {"help": "a folder with one <table>.parquet per input table"},
@@ -43,20 +45,21 @@ _OPTIONS = {
     "out": {"help": "the output folder"},
     "page": {"type": int, "default": 0, "help": "the page of ten results, from 0"},
     "pages": {"help": "saved pages: Parquet, state folders, or the output folder of collect"},
+    "passes": {"type": int, "default": PASSES, "help": "the passes over the training set"},
     "per-class": {"type": int, "default": ROWS_PER_CLASS, "help": "the most rows of each label"},
     "provider": {"default": "parquet", "help": "the table format, such as iceberg"},
     "query": {"help": "words to look for in headline, text and byline"},
     "register": {"help": "fact_id and article_id: Parquet, or CSV with a header"},
     "require-all": {"action": "store_true", "help": "fail if a fact would have no score"},
     "save": {"help": "write all rows as Parquet to this new folder instead of printing the first"},
-    "scores": {"help": "score entries: Parquet, or keyed JSON"},
+    "scores": {"help": "Parquet, keyed JSON, JSON Lines, or the output folder of a scoring job"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of samples and splits"},
     "since": {"type": date.fromisoformat, "default": BEGIN_DATE, "help": "the earliest date"},
     "skip-neutral": {"action": "store_true", "help": "do not sample headlines that score 0"},
     "sort": {"choices": SORT_ORDERS, "default": "newest", "help": "the order of the results"},
     "source": {"help": "the paper or agency whose articles are wanted"},
     "states": {"help": "state_name and continental: Parquet, or CSV with a header"},
-    "texts": {"help": "article text files, as keyed JSON"},
+    "texts": {"help": "article text files as keyed JSON, or the output folder of export-texts"},
     "training-set": {"help": "labelled headlines: Parquet, CSV, or the output folder of label"},
     "warehouse": {"help": "the warehouse folder"},
 }
@@ -90,14 +93,20 @@ def build_parser() -> argparse.ArgumentParser:
     either.add_argument("--pages", **_OPTIONS["pages"])
     either.add_argument("--articles", **_OPTIONS["articles"])
     add(commands.label, "headlines lexicon out", "per-class seed skip-neutral one-per-line")
-    add(commands.train, "training-set out", "seed")
+    add(commands.train, "training-set out", "seed one-per-line")
+    add(commands.train_by_passes, "training-set out", "passes seed one-per-line")
+    either = add(commands.export_texts, "out").add_mutually_exclusive_group(required=True)
+    either.add_argument("--warehouse", **_OPTIONS["warehouse"])
+    either.add_argument("--articles", **_OPTIONS["articles"])
+    add(commands.score_texts, "texts model out")
     add(commands.score, "warehouse model", "texts")
     add(commands.rescore, "articles model out", "scores")
     add(commands.merge, "warehouse", "scores require-all")
     add(commands.report, "warehouse states")
     add(commands.refresh, "pages model warehouse lists states")
-    add(commands.retrain, "headlines lexicon articles out", "per-class seed")
-    search_options = "query filter begin-date end-date sort page fields facets facet-filter"
+    add(commands.retrain, "headlines lexicon articles out", "per-class seed one-per-line")
+    request = "query any-word filter begin-date end-date sort page"
+    search_options = f"{request} fields facets facet-filter"
     add(commands.search, "articles", search_options)
 
     stream_pages = add(commands.stream_pages, "inbox out", "every")

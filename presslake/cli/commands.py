@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.analytics.coverage import WarehouseCoverage
 from presslake.analytics.report import read_report, write_report
+from presslake.plans import hand_over
 from presslake.plans.end_to_end import refresh_warehouse
 from presslake.plans.retraining import retrain_and_score
 from presslake.registry import all_queries
+from presslake.search.answers import answer
 from presslake.search.collector import PAGE_FILES, collect_state_pages
 from presslake.search.request import Search
+from presslake.sentiment.history import train_with_history
 from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import (
@@ -21,16 +24,14 @@ from presslake.sentiment.scoring import (
     SCORE_FILES,
     adopt_scores,
     export_scores,
-    exported_scores,
     headlines_of,
     rescore_stale,
 )
 from presslake.sentiment.training import METRICS_TABLE, train_model
 from presslake.sentiment.training_set import TRAINING_SET, build_training_set
 from presslake.sinks.catalog import copy_to_catalog, register_views
-from presslake.sinks.store import TableStore
+from presslake.sinks.store import TableStore, exported_location
 from presslake.sources.dataset import stream_parquet
-from presslake.sources.delimited import read_headlines
 from presslake.sources.inputs import open_input, open_page_stream
 from presslake.sources.keyed_json import read_article_text_files
 from presslake.sources.page_folders import read_page_tree
@@ -39,7 +40,7 @@ from presslake.streaming.articles import load_page_stream, load_warehouse_stream
 from presslake.streaming.collector import watch_health, watch_runs
 from presslake.warehouse.load import adopt_register, load_archive, load_pages
 from presslake.warehouse.schema import NameLists, create_warehouse
-from presslake.warehouse.scores import merge_scores
+from presslake.warehouse.tables import article_text
 
 SHOWN_ROWS = 100
 
@@ -80,7 +81,7 @@ def load(spark: SparkSession, warehouse: str, pages: str | None, articles: str |
     """Append the unseen articles of saved pages, or of the archive, to the warehouse."""
     store = TableStore(spark, warehouse)
     if pages:
-        saved = open_input(spark, _exported(spark, pages, PAGE_FILES), "search_pages")
+        saved = open_input(spark, exported_location(spark, pages, PAGE_FILES), "search_pages")
         loaded = load_pages(store, saved)
     else:
         loaded = load_archive(store, open_input(spark, articles, "articles"))
@@ -92,26 +93,52 @@ def label(
 ) -> None:
     """Label headlines with a lexicon and write a balanced training set."""
     store = TableStore(spark, out)
-    if one_per_line:
-        rows = read_headlines(spark, headlines, line_breaks=False)
-    else:
-        rows = open_input(spark, headlines, "raw_headlines")
+    rows = open_input(spark, headlines, "raw_headlines", line_breaks=not one_per_line)
     build_training_set(store, rows, Lexicon(open_input(spark, lexicon, "lexicon")), **sampling)
     print(f"training set: {store.snapshot().location(TRAINING_SET)}")
 
 
-def train(spark: SparkSession, training_set: str, out: str, seed: int) -> None:
+def train(spark: SparkSession, training_set: str, one_per_line: bool, out: str, seed: int) -> None:
     """Train, evaluate and save a sentiment model."""
     store = TableStore(spark, out)
-    path = _exported(spark, training_set, TRAINING_SET)
-    train_model(store, open_input(spark, path, "labelled_headlines"), seed=seed)
+    train_model(store, _training_set(spark, training_set, one_per_line), seed=seed)
     _show(store.read(METRICS_TABLE))
 
 
+def train_by_passes(
+    spark: SparkSession, training_set: str, one_per_line: bool, out: str, passes: int, seed: int
+) -> None:
+    """Print loss and accuracy after each pass, and save the model of the best pass."""
+    labelled = _training_set(spark, training_set, one_per_line)
+    _show(train_with_history(TableStore(spark, out), labelled, passes, seed))
+
+
+def export_texts(
+    spark: SparkSession, warehouse: str | None, articles: str | None, out: str
+) -> None:
+    """Write the texts of a warehouse, or of the archive, as keyed JSON files for a scorer."""
+    if warehouse:
+        texts = TableStore(spark, warehouse).read("article_text")
+    else:
+        texts = article_text(open_input(spark, articles, "articles"))
+    hand_over.export_texts(texts, TableStore(spark, out))
+    print(f"texts: {exported_location(spark, out, hand_over.TEXT_FILES)}")
+
+
+def score_texts(spark: SparkSession, texts: str, model: str, out: str) -> None:
+    """Score article text files into keyed score files, without any warehouse."""
+    hand_over.score_text_files(texts, SentimentModel.load(spark, model), TableStore(spark, out))
+    print(f"scores: {exported_location(spark, out, SCORE_FILES)}")
+
+
 def score(spark: SparkSession, warehouse: str, model: str, texts: str | None) -> None:
     """Score the stored headlines, or those of article text files, into the score files."""
     store = TableStore(spark, warehouse)
-    headlines = read_article_text_files(spark, texts) if texts else store.read("article_text")
+    if texts:
+        files = exported_location(spark, texts, hand_over.TEXT_FILES)
+        headlines = read_article_text_files(spark, files)
+    else:
+        headlines = store.read("article_text")
     export_scores(store, headlines, SentimentModel.load(spark, model))
     print(f"scores: {store.snapshot().location(SCORE_FILES)}")
 
@@ -120,7 +147,8 @@ def rescore(spark: SparkSession, articles: str, model: str, scores: str | None,
     """Score only the articles that are new or edited. A first run can start from old scores."""
     store, headlines = TableStore(spark, out), headlines_of(open_input(spark, articles, "articles"))
     if scores and CURRENT_SCORES not in store.snapshot():
-        adopt_scores(store, open_input(spark, scores, "headline_scores"), headlines)
+        files = exported_location(spark, scores, SCORE_FILES)
+        adopt_scores(store, open_input(spark, files, "headline_scores"), headlines)
     rescored = rescore_stale(store, headlines, SentimentModel.load(spark, model))
     print(f"{rescored.count()} articles scored")
 
@@ -128,8 +156,8 @@ def rescore(spark: SparkSession, articles: str, model: str, scores: str | None,
 def merge(spark: SparkSession, warehouse: str, scores: str | None, require_all: bool) -> None:
     """Merge the warehouse's score files, or other score entries, into the fact table."""
     store = TableStore(spark, warehouse)
-    entries = open_input(spark, scores, "headline_scores") if scores else exported_scores(store)
-    merge_scores(store, entries, require_all=require_all)
+    files = scores or store.snapshot().location(SCORE_FILES)
+    hand_over.merge_score_files(store, files, require_all=require_all)
     rejected, unscored = (store.read(t).count() for t in ("rejected_scores", "unscored_facts"))
     print(f"{rejected} entries set aside, {unscored} facts without a score")
 
@@ -146,16 +174,22 @@ def refresh(
 ) -> None:
     """Create, load, score, merge and report in one run, skipping the stages that are up to date."""
     store, names = TableStore(spark, warehouse), NameLists.from_folder(spark, lists)
-    refresh_warehouse(store, _exported(spark, pages, PAGE_FILES), model, names)
+    refresh_warehouse(store, exported_location(spark, pages, PAGE_FILES), model, names)
     report(spark, warehouse, states)
 
 
 def retrain(
-    spark: SparkSession, headlines: str, lexicon: str, articles: str, out: str, **sampling
+    spark: SparkSession,
+    headlines: str,
+    one_per_line: bool,
+    lexicon: str,
+    articles: str,
+    out: str,
+    **sampling,
 ) -> None:
     """Label, train and score the archive in one run, skipping the stages that are up to date."""
     store = TableStore(spark, out)
-    retrain_and_score(store, headlines, lexicon, articles, **sampling)
+    retrain_and_score(store, headlines, lexicon, articles, line_breaks=not one_per_line, **sampling)
     _show(store.read(METRICS_TABLE))
     print(f"scores: {store.snapshot().location(SCORE_FILES)}")
 
@@ -170,8 +204,10 @@ def search(
     **request,
 ) -> None:
     """Print one page of a search of the archive, and its facets."""
-    archive, wanted = open_input(spark, articles, "articles"), Search(**request)
-    _show(wanted.page(archive, page, fields))
+    archive, wanted = open_input(spark, articles, "articles"), Search(page_no=page, **request)
+    found = answer(archive, wanted, fields)
+    print(f"{found.hits} hits, offset {found.offset}")
+    _show(found.articles)
     if facets:
         _show(wanted.facets(archive, facets, filtered=facet_filter).orderBy("facet", "position"))
 
@@ -215,12 +251,12 @@ def sql(spark: SparkSession, warehouse: str, statement: str, save: str | None) -
 
 
 def publish(spark: SparkSession, warehouse: str, namespace: str, provider: str) -> None:
-    """Copy the warehouse's tables into new tables of a Spark catalog."""
+    """Copy the warehouse's tables into a Spark catalog, in place of any earlier copies."""
     copy_to_catalog(TableStore(spark, warehouse).snapshot(), namespace, provider)
 
 
 def compact(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> None:
-    """Rewrite scattered tables, and list the folders that are no longer used."""
+    """Rewrite scattered or amended tables, and list the folders that are no longer used."""
     store = TableStore(spark, warehouse)
     for table in tables:
         store.compact(table)
@@ -228,10 +264,9 @@ def compact(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> None:
         print(folder)
 
 
-def _exported(spark: SparkSession, path: str, name: str) -> str:
-    """The current files if ``path`` is the output folder of an earlier command, else ``path``."""
-    snapshot = TableStore(spark, path).snapshot()
-    return snapshot.location(name) if name in snapshot else path
+def _training_set(spark: SparkSession, path: str, one_per_line: bool) -> DataFrame:
+    files = exported_location(spark, path, TRAINING_SET)
+    return open_input(spark, files, "labelled_headlines", line_breaks=not one_per_line)
 
 
 def _deliver(rows: DataFrame, path: str | None) -> None:

@@ -6,23 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.analytics import report
 from presslake.analytics.coverage import WarehouseCoverage
+from presslake.plans import hand_over
 from presslake.plans.end_to_end import refresh_warehouse
 from presslake.plans.retraining import retrain_and_score
+from presslake.plans.revisions import apply_revisions
 from presslake.sentiment.lexicon import Lexicon
+from presslake.sentiment.model import SentimentModel
 from presslake.sentiment.scoring import exported_scores
-from presslake.sinks.store import scratch_store
+from presslake.sinks.store import Snapshot, scratch_store
 from presslake.sources.dataset import read_table, table_path
+from presslake.warehouse.load import article_overview
 from presslake.warehouse.schema import NameLists
+from presslake.warehouse.scores import SCORE_COLUMN, store_unscored_facts
+from presslake.warehouse.tables import article_text
 
 
-def _scored_warehouse(spark: SparkSession, data_dir: str) -> WarehouseCoverage:
-    warehouse = refresh_warehouse(
+def _refreshed(spark: SparkSession, data_dir: str) -> Snapshot:
+    return refresh_warehouse(
         scratch_store(spark, "warehouse"),
         table_path(data_dir, "search_pages"),
         table_path(data_dir, "model_weights"),
         NameLists.from_folder(spark, data_dir),
     )
-    return WarehouseCoverage(warehouse, read_table(spark, data_dir, "states"))
+
+
+def _scored_warehouse(spark: SparkSession, data_dir: str) -> WarehouseCoverage:
+    return WarehouseCoverage(_refreshed(spark, data_dir), read_table(spark, data_dir, "states"))
+
+
+def _model(spark: SparkSession, data_dir: str) -> SentimentModel:
+    return SentimentModel(read_table(spark, data_dir, "model_weights"))
 
 
 def pages_to_state_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +59,26 @@ def retrain_and_score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))
     labelled = lexicon.score_words(exported_scores(store), "headline", "article_id")
     return labelled.selectExpr("article_id", "label AS lexicon_label", "score")
+
+
+def hand_over_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the texts, score those files, and merge the score files into the registered facts."""
+    warehouse, texts, scores = (scratch_store(spark, x) for x in ("warehouse", "texts", "scores"))
+    store_unscored_facts(warehouse, read_table(spark, data_dir, "article_ids"))
+    hand_over.export_texts(article_text(read_table(spark, data_dir, "articles")), texts)
+    hand_over.score_text_files(texts.path, _model(spark, data_dir), scores)
+    hand_over.merge_score_files(warehouse, scores.path)
+    return warehouse.read("article_ids").join(warehouse.read("facts"), "fact_id")
+
+
+def apply_article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and score each article's first copy, then bring the warehouse up to its latest one."""
+    store, pages = _refreshed(spark, data_dir).store, read_table(spark, data_dir, "search_pages")
+    revised = apply_revisions(store, pages, _model(spark, data_dir))
+    overview = article_overview(store.snapshot().read, ("word_count", SCORE_COLUMN))
+    return (
+        overview.join(store.read("article_text"), "article_id")
+        .join(revised.selectExpr("fact_id", "true AS revised"), "fact_id", "left")
+        .fillna(False, "revised")
+        .select("fact_id", "article_id", "revised", "headline", *overview.columns[2:])
+    )

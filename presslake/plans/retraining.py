@@ -22,6 +22,7 @@ def retrain_and_score(
     *,
     per_class: int = training_set.ROWS_PER_CLASS,
     seed: int = DEFAULT_SEED,
+    line_breaks: bool = True,
 ) -> None:
     """Leave the training set, the model with its metrics, and the score files in the store.
 
@@ -31,7 +32,7 @@ def retrain_and_score(
     spark = store.spark
 
     def label() -> None:
-        headlines = open_input(spark, headlines_path, "raw_headlines")
+        headlines = open_input(spark, headlines_path, "raw_headlines", line_breaks=line_breaks)
         lexicon = Lexicon(open_input(spark, lexicon_path, "lexicon"))
         training_set.build_training_set(store, headlines, lexicon, per_class=per_class, seed=seed)
 

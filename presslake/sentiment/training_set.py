@@ -27,10 +27,15 @@ def label_headlines(headlines: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.score_words(spread(headlines), "headline_text", "headline_id")
 
 
-def label_files(spark: SparkSession, headlines_path: str, lexicon_path: str) -> DataFrame:
-    """Every headline of CSV files, with its score and label from a tab-separated lexicon."""
+def label_files(
+    spark: SparkSession, headlines_path: str, lexicon_path: str, *, line_breaks: bool = True
+) -> DataFrame:
+    """Every headline of CSV files, with its score and label from a tab-separated lexicon.
+
+    A file whose headlines have no ``line_breaks`` is split among tasks.
+    """
     lexicon = Lexicon(delimited.read_lexicon(spark, lexicon_path))
-    headlines = delimited.read_headlines(spark, headlines_path)
+    headlines = delimited.read_headlines(spark, headlines_path, line_breaks=line_breaks)
     return label_headlines(headlines, lexicon).drop("matched_terms")
 
 

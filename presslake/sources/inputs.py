@@ -10,18 +10,19 @@ from presslake.sources.page_folders import read_page_folders, stream_page_folder
 
 _TEXT_READERS = {
     "search_pages": read_page_folders,
-    "headline_scores": keyed_json.read_score_files,
-    "raw_headlines": delimited.read_headlines,
-    "labelled_headlines": delimited.read_headlines,
+    "headline_scores": keyed_json.read_scores,
     "lexicon": delimited.read_lexicon,
 }
 
 
-def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+def open_input(
+    spark: SparkSession, path: str, table: str, *, line_breaks: bool = True
+) -> DataFrame:
     """The rows of the input ``table`` at ``path``, in its declared types.
 
-    As text, pages are state folders, scores are keyed JSON, the lexicon is tab-separated, articles
-    are JSON Lines and everything else is CSV with a header.
+    As text, pages are state folders, scores are keyed JSON or JSON Lines, the lexicon is
+    tab-separated, articles are JSON Lines and everything else is CSV with a header. A CSV file
+    whose fields have no ``line_breaks`` is split among tasks.
     """
     if _is_parquet(path):
         return read_parquet(spark, path, table)
@@ -29,7 +30,9 @@ def open_input(spark: SparkSession, path: str, table: str) -> DataFrame:
         return _TEXT_READERS[table](spark, path)
     if table == "articles":
         return spark.read.json(str(path), SCHEMAS[table], mode="FAILFAST")
-    return delimited.read_csv(spark, path, SCHEMAS[table])
+    if table in ("raw_headlines", "labelled_headlines"):
+        return delimited.read_headlines(spark, path, line_breaks=line_breaks)
+    return delimited.read_csv(spark, path, SCHEMAS[table], line_breaks=line_breaks)
 
 
 def open_page_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,13 @@ def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(str(path), schema, mode="FAILFAST", lineSep="\n")
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Score files that are all keyed or all JSON Lines, as their first line shows."""
+    names_article = "get_json_object(value, '$.article_id') IS NOT NULL"
+    first = spark.read.text(str(path)).selectExpr(names_article).first()
+    return (read_score_lines if first is None or first[0] else read_score_files)(spark, path)
+
+
 def _write_keyed(rows: DataFrame, key: Column, value: Column, path: str, file_bytes: int) -> None:
     """Each row becomes a ``"key": value`` member, and keys are hashed evenly to the files."""
     alone = F.to_json(F.create_map(key, value), {"ignoreNullFields": "false"})

@@ -95,9 +95,26 @@ def test_article_streams(spark, run, tmp_path, awkward_tables):
     assert "2012-01-01" in run("sql --warehouse ~months 'SELECT * FROM state_month_sentiment'")
 
 
-def test_retraining(run):
+def test_scores_are_handed_over_by_files_alone(run):
     inputs = "--headlines @raw_headlines --lexicon @lexicon --articles @articles"
     assert "/score_files/write=" in run(f"retrain {inputs} --out ~model --per-class 20 --seed 3")
+    run("create --warehouse ~tables --lists DATA")
+    run("load --warehouse ~tables --articles @articles")
+    merged = run("merge --warehouse ~tables --scores ~model")
+    assert merged.startswith("0 entries set aside, 0 facts without a score")
+    digest = "sql --warehouse ~tables 'SELECT bit_xor(xxhash64(*)) FROM facts'"
+    retrained = run(digest)
+
+    run("export-texts --warehouse ~tables --out ~texts")
+    for model, same in (("@model_weights", False), ("~model", True)):
+        run(f"score-texts --texts ~texts --model {model} --out ~scores")
+        run("merge --warehouse ~tables --scores ~scores --require-all")
+        assert (run(digest) == retrained) == same
+
+
+def test_training_pass_by_pass(run):
+    line = "train-by-passes --training-set @labelled_headlines --out ~model --passes 2"
+    assert "validation_loss" in run(line)
 
 
 def test_rescoring_twice_scores_nothing_the_second_time(run):
@@ -108,6 +125,7 @@ def test_rescoring_twice_scores_nothing_the_second_time(run):
 def test_queries_searches_and_streams(run):
     assert "unreadable" in run("query clean_print_pages --data DATA")
     assert "term_count" in run("search --articles @articles --query harbor --facets source")
+    assert "260 hits, offset 30" in run("search --articles @articles --page 3")
     assert "colour" in run("search --articles @articles --filter colour:red", status=1)
     run("stream-pages runs --inbox @search_pages --out ~runs")
     assert "WHOLE" in run("sql --warehouse ~runs 'SELECT * FROM collection_runs WHERE complete'")

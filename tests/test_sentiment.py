@@ -8,13 +8,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from presslake.operators.sampling import DEFAULT_SEED
 from presslake.operators.sizing import local_table
 from presslake.sentiment import history, queries, scoring, training, training_set, vocabulary
+from presslake.sentiment.evaluation import evaluate
+from presslake.sentiment.graded import predict_graded_scores
 from presslake.sentiment.lexicon import Lexicon
 from presslake.sentiment.model import SentimentModel
 from presslake.sources.dataset import read_table
 from tests import brute_force, made_up
-from tests.checks import rows_of
+from tests.checks import rows_of, settings
 
 
 def texts(spark, *values):
@@ -145,11 +148,42 @@ def test_the_learning_curves_show_overfitting(spark, training_data):
     assert best.validation_loss < curves[-1].validation_loss
 
 
-def test_learning_also_works_across_several_shards(spark, small_data, monkeypatch):
-    monkeypatch.setattr(history, "_MAX_SHARD_ROWS", 600)
-    labelled = read_table(spark, small_data, "labelled_headlines")
-    first, *_, last = history.training_history(labelled, passes=6).collect()
-    assert last.train_loss < first.train_loss and last.validation_accuracy >= 0.75
+def test_the_curves_are_the_same_on_any_number_of_partitions(spark, store, learnable_data):
+    labelled, curves = read_table(spark, learnable_data, "labelled_headlines"), []
+    for tasks in (1, 4, 16):
+        with settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            rows = history.train_with_history(store, labelled.repartition(tasks)).collect()
+        curves.append(np.array(rows, float))
+    assert curves[0].shape == (30, 6)
+    assert curves[1] == pytest.approx(curves[0]) and curves[2] == pytest.approx(curves[0])
+
+    (best,) = (row for row in rows if row.best)
+    split, _ = training.split_with_vocabulary(labelled, DEFAULT_SEED)
+    scored = SentimentModel.load(spark, store.path).score(split, "tokens")
+    assert evaluate(scored.where("split = 'validation'")).first().loss == pytest.approx(best[3])
+
+
+def test_graded_scores_are_learned_from_words_rarer_than_fifty_thousand_others(spark):
+    fillers = [" ".join(f"f{i}" for i in range(part, 52_000, 4)) for part in range(4)]
+    rows = [(text, 0) for text in fillers * 24] + [(f"rare{i}", i % 9 - 4) for i in range(60)] * 8
+    schema = "headline_id BIGINT, headline_text STRING, lexicon_score BIGINT"
+    labelled = local_table(spark, [(i, *row) for i, row in enumerate(rows)], schema)
+    test = predict_graded_scores(labelled).where("split = 'test'")
+    explained = "1 - avg(pow(predicted - lexicon_score, 2)) / var_pop(lexicon_score)"
+    assert test.selectExpr(explained).first()[0] >= 0.85
+
+
+def test_one_large_file_is_labelled_by_several_tasks(spark, tmp_path):
+    lines = (f"{i},{'ferry wins' if i % 3 else 'bad vote'}\n" for i in range(3000))
+    (tmp_path / "headlines.csv").write_text("headline_id,headline_text\n" + "".join(lines))
+    (tmp_path / "lexicon.tsv").write_text("wins\t2\nbad\t-3\n")
+    paths = str(tmp_path / "headlines.csv"), str(tmp_path / "lexicon.tsv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for line_breaks in (True, False):
+            labelled = training_set.label_files(spark, *paths, line_breaks=line_breaks)
+            rows = labelled.selectExpr("lexicon_score", "label", "spark_partition_id()").collect()
+            assert Counter(row[:2] for row in rows) == {(2, 1): 2000, (-3, 0): 1000}
+            assert (len({row[2] for row in rows}) == 1) == line_breaks
 
 
 def test_graded_scores_are_predicted_on_held_out_headlines(spark, training_data):
@@ -174,3 +208,16 @@ def test_a_second_rescoring_changes_nothing(spark, store, awkward_data):
     version = store.snapshot().version
     assert scoring.rescore_stale(store, headlines, model_of(spark, [])).isEmpty()
     assert store.snapshot().version == version
+
+
+def test_rescoring_one_article_writes_one_row(spark, store):
+    def rescore(edited: str) -> set[str]:
+        text = f"IF(id = 7, '{edited}', 'good') AS headline"
+        headlines = spark.range(50).selectExpr("string(id) AS article_id", text)
+        scoring.rescore_stale(store, headlines, model_of(spark, made_up.WEIGHTS))
+        return set(store.read(scoring.CURRENT_SCORES).inputFiles())
+
+    before, after = rescore("good"), rescore("bad")
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    current = store.read(scoring.CURRENT_SCORES)
+    assert current.count() == 50 and rows_of(current.where("score < 0.5"), "article_id") == [("7",)]

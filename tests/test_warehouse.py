@@ -11,6 +11,8 @@ import pytest
 from presslake.filesystem import Folder
 from presslake.operators.quality import QualityError
 from presslake.operators.sizing import BROADCAST_SETTING, is_small
+from presslake.plans.revisions import apply_revisions
+from presslake.sentiment.model import SentimentModel
 from presslake.sinks.store import TableStore
 from presslake.sources.dataset import read_table
 from presslake.specs import load_specs
@@ -163,3 +165,47 @@ def test_merging_scores(spark, warehouse, monkeypatch):
     load_pages(warehouse, LATER_PAGES)
     scored = rows_of(warehouse.read("facts"), "fact_id", SCORE_COLUMN)
     assert scored == [(1000, 0.5), (1001, None), (1002, None)]
+
+
+def test_an_archive_row_is_in_print_only_with_both_page_and_section(spark, warehouse):
+    placements = [("1", "A"), ("1", None), (None, "A"), ("", "")]
+    rows = [
+        made_up.article(str(number), print_page=print_page, print_section=section)
+        for number, (print_page, section) in enumerate(placements)
+    ]
+    load.load_archive(warehouse, made_up.table(spark, "articles", rows))
+    stored = rows_of(warehouse.read("facts"), "fact_id", "in_print", "print_page", "print_section")
+    online = (False, None, None)
+    assert [row[1:] for row in stored] == [(True, 1, "A"), online, online, (True, None, "")]
+
+
+def test_revisions_replace_the_rows_of_revised_articles_only(spark, warehouse, monkeypatch):
+    moved = FERRY | {"pub_date": "2020-02-02", "byline": None, "headline": {"main": "Good"}}
+    spelled, respelled = (hit("desk", news_desk=desk) for desk in ("Cars", "Carz"))
+    tagged, retagged = (hit("tag", keywords=[keyword("subject", topic)]) for topic in "AB")
+    first = body(FERRY, hit("vote"), spelled, tagged)
+    last = body(hit("vote"), moved, respelled, retagged)
+    bodies = [first, body(hit("vote", "For a while")), last]
+    pages = made_up.table(spark, "search_pages", [page(*row) for row in enumerate(bodies)] * 2)
+    model = SentimentModel(made_up.table(spark, "model_weights", [("good", 10.0)]))
+    load.load_pages(warehouse, pages)
+    version, files = warehouse.snapshot().version, set(warehouse.read("facts").inputFiles())
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "create_text", stop)
+        apply_revisions(warehouse, pages, model)
+    assert warehouse.snapshot().version == version
+
+    assert rows_of(apply_revisions(warehouse, pages, model)) == [(1000,), (1003,)]
+    assert rows_of(warehouse.read("facts"), "fact_id", "publication_date", SCORE_COLUMN) == [
+        (1000, date(2020, 2, 2), pytest.approx(0.73106)),
+        (1001, None, None),
+        (1002, None, None),
+        (1003, None, 0.5),
+    ]
+    assert warehouse.read("authors").isEmpty() and files < set(warehouse.read("facts").inputFiles())
+    assert rows_of(warehouse.read("subject_others"), "subject") == [("B",), ("ORVESSA",)]
+    assert ("ferry", "Good") in rows_of(warehouse.read("article_text"), "article_id", "headline")
+
+    assert apply_revisions(warehouse, pages, model).isEmpty()
+    assert warehouse.snapshot().version == version + 1
