@@ -8,7 +8,7 @@ No bucket is capped, and none is expanded into all its pairs:
 3. The members of the unsettled buckets are dealt into finer buckets by their rarest shingles, in a
    way that cannot part two similar documents. This sets apart those that only share boilerplate.
 4. These are compared with a centre too. Whoever then still stands outside a bucket's leading
-   component is compared with its members, a bounded number per round, until all are settled.
+   component is compared with its members, a bounded number at a time, until all are settled.
 
 Buckets and components are only ever aggregated, cut to their first rows, or joined as stored
 tables. So map tasks shrink a hot one before the shuffle, or Spark splits it among tasks.
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from presslake.operators.ranking import top_k
 from presslake.operators.sizing import spread
 from presslake.operators.staging import stage, stage_and_measure
 
-_OUTSIDERS_PER_ROUND = 512
+_OUTSIDERS_PER_STEP = 512
 _ROWS_PER_FILE = 250_000
 
 _SIGNED = pa.struct({"size": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
@@ -118,7 +117,7 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _mergers(
     originals: DataFrame, sets: int, texts: DataFrame, likeness: Likeness
 ) -> Iterator[DataFrame]:
-    """For each round, the new labels of the components that its links have merged.
+    """For each step, the new labels of the components that its links have merged.
 
     A member of a bucket has a ``size``, a ``component``, and as ``shared`` the most shingles that
     it can have in common with a partner that has to be found in this bucket.
@@ -127,16 +126,17 @@ def _mergers(
         "explode(buckets) AS bucket", "doc_id", "size", "size AS shared", "doc_id AS component"
     )
     members, rows = _unsettled(banded, sets * likeness.bands, likeness)
+    if not rows:
+        return
     wanted = one_row_per(texts, "doc_id", "text_hash").join(members, "doc_id", "semi")
     texts = stage(wanted.select("doc_id", "text"), "candidates")
-    for step in count():
-        if not rows:
-            return
+    step = 0
+    while rows:
         # The member with the least of its own is similar to the most others.
         ranked = members.selectExpr("*", "struct(size - shared AS own, size, doc_id) AS rank")
         each = 1
         if step >= 2:
-            ranked, each = _outsiders_first(ranked, rows), _OUTSIDERS_PER_ROUND
+            ranked, each = _outsiders_first(ranked, rows), _OUTSIDERS_PER_STEP
         centres = _staged(top_k(ranked, each, ["rank"], ["bucket"]), rows)
         merger = connected_components(_links(_pairs(ranked, centres, likeness), texts, likeness))
         yield merger
@@ -144,11 +144,13 @@ def _mergers(
         members, rows = _unsettled(_staged(others, rows), rows, likeness)
         if rows and step == 0:
             members, rows = _unsettled(*_by_rare_shingles(members, texts, likeness), likeness)
+        step += 1
 
 
 def _staged(table: DataFrame, most_rows: int) -> DataFrame:
     """Stage a narrow table in few files, not in one for each of the tasks that texts need."""
-    return stage(table.repartition(1 + most_rows // _ROWS_PER_FILE), "narrow")
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stage(table.repartition(min(tasks, 1 + most_rows // _ROWS_PER_FILE)), "narrow")
 
 
 def _unsettled(members: DataFrame, rows: int, likeness: Likeness) -> tuple[DataFrame, int]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -41,3 +44,12 @@ def test_a_query_returns_what_its_sql_does(request, spark, query, dataset):
 @pytest.mark.parametrize("query", [*WITH_SQL, *WITHOUT_SQL])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.usefixtures("tokenizer_dir")
+def test_the_example_of_the_readme_runs(spark, small_data, tmp_path, capsys):
+    readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    example = example.replace('"tables/', f'"{small_data}/').replace('"out/', f'"{tmp_path}/')
+    exec(example, {"spark": spark})
+    assert "n_tokens" in capsys.readouterr().out
