@@ -96,5 +96,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="presslake-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "presslake").path)
     return context.getCheckpointDir()
