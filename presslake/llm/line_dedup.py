@@ -75,13 +75,14 @@ def apply_bitmaps(
     A text that loses no line, a null one too, stays as it is; so does one that has changed since
     its bitmap was made. ``drop_emptied`` leaves out the rows that lose all but white space.
     """
-    rows = wrap(docs, "struct(bigint(doc_id)) AS id", TEXT_HASH, "string(text) AS text")
+    rows = wrap(docs, "struct(bigint(doc_id)) AS id", TEXT_HASH)
     # Hashing the bitmaps spares the texts a sort. In a struct, a null id equals a null id.
     keyed = bitmaps.selectExpr("struct(doc_id) AS id", "* EXCEPT (doc_id)").hint("shuffle_hash")
     runs = "transform(keep, run -> slice(lines, run.start + 1, run.length))"
     kept = rf"array_join(flatten({runs}), '\n')"
     cleaned = (
         rows.join(keyed, ["id", "text_hash"], "left")
+        .withColumn("text", F.expr("string(row.text)"))
         .withColumn("lines", F.expr(f"IF(n_dropped > 0, {_LINES}, NULL)"))
         .withColumn("text", F.expr(f"IF(lines IS NULL, text, {kept})"))
     )
