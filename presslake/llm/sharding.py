@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.filesystem import Folder
-from presslake.llm.corpus import DOC_ID, TEXT_HASH, unwrap, wrap
+from presslake.llm.corpus import DOC_ID, TEXT, TEXT_HASH, unwrap, wrap
 from presslake.operators.numbering import number_rows
-from presslake.operators.staging import scratch_scope
+from presslake.operators.staging import scratch_scope, stage_and_measure
 
 BITS = 8
 
 _KEY_BITS = 63
 _MOST_CURVE_BITS = 40
 _LEAST_RUN_ROWS = 1000
+_KEYS_PER_RUN = 200
+_BYTES_BESIDE_TEXT = 64
 # monotonically_increasing_id() counts a partition's rows in so many low bits.
 _ROW_BITS = 33
 
@@ -43,7 +45,7 @@ def write_shards(
     by its exact quantiles, so the layout depends on the rows alone. The shards' row counts are at
     most one apart: a hash of the id orders the rows of one cell, and a hot cell is cut like any
     other stretch of the curve. Many tasks write each shard, and the texts are shuffled once. The
-    metadata is read several times, so ``docs`` should be a stored table. Output that exists at
+    input is read several times, so it should be a stored table. Output that exists at
     ``path`` raises an error and stays as it is.
 
     Null lies at the low end of its dimension. Every row is stored unchanged, also a repeated one
@@ -117,13 +119,13 @@ def _ranked_along_curve(
 ) -> DataFrame:
     """The wrapped rows with ``curve_index`` and ``rank``, each partition a run of the curve.
 
-    The runs and their row counts come from the metadata alone. So a task knows the rank of its
+    The rows of each run are counted from the metadata alone. So a task knows the rank of its
     first row, and the texts need not be stored once more just to be counted.
     """
     setting = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = max(1, min(setting, total // _LEAST_RUN_ROWS))
     levels = {name: _quantiles(docs, F.col(name), total, 1 << bits) for name in dimensions}
-    run_starts = _quantiles(docs, _place(levels, bits, np.empty(0))["key"], total, runs)
+    run_starts = _run_starts(docs, _place(levels, bits, np.empty(0))["key"], runs)
     rows = wrap(docs, DOC_ID, TEXT_HASH, _place(levels, bits, run_starts).alias("place"))
     rows = rows.select("*", "place.*").drop("place")
     sizes = dict(rows.groupBy("run").count().collect())
@@ -134,6 +136,17 @@ def _ranked_along_curve(
     return ordered.withColumn("rank", first_rank + place_in_run)
 
 
+def _run_starts(docs: DataFrame, key: Column, runs: int) -> np.ndarray:
+    """Keys that cut the curve into runs of about equal bytes. They decide no shard and no slot."""
+    size = F.expr(f"octet_length({TEXT}) + {_BYTES_BESIDE_TEXT}L AS size")
+    sized = docs.select(key.alias("key"), size)
+    with scratch_scope():
+        keys, seen = stage_and_measure(sized, "keys", size="sum(size)")
+        drawn = f"pmod(xxhash64(key), {seen['size'] or 1}) < size * {runs * _KEYS_PER_RUN}"
+        sample = np.sort(keys.where(drawn).select("key").toArrow()["key"].to_numpy())
+    return sample[np.arange(1, runs) * len(sample) // runs] if len(sample) else sample
+
+
 def _quantiles(docs: DataFrame, value: Column, total: int, parts: int) -> np.ndarray:
     """The sorted non-null values at which the second and later of so many equal parts begin."""
     values = docs.select(value.alias("value"), F.xxhash64("doc_id").alias("tie"))
