@@ -6,7 +6,8 @@ A table of documents has an integer ``doc_id`` and a ``text``. Its other columns
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,12 @@ TEXT_HASH = f"xxhash64({TEXT}) AS text_hash"
 # For code that decodes the text: broken UTF-8 becomes the replacement character.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ON_IN_STORED_STEPS = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 _Options = ParamSpec("_Options")
 
@@ -57,23 +63,33 @@ def one_row_per(rows: DataFrame, key: str, *order_by: Column | str) -> DataFrame
     return top_k(rows.where(f"{key} IS NOT NULL"), 1, order_by, [key], "_first").drop("_first")
 
 
-def stored_result(
-    operator: Callable[Concatenate[DataFrame, _Options], DataFrame],
-) -> Callable[Concatenate[DataFrame, _Options], DataFrame]:
-    """Make an operator of many steps leave nothing on disk but its staged result.
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[None]:
+    """The settings that steps which store their rows rely on, whatever the session's own are.
 
     A step's shuffle files go as soon as its rows are stored. Spark would keep them until its next
     garbage collection, so that the disks would have to hold the shuffles of all steps together.
+    And a join's hot key is split among tasks, even where that takes one more shuffle.
     """
+    before = {name: spark.conf.get(name) for name in _ON_IN_STORED_STEPS}
+    try:
+        for name in before:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stored_result(
+    operator: Callable[Concatenate[DataFrame, _Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, _Options], DataFrame]:
+    """Run an operator as :func:`stored_steps` that leave nothing on disk but its staged result."""
 
     @functools.wraps(operator)
     def run(rows: DataFrame, *args: _Options.args, **kwargs: _Options.kwargs) -> DataFrame:
         spark = rows.sparkSession
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with stored_steps(spark):
             return stage_outcome(spark, lambda: operator(rows, *args, **kwargs), operator.__name__)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
 
     return run
