@@ -32,9 +32,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that three documents hold only in the last of them.
 
-    A document that has nothing else goes. Rows without an id keep their lines.
+    A document that has nothing else goes. Rows without an id keep their lines. ``n_chars``, where
+    the table has it, becomes the length of a text that was shortened.
     """
-    return apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True, length_column=length_column)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

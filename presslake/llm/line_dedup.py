@@ -68,12 +68,17 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(
-    docs: DataFrame, bitmaps: DataFrame, also: Sequence[str] = (), drop_emptied: bool = False
+    docs: DataFrame,
+    bitmaps: DataFrame,
+    also: Sequence[str] = (),
+    drop_emptied: bool = False,
+    length_column: str | None = None,
 ) -> DataFrame:
     """``docs`` with only the kept lines in ``text``, and ``also`` those columns of the bitmaps.
 
     A text that loses no line, a null one too, stays as it is; so does one that has changed since
     its bitmap was made. ``drop_emptied`` leaves out the rows that lose all but white space.
+    ``length_column`` names a column of ``docs`` that gets the characters left of a shortened text.
     """
     rows = wrap(docs, "struct(bigint(doc_id)) AS id", TEXT_HASH)
     # Hashing the bitmaps spares the texts a sort. In a struct, a null id equals a null id.
@@ -88,6 +93,10 @@ def apply_bitmaps(
     )
     if drop_emptied:
         cleaned = cleaned.where(F.isnull("lines") | (F.btrim("text", F.lit(_BLANKS)) != ""))
+    if length_column:
+        left = F.length("text").cast(docs.schema[length_column].dataType)
+        length = F.when(F.isnull("lines"), F.col("row")[length_column]).otherwise(left)
+        cleaned = cleaned.withColumn("row", F.col("row").withField(f"`{length_column}`", length))
     return unwrap(cleaned, "text", *also)
 
 

@@ -61,6 +61,11 @@ def test_repeated_lines_stay_once_and_emptied_documents_go(after):
     assert lost(after["language_id"], after["line_dedup"]) == {310, 311}
 
 
+def test_the_stated_lengths_follow_the_texts(after):
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert all(row.n_chars == len(row.text) for row in after[name])
+
+
 def test_one_of_each_group_of_copies_stays(after):
     assert sorted(row.doc_id for row in after["near_dedup"]) == [*CLEAN, 312, 330]
 
