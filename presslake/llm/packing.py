@@ -1,7 +1,7 @@
 """Packing documents into training sequences of several permitted lengths, with little padding.
 
 This is best-fit decreasing for bins of variable size and cost (Crainic and others, 2011). Only
-token counts move; the result says which tokens of which document go where.
+token counts move to decide which tokens of which document go where. The ids follow afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.llm.corpus import DOC_ID
+from presslake.llm.corpus import DOC_ID, one_row_per
 from presslake.operators.staging import stage_and_measure
 
 # The permitted lengths and the cost of a sequence of each, in tokens' worth of work: a fixed part,
@@ -23,6 +23,8 @@ from presslake.operators.staging import stage_and_measure
 SEQUENCE_COSTS = {n: 128 + n + n * n / 24_576 for n in (512, 1024, 2048, 4096, 8192)}
 POOL_PIECES = 20_000
 
+_ID_BYTES = 4
+
 
 def pack_sequences(
     docs: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pool_pieces: int = POOL_PIECES
@@ -74,6 +76,41 @@ def pack_sequences(
     return pieces.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
+def fill_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The sequences that :func:`pack_sequences` planned, from the ids that ``read_tokens`` gives.
+
+    One row per sequence: sequence_id, sequence_length, sequence_tokens, ``ids`` filled up with
+    ``pad_id``, and the ``doc_ids`` and ``offsets`` of its pieces, which an attention mask needs. A
+    long document is cut before it is shuffled again, so no group is larger than a sequence.
+
+    Of rows of ``tokens`` that share an id the longest counts, as in the plan; rows without a piece
+    are left out. A piece whose tokens are missing raises an error. Other columns are not read, and
+    no pieces give no sequences.
+    """
+    padding = pad_id.to_bytes(_ID_BYTES, "little").hex()
+    sequence = ("sequence_id", "sequence_length", "sequence_tokens")
+    place = F.struct(*sequence, "offset", "doc_offset", "n_tokens")
+    places = pieces.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    ids = one_row_per(tokens.selectExpr(DOC_ID, "ids"), "doc_id", F.length("ids").desc(), "ids")
+    span = f"substring(ids, int(p.doc_offset * {_ID_BYTES} + 1), int(p.n_tokens * {_ID_BYTES}))"
+    whole = f"""IF(length(ids) = place.n_tokens * {_ID_BYTES}, ids,
+        raise_error(concat('tokens are missing for document ', doc_id)))"""
+    joined = "aggregate(parts.ids, X'', (head, part) -> concat(head, part))"
+    return (
+        places.join(ids, "doc_id", "left")
+        .selectExpr("doc_id", f"inline(transform(places, p -> struct(p AS place, {span} AS ids)))")
+        .selectExpr("place.*", "doc_id", f"{whole} AS ids")
+        .groupBy(*sequence)
+        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+        .selectExpr(
+            *sequence,
+            f"rpad({joined}, int(sequence_length * {_ID_BYTES}), X'{padding}') AS ids",
+            "parts.doc_id AS doc_ids",
+            "parts.offset AS offsets",
+        )
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], ...]:
     """Each piece's bin and offset in it, and each bin's load and length.
 
