@@ -1,7 +1,8 @@
 """Searching a corpus for many queries: each block of queries meets each shard of the corpus once.
 
 Blocks and shards have a bounded size and reach their task by shuffle, so neither side has to fit
-on one machine. Only the best few rows of each query leave a tile.
+on one machine. Only the best few rows of each query leave a tile. The blocks take turns, so the
+disks hold one block's shuffles at a time, and a lost executor costs no finished block.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presslake.llm.corpus import one_row_per
+from presslake.llm.corpus import one_row_per, stored_steps
 from presslake.operators.sizing import cores
-from presslake.operators.staging import stage_and_measure
+from presslake.operators.staging import (
+    scratch_folder,
+    scratch_scope,
+    stage_and_measure,
+    unmarked_writer,
+)
 
 # The vector components in one shard or block: 65,000 vectors of 64, or 32 MB as doubles.
 TILE_VALUES = 1 << 22
@@ -68,22 +74,27 @@ def search_in_tiles(
         while some := list(islice(merged, _QUERIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, lists)
 
-    blocks, shards = _deal_out(queries, corpus, tile_values)
-    tiles = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
-    return (
-        tiles.applyInArrow(search_tile, from_arrow_schema(lists))
-        .repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(merge_shards, from_arrow_schema(lists))
-        .selectExpr("query_id", "posexplode(arrays_zip(ids, scores)) AS (place, hit)")
-        .selectExpr("query_id", "place + 1 AS rank", "hit.ids AS id", "hit.scores AS score")
-    )
+    spark = corpus.sparkSession
+    path = scratch_folder(spark, "matches")
+    with stored_steps(spark), scratch_scope():
+        for block, shards in _deal_out(queries, corpus, tile_values):
+            found = (
+                block.cogroup(shards)
+                .applyInArrow(search_tile, from_arrow_schema(lists))
+                .repartition("query_id")
+                .sortWithinPartitions("query_id")
+                .mapInArrow(merge_shards, from_arrow_schema(lists))
+                .selectExpr("query_id", "posexplode(arrays_zip(ids, scores)) AS (place, hit)")
+                .selectExpr("query_id", "place + 1 AS rank", "hit.ids AS id", "hit.scores AS score")
+            )
+            unmarked_writer(found).mode("append").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def _deal_out(
     queries: DataFrame, corpus: DataFrame, tile_values: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the ``block`` and ``shard`` of each tile that a row belongs to.
+) -> Iterator[tuple[GroupedData, GroupedData]]:
+    """One or more blocks of queries, each with the corpus, grouped into one task per shard.
 
     Rows are dealt by a hash of their id, so copies of one vector spread like any other rows.
     """
@@ -93,14 +104,17 @@ def _deal_out(
         table, seen = stage_and_measure(unique, "vectors", n="count(*)", size="sum(size(vector))")
         return table, seen["n"], 1 + (seen["n"] + (seen["size"] or 0)) // tile_values
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = f"int(pmod(xxhash64(id), {parts})) AS {own}"
-        return rows.selectExpr("*", part, f"explode(sequence(0, {others - 1})) AS {other}")
-
     queries, _, blocks = stored(queries)
     corpus, rows, shards = stored(corpus)
     shards = max(shards, min(cores(corpus.sparkSession), math.ceil(rows / _LEAST_SHARD_ROWS)))
-    return (
-        dealt(queries, "block", blocks, "shard", shards),
-        dealt(corpus, "shard", shards, "block", blocks),
-    )
+
+    def by_shard(side: DataFrame, shard: str) -> GroupedData:
+        dealt = side.selectExpr("*", f"{shard} AS shard").repartitionById(shards, "shard")
+        return dealt.groupBy("shard")
+
+    for block in range(blocks):
+        asked = queries.where(f"pmod(xxhash64(id), {blocks}) = {block}")
+        yield (
+            by_shard(asked, f"explode(sequence(0, {shards - 1}))"),
+            by_shard(corpus, f"int(pmod(xxhash64(id), {shards}))"),
+        )
