@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.corpus import DOC_ID, unwrap, wrap
+from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import discard, stage_and_measure
 
 TOLERANCE = 1e-3
@@ -87,7 +88,7 @@ class Mixture:
         rows = wrap(docs, DOC_ID, *(margin.key().alias(key) for key, margin in keys.items()))
         uniform = f"shiftrightunsigned(xxhash64({int(seed)}L, doc_id), 11) / pow(2, 53)"
         return (
-            rows.join(self.cells, list(keys), "left")
+            rows.join(broadcast_if_small(self.cells), list(keys), "left")
             .withColumn("probability", F.coalesce("probability", F.lit(0.0)))
             .withColumn("sampled", F.expr(f"{uniform} < probability"))
         )
