@@ -7,8 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from presslake.llm import queries, specs
+from presslake.llm.__main__ import JOBS, main
 from tests.checks import assert_same_rows, rows_of
 
 WITH_SQL = {
@@ -52,4 +54,13 @@ def test_the_example_of_the_readme_runs(spark, small_data, tmp_path, capsys):
     example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
     example = example.replace('"tables/', f'"{small_data}/').replace('"out/', f'"{tmp_path}/')
     exec(example, {"spark": spark})
-    assert "n_tokens" in capsys.readouterr().out
+    assert "sequence_tokens" in capsys.readouterr().out
+
+
+def test_the_command_line_offers_every_query_and_overwrites_nothing(spark, odd_corpus, tmp_path):
+    assert set(JOBS) == {*WITH_SQL, *WITHOUT_SQL}
+    out = str(tmp_path / "matches")
+    main(["exact_top_matches", "--data", odd_corpus, "--out", out])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["nearest_embeddings", "--data", odd_corpus, "--out", out])
+    assert rows_of(spark.read.parquet(out)) == rows_of(queries.exact_top_matches(spark, odd_corpus))
