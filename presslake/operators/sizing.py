@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # A session may set this to change the largest stored size that is broadcast; 0 means never.
 BROADCAST_SETTING = "spark.presslake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
+_WHOLE_FILES_FACTOR = 4
 
 # Spark cuts files into splits of at least 4 MB, so below 2 MB per core half of the cores idle.
 _FEW_SPLITS_BYTES_PER_CORE = 2 << 20
@@ -30,10 +31,13 @@ def is_small(df: DataFrame) -> bool:
     """Whether the rows are known to be few enough to broadcast.
 
     This goes by the optimizer's size, which is that of the files for a stored or staged table
-    and far too high for anything that it cannot estimate, such as the result of a join.
+    and far too high for anything that it cannot estimate, such as the result of a join. For some
+    of a table's columns it is a guessed share that may be too low, so the whole files must be
+    within four times the limit as well.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return _bytes_of(df._jdf.queryExecution().optimizedPlan()) < limit
+    estimate = _bytes_of(df._jdf.queryExecution().optimizedPlan())
+    return estimate < limit and _input_bytes(df) < _WHOLE_FILES_FACTOR * limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

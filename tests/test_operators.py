@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presslake.operators import staging
+from presslake.operators import sizing, staging
 from presslake.operators.numbering import number_rows
 from presslake.operators.quality import Key, QualityError, conform, key_report, require_unique_keys
 from presslake.operators.ranking import first_per_key, top_k
@@ -150,3 +150,10 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=staging.CHECKPOINT_SETTING):
         staging.scratch_folder(cluster, "any")
+
+
+def test_one_heavy_column_among_many_light_ones_is_not_taken_for_small(spark):
+    light = (f"'' AS light{number}" for number in range(40))
+    table = staging.stage(spark.range(20_000).selectExpr("sha2(string(id), 256) AS a", *light), "t")
+    with settings(spark, {sizing.BROADCAST_SETTING: "100000"}):
+        assert not is_small(table.select("a"))
