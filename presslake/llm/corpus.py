@@ -24,12 +24,13 @@ TEXT_HASH = f"xxhash64({TEXT}) AS text_hash"
 # For code that decodes the text: broken UTF-8 becomes the replacement character.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
 
-_ON_IN_STORED_STEPS = (
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
+_STORED_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _Options = ParamSpec("_Options")
 
@@ -69,12 +70,13 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
 
     A step's shuffle files go as soon as its rows are stored. Spark would keep them until its next
     garbage collection, so that the disks would have to hold the shuffles of all steps together.
-    And a join's hot key is split among tasks, even where that takes one more shuffle.
+    A join's hot key is split among tasks, even where that takes one more shuffle. And texts reach
+    Python in small batches, as each batch is held several times outside the executor's heap.
     """
-    before = {name: spark.conf.get(name) for name in _ON_IN_STORED_STEPS}
+    before = {name: spark.conf.get(name) for name in _STORED_STEP_SETTINGS}
     try:
-        for name in before:
-            spark.conf.set(name, "true")
+        for name, value in _STORED_STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.llm.corpus import DOC_ID, one_row_per
+from presslake.llm.corpus import DOC_ID, one_row_per, stored_steps
 from presslake.operators.staging import stage_and_measure
 
 # The permitted lengths and the cost of a sequence of each, in tokens' worth of work: a fixed part,
@@ -47,9 +47,9 @@ def pack_sequences(
         raise ValueError("need a positive length with a positive cost, and a positive pool size")
     costs, longest = dict(costs), max(costs)
     counts = docs.groupBy(F.expr(DOC_ID)).agg(F.expr("max(bigint(n_tokens)) AS n"))
-    counts, seen = stage_and_measure(
-        counts.where("doc_id IS NOT NULL AND n > 0"), "lengths", pieces=f"sum(ceil(n / {longest}))"
-    )
+    counts = counts.where("doc_id IS NOT NULL AND n > 0")
+    with stored_steps(docs.sparkSession):
+        counts, seen = stage_and_measure(counts, "lengths", pieces=f"sum(ceil(n / {longest}))")
     pools = math.ceil((seen["pieces"] or 1) / pool_pieces)
     pieces = counts.selectExpr("*", f"explode(sequence(0L, n - 1, {longest}L)) AS doc_offset")
     pieces = pieces.selectExpr(
