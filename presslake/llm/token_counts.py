@@ -38,8 +38,9 @@ def count_tokens(
 ) -> DataFrame:
     """Every row with ``n_tokens``, the number of tokens of its whole text.
 
-    ``tokenizer`` is a JSON file of the tokenizers library. No begin or end token is added, and the
-    string of a special token inside a text is that one token. A null or empty text has none.
+    ``tokenizer`` is a JSON file of the tokenizers library or a sentencepiece ``.model``. No begin
+    or end token is added, and the string of a special token inside a text is what the library
+    makes of it: that one token, for JSON. A null or empty text has no tokens.
     Repeated rows and rows without an id are rows like any other, an empty table stays empty, and
     an existing ``n_tokens`` is replaced.
     """

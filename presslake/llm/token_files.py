@@ -62,9 +62,9 @@ def write_tokens(
 ) -> None:
     """Encode every whole text, add ``end_id``, and store the ids in ascending ``doc_id`` order.
 
-    ``tokenizer`` is a JSON file of the tokenizers library. The texts are shuffled once, into ranges
-    of ids; each task then encodes and writes its range a page at a time. Output that exists at
-    ``path`` raises an error and stays as it is.
+    ``tokenizer`` is a JSON file of the tokenizers library or a sentencepiece ``.model``. The texts
+    are shuffled once, into ranges of ids; each task then encodes and writes its range a page at a
+    time. Output that exists at ``path`` raises an error and stays as it is.
 
     A null or empty text is just the end id. Every row is written, repeated ones too: rows without
     an id come first, and rows that share one are ordered by a hash of their text. Other columns

@@ -11,6 +11,7 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -40,11 +41,15 @@ _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors; by default the one in ``TOKENIZER_DIR``."""
+    """Send a tokenizer's file to the executors; by default the one in ``TOKENIZER_DIR``.
+
+    A ``.model`` file is sentencepiece's. Any other is JSON of the tokenizers library.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to hold {DEFAULT_TOKENIZER}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+    definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 def worker_encoder(shared: Broadcast) -> Encoder:
@@ -62,18 +67,18 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 
 class Encoder:
-    """Gives exactly the library's ids, without added special tokens, truncation or padding."""
-
-    def __init__(self, definition: str):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._can_cut = _splits_at_words(settings)
-        self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._token_bytes = _token_bytes(settings) if self._can_cut else None
+    """Gives exactly the library's ids, without added special tokens, truncation or padding.
+
+    ``definition`` is JSON of the tokenizers library, or the bytes of a sentencepiece model.
+    """
+
+    def __init__(self, definition: str | bytes):
+        settings = json.loads(definition) if isinstance(definition, str) else None
+        self._library = _load_json(definition) if settings else _load_sentencepiece(definition)
+        self._can_cut = settings is not None and _splits_at_words(settings)
+        if self._can_cut:
+            self._added = [token["content"].encode() for token in settings["added_tokens"]]
+            self._token_bytes = _token_bytes(settings)
         self._cache = _Cache()
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -106,9 +111,8 @@ class Encoder:
             parted = self._boundaries(data)[edges]
             parted[::_PRE_TOKENS_PER_CALL] = False
             calls = edges[~parted]
-        texts = _cut(data, calls).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+        encodings = self._library(_cut(data, calls).to_pylist())
+        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
         if self._can_cut:
             ends = np.cumsum(self._token_bytes[ids]).searchsorted(edges, side="right")
         else:
@@ -163,6 +167,24 @@ class _Cache:
         return found
 
 
+def _load_json(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return lambda texts: [each.ids for each in encode(texts)]
+
+
+def _load_sentencepiece(model: bytes) -> Callable[[list[str]], list[list[int]]]:
+    # Imported here, so that executors need the package only for this kind of tokenizer.
+    from sentencepiece import SentencePieceProcessor
+
+    encode = SentencePieceProcessor(model_proto=model).encode
+    return lambda texts: list(map(encode, texts))
+
+
 def _bytes_and_edges(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """Non-null strings as one run of bytes, with where each starts and the last one ends."""
     texts = texts.cast(pa.large_string())

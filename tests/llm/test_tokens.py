@@ -10,12 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from presslake.llm import pfor, queries, tokenizing
 from presslake.llm.corpus import read_documents
 from presslake.llm.token_counts import build_table, count_tokens, look_up
 from presslake.llm.token_files import read_tokens, write_tokens
+from presslake.operators.sizing import local_table
 from tests import checks
 from tests.llm.made_up import ODD_TEXTS, document, documents, with_clashing_columns
 
@@ -46,6 +48,18 @@ def test_a_tokenizer_with_other_rules_gets_whole_texts(tokenizer_dir):
     assert encoded(tokenizing.Encoder(definition), ODD_TEXTS[1:]) == [each.ids for each in whole]
 
 
+def test_a_sentencepiece_model_counts_and_stores_its_own_ids(spark, tokenizer_dir, tmp_path):
+    model = str(tokenizer_dir / "piece_bpe_32k.model")
+    texts = [*ODD_TEXTS, "the", "the", " the", "a <s> b"]
+    ids = SentencePieceProcessor(model_file=model).encode([text or "" for text in texts])
+    docs = local_table(spark, list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    counted = count_tokens(docs, model).select("doc_id", "n_tokens")
+    assert sorted(counted.collect()) == list(enumerate(map(len, ids)))
+    write_tokens(docs, str(tmp_path), model, end_id=2)
+    stored = sorted(read_tokens(spark, str(tmp_path)).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == [[*own, 2] for own in ids]
+
+
 def test_the_worker_cache_stays_bounded(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1500)
     for start in range(0, 400, 20):
