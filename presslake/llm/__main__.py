@@ -1,11 +1,15 @@
-"""Run one training-data operator over a dataset folder and write its result as Parquet."""
+"""Run one training-data job over a dataset folder: a query, or an export for a trainer."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
-from presslake.llm import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from presslake.llm import exports, queries
+from presslake.llm.token_files import END_ID
 from presslake.session import session_builder
 
 JOBS = (
@@ -24,16 +28,41 @@ JOBS = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that is named. Output that exists raises an error and stays as it is."""
+    options = vars(_parser().parse_args(argv))
+    job = options.pop("job")
+    job(session_builder(f"presslake {job.__name__}").getOrCreate(), **options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m presslake.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+
+    def add(job: Callable[..., None]) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("--data", required=True, help="the dataset folder")
         command.add_argument("--out", required=True, help="a new folder for the result")
         command.set_defaults(job=job)
-    options = parser.parse_args(argv)
-    spark = session_builder(f"presslake {options.job.__name__}").getOrCreate()
-    options.job(spark, options.data).write.parquet(options.out)
+        return command
+
+    for query in JOBS:
+        add(_as_parquet(query))
+    tokens, sequences = add(exports.export_tokens), add(exports.export_sequences)
+    for command in (tokens, sequences):
+        command.add_argument("--tokenizer", help="a .json or .model file")
+        command.add_argument("--end-id", type=int, default=END_ID, help="follows each document")
+    sequences.add_argument("--pad-id", type=int, default=0, help="fills up each sequence")
+    shards = add(exports.export_shards)
+    shards.add_argument("--by", nargs="+", required=True, help="the columns of the curve")
+    shards.add_argument("--shards", type=int, default=queries.SHARDS, help="how many to cut")
+    return parser
+
+
+def _as_parquet(query: Callable[[SparkSession, str], DataFrame]) -> Callable[..., None]:
+    @wraps(query)
+    def write(spark: SparkSession, data: str, out: str) -> None:
+        query(spark, data).write.parquet(out)
+
+    return write
 
 
 if __name__ == "__main__":
