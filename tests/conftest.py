@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         session_builder("presslake-tests")
         .master("local[*]")
+        # One JVM runs all tests, and by default it would keep the plans of a thousand queries.
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "100")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.ui.enabled", "false")
