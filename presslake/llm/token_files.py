@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from presslake.llm import pfor
-from presslake.llm.corpus import DOC_ID, TEXT_HASH, VALID_TEXT
+from presslake.llm.corpus import DOC_ID, TEXT_HASH, VALID_TEXT, stored_steps
 from presslake.llm.tokenizing import chunks, share_tokenizer, worker_encoder
 from presslake.operators.sizing import local_table
 
@@ -94,7 +94,8 @@ def write_tokens(
         .selectExpr("doc_id", f"{VALID_TEXT} AS text")
     )
     pages = ordered.mapInArrow(encode_range, from_arrow_schema(_PAGE))
-    pages.write.options(**_ENVELOPE).parquet(f"{path}/pages")
+    with stored_steps(spark):
+        pages.write.options(**_ENVELOPE).parquet(f"{path}/pages")
     # One row per task that wrote.
     sizes = sorted(_pages(spark, path).groupBy("part").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
