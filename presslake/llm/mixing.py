@@ -7,6 +7,7 @@ values. Everything here is built-in Spark SQL.
 
 from __future__ import annotations
 
+import itertools
 import math
 import warnings
 from collections.abc import Mapping, Sequence
@@ -20,10 +21,18 @@ from presslake.operators.sizing import broadcast_if_small
 from presslake.operators.staging import discard, stage_and_measure
 
 TOLERANCE = 1e-3
-MAX_SWEEPS = 100
 
-# A sweep that leaves more of the error than this shows that the targets contradict each other.
-_STALLED = 0.99
+# So many sweeps in a row that move no probability show that the targets contradict each other.
+_STILL_SWEEPS = 3
+_ROUNDING = 1e-13
+
+# How far a cell has moved since the sweep began. A rate that heads for 1 counts by its ratio, as
+# from above 1 or from near 0 it may take many sweeps to show in the probability.
+_MOVE = """CASE
+    WHEN start_rate > 1 AND rate < start_rate THEN 1 - rate / start_rate
+    WHEN start_rate < 1 AND rate > start_rate THEN 1 - start_rate / rate
+    ELSE least(start_rate, 1) - least(rate, 1)
+END"""
 
 
 @dataclass(frozen=True)
@@ -100,19 +109,22 @@ def calibrate(
     tokens: Column | str,
     keep_share: float,
     tolerance: float = TOLERANCE,
-    max_sweeps: int = MAX_SWEEPS,
+    max_sweeps: int | None = None,
 ) -> Mixture:
     """Rake sampling probabilities until the expected tokens meet each margin within ``tolerance``.
 
     The sample is to hold ``keep_share`` of the ``tokens`` that may be drawn. No probability passes
     1, so no document is repeated: a value with too few tokens for its share gives all that it has,
-    and the other values make up the rest, as do the other cells of a value for a full one. Targets
-    that contradict each other end in a warning, with the relative miss as the mixture's ``error``.
+    and the other values make up the rest, as do the other cells of a value for a full one.
+
+    Raking ends short of the targets only when the probabilities have stopped changing, as they do
+    if the targets contradict each other, or after ``max_sweeps`` if that is given. It then warns,
+    with the relative miss as the mixture's ``error``.
 
     Null and negative token counts are 0, and a value without tokens is never drawn. Repeated rows
     count as often as they stand. An empty table gives a mixture that draws nothing.
     """
-    if not margins or not 0 < keep_share <= 1 or max_sweeps < 1:
+    if not margins or not 0 < keep_share <= 1 or (max_sweeps is not None and max_sweeps < 1):
         raise ValueError("need a margin, a sweep, and a keep_share above 0 and at most 1")
     keys = _keys(margins)
     counted = _tokens_per_cell(docs, keys, tokens)
@@ -120,17 +132,20 @@ def calibrate(
     budget = keep_share * (seen["tokens"] or 0)
     levels = {key: _tokens_per_weight(stored, key, margin, budget) for key, margin in keys.items()}
 
-    cells, error = stored.withColumn("rate", F.lit(float(keep_share))), math.inf
-    for _ in range(max_sweeps):
-        misses = []
+    # Where the targets can only just be met, a sweep moves the cells by about the miss squared.
+    least_move = max((tolerance / 10) ** 2, _ROUNDING)
+    cells, still_sweeps = stored.withColumn("rate", F.lit(float(keep_share))), 0
+    for sweep in itertools.count(1):
+        cells, misses = cells.withColumn("start_rate", F.col("rate")), []
         for key, margin in keys.items():
             raked = _rake(cells, key, margin, levels[key])
-            cells, step = stage_and_measure(raked, "cells", miss="max(miss)")
+            cells, step = stage_and_measure(raked, "cells", miss="max(miss)", move=f"max({_MOVE})")
             discard(stored)
             stored = cells
             misses.append(step["miss"] or 0.0)
-        before, error = error, max(misses)
-        if error <= tolerance or error > _STALLED * before:
+        error = max(misses)
+        still_sweeps = still_sweeps + 1 if (step["move"] or 0.0) < least_move else 0
+        if error <= tolerance or still_sweeps == _STILL_SWEEPS or sweep == max_sweeps:
             break
     if error > tolerance:
         warnings.warn(f"the target shares are missed by up to {error:.1%}", stacklevel=2)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslake.llm import attributes, queries
-from presslake.llm.mixing import Margin, calibrate
+from presslake.llm.mixing import TOLERANCE, Margin, calibrate
 from presslake.operators.sizing import local_table
 from tests.checks import physical_plan, rows_of
 from tests.llm.made_up import corpus, with_clashing_columns
@@ -59,6 +59,29 @@ def test_null_is_a_value_and_a_scarce_value_gives_all_that_it_has(spark):
     assert rows_of(mixture.sample(docs).where("doc_id = 2")) == rows_of(docs.where("doc_id = 2"))
 
 
+def test_a_topic_of_the_small_sources_is_met_though_the_miss_rises_at_first(spark):
+    cells = [("a", "general", 9900), ("b", "general", 7500), ("c", "general", 7500)]
+    cells += [(source, *part) for source in "def" for part in (("general", 1360), ("law", 340))]
+    rows = [(i, source, "en", tokens, topic) for i, (source, topic, tokens) in enumerate(cells)]
+    docs = local_table(spark, rows, f"{SCHEMA}, topic STRING")
+    mixture = queries.balanced_mixture(docs, F.col("topic"), F.col("tokens"))
+    for by, exponent in {"source": 0.5, "lang": 0.7, "topic": 0.9}.items():
+        have = docs.groupBy(by).sum("tokens").collect()
+        weights = Counter({value: tokens**exponent for value, tokens in have})
+        targets = {value: 15_000 * w / weights.total() for value, w in weights.items()}
+        assert expected_tokens(mixture.draw(docs), by) == pytest.approx(targets, rel=TOLERANCE)
+    assert mixture.error <= TOLERANCE
+
+
+def test_targets_that_take_over_a_hundred_sweeps_are_met(spark):
+    docs = local_table(spark, [(1, "a", "x", 500), (2, "a", "y", 500), (3, "b", "x", 1000)], SCHEMA)
+    targets = {"source": {"a": 100, "b": 100}, "lang": {"x": 101, "y": 99}}
+    margins = [Margin(by, weights) for by, weights in targets.items()]
+    drawn = calibrate(docs, margins, "tokens", keep_share=0.1).draw(docs)
+    for by, tokens in targets.items():
+        assert expected_tokens(drawn, by) == pytest.approx(tokens, rel=TOLERANCE)
+
+
 def test_contradicting_targets_end_in_a_warning(spark):
     docs = local_table(spark, [(1, "a", "x", 100), (2, "b", "y", 100)], SCHEMA)
     margins = Margin("source", {"a": 3, "b": 1}), Margin("lang", {"x": 1, "y": 3})
