@@ -5,6 +5,10 @@ rank divided by its ``strength``, the weight of all its links. What it receives
 then the group's weight times the sum of the other members' shares, so one pass costs a row per
 seat and not a row per pair.
 
+Shares reach their seats by shuffle, however few they are: a broadcast would gather all of them on
+one machine in every pass. Members travel as numbers, and the seats of a hub are dealt to several
+``lanes``, each of which gets a copy of its share.
+
 Links run both ways, which makes the eigenvalues of a pass real and no larger than the damping.
 Chebyshev extrapolation (Golub and Varga, 1961) uses that to save about two thirds of the passes.
 """
@@ -18,16 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators.cooccurrence import Groups
-from presslake.operators.sizing import is_small
-from presslake.operators.skew import join_back
-from presslake.operators.staging import discard, stage_and_measure
+from presslake.operators.skew import HOT_FROM_ROWS, join_back
+from presslake.operators.staging import discard, freeing_shuffles, stage, stage_and_measure
 
 log = logging.getLogger(__name__)
 
 _MAX_PASSES = 400
 
-# Passes over broadcast shares are cheap, so several run between two stored states.
-_BROADCAST_PASSES_PER_STAGE = 4
+# The passes between two stored states share one shuffle of the seats.
+_PASSES_PER_STAGE = 4
+
+_LANES = f"ceil(seats / {HOT_FROM_ROWS})"
 
 
 def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -35,10 +40,11 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     seats = groups.seats().where("size > 1")
+    per_member = seats.groupBy("member").agg(
+        F.expr("sum(weight * (size - 1)) AS strength"), F.expr("count(*) AS seats")
+    )
     members, totals = stage_and_measure(
-        seats.groupBy("member").agg(
-            F.expr("sum(weight * (size - 1)) AS strength"), F.expr("count(*) AS seats")
-        ),
+        per_member.selectExpr("*", "monotonically_increasing_id() AS member_id"),
         "members",
         members="count(*)",
         strength="sum(strength)",
@@ -49,41 +55,51 @@ def pagerank(groups: Groups, damping: float = 0.85, tolerance: float = 1e-3) ->
     teleport = f"({(1 - damping) / totals['members']!r}D / strength)"
     start = f"{teleport} + {damping / totals['strength']!r}D"
     error = _error_bound(teleport, damping, typical_share=1 / totals["strength"])
-    state = members.selectExpr("*", f"{start} AS share", f"{start} AS before")
-    # Every later state has the same rows, so this one check covers all broadcasts below.
-    small = is_small(state)
-    seats = seats.drop("size").repartition("group_id") if small else seats.drop("size")
-
-    stored = members
-    for passes, stretch in zip(range(1, _MAX_PASSES + 1), _chebyshev_stretches(damping)):
-        if small:
-            seated = seats.join(F.broadcast(state), "member")
-        else:
-            seated = join_back(seats, state, ["member"], "seats")
-        state = _inflows(seated).selectExpr(
-            "member",
-            "strength",
-            "seats",
-            f"{teleport} + {damping!r}D * inflow / strength AS plain",
-            f"older + {stretch!r}D * (plain - older) AS share",
-            "before",
-        )
-        if small and passes % _BROADCAST_PASSES_PER_STAGE:
-            continue
-        state, seen = stage_and_measure(state, "ranks", error=error)
-        discard(stored)
-        stored = state
-        log.info("PageRank after %d passes is within %.2g", passes, seen["error"])
-        if seen["error"] <= tolerance:
-            return state.selectExpr("member", "plain * strength AS rank")
+    state = members.drop("member").selectExpr("*", f"{start} AS share", f"{start} AS before")
+
+    with freeing_shuffles(members.sparkSession):
+        seats = stage(_in_lanes(seats, members), "seats")
+        stored: list[DataFrame] = []
+        for passes, stretch in zip(range(1, _MAX_PASSES + 1), _chebyshev_stretches(damping)):
+            state = _inflows(_with_shares(seats, state)).selectExpr(
+                "member_id",
+                "strength",
+                "seats",
+                f"{teleport} + {damping!r}D * inflow / strength AS plain",
+                f"older + {stretch!r}D * (plain - older) AS share",
+                "before",
+            )
+            if passes % _PASSES_PER_STAGE:
+                continue
+            state, seen = stage_and_measure(state, "ranks", error=error)
+            discard(*stored)
+            stored = [state]
+            log.info("PageRank after %d passes is within %.2g", passes, seen["error"])
+            if seen["error"] <= tolerance:
+                discard(seats)
+                ranks = state.selectExpr("member_id", "plain * strength AS rank")
+                return members.join(ranks.hint("merge"), "member_id").select("member", "rank")
     raise RuntimeError(f"PageRank is not within {tolerance} after {_MAX_PASSES} passes")
 
 
+def _in_lanes(seats: DataFrame, members: DataFrame) -> DataFrame:
+    """The seats by ``member_id``, each in one ``lane`` of its member."""
+    return join_back(seats, members, ["member"], "seats").selectExpr(
+        "member_id", f"pmod(xxhash64(group_id), {_LANES}) AS lane", "group_id", "weight"
+    )
+
+
+def _with_shares(seats: DataFrame, state: DataFrame) -> DataFrame:
+    """Each seat with its member's state. The hint keeps Spark from choosing a broadcast itself."""
+    copies = state.selectExpr("*", f"explode(sequence(0, {_LANES} - 1)) AS lane")
+    return seats.join(copies.hint("merge"), ["member_id", "lane"])
+
+
 def _inflows(seated: DataFrame) -> DataFrame:
     """What each member receives, beside its last two shares as ``before`` and ``older``."""
     from_others = "weight * (sum(share) OVER (PARTITION BY group_id) - share) AS inflow"
     measures = ("sum(inflow) AS inflow", "max(share) AS before", "max(before) AS older")
-    per_member = seated.selectExpr("*", from_others).groupBy("member", "strength", "seats")
+    per_member = seated.selectExpr("*", from_others).groupBy("member_id", "strength", "seats")
     return per_member.agg(*map(F.expr, measures))
 
 
