@@ -7,6 +7,11 @@ is what the scoring job writes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +72,28 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_keyed(rows: DataFrame, key: Column, value: Column, path: str, file_bytes: int) -> None:
-    """Each row becomes a ``"key": value`` member, and keys are hashed evenly to the files."""
-    alone = F.to_json(F.create_map(key, value), {"ignoreNullFields": "false"})
-    members = rows.select(key.alias("key"), alone.alias("json"))
-    files = (members.agg(F.sum(F.octet_length("json"))).first()[0] or 0) // file_bytes + 1
-    member = F.expr("substring(json, 2, length(json) - 2)")
-    objects = members.groupBy(F.pmod(F.xxhash64("key"), F.lit(files))).agg(
-        F.concat(F.lit("{"), F.concat_ws(",", F.collect_list(member)), F.lit("}")).alias("value")
-    )
-    objects.select("value").write.option("maxRecordsPerFile", 1).text(path)
+    """Each row becomes a ``"key": value`` member, and each batch of members is cut into files.
+
+    That needs no total size, so the rows are read once, and no shuffle, as an aggregate would. A
+    file exceeds ``file_bytes`` by one member at most.
+    """
+
+    def cut_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = None
+        for batch in batches:
+            members = batch["member"]
+            ends = np.cumsum(pc.binary_length(members).to_numpy() + 1)
+            _, starts = np.unique(ends // file_bytes, return_index=True)
+            files = pa.ListArray.from_arrays([*starts, len(members)], members)
+            yield pa.record_batch({"members": pc.binary_join(files, pa.scalar(",", members.type))})
+        if members is None:
+            # Spark may write a file even for a task without rows, and an empty file is not JSON.
+            yield pa.record_batch({"members": [""]})
+
+    alone = F.to_json(F.create_map(key, value), {"ignoreNullFields": "false"}).alias("json")
+    members = rows.select(alone).selectExpr("substring(json, 2, length(json) - 2) AS member")
+    files = members.mapInArrow(cut_into_files, "members STRING")
+    files.selectExpr("concat('{', members, '}')").write.option("maxRecordsPerFile", 1).text(path)
 
 
 def _read_keyed(spark: SparkSession, path: str, value_type: str) -> DataFrame:

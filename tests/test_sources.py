@@ -140,6 +140,53 @@ def test_score_files_keep_every_entry(spark, awkward_data, tmp_path):
     assert rows_of(read, *entries.columns) == rows_of(entries)
 
 
+def numbered_texts(spark, rows: int):
+    """Made-up rows of many lengths, with the columns of both kinds of keyed files."""
+    texts = (f"repeat('é', id % 40) AS {name}" for name in keyed_json.TEXT_FIELDS)
+    ids = spark.range(rows, numPartitions=3)
+    return ids.selectExpr("id AS entry_id", "string(id) AS article_id", "0.5 AS score", *texts)
+
+
+@pytest.mark.parametrize(
+    "write", [keyed_json.write_article_text_files, keyed_json.write_score_files]
+)
+def test_keyed_files_are_kept_small_in_one_pass_over_the_rows(spark, tmp_path, write):
+    rows, read = numbered_texts(spark, 600), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    write(rows.mapInArrow(counted, rows.schema), str(tmp_path / "out"), file_bytes=5000)
+    assert read.value == 600
+    files = [file.read_bytes() for file in (tmp_path / "out").glob("part-*")]
+    assert sorted(int(key) for file in files for key in json.loads(file)) == list(range(600))
+    assert 4500 < max(map(len, files)) < 5500
+
+
+@pytest.mark.parametrize("kept", [0, 2])
+def test_tasks_without_rows_leave_only_json_objects(spark, tmp_path, kept):
+    rows = numbered_texts(spark, 30).where(f"entry_id >= {30 - kept}")
+    keyed_json.write_score_files(rows, str(tmp_path / "scores"))
+    objects = [json.loads(file.read_bytes()) for file in (tmp_path / "scores").glob("part-*")]
+    assert sum(map(len, objects)) == kept
+    assert keyed_json.read_scores(spark, tmp_path / "scores").count() == kept
+
+
+def test_text_files_keep_repeated_ids_and_odd_texts_but_need_an_id(spark, tmp_path):
+    # Made up for the test: texts that look like broken JSON, and one longer than a file.
+    texts = [None, "", '"},{\\', "two\nlines", "\N{GRINNING FACE}" * 500]
+    schema = ", ".join(f"{name} STRING" for name in ("article_id", *keyed_json.TEXT_FIELDS))
+    rows = [(article_id, *[text] * 4) for article_id in ("a", "a", "") for text in texts]
+    odd = spark.createDataFrame(rows, schema)
+    keyed_json.write_article_text_files(odd, str(tmp_path / "odd"), file_bytes=300)
+    assert rows_of(keyed_json.read_article_text_files(spark, tmp_path / "odd")) == rows_of(odd)
+    nameless = spark.createDataFrame([(None,) * 5], schema)
+    with pytest.raises(Exception, match="NULL_MAP_KEY"):
+        keyed_json.write_article_text_files(nameless, str(tmp_path / "nameless"))
+
+
 def test_an_indented_score_file_is_read_and_a_damaged_one_fails(spark, tmp_path):
     file = tmp_path / "scores.json"
     entry = {"article_id": "a", "headline": "Ferry wins", "score": "1."}
