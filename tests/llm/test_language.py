@@ -114,3 +114,29 @@ def test_a_long_text_is_read_whole_in_portions(monkeypatch):
     (at_once,) = language._ngram_buckets(text)
     monkeypatch.setattr(language, "_BYTES_AT_ONCE", 97)
     assert sorted(np.concatenate(list(language._ngram_buckets(text)))) == sorted(at_once)
+
+
+@pytest.mark.parametrize(("languages", "width"), [(1, 0), (2, 1), (3, 4), (4, 8), (5, 15), (9, 32)])
+def test_narrow_weights_are_padded_to_a_fast_width_and_give_the_same_margins(languages, width):
+    bits = codewords(languages).shape[1]
+    shape = (1 << language._BUCKET_BITS, bits)
+    # Whole numbers, whose sums are exact in any order.
+    weights = np.random.default_rng(1).integers(-9, 9, shape).astype(np.float32)
+    padded = language._padded(weights)
+    assert padded.shape[1] == width
+    for text in ("", "a", prose(random.Random(2), 20_000, SYLLABLES["ré"])):
+        buckets = np.concatenate(list(language._ngram_buckets(text)))
+        total = weights[buckets].sum(axis=0, dtype=float)
+        expected = total / (len(buckets) + language._NEUTRAL_NGRAMS)
+        assert language._margins(text, padded, bits).tolist() == expected.tolist()
+
+
+def test_odd_and_repeated_rows_are_scored_by_the_models_own_weights(spark, model):
+    texts = [*made_up.ODD_TEXTS, prose(random.Random(3), 50)]
+    rows = [document(doc_id, text) for text in texts for doc_id in (1, 1, None)]
+    found = identify(documents(spark, rows), model).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        margins = language._margins(row.text or "", model.weights, model.code.shape[1])
+        expected = model.decode(margins) if any(map(str.isalpha, row.text or "")) else ("und", 0)
+        assert (row.lang_pred, row.score) == pytest.approx(expected)
