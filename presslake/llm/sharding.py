@@ -32,6 +32,7 @@ _MOST_CURVE_BITS = 40
 _LEAST_RUN_ROWS = 1000
 _KEYS_PER_RUN = 200
 _BYTES_BESIDE_TEXT = 64
+_SALTS_PER_RANGE = 8
 # monotonically_increasing_id() counts a partition's rows in so many low bits.
 _ROW_BITS = 33
 
@@ -122,20 +123,31 @@ def _ranked_along_curve(
     The rows of each run are counted from the metadata alone. So a task knows the rank of its
     first row, and the texts need not be stored once more just to be counted.
     """
-    setting = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = max(1, min(setting, total // _LEAST_RUN_ROWS))
+    runs = max(1, min(_shuffle_partitions(docs), total // _LEAST_RUN_ROWS))
     levels = {name: _quantiles(docs, F.col(name), total, 1 << bits) for name in dimensions}
     run_starts = _run_starts(docs, _place(levels, bits, np.empty(0))["key"], runs)
-    rows = wrap(docs, DOC_ID, TEXT_HASH, _place(levels, bits, run_starts).alias("place"))
-    rows = rows.select("*", "place.*").drop("place")
+    rows = wrap(docs, _place(levels, bits, run_starts).alias("place"))
+    rows = rows.select("row", "place.curve_index", "place.run")
     sizes = dict(rows.groupBy("run").count().collect())
     before = list(accumulate((sizes.get(run, 0) for run in range(runs)), initial=0))
     first_rank = F.from_json(F.lit(json.dumps(before)), "ARRAY<BIGINT>")[F.col("run")]
-    ordered = rows.repartitionById(runs, "run").sortWithinPartitions("key", "doc_id", "text_hash")
+    ordered = _sorted_within_runs(rows.repartitionById(runs, "run"), bits * len(levels))
     place_in_run = F.monotonically_increasing_id() % (1 << _ROW_BITS)
     return ordered.withColumn("rank", first_rank + place_in_run)
 
 
+def _sorted_within_runs(rows: DataFrame, curve_bits: int) -> DataFrame:
+    """Sort wrapped rows by the key of :func:`_place`, then by id and a hash of the text.
+
+    Hashes do not compress, so they are worked out here rather than carried through the shuffle.
+    """
+    spare = _KEY_BITS - curve_bits
+    key = F.shiftleft("curve_index", spare).bitwiseOR(_id_hash(spare))
+    keyed = rows.select("*", "row.doc_id", "row.text").withColumn("key", key)
+    keyed = keyed.selectExpr(*rows.columns, "key", DOC_ID, TEXT_HASH)
+    return keyed.sortWithinPartitions("key", "doc_id", "text_hash")
+
+
 def _run_starts(docs: DataFrame, key: Column, runs: int) -> np.ndarray:
     """Keys that cut the curve into runs of about equal bytes. They decide no shard and no slot."""
     size = F.expr(f"octet_length({TEXT}) + {_BYTES_BESIDE_TEXT}L AS size")
@@ -149,10 +161,12 @@ def _run_starts(docs: DataFrame, key: Column, runs: int) -> np.ndarray:
 
 def _quantiles(docs: DataFrame, value: Column, total: int, parts: int) -> np.ndarray:
     """The sorted non-null values at which the second and later of so many equal parts begin."""
-    values = docs.select(value.alias("value"), F.xxhash64("doc_id").alias("tie"))
+    # The salt only spreads a hot value over ranges. A whole hash would be most of the shuffle.
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS_PER_RANGE * _shuffle_partitions(docs)))
+    values = docs.select(value.alias("value"), salt.alias("salt"))
     part_of = f"* {parts} DIV {max(total, 1)}"
     with scratch_scope():
-        ranked = number_rows(values, ["value", "tie"], "rank").where("value IS NOT NULL")
+        ranked = number_rows(values, ["value", "salt"], "rank").where("value IS NOT NULL")
         cuts = ranked.where(f"rank > 0 AND rank {part_of} > (rank - 1) {part_of}").toArrow()
     return cuts.sort_by("rank")["value"].to_numpy()
 
@@ -176,4 +190,12 @@ def _place(levels: Mapping[str, np.ndarray], bits: int, run_starts: np.ndarray)
         run = run_starts.searchsorted(key, side="right").astype(np.int32)
         return pa.StructArray.from_arrays([index, key, run], ["curve_index", "key", "run"])
 
-    return locate(F.struct(*levels), F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - spare))
+    return locate(F.struct(*levels), _id_hash(spare))
+
+
+def _id_hash(bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits)
+
+
+def _shuffle_partitions(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from datetime import date
@@ -9,10 +10,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from presslake.llm import queries
+from presslake.llm import queries, sharding
 from presslake.llm.corpus import read_documents
 from presslake.llm.sharding import hilbert_index, read_shards, write_shards
-from tests.checks import rows_of, settings
+from presslake.operators.numbering import number_rows
+from tests.checks import physical_plan, rows_of, settings
 from tests.llm.made_up import document, documents, with_clashing_columns
 
 
@@ -99,3 +101,41 @@ def test_repeated_rows_nulls_and_clashing_columns_in_more_shards_than_rows(spark
     assert rows_of(stored.drop("shard", "slot", "curve_index")) == rows_of(docs.drop("shard"))
     with pytest.raises(Exception, match="already exists"):
         write_shards(docs, str(tmp_path), ["source"], shards=2)
+
+
+def test_rows_are_shuffled_with_nothing_but_their_cell_and_run(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text", "id % 7 AS length")
+    plan = physical_plan(sharding._ranked_along_curve(docs, 3000, ["length"], bits=4))
+    (shuffled,) = re.findall(r"Exchange .*\n.*Project (.*)", plan)
+    assert re.findall(r"(\w+)#\d+L?[],]", shuffled) == ["row", "curve_index", "run"]
+
+
+def test_exact_quantiles_need_only_a_few_salts_for_a_hot_value(spark, monkeypatch):
+    lengths = [None] * 300 + [5] * 2000 + list(range(700))
+    docs, shuffled = spark.createDataFrame(list(enumerate(lengths)), "doc_id INT, length INT"), []
+
+    def recording(rows, *options):
+        shuffled.append(rows)
+        return number_rows(rows, *options)
+
+    monkeypatch.setattr(sharding, "number_rows", recording)
+    cuts = sharding._quantiles(docs, docs.length, total=3000, parts=30)
+    assert cuts.tolist() == sorted(lengths[300:])[::100]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ranges < shuffled[0].where("value = 5").distinct().count() < 10 * ranges
+
+
+@pytest.mark.parametrize("id_type", ["INT", "BIGINT"])
+def test_repeated_and_null_ids_of_a_cell_are_ordered_by_their_hashes(spark, tmp_path, id_type):
+    docs = spark.range(4000).selectExpr(
+        f"CAST(nullif(id % 900, 0) AS {id_type}) AS doc_id",
+        "IF(id % 11 = 0, NULL, repeat('x', id % 7)) AS text",
+        "nullif(id % 3, 0) AS length",
+    )
+    write_shards(docs, str(tmp_path), ["length"], shards=5)
+    stored = read_shards(spark, str(tmp_path))
+    assert rows_of(stored, *docs.columns) == rows_of(docs)
+    hashed_id = "shiftrightunsigned(xxhash64(doc_id), 9)"
+    order = "curve_index", hashed_id, "nvl(doc_id, -1)", "xxhash64(nvl(text, ''))"
+    keys = stored.orderBy("shard", "slot").selectExpr(*order).collect()
+    assert keys == sorted(keys)
