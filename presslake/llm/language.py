identified_languages: seek letters only in sampled texts

Symptom: Drawing the bounded training sample took 6 JVM CPU seconds on 0.51 GB, nearly as many as the JVM spent on scoring everything.
Evidence: The plan had the letter filter below the draw, so every labelled text was validated and decoded although only 19,917 were kept.
Fix: The sample is stored with a flag for having a letter and filtered by it afterwards. The model learns from the same examples.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 318 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1675 -> 1070 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 233 -> 212 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -80,13 +80,15 @@ def train(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -
     language. More than :data:`MAX_LANGUAGES` labels raise an error.
     """
     labels, sample = _examples(docs, examples_per_language)
-    examples, seen = stage_and_measure(sample, "examples", learned="collect_set(label)")
+    with_letters = "collect_set(IF(has_letter, label, NULL))"
+    drawn, seen = stage_and_measure(sample, "examples", learned=with_letters)
+    examples = drawn.where("has_letter").drop("has_letter")
     learned = sorted(seen["learned"])
     code = codewords(len(learned))
     weights = _bit_weights(_ngram_counts(examples, learned), code)
     right = _share_of_plus(examples, weights, learned)
     right = np.where(code > 0, right, 1 - right)
-    discard(examples)
+    discard(drawn)
     reliability = right / right.sum(axis=1, keepdims=True)
     return LanguageModel([labels[label] for label in learned], code, weights, reliability)
 
@@ -137,7 +139,11 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
-    """The sorted labels, and the sampled texts with the place of their label among them."""
+    """The sorted labels, and the sampled texts with the place of their label among them.
+
+    ``has_letter`` is left for the caller to filter by: as a filter here it would decode every text,
+    not just the sampled ones.
+    """
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "string(lang) AS lang")
     sizes = sorted(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     rates = [(lang, label, per_language / rows) for label, (lang, rows) in enumerate(sizes)]
@@ -148,7 +154,8 @@ def _examples(docs: DataFrame, per_language: int) -> tuple[list[str], DataFrame]
         .where("shiftrightunsigned(xxhash64(doc_id, text), 11) < rate * pow(2, 53)")
         .selectExpr("label", f"{VALID_TEXT} AS text")
     )
-    return [lang for lang, _ in sizes], sample.where(F.col("text").rlike(r"\p{L}"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    return [lang for lang, _ in sizes], sample.withColumn("has_letter", has_letter)
 
 
 def _ngram_counts(examples: DataFrame, learned: list[int]) -> np.ndarray:

@@ -12,7 +12,7 @@ import pytest
 from presslake.llm import language, queries
 from presslake.llm.corpus import read_documents
 from presslake.llm.language import LanguageModel, codewords, identify, keep_identified, train
-from tests.checks import rows_of
+from tests.checks import physical_plan, rows_of
 from tests.llm import made_up
 from tests.llm.made_up import SYLLABLES, document, documents, prose
 
@@ -140,3 +140,19 @@ def test_odd_and_repeated_rows_are_scored_by_the_models_own_weights(spark, model
         margins = language._margins(row.text or "", model.weights, model.code.shape[1])
         expected = model.decode(margins) if any(map(str.isalpha, row.text or "")) else ("und", 0)
         assert (row.lang_pred, row.score) == pytest.approx(expected)
+
+
+def test_only_sampled_texts_are_searched_for_a_letter(spark, odd_corpus):
+    _, sample = language._examples(read_documents(spark, odd_corpus), 5)
+    after_draw, before_draw = physical_plan(sample).split("BroadcastHashJoin")
+    assert "RLIKE" in after_draw and "RLIKE" not in before_draw
+
+
+def test_null_empty_and_letterless_texts_teach_nothing(spark):
+    rng = random.Random(4)
+    rows = [document(1, prose(rng, 30, SYLLABLES[lang]), lang) for lang in ["ka", "ol"] * 3]
+    blank = [document(None, text, lang) for text in (None, "", "1 € ?") for lang in ("ka", "ré")]
+    plain, diluted = (train(documents(spark, given)) for given in (rows, rows + blank))
+    assert plain.languages == diluted.languages == ["ka", "ol"]
+    assert np.array_equal(plain.weights, diluted.weights)
+    assert np.array_equal(plain.reliability, diluted.reliability)
